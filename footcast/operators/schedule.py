@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from footcast.functions.numbers import zero_if_null
 from footcast.functions.opening import hours_mask, in_regular_hours
 from footcast.keys import POI_KEY, SITE_KEY
-from footcast.period import Period
 
 
 def filter_active(pois: DataFrame, providers: Sequence[int] | None, imported_by: date | None = None) -> DataFrame:
@@ -63,18 +62,15 @@ def weekly_hours(opening_hours: DataFrame) -> DataFrame:
     )
 
 
-def special_days(special_opening_hours: DataFrame, period: Period | None = None) -> DataFrame:
+def special_days(special_opening_hours: DataFrame) -> DataFrame:
     """One row per POI, with its distinct ``special_days``: never more of them than the calendar has days."""
-    listed = special_opening_hours if period is None else special_opening_hours.where(period.holds())
-    return listed.groupBy(POI_KEY).agg(F.collect_set("calendar_dt").alias("special_days"))
+    return special_opening_hours.groupBy(POI_KEY).agg(F.collect_set("calendar_dt").alias("special_days"))
 
 
-def join_schedule(
-    rows: DataFrame, opening_hours: DataFrame, special_opening_hours: DataFrame, period: Period | None = None
-) -> DataFrame:
-    """Add the schedule of each row's POI, for the tests in ``functions.opening`` on dates within the period."""
+def join_schedule(rows: DataFrame, opening_hours: DataFrame, special_opening_hours: DataFrame) -> DataFrame:
+    """Add the schedule of each row's POI, for the tests in ``functions.opening``."""
     return rows.join(weekly_hours(opening_hours), POI_KEY, "left").join(
-        special_days(special_opening_hours, period), POI_KEY, "left"
+        special_days(special_opening_hours), POI_KEY, "left"
     )
 
 

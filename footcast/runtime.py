@@ -41,10 +41,10 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/footcast/{purpose}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def save_table(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet and return the stored table."""
-    rows.write.mode(mode).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

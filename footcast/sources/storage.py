@@ -70,9 +70,13 @@ class Storage:
         wanted = json.loads(json.dumps(settings, default=str))
         if not self.exists(path):
             self.write_json(path, wanted)
-        elif (found := self.read_json(path)) != wanted:
+        elif (found := self.settings(folder)) != wanted:
             raise ValueError(f"{folder} holds a run with the settings {found}, not {wanted}; choose another folder")
 
+    def settings(self, folder: str) -> dict[str, Any]:
+        """The settings that a folder was claimed with."""
+        return self.read_json(f"{folder}/{SETTINGS_FILE}")
+
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
