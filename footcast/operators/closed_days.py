@@ -22,7 +22,8 @@ from footcast.period import Period
 from footcast.runtime import broadcast_if_small, spread
 
 DISTANCES = ["days_until_next", "days_since_last"]
-ENCODING = [*DISTANCES, "next_length", "last_length"]
+LENGTHS = ["next_length", "last_length"]
+ENCODING = [*DISTANCES, *LENGTHS]
 
 
 def store_closures(pois: DataFrame, opening_hours: DataFrame, special_opening_hours: DataFrame) -> DataFrame:

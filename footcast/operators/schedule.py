@@ -28,7 +28,7 @@ def filter_active(pois: DataFrame, providers: Sequence[int] | None, imported_by:
     return active
 
 
-def pois_in_service(pois: DataFrame, sites: DataFrame, mapping: DataFrame, providers: Sequence[int]) -> DataFrame:
+def pois_in_service(pois: DataFrame, sites: DataFrame, mapping: DataFrame, providers: Sequence[int] | None) -> DataFrame:
     """POIs that both registers list as active, with their site's ``go_live_dt`` and the columns of the mapping."""
     go_live = sites.select(*SITE_KEY, F.col("batch_import_dt").alias("go_live_dt")).dropna()
     return (

@@ -17,15 +17,15 @@ from footcast.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Scope:
-    """Some providers and a period. Both restrict every table at its scan, before anything is joined."""
+    """Some providers, or all, and a period. Both restrict every table at its scan, before anything is joined."""
 
     warehouse: Warehouse
     period: Period
-    providers: Sequence[int]
+    providers: Sequence[int] | None
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.warehouse[name]
-        if "provider_id" in table.columns:
+        if self.providers is not None and "provider_id" in table.columns:
             table = table.where(F.col("provider_id").isin(list(self.providers)))
         return table.where(self.period.holds()) if "calendar_dt" in table.columns else table
 
@@ -34,9 +34,12 @@ class Scope:
         tables = (self.warehouse[name] for name in ("pois", "sites", "poi_mapping"))
         return pois_in_service(*tables, self.providers).select(*POI_KEY, "go_live_dt", *attributes)
 
+    def scheduled_pois(self, *attributes: str) -> DataFrame:
+        return self._with_schedule(self.live_pois(*attributes))
+
     def live_days(self, *attributes: str) -> DataFrame:
         """One row per POI in service and day on which it is live; the seed of the dense grid."""
-        return grid.live_days(self._with_schedule(self.live_pois(*attributes)), self.period)
+        return grid.live_days(self.scheduled_pois(*attributes), self.period)
 
     def with_status(self, cells: DataFrame) -> DataFrame:
         """Add what ``is_live`` and ``is_open`` need to sparse cells, keeping all of them."""
