@@ -34,4 +34,7 @@ TRAIN_DAYS = 720
 HIDDEN_UNITS = 5
 EPOCHS = 100
 
+# In how many batches a stored table is fed through a streaming job.
+REPLAY_BATCHES = 3
+
 SEED = 1

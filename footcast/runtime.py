@@ -82,9 +82,10 @@ def fetch_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def local_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
-    """A few values, such as a loss per epoch, as a DataFrame that runs without Python workers."""
+    """A few values, such as a loss per epoch, or none at all, as a DataFrame that runs without Python workers."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
+    values = pa.table(columns or dict.fromkeys(fields.names, ()), schema=to_arrow_schema(fields))
+    return spark.createDataFrame(values, fields)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footcast.period import Period
-from footcast.runtime import fetch_small
+from footcast.runtime import fetch_small, local_table
 from footcast.sources.storage import Storage
 
 _A_MONDAY = date(1970, 1, 5)
@@ -50,6 +50,32 @@ class DateBlocks:
     def period(self, start: date) -> Period:
         return Period(start, start + timedelta(self.days - 1))
 
+    def around(self, starts: Iterable[date], before: int, after: int) -> list[date]:
+        """Some blocks, and those that reach to within a number of days before or after them."""
+        return sorted({near for start in starts for near in self.starts(self.period(start).padded(before, after))})
+
+    def require_whole_weeks(self) -> None:
+        if self.days % 7:
+            raise ValueError(f"weekly figures need blocks of whole weeks, got {self.days} days")
+
+    def touched_by(self, rows: DataFrame, day: str) -> list[date]:
+        """The first days of the blocks that rows fall in."""
+        return sorted(row[0] for row in fetch_small(rows.select(self.start(day)).distinct(), _ALL_DAYS, "blocks"))
+
+    def stored_in(self, storage: Storage, folder: str) -> set[date]:
+        """The first days of the blocks that a folder holds. A folder that is divided in another way is refused."""
+        partitions = [name.partition("=") for name in storage.names(folder)]
+        if any(column != self.column for column, _, _ in partitions):
+            raise ValueError(f"{folder} holds something other than blocks of {self.days} days")
+        return {date.fromisoformat(start) for _, _, start in partitions}
+
+    def read(self, spark: SparkSession, storage: Storage, folder: str, schema: str, starts: Iterable[date]) -> DataFrame:
+        """The rows of some blocks of a folder. The files of its other blocks are not even listed."""
+        paths = [f"{folder}/{self.column}={start}" for start in sorted(self.stored_in(storage, folder) & set(starts))]
+        if not paths:
+            return local_table(spark, schema)
+        return spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop(self.column)
+
 
 class DatedTable:
     """A table in a folder of its own, partitioned by the blocks of one date column. It has one writer at a time."""
@@ -74,11 +100,11 @@ class DatedTable:
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period; only that period's partitions are opened."""
         if period is None:
-            return self._scan().select(self.columns)
+            return self.read_blocks(self._stored_blocks())
         return self.read_blocks(self.blocks.starts(period)).where(period.holds(self.date_column))
 
     def read_blocks(self, starts: Iterable[date]) -> DataFrame:
-        return self._scan().where(F.col(self.blocks.column).isin(list(starts))).select(self.columns)
+        return self.blocks.read(self.spark, self._storage, self.folder, self.schema, starts)
 
     def write_blocks(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the blocks that they fall in; other blocks stay as they are."""
@@ -103,9 +129,9 @@ class DatedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, each in place of a stored row with the same key. The key includes the date."""
         self.recover()
-        touched = fetch_small(rows.select(self.blocks.start(self.date_column)).distinct(), _ALL_DAYS, "blocks")
+        touched = self.blocks.touched_by(rows, self.date_column)
         if touched:
-            kept = self.read_blocks(row[0] for row in touched).join(rows, list(key), "left_anti")
+            kept = self.read_blocks(touched).join(rows, list(key), "left_anti")
             self._rewrite(rows.unionByName(kept))
 
     def recover(self) -> None:
@@ -121,14 +147,5 @@ class DatedTable:
         self._storage.write_json(f"{self.folder}/_staged/state.json", {"pending": True})
         self.recover()
 
-    def _scan(self) -> DataFrame:
-        schema = f"{self.schema}, {self.blocks.column} date"
-        if not self._storage.exists(self.folder):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.folder)
-
     def _stored_blocks(self) -> set[date]:
-        partitions = [name.partition("=") for name in self._storage.names(self.folder)]
-        if any(column != self.blocks.column for column, _, _ in partitions):
-            raise ValueError(f"{self.folder} holds something other than blocks of {self.blocks.days} days")
-        return {date.fromisoformat(start) for _, _, start in partitions}
+        return self.blocks.stored_in(self._storage, self.folder)

@@ -1,0 +1,45 @@
+"""The log of all reports of counts, from which derived tables are kept current.
+
+Plain Parquet cannot swap several partitions at once, so a table that is updated from its own rows can be damaged by a
+crash. Tables derived from this log cannot: a delivery is logged under its number, and then the date blocks that it
+touches are derived again. Both steps can be repeated at any time, and their cost depends on how far back a delivery
+reaches, not on how long the history is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footcast.runtime import run_concurrently
+from footcast.sources.dated_table import DateBlocks
+from footcast.sources.storage import Storage
+from footcast.sources.warehouse import SCHEMAS
+
+
+class ReportLog:
+    """Rows of ``trackings`` as they arrived, partitioned by date block and ``delivery``."""
+
+    def __init__(self, spark: SparkSession, folder: str, blocks: DateBlocks) -> None:
+        self.spark, self.folder, self.blocks = spark, folder, blocks
+        self._storage = Storage(spark)
+        blocks.stored_in(self._storage, folder)
+
+    def append(self, reports: DataFrame, delivery: int) -> list[date]:
+        """Log a delivery, in place of an earlier attempt at it, and return the blocks that it touches."""
+        writer = (
+            reports.select("*", self.blocks.start("calendar_dt"), F.lit(delivery).alias("delivery"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.blocks.column, "delivery")
+        )
+        steps = [lambda: self.blocks.touched_by(reports, "calendar_dt"), lambda: writer.parquet(self.folder)]
+        return run_concurrently(self.spark, steps)[0]
+
+    def read(self, starts: Iterable[date]) -> DataFrame:
+        """All reports so far in some blocks, each with its ``delivery``."""
+        schema = f"{SCHEMAS['trackings']}, delivery bigint"
+        return self.blocks.read(self.spark, self._storage, self.folder, schema, starts)
