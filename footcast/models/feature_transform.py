@@ -92,7 +92,8 @@ class FittedTransform(Model):
             ],
         )
         self.schema.save(storage, folder)
-        contents = {name: storage.names(f"{folder}/{name}") for name in (_TOKEN_TABLE, _TOKEN_FILES)}
+        subfolders = [_TOKEN_TABLE, *(f"{_TOKEN_FILES}/{name}" for name in storage.names(f"{folder}/{_TOKEN_FILES}"))]
+        contents = {name: storage.names(f"{folder}/{name}") for name in subfolders}
         state = {"spec": asdict(self.spec), "ranges": self.ranges, "sizes": self.sizes, "contents": contents}
         storage.write_json(f"{folder}/{_STATE_FILE}", {"complete": True, **state})
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,9 @@ def preprocess(lines: DataFrame, output_dir: str, spec: FeatureSpec = CENSUS) ->
         spark, [lambda: fit_and_save(lines, output_dir, spec), lambda: _quarantine(lines, output_dir, spec)]
     )
     encoded = materialize(transform.transform(parse_lines(lines, spec)), "encoded-lines")
-    ExampleStore(spark, output_dir).write(encoded, transform.schema, mode=F.col("dataset"))
+    # Without any valid train line there is no range to scale by. Examples cannot hold nulls, so they get NaN.
+    examples = encoded.fillna(math.nan, [column_name(name) for name in spec.scaled])
+    ExampleStore(spark, output_dir).write(examples, transform.schema, mode=F.col("dataset"))
     return encoded
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,6 +60,52 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def data_files(folder: str) -> dict[str, int]:
+    """The data files under a folder, by relative path, with the time at which each was written."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    relative = {path.relative_to(folder): path.stat().st_mtime_ns for path in files}
+    return {str(path): at for path, at in relative.items() if not any(p.startswith(("_", ".")) for p in path.parts)}
+
+
+def csv_rows(folder: str) -> tuple[list[str], list[list[str]]]:
+    """The header that all CSV files under a folder share, and their data rows in file order."""
+    headers, rows = set(), []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with path.open(newline="") as file:
+            header, *data = csv.reader(file)
+        headers.add(tuple(header))
+        rows += data
+    (header,) = headers
+    return list(header), rows
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, when: Callable[..., bool], after: bool = False) -> Iterator[None]:
+    """Expect the block to crash at the calls of a function that ``when`` picks, before or after the call has run."""
+    original = getattr(owner, name)
+
+    def crashing(*args, **kwargs):
+        if not when(*args, **kwargs):
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, name, crashing)
+        yield
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
