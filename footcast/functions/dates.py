@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKDAYS = range(7)
 SUNDAY = 6
 HOURS_PER_DAY = 24
 

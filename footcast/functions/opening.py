@@ -10,33 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_REGULAR_HOURS = "coalesce(hour_masks[weekday(calendar_dt)], 0)"
 
-def hours_mask(hours: Column | str) -> Column:
-    """A list of hours as a bit mask, in which order and repeats no longer matter."""
-    return F.aggregate(hours, F.lit(0), lambda mask, hour: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1), hour)))
 
+def hours_mask(hours: str) -> Column:
+    """A column of lists of hours as bit masks, in which order and repeats no longer matter."""
+    return F.expr(f"aggregate(`{hours}`, 0, (mask, hour) -> mask | shiftleft(1, hour))")
 
-def mask_holds_hour(mask: Column | str) -> Column:
-    return F.bit_get(mask, "hour_local") == 1
+
+def mask_holds_hour(mask: str) -> Column:
+    return F.expr(f"bit_get({mask}, hour_local) = 1")
+
+
+def closed_weekdays() -> Column:
+    """The weekdays for which the schedule lists no hour."""
+    return F.expr("filter(sequence(0, 6), day -> coalesce(hour_masks[day], 0) = 0)")
 
 
 def regular_hours() -> Column:
     """The mask of the hours that the weekly schedule lists for the date."""
-    return F.coalesce(F.get("hour_masks", F.weekday("calendar_dt")), F.lit(0))
+    return F.expr(_REGULAR_HOURS)
 
 
 def in_regular_hours() -> Column:
     """Whether the weekly schedule lists the hour, special day or not."""
-    return mask_holds_hour(regular_hours())
+    return mask_holds_hour(_REGULAR_HOURS)
 
 
 def is_special_day() -> Column:
-    return F.coalesce(F.array_contains("special_days", F.col("calendar_dt")), F.lit(False))
-
-
-def is_open_day() -> Column:
-    """Whether the POI opens at all on the date."""
-    return (regular_hours() != 0) & ~is_special_day()
+    return F.expr("array_contains(special_days, calendar_dt) IS TRUE")
 
 
 def is_open() -> Column:
@@ -46,4 +48,4 @@ def is_open() -> Column:
 
 def is_live() -> Column:
     """Whether the date has reached the row's ``go_live_dt``, which is null for a POI that is not in service."""
-    return F.coalesce(F.col("calendar_dt") >= F.col("go_live_dt"), F.lit(False))
+    return F.expr("(calendar_dt >= go_live_dt) IS TRUE")

@@ -26,6 +26,15 @@ class SeasonPrior:
         if self.months[0] < 1 or self.months[-1] > 12:
             raise ValueError(f"anchor months must lie between 1 and 12, got {self.months}")
 
+    @classmethod
+    def parse(cls, text: str) -> SeasonPrior:
+        """Read a prior written as splits and month shift, like ``4+2``."""
+        splits, _, month_shift = text.partition("+")
+        return cls(int(splits), int(month_shift or 0))
+
+    def __str__(self) -> str:
+        return f"{self.splits}+{self.month_shift}"
+
     @property
     def months(self) -> list[int]:
         first, step = 1 + self.month_shift, 12 // self.splits

@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footcast.functions.dates import HOURS_PER_DAY, weekday_index
+from footcast.functions.dates import HOURS_PER_DAY, WEEKDAYS, weekday_index
 from footcast.functions.numbers import total
 from footcast.functions.seasons import SEASONS
 from footcast.keys import CELL_KEY, POI_KEY
@@ -33,8 +33,8 @@ from footcast.sources.storage import Storage
 # How many cells' worth of evidence the general value counts for.
 PRIOR_CELLS = 5.0
 
-_WEEKDAYS = [f"weekday_{index}" for index in range(7)]
-_DAY_INPUTS = [*SEASONS, *_WEEKDAYS]
+_WEEKDAY_FLAGS = [f"weekday_{index}" for index in WEEKDAYS]
+_DAY_INPUTS = [*SEASONS, *_WEEKDAY_FLAGS]
 _HIDDEN_UNITS, _EPOCHS = 12, 200
 _MIN_DAY_FACTOR = 0.05
 
@@ -51,7 +51,7 @@ class TimeProfile:
 
     def join_days(self, rows: DataFrame, period: Period) -> DataFrame:
         """Add ``day_factor`` to rows whose dates lie in the period."""
-        days = self.day_network.score(_day_inputs(grid.date_spine(rows.sparkSession, period)), _DAY_INPUTS, "score")
+        days = self.day_network.score(_day_inputs(rows.sparkSession, period), _DAY_INPUTS, "score")
         factors = days.select("calendar_dt", F.greatest("score", F.lit(_MIN_DAY_FACTOR)).alias("day_factor"))
         return join_calendar_features(rows, factors)
 
@@ -96,7 +96,8 @@ class HourlyForecaster:
         groups = sums.groupBy("target_group_id").agg(F.coalesce(overall, F.lit(1.0)).alias("group_factor"))
         own = _shrunk(F.try_divide("recent_people", "level"), F.col("recent_cells"), F.col("group_factor"))
         per_group = sums.join(groups, "target_group_id").withColumn("own_group_factor", own)
-        return cls(profile, general_level, grid.pack_by_group(per_group, [*POI_KEY, "level"], "own_group_factor"), groups)
+        pois = grid.pack_by_group(per_group, [*POI_KEY, "level"], "own_group_factor")
+        return cls(profile, general_level, pois, groups)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> HourlyForecaster:
@@ -146,8 +147,10 @@ class HourlyForecaster:
         return grid.expand_groups(slots, groups).select(*CELL_KEY, self._prediction())
 
     def _prediction(self) -> Column:
+        """In hundredths of a person. That is precise enough, and few distinct values keep a stored forecast small."""
         group = F.coalesce(F.try_element_at("own_group_factor", F.col("target_group_id")), "group_factor", F.lit(1.0))
-        return (self.profile.factor() * F.coalesce("level", F.lit(self.general_level)) * group).alias("prediction")
+        people = self.profile.factor() * F.coalesce("level", F.lit(self.general_level)) * group
+        return (F.rint(people * 100) / 100).alias("prediction")
 
 
 def _fit_profile(counts: DataFrame, seed: int) -> tuple[TimeProfile, float, Period]:
@@ -179,15 +182,17 @@ def _fit_profile(counts: DataFrame, seed: int) -> tuple[TimeProfile, float, Peri
         .groupBy("calendar_dt")
         .agg(ratio.alias("label"), F.sum("expected").alias("weight"), F.lit(0.0).alias("scatter"))
     )
-    day_network, _ = fit(training_set(days.join(_day_inputs(days), "calendar_dt"), _DAY_INPUTS), [_HIDDEN_UNITS], _EPOCHS, seed)
+    history = Period.covering(Period(hour.first, hour.last) for hour in hours)
+    examples = join_calendar_features(days, _day_inputs(counts.sparkSession, history))
+    day_network, _ = fit(training_set(examples, _DAY_INPUTS), [_HIDDEN_UNITS], _EPOCHS, seed)
     mean_count = sum(hour.people for hour in hours) / max(sum(hour.cells for hour in hours), 1)
-    history = Period.covering([Period(hour.first, hour.last) for hour in hours])
     return TimeProfile(day_network, hour_factors), mean_count, history
 
 
-def _day_inputs(dates: DataFrame) -> DataFrame:
+def _day_inputs(spark: SparkSession, period: Period) -> DataFrame:
     weekday = weekday_index("calendar_dt")
-    return seasonal_features(dates).withColumns({name: (weekday == at).cast("double") for at, name in enumerate(_WEEKDAYS)})
+    flags = {name: (weekday == index).cast("double") for index, name in enumerate(_WEEKDAY_FLAGS)}
+    return seasonal_features(grid.date_spine(spark, period)).withColumns(flags)
 
 
 def _shrunk(observed: Column, cells: Column, general: Column) -> Column:

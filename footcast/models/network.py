@@ -27,11 +27,12 @@ class Network:
     def random(cls, sizes: Sequence[int], seed: int) -> Network:
         """A network to start training from. ``sizes`` runs from the number of inputs to the number of outputs."""
         generator = np.random.default_rng(seed)
-        return cls(tuple(generator.normal(0, (inputs + 1) ** -0.5, (inputs + 1, units)) for inputs, units in pairwise(sizes)))
+        shapes = ((inputs + 1, units) for inputs, units in pairwise(sizes))
+        return cls(tuple(generator.normal(0, shape[0] ** -0.5, shape) for shape in shapes))
 
     @classmethod
     def sinusoidal(cls, inputs: int, units: int) -> Network:
-        """A starting point that needs no random numbers: input i feeds unit j with sin(i*j), and j the output cos(j)."""
+        """A starting point without random numbers: input i feeds unit j with sin(i*j), and j the output cos(j)."""
         i, j = np.arange(1, inputs + 1), np.arange(1, units + 1)
         return cls((np.vstack([np.sin(np.outer(i, j)), np.full(units, 0.1)]), np.append(np.cos(j), 1.0)[:, None]))
 
@@ -61,6 +62,9 @@ class Network:
             weights = weights[layer.size :]
         return Network(tuple(layers))
 
+    def with_output_layer(self, layer: np.ndarray) -> Network:
+        return Network((*self.layers[:-1], layer))
+
     def activations(self, inputs: np.ndarray) -> list[np.ndarray]:
         """For a matrix with a row per example: the inputs, the values of each hidden layer, and the outputs."""
         values = [inputs]

@@ -41,7 +41,9 @@ def forecast_each_store(
     return spread(days.select(*kept, "is_train", *inputs), *POI_KEY).groupBy(POI_KEY).applyInArrow(forecast, schema)
 
 
-def refit_each_poi(examples: DataFrame, hidden: Sequence[str], label: str, network: Network, penalty: float) -> DataFrame:
+def refit_each_poi(
+    examples: DataFrame, hidden: Sequence[str], label: str, network: Network, penalty: float
+) -> DataFrame:
     """For each POI, the output layer that fits its examples best while ``penalty`` holds it near the network's own.
 
     ``hidden`` names the columns with the frozen layer's values. Spark sums their products per POI, and the resulting

@@ -26,7 +26,8 @@ class Adam:
 
     @classmethod
     def from_json(cls, state: dict) -> Adam:
-        return cls(Network.from_lists(state["network"]), state["epoch"], np.array(state["mean"]), np.array(state["square"]))
+        moments = np.array(state["mean"]), np.array(state["square"])
+        return cls(Network.from_lists(state["network"]), state["epoch"], *moments)
 
     def to_json(self) -> dict:
         moments = {"mean": np.asarray(self.mean).tolist(), "square": np.asarray(self.square).tolist()}
@@ -90,7 +91,7 @@ def refit_output_layer(network: Network, data: TrainingSet, stiffness: float) ->
         return network
     predicted = gram[-1] @ old
     growth = np.divide(moments[-1], predicted, out=np.ones_like(predicted), where=predicted > 0)
-    return Network((*network.layers[:-1], solve_output_layer(gram, moments, old * growth, stiffness * gram[-1, -1])))
+    return network.with_output_layer(solve_output_layer(gram, moments, old * growth, stiffness * gram[-1, -1]))
 
 
 def solve_output_layer(gram: np.ndarray, moments: np.ndarray, prior: np.ndarray, penalty: float) -> np.ndarray:

@@ -16,7 +16,10 @@ from footcast.keys import CELL_KEY
 from footcast.period import NO_DAYS, Period
 from footcast.runtime import fetch_small, run_concurrently
 
-MAX_MODELS = 2_000
+MAX_MODELS = 100_000
+
+# With more models than this, a column for each would make the rows too wide.
+MAX_MODELS_SIDE_BY_SIDE = 32
 
 
 def latest_count(among: Column | None = None) -> Column:
@@ -75,12 +78,16 @@ def paired_cells(
 ) -> DataFrame:
     """One row per model and cell that the model predicts, with the cell's count if there is one.
 
-    ``beside`` adds the predictions of further models to every row, as ``models`` does in ``cell_facts``.
+    ``models`` names all stored models. A few of them take one shuffle, and many take a join. ``beside`` adds the
+    predictions of further models to every row, as ``models`` does in ``cell_facts``.
     """
+    predicted = predictions.where(F.col("prediction").isNotNull())
+    if len(models) > MAX_MODELS_SIDE_BY_SIDE:
+        return distinct_predictions(predicted).join(cell_facts(predicted, beside or {}, trackings), CELL_KEY, "left")
     columns = {f"model_{number}": model for number, model in enumerate(models)}
     by_model = F.create_map(*(part for column, model in columns.items() for part in (F.lit(model), F.col(column))))
     return (
-        cell_facts(predictions.where(F.col("prediction").isNotNull()), {**columns, **(beside or {})}, trackings)
+        cell_facts(predicted, {**columns, **(beside or {})}, trackings)
         .select("*", F.explode(by_model.cast("map<string, double>")).alias("model_name", "prediction"))
         .where(F.col("prediction").isNotNull())
         .drop(*columns)

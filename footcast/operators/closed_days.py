@@ -3,34 +3,43 @@
 People stock up before closed days, and more so before several in a row. Describing a date by its distance to the
 neighbouring closed days and the lengths of their runs lets a model learn that, also for holidays that move.
 
+Distances go to the nearest closed day strictly after and before the date, so they are never 0. A length is that of the
+whole run that holds this day, even if the date itself is part of it. Without such a day both are null.
+
 The operators take *closures*: one row per store or region, with the ``closed_weekdays`` on which it is closed every
-week and further ``closed_dates``. Only that row is shuffled. Its closed days, their runs and finally all its dates
-are generated within the partition, and the calendar bounds how many there can be.
+week and further ``closed_dates``. Only that short row is shuffled. Its runs are found within the row, as arrays that
+the calendar bounds, and each date then looks up its neighbours in them, so no date is ever sorted or windowed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footcast.functions.dates import SUNDAY, days_between, weekday_index
+from footcast.functions.dates import SUNDAY, weekday_index
+from footcast.functions.opening import closed_weekdays
 from footcast.keys import POI_DAY_KEY, POI_KEY, REGION_KEY
-from footcast.operators.schedule import join_schedule
+from footcast.operators.schedule import scheduled_pois
 from footcast.period import Period
-from footcast.runtime import broadcast_if_small, spread
+from footcast.runtime import never_broadcast, spread
 
 DISTANCES = ["days_until_next", "days_since_last"]
 LENGTHS = ["next_length", "last_length"]
 ENCODING = [*DISTANCES, *LENGTHS]
 
+# A row may hold several sets of closures, told apart by a prefix that their encodings then get too.
+STORE_AND_REGION = ("store_", "region_")
+COMBINED_ENCODING = [prefix + name for prefix in STORE_AND_REGION for name in ENCODING]
+
+_CLOSURES = ["closed_weekdays", "closed_dates"]
+
 
 def store_closures(pois: DataFrame, opening_hours: DataFrame, special_opening_hours: DataFrame) -> DataFrame:
     """A POI is closed on the weekdays for which it lists no hour, and on its special days."""
-    weekdays = F.filter(F.sequence(F.lit(0), F.lit(6)), lambda day: F.coalesce(F.get("hour_masks", day) == 0, F.lit(True)))
-    return join_schedule(pois, opening_hours, special_opening_hours).select(
-        *pois.columns, weekdays.alias("closed_weekdays"), F.coalesce("special_days", F.array()).alias("closed_dates")
+    return scheduled_pois(pois, opening_hours, special_opening_hours).select(
+        *pois.columns, closed_weekdays().alias("closed_weekdays"), F.col("special_days").alias("closed_dates")
     )
 
 
@@ -39,32 +48,48 @@ def poi_regions(mapping: DataFrame) -> DataFrame:
     return mapping.select(*POI_KEY, F.struct(*REGION_KEY).alias("region"))
 
 
-def region_closures(regions: DataFrame, holidays: DataFrame, closed_weekdays: Sequence[int] = (SUNDAY,)) -> DataFrame:
+def region_closures(regions: DataFrame, holidays: DataFrame, days_of_rest: Sequence[int] = (SUNDAY,)) -> DataFrame:
     """A region is closed on its days of rest, on its country's nationwide holidays and on those of its own state."""
-    state = F.col("state_code")
-    applies = (F.col("country_code") == F.col("region.country_code")) & (
-        state.isNull() | (state == F.col("region.state_code"))
-    )
+    applies = F.expr("country_code = region.country_code AND (state_code IS NULL OR state_code = region.state_code)")
     return (
         regions.select("region")
         .distinct()
         .join(holidays, applies, "left")
         .groupBy("region")
         .agg(
-            F.lit(list(closed_weekdays)).cast("array<int>").alias("closed_weekdays"),
+            F.lit(list(days_of_rest)).cast("array<int>").alias("closed_weekdays"),
             F.collect_set("calendar_dt").alias("closed_dates"),
         )
     )
 
 
-def closed_calendar(stores: DataFrame, regions: DataFrame, period: Period) -> DataFrame:
-    """One row per store and day, with the reasons for which the store and its region are closed."""
+def beside_region(stores: DataFrame, regions: DataFrame) -> DataFrame:
+    """One row per store with its own closures and its region's, under the prefixes ``STORE_AND_REGION``."""
+    own, regional = (
+        closures.withColumnsRenamed({name: prefix + name for name in _CLOSURES})
+        for closures, prefix in zip((stores, regions), STORE_AND_REGION)
+    )
+    return own.join(regional, "region").drop("region")
+
+
+def fall_back_to_region(both: DataFrame) -> DataFrame:
+    """From ``beside_region``, keep a store's own closures, or its region's if it never closes; ``source`` tells."""
+    closes = F.size("store_closed_weekdays") + F.size("store_closed_dates") > 0
+    return both.select(
+        *POI_KEY,
+        F.when(closes, "store").otherwise("region").alias("source"),
+        *(F.when(closes, F.col(f"store_{name}")).otherwise(F.col(f"region_{name}")).alias(name) for name in _CLOSURES),
+    )
+
+
+def closed_calendar(both: DataFrame, period: Period) -> DataFrame:
+    """From ``beside_region``, one row per store and day, with the reasons for which it and its region are closed."""
     day, weekday = F.col("calendar_dt"), weekday_index("calendar_dt")
-    weekly, special = F.array_contains("closed_weekdays", weekday), F.array_contains("closed_dates", day)
+    weekly, special = F.array_contains("store_closed_weekdays", weekday), F.array_contains("store_closed_dates", day)
     holiday = F.array_contains("region_closed_dates", day)
     return (
-        spread(_join_region(stores, regions), *POI_KEY)
-        .withColumn("calendar_dt", F.explode(days_between(F.lit(period.first), F.lit(period.last))))
+        spread(both, *POI_KEY)
+        .withColumn("calendar_dt", F.explode(period.days()))
         .select(
             *POI_DAY_KEY,
             weekday.alias("dayofweek"),
@@ -77,94 +102,39 @@ def closed_calendar(stores: DataFrame, regions: DataFrame, period: Period) -> Da
     )
 
 
-def fall_back_to_region(stores: DataFrame, regions: DataFrame) -> DataFrame:
-    """Give stores that never close the closures of their region; ``source`` tells whose they are."""
-    closes = F.size("closed_weekdays") + F.size("closed_dates") > 0
-    return _join_region(stores, regions).select(
-        *POI_KEY,
-        F.when(closes, "store").otherwise("region").alias("source"),
-        *(
-            F.when(closes, F.col(name)).otherwise(F.col(f"region_{name}")).alias(name)
-            for name in ("closed_weekdays", "closed_dates")
-        ),
-    )
-
-
 def closed_runs(closures: DataFrame, keys: Sequence[str], seen: Period) -> DataFrame:
-    """Maximal runs of closed days: ``first_dt``, ``last_dt``, ``num_days`` and how many are ``listed_days``.
-
-    The closed days are all ``closed_dates`` and the closed weekdays within ``seen``. A store or region without any
-    keeps one row with null dates.
-    """
-    first = F.lit(seen.first)
+    """Maximal runs of closed days: ``first_dt``, ``last_dt``, ``num_days`` and how many are ``listed_days``."""
+    listed = F.array_intersect("closed_dates", F.sequence("first_dt", "last_dt"))
+    return (
+        _find_runs(spread(closures, *keys), seen)
+        .select(*keys, "closed_dates", F.inline_outer("runs"))
+        .where(F.isnotnull("first_dt"))
+        .withColumn("listed_days", F.size(listed))
+        .drop("closed_dates")
+    )
 
-    def every_week(weekday: Column) -> Column:
-        start = F.date_add(first, F.pmod(weekday - seen.first.weekday(), F.lit(7)))
-        return F.when(start <= seen.last, F.sequence(start, F.lit(seen.last), F.expr("INTERVAL 7 DAYS")))
 
-    weekly = F.flatten(F.array_compact(F.transform("closed_weekdays", every_week)))
-    # Consecutive days have the same difference between their date and their place in the order.
-    run = F.date_sub("day", F.row_number().over(Window.partitionBy(*keys).orderBy("day")))
+def encode_closures(
+    closures: DataFrame, keys: Sequence[str], period: Period, seen: Period, prefixes: Sequence[str] = ("",)
+) -> DataFrame:
+    """One row per store or region and day of the period, with ``is_closed`` and the four ``ENCODING`` values."""
     return (
-        spread(closures, *keys)
-        .withColumn("day", F.explode_outer(F.array_union("closed_dates", weekly)))
-        .select(*keys, "day", F.array_contains("closed_dates", F.col("day")).alias("listed"))
-        .withColumn("run", run)
-        .groupBy(*keys, "run")
-        .agg(
-            F.min("day").alias("first_dt"),
-            F.max("day").alias("last_dt"),
-            (F.datediff(F.max("day"), F.min("day")) + 1).alias("num_days"),
-            F.count_if("listed").cast("int").alias("listed_days"),
-        )
-        .drop("run")
+        _index_runs(spread(closures, *keys), period, seen, prefixes)
+        .withColumn("calendar_dt", F.explode(period.days()))
+        .select(*keys, "calendar_dt", *(value for prefix in prefixes for value in _look_up(period, prefix)))
     )
 
 
-def encode_closures(closures: DataFrame, keys: Sequence[str], period: Period, seen: Period) -> DataFrame:
-    """One row per store or region and day of the period, with ``is_closed`` and the four ``ENCODING`` values.
-
-    Distances go to the nearest closed day strictly after and before the date, so they are never 0. A length is that
-    of the whole run that holds this day, even if the date itself is part of it. Without such a day both are null.
+def join_encoding(
+    days: DataFrame, stores: DataFrame, period: Period, seen: Period, prefixes: Sequence[str] = ("",)
+) -> DataFrame:
+    """Add the values of ``encode_closures`` to distinct store-days, without generating the days that they lack.
 
-    Each run is responsible for the dates from its start to the day before the next run, and the first run also for
-    those before it. Knowing the two neighbouring runs is then enough, and the dates need no window.
+    The values are null for other stores and for dates outside the period, and only there is ``is_closed`` null.
     """
-    if period.overlap(seen).num_days < period.num_days:
-        raise ValueError(f"the days that are seen, {seen}, must include the period {period}")
-    in_order = Window.partitionBy(*keys).orderBy("first_dt")
-    runs = closed_runs(closures, keys, seen).withColumns(
-        {
-            "previous_dt": F.lag("last_dt").over(in_order),
-            "previous_days": F.lag("num_days").over(in_order),
-            "next_dt": F.lead("first_dt").over(in_order),
-            "next_days": F.lead("num_days").over(in_order),
-        }
-    )
-    day, first, last, length = (F.col(name) for name in ("calendar_dt", "first_dt", "last_dt", "num_days"))
-    own_dates = days_between(
-        F.greatest(F.lit(period.first), F.when(F.isnotnull("previous_dt"), first)),
-        F.least(F.lit(period.last), F.date_sub("next_dt", 1)),
-    )
-    next_closed = F.when(day < last, F.greatest(first, F.date_add(day, 1))).otherwise(F.col("next_dt"))
-    last_closed = F.when(day > first, F.least(last, F.date_sub(day, 1))).otherwise(F.col("previous_dt"))
-    return runs.withColumn("calendar_dt", F.explode(own_dates)).select(
-        *keys,
-        day,
-        F.coalesce(day.between(first, last), F.lit(False)).alias("is_closed"),
-        F.datediff(next_closed, day).alias("days_until_next"),
-        F.datediff(day, last_closed).alias("days_since_last"),
-        F.when(day < last, length).otherwise(F.col("next_days")).alias("next_length"),
-        F.when(day > first, length).otherwise(F.col("previous_days")).alias("last_length"),
-    )
-
-
-def encode_with_region(stores: DataFrame, regions: DataFrame, period: Period, seen: Period) -> DataFrame:
-    """The store's four values beside its region's four, which are computed once per region."""
-    own = _prefixed(encode_closures(stores, [*POI_KEY, "region"], period, seen), "store_", ENCODING)
-    regional = _prefixed(encode_closures(regions, ["region"], period, seen), "region_", ENCODING)
-    return own.join(broadcast_if_small(regional, regions.count() * period.num_days), ["region", "calendar_dt"]).select(
-        *POI_DAY_KEY, *(f"{owner}_{name}" for owner in ("store", "region") for name in ENCODING)
+    indexed = _index_runs(spread(stores, *POI_KEY), period, seen, prefixes)
+    return days.join(never_broadcast(indexed), POI_KEY, "left").select(
+        *days.columns, *(value for prefix in prefixes for value in _look_up(period, prefix))
     )
 
 
@@ -181,9 +151,69 @@ def days_around_holidays(holidays: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _join_region(stores: DataFrame, regions: DataFrame) -> DataFrame:
-    return stores.join(_prefixed(regions, "region_", ["closed_weekdays", "closed_dates"]), "region")
+def _find_runs(closures: DataFrame, seen: Period, prefix: str = "") -> DataFrame:
+    """Add ``runs``: the ``first_dt``, ``last_dt`` and ``num_days`` of each, in date order.
+
+    The closed days are all ``closed_dates`` and the closed weekdays within ``seen``. One that does not follow another
+    starts a run, and one that no other follows ends it.
+    """
+    first, last = F.lit(seen.first), F.lit(seen.last)
+
+    def every_week(weekday: Column) -> Column:
+        start = F.date_add(first, F.pmod(weekday - seen.first.weekday(), F.lit(7)))
+        return F.when(start <= last, F.sequence(start, last, F.expr("INTERVAL 7 DAYS")))
+
+    def not_reached_by(step: int) -> Column:
+        return F.sort_array(F.array_except("closed_days", F.transform("closed_days", lambda d: F.date_add(d, step))))
 
+    def run(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("first_dt"), end.alias("last_dt"), (F.datediff(end, start) + 1).alias("num_days"))
 
-def _prefixed(rows: DataFrame, prefix: str, names: Sequence[str]) -> DataFrame:
-    return rows.withColumnsRenamed({name: prefix + name for name in names})
+    weekly = F.flatten(F.array_compact(F.transform(f"{prefix}closed_weekdays", every_week)))
+    return (
+        closures.withColumn("closed_days", F.concat(weekly, f"{prefix}closed_dates"))
+        .withColumn(f"{prefix}runs", _never_null(F.zip_with(not_reached_by(1), not_reached_by(-1), run)))
+        .drop("closed_days")
+    )
+
+
+def _index_runs(closures: DataFrame, period: Period, seen: Period, prefixes: Sequence[str]) -> DataFrame:
+    """Add ``runs`` and ``run_of_day``: for each day of the period, the latest run that has begun, or -1 if none has."""
+    if period.overlap(seen).num_days < period.num_days:
+        raise ValueError(f"the days that are seen, {seen}, must include the period {period}")
+    for prefix in prefixes:
+        run_of_day = _run_of_day(f"{prefix}runs", period)
+        closures = _find_runs(closures, seen, prefix).withColumn(f"{prefix}run_of_day", run_of_day)
+    return closures
+
+
+def _run_of_day(runs: str, period: Period) -> Column:
+    def until_the_next(run_no: Column) -> Column:
+        since = F.greatest(F.get(runs, run_no).first_dt, F.lit(period.first))
+        until = F.least(F.get(runs, run_no + 1).first_dt, F.date_add(F.lit(period.last), 1))
+        return F.array_repeat(run_no, F.datediff(until, since))
+
+    return _never_null(F.flatten(F.transform(F.sequence(F.lit(-1), F.size(runs) - 1), until_the_next)))
+
+
+def _look_up(period: Period, prefix: str) -> list[Column]:
+    """``is_closed`` and the ``ENCODING`` of the row's date, from the columns that ``_index_runs`` adds."""
+    day = F.col("calendar_dt")
+    run_no = F.get(f"{prefix}run_of_day", F.datediff(day, F.lit(period.first)))
+    previous, run, following = (F.get(f"{prefix}runs", number) for number in (run_no - 1, run_no, run_no + 1))
+    end, length = run.last_dt, run.num_days
+    goes_on, began_earlier = day < end, day > run.first_dt
+    last_closed = F.when(began_earlier, F.least(end, F.date_sub(day, 1))).otherwise(previous.last_dt)
+    values = {
+        "is_closed": (run_no >= 0) & (day <= end),
+        "days_until_next": F.when(goes_on, 1).otherwise(F.datediff(following.first_dt, day)),
+        "days_since_last": F.datediff(day, last_closed),
+        "next_length": F.when(goes_on, length).otherwise(following.num_days),
+        "last_length": F.when(began_earlier, length).otherwise(previous.num_days),
+    }
+    return [value.alias(prefix + name) for name, value in values.items()]
+
+
+def _never_null(array: Column) -> Column:
+    """Keeps Spark from deriving a null test from a later filter, which would compute the array many times over."""
+    return F.coalesce(array, F.array())

@@ -15,6 +15,14 @@ from footcast.functions.opening import in_regular_hours, is_live, is_open
 from footcast.keys import PEER_KEY
 from footcast.operators.imputation import impute_prediction, peer_mean, prediction_type
 
+PREDICTIONS = ["prediction_baseline", "prediction_evaluation"]
+ORIGINS = ["prediction_type_baseline", "prediction_type_evaluation"]
+
+
+def model_columns(baseline: str, evaluation: str) -> dict[str, str]:
+    """Which stored model fills which of the ``PREDICTIONS``."""
+    return dict(zip(PREDICTIONS, (baseline, evaluation)))
+
 
 def is_evaluable() -> Column:
     return F.col("prediction_evaluation").isNotNull() & is_live() & is_open()

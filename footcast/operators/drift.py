@@ -19,6 +19,8 @@ from footcast.period import Period
 
 FACTOR_KEY = ["provider_id", "target_group_id"]
 
+_SHIFT_SHARES = {"share_pre": "total_pre", "share_post": "total_post"}
+
 
 def filter_known_segments(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("gender_age") != UNKNOWN_SEGMENT)
@@ -45,7 +47,21 @@ def distribution_shift(pre: DataFrame, post: DataFrame, key: str) -> DataFrame:
         segment_totals(cells, key, "num_tracking").withColumnRenamed("num_tracking", name)
         for cells, name in ((pre, "total_pre"), (post, "total_post"))
     ]
-    return percent_share(sides[0].join(sides[1], key), {"share_pre": "total_pre", "share_post": "total_post"})
+    return percent_share(sides[0].join(sides[1], key), _SHIFT_SHARES)
+
+
+def shift_shares(totals: DataFrame, key: str) -> DataFrame:
+    """What ``distribution_shift`` returns, from finer rows that already have ``total_pre`` and ``total_post``."""
+    return percent_share(segment_totals(totals, key, *_SHIFT_SHARES.values()), _SHIFT_SHARES)
+
+
+def period_sums(cells: DataFrame, keys: list[str], pre: Period, post: Period) -> DataFrame:
+    """Per key, the people counted in each of two periods, as ``pre`` and ``post``."""
+    return (
+        cells.where(pre.holds() | post.holds())
+        .groupBy(keys)
+        .agg(total("num_tracking", pre.holds()).alias("pre"), total("num_tracking", post.holds()).alias("post"))
+    )
 
 
 def timeline_totals(older_from: int, unknown_group: int) -> list[Column]:
@@ -68,7 +84,7 @@ def shift_per_poi(cells: DataFrame, groups: DataFrame, pre: Period, post: Period
     """How far each POI's mix of groups moved, for POIs that counted somebody in both periods."""
     poi, older = Window.partitionBy(POI_KEY), F.col("min_age") >= older_from
     return (
-        _period_sums(cells, [*POI_KEY, "target_group_id"], pre, post)
+        period_sums(cells, [*POI_KEY, "target_group_id"], pre, post)
         .join(groups.select("target_group_id", "min_age"), "target_group_id")
         .withColumns({"total_pre": F.sum("pre").over(poi), "total_post": F.sum("post").over(poi)})
         .where((F.col("total_pre") > 0) & (F.col("total_post") > 0))
@@ -87,10 +103,11 @@ def clearest_change(cells: DataFrame, groups: DataFrame, older_from: int, min_da
     A split is scored by the squared difference of the two shares, weighted by how many people stand behind them. Only
     days on which somebody of known age was counted take part, and each side needs ``min_days`` of them.
     """
+    age = F.col("min_age")
     days = (
-        cells.join(groups.where(F.col("min_age").isNotNull()), "target_group_id")
+        cells.join(groups.where(age.isNotNull()), "target_group_id")
         .groupBy(POI_DAY_KEY)
-        .agg(total("num_tracking").alias("people"), total("num_tracking", F.col("min_age") >= older_from).alias("older"))
+        .agg(total("num_tracking").alias("people"), total("num_tracking", age >= older_from).alias("older"))
         .where(F.col("people") > 0)
     )
     by_date = Window.partitionBy(POI_KEY).orderBy("calendar_dt")
@@ -132,7 +149,7 @@ def share_factors(cells: DataFrame, pre: Period, post: Period) -> DataFrame:
     """Per provider and group, its share after the shift divided by its share before; null where that is undefined."""
     provider = Window.partitionBy("provider_id")
     share_pre, share_post = (F.try_divide(side, F.sum(side).over(provider)) for side in ("pre", "post"))
-    return _period_sums(cells, FACTOR_KEY, pre, post).select(
+    return period_sums(cells, FACTOR_KEY, pre, post).select(
         *FACTOR_KEY, F.try_divide(share_post, share_pre).alias("factor")
     )
 
@@ -148,11 +165,3 @@ def restate_counts(cells: DataFrame, factors: DataFrame) -> DataFrame:
     weight = count * F.col("factor")
     adapted = F.try_divide(weight, F.sum(weight).over(day)) * F.sum(count).over(day)
     return join_factors(cells, factors).withColumn("adapted", F.coalesce(adapted, count)).drop("factor")
-
-
-def _period_sums(cells: DataFrame, keys: list[str], pre: Period, post: Period) -> DataFrame:
-    return (
-        cells.where(pre.holds() | post.holds())
-        .groupBy(keys)
-        .agg(total("num_tracking", pre.holds()).alias("pre"), total("num_tracking", post.holds()).alias("post"))
-    )

@@ -24,8 +24,8 @@ MAX_TARGET_GROUPS = 10_000
 
 
 def date_spine(spark: SparkSession, period: Period) -> DataFrame:
-    """One row per day of a period."""
-    return spark.range(period.num_days).select(
+    """One row per day of a period. So few rows need only one partition, and can then be grouped without a shuffle."""
+    return spark.range(period.num_days, numPartitions=1).select(
         F.date_add(F.lit(period.first), F.col("id").cast("int")).alias("calendar_dt")
     )
 

@@ -51,8 +51,10 @@ def repeated_rows(table: DataFrame, check_name: str) -> DataFrame:
 def tracking_faults(trackings: DataFrame, pois: DataFrame, groups: DataFrame) -> DataFrame:
     """Repeated and replaced reports, and cells of unknown POIs or groups, in one scan of the counts."""
     per_poi = (
-        trackings.groupBy(CELL_KEY)
-        .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("reported_at", "num_tracking")).alias("reports"))
+        trackings.groupBy(trackings.columns)
+        .count()
+        .groupBy(CELL_KEY)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("reports"))
         .join(_known(groups, ["target_group_id"], "known_group"), "target_group_id", "left")
         .groupBy(POI_KEY)
         .agg(

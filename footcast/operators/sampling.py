@@ -31,6 +31,11 @@ def sample(rows: DataFrame, size: float, key: Sequence[str], seed: int) -> DataF
     return sample_fraction(rows, size, key, seed) if size < 1 else sample_fixed(rows, int(size), key, seed)
 
 
+def may_be_sampled(size: float, key: Sequence[str], seed: int) -> Column:
+    """A test that every row of ``sample`` passes. Dropping the others early does not change the sample."""
+    return uniform(seed, *key) < size if 0 < size < 1 else F.lit(True)
+
+
 def sample_fraction(rows: DataFrame, probability: float, key: Sequence[str], seed: int) -> DataFrame:
     """Keep each row independently of the others."""
     return rows.where(uniform(seed, *key) < probability)

@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footcast.functions.numbers import zero_if_null
+from footcast.functions.dates import WEEKDAYS
 from footcast.functions.opening import hours_mask, in_regular_hours
-from footcast.keys import POI_KEY, SITE_KEY
+from footcast.keys import POI_DAY_KEY, POI_KEY, SITE_KEY
+from footcast.runtime import union_by_name
 
 
 def filter_active(pois: DataFrame, providers: Sequence[int] | None, imported_by: date | None = None) -> DataFrame:
@@ -28,7 +29,9 @@ def filter_active(pois: DataFrame, providers: Sequence[int] | None, imported_by:
     return active
 
 
-def pois_in_service(pois: DataFrame, sites: DataFrame, mapping: DataFrame, providers: Sequence[int] | None) -> DataFrame:
+def pois_in_service(
+    pois: DataFrame, sites: DataFrame, mapping: DataFrame, providers: Sequence[int] | None = None
+) -> DataFrame:
     """POIs that both registers list as active, with their site's ``go_live_dt`` and the columns of the mapping."""
     go_live = sites.select(*SITE_KEY, F.col("batch_import_dt").alias("go_live_dt")).dropna()
     return (
@@ -52,28 +55,44 @@ def unnest_opening_hours(opening_hours: DataFrame) -> DataFrame:
     return slots.select(*POI_KEY, "dayofweek", "open_hour", times_listed.alias("times_listed"))
 
 
-def weekly_hours(opening_hours: DataFrame) -> DataFrame:
-    """One row per POI, with its seven ``hour_masks``."""
-    masks = [zero_if_null(F.bit_or(F.when(F.col("dayofweek") == weekday, F.col("mask")))) for weekday in range(7)]
-    return (
-        opening_hours.withColumn("mask", hours_mask("open_hours"))
-        .groupBy(POI_KEY)
-        .agg(F.array(*masks).alias("hour_masks"))
+def schedules(opening_hours: DataFrame, special_opening_hours: DataFrame, *details: DataFrame) -> DataFrame:
+    """One row per POI that any input has, with its ``hour_masks`` and ``special_days``; see ``functions.opening``.
+
+    The special days are distinct, so the calendar bounds their number. Each of the ``details`` has one row per POI and
+    adds its columns. Stacking the inputs and aggregating once takes the place of a chain of full outer joins.
+    """
+    added = (name for table in details for name in table.columns if name not in POI_KEY)
+    rows = union_by_name([_daily_masks(opening_hours), special_opening_hours.select(POI_DAY_KEY), *details])
+    return rows.groupBy(POI_KEY).agg(
+        _hour_masks(),
+        F.collect_set("calendar_dt").alias("special_days"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in added),
     )
 
 
-def special_days(special_opening_hours: DataFrame) -> DataFrame:
-    """One row per POI, with its distinct ``special_days``: never more of them than the calendar has days."""
-    return special_opening_hours.groupBy(POI_KEY).agg(F.collect_set("calendar_dt").alias("special_days"))
+def scheduled_pois(pois: DataFrame, opening_hours: DataFrame, special_opening_hours: DataFrame) -> DataFrame:
+    """Add the schedule to a table that has one row per POI."""
+    marked = pois.withColumn("is_wanted", F.lit(True))
+    return schedules(opening_hours, special_opening_hours, marked).where("is_wanted").drop("is_wanted")
 
 
-def join_schedule(rows: DataFrame, opening_hours: DataFrame, special_opening_hours: DataFrame) -> DataFrame:
-    """Add the schedule of each row's POI, for the tests in ``functions.opening``."""
-    return rows.join(weekly_hours(opening_hours), POI_KEY, "left").join(
-        special_days(special_opening_hours), POI_KEY, "left"
-    )
+def join_schedule(
+    cells: DataFrame, opening_hours: DataFrame, special_opening_hours: DataFrame, *details: DataFrame
+) -> DataFrame:
+    """Add the row of ``schedules`` to each cell, keeping the cells of POIs that have none."""
+    return cells.join(schedules(opening_hours, special_opening_hours, *details), POI_KEY, "left")
 
 
 def within_regular_hours(cells: DataFrame, opening_hours: DataFrame) -> DataFrame:
     """The cells whose hour the weekly schedule lists; special days stay in."""
-    return cells.join(weekly_hours(opening_hours), POI_KEY).where(in_regular_hours()).drop("hour_masks")
+    weekly_hours = _daily_masks(opening_hours).groupBy(POI_KEY).agg(_hour_masks())
+    return cells.join(weekly_hours, POI_KEY).where(in_regular_hours()).drop("hour_masks")
+
+
+def _daily_masks(opening_hours: DataFrame) -> DataFrame:
+    return opening_hours.select(*POI_KEY, "dayofweek", hours_mask("open_hours").alias("mask"))
+
+
+def _hour_masks() -> Column:
+    masks = ", ".join(f"coalesce(bit_or(mask) FILTER (WHERE dayofweek = {weekday}), 0)" for weekday in WEEKDAYS)
+    return F.expr(f"array({masks}) AS hour_masks")

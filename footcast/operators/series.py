@@ -57,8 +57,8 @@ def relative_labels(days: DataFrame, train: Period) -> DataFrame:
 
     Stores without a level are dropped.
     """
-    labelled = days.withColumns({"dataset": dataset_of(train.holds()), "label": F.col("customers") / store_level(train)})
-    return labelled.where(F.col("label").isNotNull())
+    label = F.col("customers") / store_level(train)
+    return days.withColumns({"dataset": dataset_of(train.holds()), "label": label}).where(F.isnotnull("label"))
 
 
 def scale_per_store(days: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def coverage(rows: DataFrame, numeric: Sequence[str], categories: Sequence[str])
         .agg(F.bool_or(is_train).alias("in_train"), F.count_if(~is_train).alias("test_rows")),
         "feature-values",
     )
-    ranges = values.where("in_train").groupBy("feature").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    bounds = F.min("number").alias("low"), F.max("number").alias("high")
+    ranges = values.where("in_train").groupBy("feature").agg(*bounds)
     uncovered = ~F.coalesce(F.col("number").between(F.col("low"), F.col("high")), "in_train")
     features = local_table(rows.sparkSession, "feature string", feature=[*numeric, *categories])
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -24,9 +24,10 @@ class Period:
         return cls(date.fromisoformat(first), date.fromisoformat(last))
 
     @classmethod
-    def covering(cls, periods: Collection[Period]) -> Period:
+    def covering(cls, periods: Iterable[Period]) -> Period:
         """The shortest period that holds all the given ones."""
-        return cls(min(p.first for p in periods), max(p.last for p in periods)) if periods else NO_DAYS
+        filled = [period for period in periods if period.num_days]
+        return cls(min(p.first for p in filled), max(p.last for p in filled)) if filled else NO_DAYS
 
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
@@ -37,7 +38,11 @@ class Period:
 
     def holds(self, day: str = "calendar_dt") -> Column:
         """Whether a date column lies in the period. The bounds are literals, so the test reaches the scan."""
-        return F.col(day).between(self.first, self.last)
+        return F.expr(f"`{day}` >= DATE '{self.first}' AND `{day}` <= DATE '{self.last}'")
+
+    def days(self) -> Column:
+        """All its dates as a constant array."""
+        return F.sequence(F.lit(self.first), F.lit(self.last)) if self.num_days else F.array().cast("array<date>")
 
     def chunks(self, days: int) -> list[Period]:
         """Consecutive pieces of ``days`` days; the last one ends with the period and may be shorter."""
@@ -46,6 +51,10 @@ class Period:
         starts = (self.first + timedelta(offset) for offset in range(0, self.num_days, days))
         return [Period(start, min(start + timedelta(days - 1), self.last)) for start in starts]
 
+    def followed_through(self, last: date) -> Period:
+        """The days after this period up to ``last``. Nothing follows an empty period."""
+        return Period(self.last + timedelta(1), last) if self.num_days else NO_DAYS
+
     def overlap(self, other: Period) -> Period:
         return Period(max(self.first, other.first), min(self.last, other.last))
 

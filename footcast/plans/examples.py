@@ -1,7 +1,8 @@
 """Checking, sampling and exporting stored examples.
 
-The jobs read the ``example_shards`` table, or with ``work_dir`` the shard files that ``census_preprocess`` wrote there.
-Damaged records are skipped. The same seed gives the same sample, however the shards are ordered or divided.
+The jobs read the ``example_shards`` table in ``data_dir``, or without one the shard files that ``census_preprocess``
+wrote to ``work_dir``. Either way the schema saved in ``work_dir`` types the records. Damaged records are skipped. The
+same seed gives the same sample, however the shards are ordered or divided.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from footcast import defaults
 from footcast.feature_spec import CENSUS
 from footcast.operators import sampling
 from footcast.plans.census import census_preprocess
-from footcast.runtime import fetch_small, fresh_folder, materialize, run_concurrently
+from footcast.runtime import fresh_folder, materialize, run_concurrently
 from footcast.sources import tfrecord
 from footcast.sources.csv_reports import read_report, write_report
 from footcast.sources.storage import Storage
@@ -44,18 +45,19 @@ def export_examples(
     """
     output_dir = output_dir or fresh_folder(spark, "export")
     records, schema = stored_records(spark, data_dir, work_dir, [mode])
-    records = materialize(records, "records")
+    # Decoding is the costly step, so what the sample and the counts need of it is stored once.
+    is_needed = (F.col("status") != tfrecord.GOOD) | sampling.may_be_sampled(sample_size, RECORD_KEY, seed)
+    records = materialize(records.where(is_needed), "records")
     chosen = flatten_features(sampling.sample(tfrecord.good_records(records), sample_size, RECORD_KEY, seed), schema)
-    as_stored = chosen.select(*(F.col(feature.column).alias(feature.name) for feature in schema.features))
+    as_stored = chosen.select(schema.columns).toDF(*(feature.name for feature in schema.features))
 
     _, counts = run_concurrently(
         spark,
         [
             lambda: write_report(as_stored, f"{output_dir}/examples_csv", mode="overwrite"),
-            lambda: fetch_small(records.groupBy("status").count(), len(tfrecord.STATUSES), "statuses"),
+            lambda: tfrecord.count_statuses(records),
         ],
     )
-    counts = dict.fromkeys(tfrecord.STATUSES, 0) | dict(counts)
     Storage(spark).write_json(f"{output_dir}/record_counts.json", counts)
     logger.info("exported %s examples to %s; records and shard endings read: %s", mode, output_dir, counts)
     return chosen
@@ -134,31 +136,30 @@ def census_to_sampled_csv(
 def stored_records(
     spark: SparkSession, data_dir: str | None, work_dir: str | None, modes: Sequence[str]
 ) -> tuple[DataFrame, ExampleSchema]:
-    """The records of some modes and their schema: from the files in ``work_dir`` if given, else from the table."""
-    if work_dir:
+    """The records of some modes and their schema: from the table in ``data_dir`` if given, else from files."""
+    if not data_dir:
+        if not work_dir:
+            raise ValueError("give the folder of the tables or a working folder with shards")
         store = ExampleStore(spark, work_dir)
         return store.read(modes), store.schema()
-    if not data_dir:
-        raise ValueError("give the folder of the tables or a working folder with shards")
     wanted = F.lit(False)
     for mode in modes:
         wanted |= F.col("shard_path").startswith(f"{tfrecord.mode_folder(mode)}/")
-    schema = table_schema(spark, data_dir)
+    schema = saved_schema(spark, work_dir)
     return tfrecord.read_table_records(Warehouse(spark, data_dir)["example_shards"].where(wanted), schema), schema
 
 
-def table_schema(spark: SparkSession, data_dir: str) -> ExampleSchema:
-    """The schema saved beside the tables; without one, the table holds census examples."""
-    try:
-        return ExampleSchema.load(Storage(spark), data_dir)
-    except FileNotFoundError:
-        return CENSUS.example_schema()
+def saved_schema(spark: SparkSession, work_dir: str | None) -> ExampleSchema:
+    """Load the schema from a working folder. Without one, a folder is started with the schema of census examples."""
+    storage = Storage(spark)
+    if not work_dir:
+        work_dir = fresh_folder(spark, "example-schema")
+        CENSUS.example_schema().save(storage, work_dir)
+    return ExampleSchema.load(storage, work_dir)
 
 
 def flatten_features(examples: DataFrame, schema: ExampleSchema) -> DataFrame:
     """One plain value per feature: the first of several, and bytes as text. Of two label flags, one says it all."""
-    flat = {}
-    for feature in schema.features:
-        value = F.col(feature.column) if feature.num_values == 1 else F.get(feature.column, 0)
-        flat[feature.column] = value.cast("string") if feature.value_type == "BYTES" else value
-    return examples.withColumns(flat)
+    firsts = {feature.column: F.get(feature.column, 0) for feature in schema.features if feature.num_values > 1}
+    texts = [feature.column for feature in schema.features if feature.value_type == "BYTES"]
+    return examples.withColumns(firsts).withColumns({column: F.col(column).cast("string") for column in texts})

@@ -1,4 +1,4 @@
-"""Daily forecasts of the stores' customers from date encodings.
+"""Daily forecasts of the stores' customers from the time of year.
 
 Models learn from days with customers only. Except where each store has a model of its own, the label is a day's
 customers relative to the store's mean over the train days, which are the table's earliest dates.
@@ -6,6 +6,7 @@ customers relative to the store's mean over the train days, which are the table'
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,28 +15,23 @@ from pyspark.sql import functions as F
 
 from footcast import defaults
 from footcast.functions.dates import date_parts
-from footcast.functions.numbers import zero_if_null
-from footcast.functions.seasons import SEASONS
+from footcast.functions.seasons import COMMON_PRIORS, SEASONS, SeasonPrior
 from footcast.keys import POI_DAY_KEY
 from footcast.models.network import Network
 from footcast.models.per_poi import forecast_each_store
 from footcast.models.training import Adam, error_and_gradient, fit
 from footcast.models.training_set import condense, training_set
 from footcast.operators import series
-from footcast.operators.closed_days import DISTANCES, ENCODING, LENGTHS
 from footcast.operators.grid import date_spine
 from footcast.operators.seasonality import distinct_dates, join_calendar_features, seasonal_features
 from footcast.period import Period
-from footcast.plans.holidays import encode_pois
 from footcast.runtime import fresh_folder, local_table, materialize, run_concurrently
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
 
 SEASONAL_MODEL = "seasonal"
 
-# A closed day more than a week away, or a run of more than four, has no further effect worth learning.
-FAR_AWAY_DAYS = 8
-LONG_RUN_DAYS = 4
+CANDIDATE_PRIORS = (SeasonPrior(2, 3), SeasonPrior(4, 0), *COMMON_PRIORS)
 
 
 def seasonal_forecast(
@@ -55,7 +51,7 @@ def seasonal_forecast(
     daily = Warehouse(spark, data_dir)["daily_customers"]
     train, history = series.split_dates(daily, train_days)
     calendar = seasonal_features(date_spine(spark, history))
-    dates = condense(series.relative_labels(series.trading_days(daily.where(train.holds())), train), ["calendar_dt"])
+    dates = _labels_per_date(daily.where(train.holds()), train)
     network, losses = fit(training_set(join_calendar_features(dates, calendar), SEASONS), [hidden_units], epochs, seed)
 
     output_dir, storage = output_dir or fresh_folder(spark, "seasonal-model"), Storage(spark)
@@ -133,8 +129,8 @@ def forecaster_training_curve(
 
     daily = Warehouse(spark, data_dir)["daily_customers"]
     train, history = series.split_dates(daily, train_days)
-    dates = condense(series.relative_labels(series.trading_days(daily), train), ["calendar_dt"])
-    dates = materialize(join_calendar_features(dates, seasonal_features(date_spine(spark, history))), "daily-labels")
+    calendar = seasonal_features(date_spine(spark, history))
+    dates = materialize(join_calendar_features(_labels_per_date(daily, train), calendar), "daily-labels")
     sides = [partial(training_set, dates.where(side), SEASONS) for side in (train.holds(), ~train.holds())]
     train_set, test_set = run_concurrently(spark, sides)
 
@@ -152,36 +148,40 @@ def forecaster_training_curve(
     return local_table(spark, schema, epoch=range(len(curve)), train_mse=train_mse, test_mse=test_mse)
 
 
-def holiday_forecast(
+def season_prior_search(
     spark: SparkSession,
     data_dir: str,
     *,
+    priors: Sequence[SeasonPrior] = CANDIDATE_PRIORS,
     train_days: int = defaults.TRAIN_DAYS,
-    hidden_units: int = 16,
-    epochs: int = 150,
+    hidden_units: int = defaults.HIDDEN_UNITS,
+    epochs: int = 300,
     seed: int = defaults.SEED,
-    encoded: Period = defaults.ENCODED_YEARS,
-    seen: Period = defaults.SEEN_DAYS,
 ) -> DataFrame:
-    """Train one network on the holiday encoding and the seasonal values, so that it foresees peaks before closures."""
-    tables = Warehouse(spark, data_dir)
-    daily = tables["daily_customers"]
+    """Find out how to cut the year into seasons: train the seasonal network on each prior and compare the errors.
+
+    The series is condensed once and serves all priors. ``is_best`` marks the lowest error on the held-out days.
+    """
+    daily = Warehouse(spark, data_dir)["daily_customers"]
     train, history = series.split_dates(daily, train_days)
-    calendar = seasonal_features(date_spine(spark, history))
-    nearness = {name: 1 / F.least(name, F.lit(FAR_AWAY_DAYS)) for name in DISTANCES}
-    lengths = {name: F.least(zero_if_null(name), F.lit(LONG_RUN_DAYS)) for name in LENGTHS}
-    examples = materialize(
-        series.relative_labels(series.trading_days(daily), train)
-        .join(encode_pois(tables, encoded.overlap(history), seen, only=daily), POI_DAY_KEY)
-        .withColumns(nearness | lengths)
-        .select(*POI_DAY_KEY, "label", *ENCODING),
-        "holiday-examples",
+    dates = materialize(_labels_per_date(daily, train), "daily-labels")
+
+    def errors(prior: SeasonPrior) -> tuple[float | None, float | None]:
+        examples = join_calendar_features(dates, seasonal_features(date_spine(spark, history), prior))
+        network, losses = fit(training_set(examples.where(train.holds()), prior.names), [hidden_units], epochs, seed)
+        return losses[-1], error_and_gradient(network, training_set(examples.where(~train.holds()), prior.names))[0]
+
+    scores = run_concurrently(spark, [partial(errors, prior) for prior in priors])
+    lowest = min((test for _, test in scores if test is not None), default=math.nan)
+    return local_table(
+        spark,
+        "splits int, month_shift int, train_mse double, test_mse double, is_best boolean",
+        splits=[prior.splits for prior in priors],
+        month_shift=[prior.month_shift for prior in priors],
+        train_mse=[train_error for train_error, _ in scores],
+        test_mse=[test_error for _, test_error in scores],
+        is_best=[test_error == lowest for _, test_error in scores],
     )
-    inputs = [*ENCODING, *SEASONS]
-    condensed = join_calendar_features(condense(examples.where(train.holds()), ["calendar_dt", *ENCODING]), calendar)
-    network, _ = fit(training_set(condensed, inputs), [hidden_units], epochs, seed)
-    scored = network.score(join_calendar_features(examples.where(~train.holds()), calendar), inputs, "prediction")
-    return scored.select(*POI_DAY_KEY, "label", "prediction")
 
 
 def short_history_forecast(
@@ -199,7 +199,8 @@ def short_history_forecast(
     To a network that sees month numbers December is far from January. The seasonal values tell it that they are close.
     """
     daily = Warehouse(spark, data_dir)["daily_customers"]
-    used = daily.where(train.holds() | ((F.col("calendar_dt") > train.last) & F.month("calendar_dt").isin(*test_months)))
+    is_test = (F.col("calendar_dt") > train.last) & F.month("calendar_dt").isin(*test_months)
+    used = daily.where(train.holds() | is_test)
     days = series.relative_labels(series.trading_days(used), train)
     components = date_parts("calendar_dt")
     dates = materialize(
@@ -214,6 +215,10 @@ def short_history_forecast(
     return join_calendar_features(days, scored.select("calendar_dt", *predictions)).drop("customers")
 
 
+def _labels_per_date(daily: DataFrame, train: Period) -> DataFrame:
+    return condense(series.relative_labels(series.trading_days(daily), train), ["calendar_dt"])
+
+
 def _starting_network() -> Network:
     return Network.sinusoidal(len(SEASONS), defaults.HIDDEN_UNITS)
 

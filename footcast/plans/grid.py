@@ -91,7 +91,7 @@ def imputed_predictions(
     model: str = defaults.BASELINE_MODEL,
     providers: Sequence[int] = defaults.PROVIDERS,
 ) -> DataFrame:
-    """Give every cell of the grid a forecast: the model's own, its peers' or 0. ``masked_prediction`` is 0 if closed."""
+    """Give every cell of the grid a forecast, the model's own, its peers' or 0, and mask it in closed cells."""
     scope = Scope(Warehouse(spark, data_dir), period, providers)
     groups = scope["target_groups"].select("target_group_id")
     own = cell_facts(scope["predictions"].join(groups, "target_group_id", "left_semi"), {"prediction": model})

@@ -58,7 +58,7 @@ def grid(first: str, last: str) -> str:
     SELECT *, coalesce(is_special, 0) AS is_special_dt, (is_regular IS NOT NULL AND is_special IS NULL)::INT AS is_open
     FROM (
         SELECT *, (isodow(calendar_dt) - 1)::INT AS dayofweek, unnest(range(24))::INT AS hour_local
-        FROM (SELECT *, DATE '{first}' + unnest(range(DATE '{last}' - DATE '{first}' + 1))::INT AS calendar_dt FROM live)
+        FROM (FROM live SELECT *, unnest(range(DATE '{first}', DATE '{last}' + 1, INTERVAL 1 DAY))::DATE AS calendar_dt)
         WHERE calendar_dt >= go_live_dt
     )
     LEFT JOIN regular USING (poi_id, provider_id, dayofweek, hour_local)

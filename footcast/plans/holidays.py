@@ -17,7 +17,7 @@ from footcast.functions.dates import weekday_index
 from footcast.keys import POI_DAY_KEY, POI_KEY, REGION_KEY
 from footcast.operators import closed_days
 from footcast.operators.cells import date_span
-from footcast.operators.closed_days import DISTANCES, ENCODING
+from footcast.operators.closed_days import COMBINED_ENCODING, DISTANCES, ENCODING, STORE_AND_REGION
 from footcast.operators.lookup_models import compare_codes
 from footcast.operators.series import split_dates, store_days, trading_days
 from footcast.period import Period
@@ -39,14 +39,13 @@ def encoding_table(spark: SparkSession, output_dir: str) -> DatedTable:
 
 def closed_day_calendar(spark: SparkSession, data_dir: str, *, period: Period = defaults.ENCODED_YEARS) -> DataFrame:
     """Mark every POI's weekly closing days, special days and public holidays."""
-    tables = Warehouse(spark, data_dir)
-    return closed_days.closed_calendar(_stores(tables, period), _regions(tables, period), period)
+    return closed_days.closed_calendar(_with_region(Warehouse(spark, data_dir), period), period)
 
 
 def closed_periods(spark: SparkSession, data_dir: str, *, seen: Period = defaults.SEEN_DAYS) -> DataFrame:
     """List each POI's runs of consecutive closed days, and how many special days each holds."""
-    runs = closed_days.closed_runs(_stores(Warehouse(spark, data_dir), seen), POI_KEY, seen)
-    return runs.dropna(subset="first_dt").withColumnRenamed("listed_days", "special_days")
+    runs = closed_days.closed_runs(mapped_closures(Warehouse(spark, data_dir), seen), POI_KEY, seen)
+    return runs.withColumnRenamed("listed_days", "special_days")
 
 
 def closed_day_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +55,8 @@ def closed_day_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     period = date_span(series)
     stores = series.select(POI_KEY).distinct()
     closures = closed_days.store_closures(stores, tables["opening_hours"], tables["special_opening_hours"])
-    encoding = closed_days.encode_closures(closures, POI_KEY, period, seen=period.padded(7, 7))
-    return store_days(series).join(encoding, POI_DAY_KEY).select(*POI_DAY_KEY, "customers", *DISTANCES)
+    encoded = closed_days.join_encoding(store_days(series), closures, period, seen=period.padded(7, 7))
+    return encoded.select(*POI_DAY_KEY, "customers", *DISTANCES)
 
 
 def holiday_encoding_4d(
@@ -73,7 +72,8 @@ def holiday_encoding_4d(
     The rows replace those of the same dates in the stored encoding; other dates stay as they are.
     """
     table = encoding_table(spark, output_dir or fresh_folder(spark, "holidays"))
-    table.replace_dates(encode_pois(Warehouse(spark, data_dir), period, seen), period)
+    closures = mapped_closures(Warehouse(spark, data_dir), seen)
+    table.replace_dates(closed_days.encode_closures(closures, POI_KEY, period, seen), period)
     return table.read(period)
 
 
@@ -81,8 +81,7 @@ def holiday_encoding_regional(
     spark: SparkSession, data_dir: str, *, period: Period = defaults.ENCODED_YEARS, seen: Period = defaults.SEEN_DAYS
 ) -> DataFrame:
     """Encode POIs that never close by the closed days of their region, whose holidays they still feel."""
-    tables = Warehouse(spark, data_dir)
-    closures = closed_days.fall_back_to_region(_stores(tables, seen), _regions(tables, seen))
+    closures = closed_days.fall_back_to_region(_with_region(Warehouse(spark, data_dir), seen))
     encoding = closed_days.encode_closures(closures, [*POI_KEY, "source"], period, seen)
     return encoding.select(*POI_DAY_KEY, "source", *ENCODING)
 
@@ -91,8 +90,9 @@ def holiday_encoding_8d(
     spark: SparkSession, data_dir: str, *, period: Period = defaults.ENCODED_YEARS, seen: Period = defaults.SEEN_DAYS
 ) -> DataFrame:
     """Encode each date by both the POI's closed periods and its region's, for models of all kinds of stores at once."""
-    tables = Warehouse(spark, data_dir)
-    return closed_days.encode_with_region(_stores(tables, seen), _regions(tables, seen), period, seen)
+    closures = _with_region(Warehouse(spark, data_dir), seen)
+    encoding = closed_days.encode_closures(closures, POI_KEY, period, seen, STORE_AND_REGION)
+    return encoding.select(*POI_DAY_KEY, *COMBINED_ENCODING)
 
 
 def holiday_encoding_refresh(
@@ -114,14 +114,19 @@ def holiday_encoding_refresh(
     table.recover()
     special, is_new = tables["special_opening_hours"].where(seen.holds()), F.col("calendar_dt") >= announced_from
     pois = tables["poi_mapping"].select(POI_KEY)
+
+    def encode(some_pois: DataFrame, special_days: DataFrame) -> DataFrame:
+        closures = closed_days.store_closures(some_pois, tables["opening_hours"], special_days)
+        return closed_days.encode_closures(closures, POI_KEY, period, seen)
+
     if table.is_empty():
-        known = closed_days.store_closures(pois, tables["opening_hours"], special.where(~is_new))
-        table.write_blocks(closed_days.encode_closures(known, POI_KEY, period, seen))
+        table.replace_dates(encode(pois, special.where(~is_new)), period)
 
+    affected = pois.join(special.where(is_new).select(POI_KEY).distinct(), POI_KEY, "left_semi")
     sees_up_to = F.date_add("calendar_dt", F.col("days_until_next") + F.col("next_length"))
-    in_reach = encode_pois(tables, period, seen, only=special.where(is_new)).where(is_new | (sees_up_to > announced_from))
-    candidates = materialize(in_reach, "encoding-candidates")
-    changes = materialize(candidates.exceptAll(table.read(date_span(candidates))), "encoding-changes")
+    in_reach = is_new | (sees_up_to > announced_from)
+    candidates, stored = encode(affected, special).where(in_reach), table.read(period).where(in_reach)
+    changes = materialize(candidates.exceptAll(stored), "encoding-changes")
     table.upsert(changes, POI_DAY_KEY)
     return changes
 
@@ -158,15 +163,12 @@ def holiday_encoding_comparison(
     """Compare five date encodings by how well they predict a day's customers, relative to its month, on later days."""
     tables = Warehouse(spark, data_dir)
     series = tables["daily_customers"]
-    train, history = split_dates(series, train_days)
+    train, _ = split_dates(series, train_days)
     month = Window.partitionBy(*POI_KEY, F.trunc("calendar_dt", "month"))
-    encoding = closed_days.encode_with_region(
-        _stores(tables, seen, only=series), _regions(tables, seen), period.overlap(history), seen
-    )
     examples = (
-        trading_days(series)
+        closed_days.join_encoding(trading_days(series), _with_region(tables, seen), period, seen, STORE_AND_REGION)
         .withColumn("label", F.col("customers") / F.avg("customers").over(month))
-        .join(encoding, POI_DAY_KEY)
+        .where(F.isnotnull("store_is_closed"))
         .withColumns({"weekday": weekday_index("calendar_dt"), "month": F.month("calendar_dt")})
     )
     codes = {
@@ -174,24 +176,18 @@ def holiday_encoding_comparison(
         "weekday_month": ["weekday", "month"],
         "distance_2d": [f"store_{name}" for name in DISTANCES],
         "period_4d": [f"store_{name}" for name in ENCODING],
-        "combined_8d": [f"{owner}_{name}" for owner in ("store", "region") for name in ENCODING],
+        "combined_8d": COMBINED_ENCODING,
     }
     return compare_codes(examples, codes, is_train=train.holds(), fallback=1.0)
 
 
-def encode_pois(tables: Warehouse, period: Period, seen: Period, only: DataFrame | None = None) -> DataFrame:
-    """The four-value encoding of the mapped POIs: all of them, or those that occur in ``only``."""
-    return closed_days.encode_closures(_stores(tables, seen, only), POI_KEY, period, seen)
-
-
-def _stores(tables: Warehouse, seen: Period, only: DataFrame | None = None) -> DataFrame:
-    pois = closed_days.poi_regions(tables["poi_mapping"])
-    if only is not None:
-        pois = pois.join(only.select(POI_KEY).distinct(), POI_KEY, "left_semi")
+def mapped_closures(tables: Warehouse, seen: Period) -> DataFrame:
+    """The closures of every POI in the mapping, active or not, with its ``region``."""
     special = tables["special_opening_hours"].where(seen.holds())
-    return closed_days.store_closures(pois, tables["opening_hours"], special)
+    return closed_days.store_closures(closed_days.poi_regions(tables["poi_mapping"]), tables["opening_hours"], special)
 
 
-def _regions(tables: Warehouse, seen: Period) -> DataFrame:
+def _with_region(tables: Warehouse, seen: Period) -> DataFrame:
     regions = closed_days.poi_regions(tables["poi_mapping"])
-    return closed_days.region_closures(regions, tables["public_holidays"].where(seen.holds()))
+    regional = closed_days.region_closures(regions, tables["public_holidays"].where(seen.holds()))
+    return closed_days.beside_region(mapped_closures(tables, seen), regional)

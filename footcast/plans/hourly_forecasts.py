@@ -7,7 +7,7 @@ the layout of the warehouse table of that name, so the reports can judge them li
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from footcast.functions.dates import year_month
 from footcast.keys import CELL_KEY
 from footcast.models.hourly import HourlyForecaster
 from footcast.operators.cells import date_span, known_counts
-from footcast.period import NO_DAYS, Period
+from footcast.period import Period
 from footcast.plans.scope import Scope
 from footcast.runtime import fresh_folder
 from footcast.sources.model_table import check_model_name, publish_model
@@ -62,14 +62,13 @@ def forecast_horizon_publish(
     output_dir = output_dir or fresh_folder(spark, "hourly-model")
     tables = Warehouse(spark, data_dir)
     model = _train(tables["trackings"], output_dir, model_name, seed, mix_since=shift_date)
-    history = date_span(tables["trackings"])
-    horizon = Period(history.last + timedelta(1), through) if history.num_days else NO_DAYS
+    horizon = date_span(tables["trackings"]).followed_through(through)
     cells = model.predict_grid(Scope(tables, horizon, providers).scheduled_pois(), tables["target_groups"], horizon)
     return (
         publish_model(cells, f"{output_dir}/predictions.parquet", model_name)
-        .groupBy("calendar_dt", "target_group_id")
+        .groupBy("model_name", "calendar_dt", "target_group_id")
         .agg(F.count("*").alias("cells"), F.sum("prediction").alias("people"))
-        .groupBy(F.lit(model_name).alias("model_name"), year_month("calendar_dt").alias("year_month"), "target_group_id")
+        .groupBy("model_name", year_month("calendar_dt").alias("year_month"), "target_group_id")
         .agg(F.sum("cells").alias("num_cells"), F.sum("people").alias("total_prediction"))
     )
 

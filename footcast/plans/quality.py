@@ -14,7 +14,7 @@ from footcast.operators import quality
 from footcast.operators.cells import date_span, known_counts, latest_reports
 from footcast.operators.schedule import join_schedule
 from footcast.plans.scope import Scope
-from footcast.sources.csv_reports import union_by_name
+from footcast.runtime import union_by_name
 from footcast.sources.warehouse import Warehouse
 
 

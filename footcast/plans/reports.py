@@ -1,112 +1,29 @@
-"""The reports that show a shift in the data and judge the model that was refitted after it."""
+"""The summaries that show a shift in the data and judge the model that was refitted after it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast import defaults
-from footcast.functions.dates import HOURS_PER_DAY, hour_label, iso_year_week, monday_of, week_start, year_week
-from footcast.functions.numbers import total
+from footcast.functions.dates import iso_year_week, monday_of, week_start, year_week
 from footcast.functions.opening import is_live, is_open
-from footcast.keys import CELL_KEY, POI_KEY
+from footcast.keys import POI_KEY
 from footcast.operators import drift
 from footcast.operators.cells import cell_facts, known_counts, latest_reports
-from footcast.operators.comparison import compare_cells, compare_totals, is_evaluable
-from footcast.operators.grid import describe_groups, expand_groups, join_packed, open_slots
-from footcast.operators.imputation import peer_averages
+from footcast.operators.comparison import PREDICTIONS, compare_totals, is_evaluable, model_columns
+from footcast.operators.grid import describe_groups
 from footcast.operators.ranking import limit_rows
 from footcast.operators.schedule import covered_by_model, filter_active, within_regular_hours
 from footcast.period import Period
 from footcast.plans.scope import Scope
-from footcast.runtime import broadcast_if_small, fresh_folder, run_concurrently
-from footcast.sources.csv_reports import publish_report, read_report, report_is_complete, union_by_name, write_report
-from footcast.sources.storage import Storage
+from footcast.runtime import fresh_folder
+from footcast.sources.csv_reports import publish_report
 from footcast.sources.warehouse import Warehouse
 
-_CELL_COLUMNS = [
-    "calendar_dt",
-    "hour_local",
-    "calendar_dt_hour",
-    "poi_id",
-    "provider_id",
-    "target_group_id",
-    "desc_gender",
-    "min_age",
-    "age_bucketized",
-    "is_special_dt",
-    "is_open",
-]
-_ORIGINS = ["prediction_type_baseline", "prediction_type_evaluation"]
-_PREDICTIONS = ["prediction_baseline", "prediction_evaluation"]
-
-_INPUT_TABLES = (
-    "trackings",
-    "predictions",
-    "pois",
-    "sites",
-    "poi_mapping",
-    "target_groups",
-    "opening_hours",
-    "special_opening_hours",
-)
-
-
-def hourly_actuals_extract(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    period: Period = defaults.VALIDATION,
-    limit: int = 0,
-    chunk_days: int = 2,
-    providers: Sequence[int] = defaults.PROVIDERS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Save every open cell of a period with its count, or null, as a CSV report in chunks of a few days.
-
-    Each chunk is a folder under ``hourly_actuals`` and is committed on its own, so a restart writes only those that
-    are missing. With a ``limit``, the first rows of the whole report are also saved, as ``hourly_actuals_head``.
-    """
-    output_dir = output_dir or fresh_folder(spark, "extract")
-    scope = Scope(Warehouse(spark, data_dir), period, providers)
-    if not period.num_days:
-        return publish_report(_hourly_actuals(scope), output_dir, "hourly_actuals_head")
-
-    storage = Storage(spark)
-    report_dir = f"{output_dir}/hourly_actuals"
-    storage.claim(report_dir, {"data": data_dir, "period": period, "chunk_days": chunk_days, "providers": providers})
-    folders = {chunk: f"{report_dir}/chunk={chunk}" for chunk in period.chunks(chunk_days)}
-    missing = {chunk: folder for chunk, folder in folders.items() if not report_is_complete(storage, folder)}
-    if missing:
-        _write_chunks(Scope(scope.warehouse, Period.covering(missing), providers), missing, chunk_days)
-
-    report = union_by_name(read_report(spark, folder) for folder in folders.values())
-    return publish_report(limit_rows(report, limit, CELL_KEY), output_dir, "hourly_actuals_head") if limit else report
-
-
-def hourly_model_comparison(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    period: Period = defaults.VALIDATION,
-    baseline: str = defaults.BASELINE_MODEL,
-    evaluation: str = defaults.EVALUATION_MODEL,
-    limit: int = 0,
-    providers: Sequence[int] = defaults.PROVIDERS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Save the count and both forecasts of every open cell that the evaluation model predicts, as a CSV report.
-
-    Gaps in the baseline are filled from its peers, so that both models are judged on the same cells.
-    """
-    report = _hourly_comparison(Scope(Warehouse(spark, data_dir), period, providers), baseline, evaluation)
-    output_dir = output_dir or fresh_folder(spark, "comparison")
-    return publish_report(limit_rows(report, limit, CELL_KEY), output_dir, "hourly_model_comparison")
-
 
 def weekly_model_comparison(
     spark: SparkSession,
@@ -121,9 +38,9 @@ def weekly_model_comparison(
 ) -> DataFrame:
     """Sum the hourly comparison per calendar week, earliest first, leaving out people who could not be classified."""
     scope = Scope(Warehouse(spark, data_dir), period, providers)
-    facts = cell_facts(scope["predictions"], _both(baseline, evaluation), scope["trackings"])
+    facts = cell_facts(scope["predictions"], model_columns(baseline, evaluation), scope["trackings"])
     weeks = compare_totals(_classified(scope, facts, unknown_group), year_week("calendar_dt").alias("year_week"))
-    report = weeks.select("year_week", "num_tracking", *_PREDICTIONS, week_start("year_week").alias("year_week_dt"))
+    report = weeks.select("year_week", "num_tracking", *PREDICTIONS, week_start("year_week").alias("year_week_dt"))
     return limit_rows(report.orderBy("year_week"), limit, ["year_week"])
 
 
@@ -139,9 +56,9 @@ def seasonality_comparison(
 ) -> DataFrame:
     """Show whether the refitted model keeps the yearly pattern: both models' totals per Monday-to-Sunday week."""
     scope = Scope(Warehouse(spark, data_dir), period, providers)
-    facts = cell_facts(scope["predictions"], _both(baseline, evaluation))
+    facts = cell_facts(scope["predictions"], model_columns(baseline, evaluation))
     weeks = compare_totals(_classified(scope, facts, unknown_group), monday_of("calendar_dt").alias("year_week_dt"))
-    return weeks.select("year_week_dt", *_PREDICTIONS)
+    return weeks.select("year_week_dt", *PREDICTIONS)
 
 
 def daily_shift_timeline(
@@ -158,31 +75,10 @@ def daily_shift_timeline(
 
     The POIs are a fixed cohort that was live beforehand, so that new POIs cannot be mistaken for the shift.
     """
-    timeline = _timeline(Scope(Warehouse(spark, data_dir), period, providers), evaluation, cohort_live_by)
+    timeline = cohort_timeline(Scope(Warehouse(spark, data_dir), period, providers), evaluation, cohort_live_by)
     return publish_report(timeline, output_dir or fresh_folder(spark, "timeline"), "daily_shift_timeline")
 
 
-def gender_age_shift(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    pre: Period = defaults.VALIDATION,
-    post: Period = defaults.VALIDATION_AFTER_SHIFT,
-    providers: Sequence[int] = defaults.PROVIDERS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Save the hourly extracts before and after the shift, and compare the gender-age mix that the files hold."""
-    output_dir = output_dir or fresh_folder(spark, "extracts")
-    tables = Warehouse(spark, data_dir)
-
-    def saved_extract(name: str, period: Period) -> DataFrame:
-        extract = publish_report(_hourly_actuals(Scope(tables, period, providers)), output_dir, name)
-        return drift.filter_known_segments(extract)
-
-    extracts = [partial(saved_extract, "pre_update_data", pre), partial(saved_extract, "post_update_data", post)]
-    return drift.distribution_shift(*run_concurrently(spark, extracts), "gender_age")
-
-
 def gender_shift(
     spark: SparkSession,
     data_dir: str,
@@ -192,9 +88,7 @@ def gender_shift(
     providers: Sequence[int] = defaults.PROVIDERS,
 ) -> DataFrame:
     """Compare the gender mix in open cells before and after the shift, unknown gender included."""
-    tables = Warehouse(spark, data_dir)
-    sides = (_group_counts(Scope(tables, period, providers)) for period in (pre, post))
-    return drift.distribution_shift(*sides, "desc_gender")
+    return drift.shift_shares(group_totals(Warehouse(spark, data_dir), pre, post, providers), "desc_gender")
 
 
 def forecast_distribution(
@@ -214,167 +108,25 @@ def forecast_distribution(
     return drift.percent_share(totals, {"share_actual": "num_tracking", "share_prediction": "prediction_evaluation"})
 
 
-def report_csv_union(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    period: Period = defaults.VALIDATION,
-    baseline: str = defaults.BASELINE_MODEL,
-    evaluation: str = defaults.EVALUATION_MODEL,
-    providers: Sequence[int] = defaults.PROVIDERS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Save the hourly extract and the hourly comparison, reload both and append them by column name."""
-    output_dir = output_dir or fresh_folder(spark, "reports")
-    scope = Scope(Warehouse(spark, data_dir), period, providers)
-
-    def saved(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return publish_report(build(), output_dir, name).select(F.lit(name).alias("report"), "*")
-
-    reports = [
-        partial(saved, "actuals", partial(_hourly_actuals, scope)),
-        partial(saved, "comparison", partial(_hourly_comparison, scope, baseline, evaluation)),
-    ]
-    return union_by_name(run_concurrently(spark, reports))
-
+def group_totals(tables: Warehouse, pre: Period, post: Period, providers: Sequence[int]) -> DataFrame:
+    """What the hourly extracts of two periods sum to per group, as ``total_pre`` and ``total_post``.
 
-def shift_report_run(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    pre: Period = defaults.VALIDATION,
-    post: Period = defaults.VALIDATION_AFTER_SHIFT,
-    timeline: Period = defaults.AROUND_SHIFT,
-    weeks: Period = defaults.FORECAST_YEARS,
-    baseline: str = defaults.BASELINE_MODEL,
-    evaluation: str = defaults.EVALUATION_MODEL,
-    cohort_live_by: date = defaults.COHORT_LIVE_BY,
-    providers: Sequence[int] = defaults.PROVIDERS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Run the whole shift analysis, save its eight reports as CSV, and return a row count and a total for each.
-
-    Reports that are complete from an earlier attempt with the same settings are kept. The summary is computed from
-    the files, so it vouches for what was saved.
+    The extracts are not built. Their sums are those of the counts in open cells, and they hold every group provided
+    that any cell is open at all.
     """
-    tables = Warehouse(spark, data_dir)
-    tables.check(_INPUT_TABLES)
-    output_dir = output_dir or fresh_folder(spark, "shift-reports")
-    storage = Storage(spark)
-    models = {"baseline": baseline, "evaluation": evaluation, "providers": providers}
-    storage.claim(output_dir, {"data": data_dir, "dates": [pre, post, timeline, weeks, cohort_live_by], **models})
-
-    before, after = Scope(tables, pre, providers), Scope(tables, post, providers)
-
-    def gender_age_mix() -> DataFrame:
-        sides = (drift.filter_known_segments(_group_counts(scope)) for scope in (before, after))
-        return drift.distribution_shift(*sides, "gender_age")
-
-    def job(run: Callable[..., DataFrame], **settings: object) -> Callable[[], DataFrame]:
-        return partial(run, spark, data_dir, **settings)
-
-    # Each report's name, the column that its total sums, and how to build it.
-    reports = [
-        ("pre_update_data", "num_tracking", partial(_hourly_actuals, before)),
-        ("post_update_data", "num_tracking", partial(_hourly_actuals, after)),
-        ("weekly_model_comparison", "num_tracking", job(weekly_model_comparison, period=weeks, **models)),
-        ("seasonality_comparison", "prediction_evaluation", job(seasonality_comparison, period=weeks, **models)),
-        (
-            "update_data",
-            "num_tracking",
-            partial(_timeline, Scope(tables, timeline, providers), evaluation, cohort_live_by),
-        ),
-        ("gender_age_shift", "total_post", gender_age_mix),
-        ("gender_shift", "total_post", job(gender_shift, pre=pre, post=post, providers=providers)),
-        (
-            "forecast_distribution",
-            "num_tracking",
-            job(forecast_distribution, period=post, evaluation=evaluation, providers=providers),
-        ),
-    ]
-
-    def summary(name: str, measure: str, build: Callable[[], DataFrame]) -> DataFrame:
-        folder = f"{output_dir}/{name}"
-        if not report_is_complete(storage, folder):
-            write_report(build(), folder, mode="overwrite")
-        return read_report(spark, folder).agg(
-            F.lit(name).alias("report"), F.count("*").alias("num_rows"), total(measure).cast("double").alias("total")
-        )
-
-    return union_by_name(run_concurrently(spark, [partial(summary, *report) for report in reports]))
-
-
-def _both(baseline: str, evaluation: str) -> dict[str, str]:
-    return dict(zip(_PREDICTIONS, (baseline, evaluation)))
-
-
-def _classified(scope: Scope, facts: DataFrame, unknown_group: int) -> DataFrame:
-    """The facts of listed groups other than the unknown one, ready for ``compare_totals``."""
-    groups = scope["target_groups"].where(F.col("target_group_id") != unknown_group)
-    return scope.with_status(facts.join(groups, "target_group_id", "left_semi"))
-
-
-def _counted_slots(scope: Scope) -> DataFrame:
-    """The open slots, each with its counts packed into a map."""
-    return join_packed(open_slots(scope.live_days()), known_counts(scope["trackings"]), "num_tracking")
-
-
-def _slots_to_actuals(slots: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = slots.withColumn("calendar_dt_hour", hour_label(F.col("calendar_dt"), F.col("hour_local")))
-    cells = expand_groups(labelled, describe_groups(groups), packed=["num_tracking"])
-    return cells.select(*_CELL_COLUMNS, "num_tracking", "gender_age")
-
-
-def _hourly_actuals(scope: Scope) -> DataFrame:
-    return _slots_to_actuals(_counted_slots(scope), scope["target_groups"])
-
-
-def _write_chunks(scope: Scope, folders: dict[Period, str], chunk_days: int) -> None:
-    """Write one CSV folder per chunk.
-
-    The warehouse is read and joined once, into compact slots that are stored by chunk. What is left for each chunk's
-    own job is the bulk of the work, fanning the slots out to cells and writing them.
-    """
-    spark = scope.warehouse.spark
-    chunk_no = F.floor(F.datediff("calendar_dt", F.lit(scope.period.first)) / chunk_days)
-    slots, slots_dir = _counted_slots(scope).withColumn("chunk_no", chunk_no), fresh_folder(spark, "slots")
-    slots.write.partitionBy("chunk_no").parquet(slots_dir)
-    cells = _slots_to_actuals(spark.read.schema(slots.schema).parquet(slots_dir), scope["target_groups"])
-
-    def write(chunk: Period) -> None:
-        number = (chunk.first - scope.period.first).days // chunk_days
-        write_report(cells.where(F.col("chunk_no") == number), folders[chunk], mode="overwrite")
-
-    run_concurrently(spark, [partial(write, chunk) for chunk in folders])
-
-
-def _hourly_comparison(scope: Scope, baseline: str, evaluation: str) -> DataFrame:
-    groups = describe_groups(scope["target_groups"])
-    predictions = scope["predictions"].join(groups, "target_group_id", "left_semi")
-    peers = peer_averages(cell_facts(predictions, {"prediction": baseline}), scope["opening_hours"])
-    peer_bound = scope.period.num_days * HOURS_PER_DAY * len(scope.providers) * groups.count()
-    facts = cell_facts(predictions, _both(baseline, evaluation), scope["trackings"])
+    scope = Scope(tables, Period.covering([pre, post]), providers)
+    counted = scope.with_status(known_counts(scope["trackings"])).where(is_live() & is_open())
+    open_days = scope.live_days().where(F.col("open_mask") != 0)
     return (
-        compare_cells(scope.with_status(facts), broadcast_if_small(peers, peer_bound))
-        .join(groups, "target_group_id")
-        .withColumn("calendar_dt_hour", hour_label(F.col("calendar_dt"), F.col("hour_local")))
-        .select(*_CELL_COLUMNS, *_ORIGINS, "num_tracking", *_PREDICTIONS)
+        describe_groups(scope["target_groups"])
+        .join(drift.period_sums(counted, ["target_group_id"], pre, post), "target_group_id", "left")
+        .where(open_days.agg(F.bool_or(pre.holds()) & F.bool_or(post.holds())).scalar())
+        .withColumnsRenamed({"pre": "total_pre", "post": "total_post"})
     )
 
 
-def _group_counts(scope: Scope) -> DataFrame:
-    """Rows with the same groups and sums as the hourly extract, without building it.
-
-    They are the counts in open cells, and an empty row for every group provided that any cell is open at all.
-    """
-    groups = describe_groups(scope["target_groups"])
-    counted = scope.with_status(known_counts(scope["trackings"])).where(is_live() & is_open())
-    listed = groups.where(scope.live_days().where(F.col("open_mask") != 0).exists())
-    return union_by_name([counted.select("target_group_id", "num_tracking").join(groups, "target_group_id"), listed])
-
-
-def _timeline(scope: Scope, model: str, live_by: date) -> DataFrame:
-    """One row per day, so it is sorted in one task and saved as one file."""
+def cohort_timeline(scope: Scope, model: str, live_by: date) -> DataFrame:
+    """Daily totals in date order, over the regular hours of POIs that a model knows and that were live by some date."""
     early = filter_active(scope.warehouse["poi_mapping"], scope.providers, imported_by=live_by)
     cohort = covered_by_model(early, scope.warehouse["predictions"], model)
     cohort_hours = scope["opening_hours"].join(cohort, POI_KEY, "left_semi")
@@ -388,3 +140,9 @@ def _timeline(scope: Scope, model: str, live_by: date) -> DataFrame:
         )
         .orderBy("calendar_dt")
     )
+
+
+def _classified(scope: Scope, facts: DataFrame, unknown_group: int) -> DataFrame:
+    """The facts of listed groups other than the unknown one, ready for ``compare_totals``."""
+    groups = scope["target_groups"].where(F.col("target_group_id") != unknown_group)
+    return scope.with_status(facts.join(groups, "target_group_id", "left_semi"))

@@ -1,62 +1,16 @@
 """The jobs of ``reports`` with their default settings, stated directly in DuckDB SQL."""
 
-from footcast.plans.grid_sql import CELL, WAREHOUSE, grid
+from footcast.plans.extracts_sql import POST, comparison, share, shift
+from footcast.plans.grid_sql import WAREHOUSE
 
-_PRE = ("2022-03-15", "2022-03-30")
-_POST = ("2022-05-10", "2022-05-25")
 _YEARS = ("2022-01-01", "2023-12-31")
 
-_CELL_COLUMNS = """calendar_dt, hour_local, printf('%s %02d:00', calendar_dt::TEXT, hour_local) AS calendar_dt_hour,
-    poi_id, provider_id, target_group_id, desc_gender, min_age, age_bucketized, is_special_dt, is_open"""
-
-
-def _extract(first: str, last: str) -> str:
-    return f"""
-SELECT {_CELL_COLUMNS}, num_tracking, gender_age
-FROM {grid(first, last)} LEFT JOIN actuals USING ({CELL})
-WHERE is_open = 1"""
-
-
-def _comparison(first: str, last: str) -> str:
-    return f"""
-SELECT {_CELL_COLUMNS},
-       CASE WHEN baseline IS NULL THEN 'average' ELSE 'prediction' END AS prediction_type_baseline,
-       'prediction' AS prediction_type_evaluation, num_tracking,
-       coalesce(baseline, avg_prediction, 0) AS prediction_baseline, evaluation AS prediction_evaluation
-FROM {grid(first, last)}
-JOIN (SELECT {CELL}, prediction AS evaluation FROM forecasts WHERE model_name = 'evaluation') USING ({CELL})
-LEFT JOIN (SELECT {CELL}, prediction AS baseline FROM forecasts WHERE model_name = 'baseline') USING ({CELL})
-LEFT JOIN (FROM peers WHERE model_name = 'baseline') USING (calendar_dt, hour_local, provider_id, target_group_id)
-LEFT JOIN actuals USING ({CELL})
-WHERE is_open = 1 AND evaluation IS NOT NULL"""
-
-
-def _share(measure: str) -> str:
-    return f"100.0::DOUBLE * {measure} / nullif(sum({measure}) OVER (), 0)"
-
-
-def _shift(key: str, keep: str) -> str:
-    pre, post = (
-        f"SELECT {key}, coalesce(sum(num_tracking), 0)::BIGINT AS {name} FROM ({rows}) WHERE {keep} GROUP BY ALL"
-        for name, rows in (("total_pre", _extract(*_PRE)), ("total_post", _extract(*_POST)))
-    )
-    return f"""
-WITH {WAREHOUSE}
-SELECT *, {_share("total_pre")} AS share_pre, {_share("total_post")} AS share_post
-FROM ({pre}) JOIN ({post}) USING ({key})
-"""
-
-
-HOURLY_ACTUALS_EXTRACT = f"WITH {WAREHOUSE} {_extract(*_PRE)}"
-
-HOURLY_MODEL_COMPARISON = f"WITH {WAREHOUSE} {_comparison(*_PRE)}"
-
 WEEKLY_MODEL_COMPARISON = f"""
 WITH {WAREHOUSE}
 SELECT strftime(calendar_dt, '%Y%W') AS year_week, sum(num_tracking)::BIGINT AS num_tracking,
        sum(prediction_baseline) AS prediction_baseline, sum(prediction_evaluation) AS prediction_evaluation,
        date_trunc('week', calendar_dt)::DATE AS year_week_dt
-FROM ({_comparison(*_YEARS)})
+FROM ({comparison(*_YEARS)})
 WHERE target_group_id <> 41
 GROUP BY ALL
 ORDER BY year_week
@@ -66,7 +20,7 @@ SEASONALITY_COMPARISON = f"""
 WITH {WAREHOUSE}
 SELECT date_trunc('week', calendar_dt)::DATE AS year_week_dt,
        sum(prediction_baseline) AS prediction_baseline, sum(prediction_evaluation) AS prediction_evaluation
-FROM ({_comparison(*_YEARS)})
+FROM ({comparison(*_YEARS)})
 WHERE target_group_id <> 41
 GROUP BY ALL
 """
@@ -91,39 +45,16 @@ WHERE calendar_dt BETWEEN '2022-03-07' AND '2022-05-29'
 GROUP BY calendar_dt
 """
 
-GENDER_AGE_SHIFT = _shift("gender_age", keep="gender_age <> 'unknown_00'")
-
-GENDER_SHIFT = _shift("desc_gender", keep="true")
+GENDER_SHIFT = shift("desc_gender", keep="true")
 
 FORECAST_DISTRIBUTION = f"""
 WITH {WAREHOUSE}
-SELECT *, {_share("num_tracking")} AS share_actual, {_share("prediction_evaluation")} AS share_prediction
+SELECT *, {share("num_tracking")} AS share_actual, {share("prediction_evaluation")} AS share_prediction
 FROM (
     SELECT gender_age, coalesce(sum(num_tracking), 0)::BIGINT AS num_tracking,
            sum(prediction_evaluation) AS prediction_evaluation
-    FROM ({_comparison(*_POST)}) JOIN segments USING (target_group_id)
+    FROM ({comparison(*POST)}) JOIN segments USING (target_group_id)
     WHERE gender_age <> 'unknown_00'
     GROUP BY gender_age
 )
 """
-
-REPORT_CSV_UNION = f"""
-WITH {WAREHOUSE}
-SELECT 'actuals' AS report, * FROM ({_extract(*_PRE)})
-UNION ALL BY NAME
-SELECT 'comparison' AS report, * FROM ({_comparison(*_PRE)})
-"""
-
-SHIFT_REPORT_RUN = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS num_rows, coalesce(sum({measure}), 0)::DOUBLE AS total FROM ({rows})"
-    for name, measure, rows in [
-        ("pre_update_data", "num_tracking", HOURLY_ACTUALS_EXTRACT),
-        ("post_update_data", "num_tracking", f"WITH {WAREHOUSE} {_extract(*_POST)}"),
-        ("update_data", "num_tracking", DAILY_SHIFT_TIMELINE),
-        ("weekly_model_comparison", "num_tracking", WEEKLY_MODEL_COMPARISON),
-        ("gender_age_shift", "total_post", GENDER_AGE_SHIFT),
-        ("gender_shift", "total_post", GENDER_SHIFT),
-        ("forecast_distribution", "num_tracking", FORECAST_DISTRIBUTION),
-        ("seasonality_comparison", "prediction_evaluation", SEASONALITY_COMPARISON),
-    ]
-)

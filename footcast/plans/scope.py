@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.keys import POI_KEY
 from footcast.operators import grid
-from footcast.operators.schedule import join_schedule, pois_in_service
+from footcast.operators.schedule import join_schedule, pois_in_service, scheduled_pois
 from footcast.period import Period
 from footcast.sources.warehouse import Warehouse
 
@@ -26,16 +27,17 @@ class Scope:
     def __getitem__(self, name: str) -> DataFrame:
         table = self.warehouse[name]
         if self.providers is not None and "provider_id" in table.columns:
-            table = table.where(F.col("provider_id").isin(list(self.providers)))
-        return table.where(self.period.holds()) if "calendar_dt" in table.columns else table
+            table = table.where(self._of_providers)
+        return table.where(self._in_period) if "calendar_dt" in table.columns else table
 
     def live_pois(self, *attributes: str) -> DataFrame:
         """The POIs in service with their ``go_live_dt`` and the named columns of the mapping."""
-        tables = (self.warehouse[name] for name in ("pois", "sites", "poi_mapping"))
-        return pois_in_service(*tables, self.providers).select(*POI_KEY, "go_live_dt", *attributes)
+        tables = (self[name] for name in ("pois", "sites", "poi_mapping"))
+        return pois_in_service(*tables).select(*POI_KEY, "go_live_dt", *attributes)
 
     def scheduled_pois(self, *attributes: str) -> DataFrame:
-        return self._with_schedule(self.live_pois(*attributes))
+        """``live_pois`` with their schedules."""
+        return scheduled_pois(self.live_pois(*attributes), self["opening_hours"], self["special_opening_hours"])
 
     def live_days(self, *attributes: str) -> DataFrame:
         """One row per POI in service and day on which it is live; the seed of the dense grid."""
@@ -43,7 +45,12 @@ class Scope:
 
     def with_status(self, cells: DataFrame) -> DataFrame:
         """Add what ``is_live`` and ``is_open`` need to sparse cells, keeping all of them."""
-        return self._with_schedule(cells).join(self.live_pois(), POI_KEY, "left")
+        return join_schedule(cells, self["opening_hours"], self["special_opening_hours"], self.live_pois())
 
-    def _with_schedule(self, rows: DataFrame) -> DataFrame:
-        return join_schedule(rows, self["opening_hours"], self["special_opening_hours"])
+    @cached_property
+    def _of_providers(self) -> Column:
+        return F.col("provider_id").isin(list(self.providers))
+
+    @cached_property
+    def _in_period(self) -> Column:
+        return self.period.holds()

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast import defaults
+from footcast.functions.seasons import SEASONS
 from footcast.keys import POI_DAY_KEY
 from footcast.operators import series
+from footcast.operators.closed_days import ENCODING, join_encoding
 from footcast.operators.seasonality import distinct_dates, join_calendar_features
 from footcast.period import Period
-from footcast.plans.holidays import encode_pois
+from footcast.plans.holidays import mapped_closures
 from footcast.plans.seasons import calendar_feature_table
 from footcast.runtime import fresh_folder, run_concurrently, save_table
 from footcast.sources.warehouse import Warehouse
@@ -63,15 +65,17 @@ def forecast_training_table(
     tables = Warehouse(spark, data_dir)
     daily = tables["daily_customers"]
     output_dir = output_dir or fresh_folder(spark, "training-table")
-    calendar, (train, history) = run_concurrently(
+    calendar, (train, _) = run_concurrently(
         spark,
         [
             lambda: calendar_feature_table(spark, data_dir, output_dir=output_dir),
             lambda: series.split_dates(daily, train_days),
         ],
     )
-    encoding = encode_pois(tables, encoded.overlap(history), seen, only=daily)
-    table = join_calendar_features(_labelled_days(daily, train), calendar).join(encoding, POI_DAY_KEY, "left")
+    days = join_encoding(_labelled_days(daily, train), mapped_closures(tables, seen), encoded, seen)
+    table = join_calendar_features(days, calendar).select(
+        *POI_DAY_KEY, "customers", "dataset", *SEASONS, "is_closed", *ENCODING
+    )
     return _save_sides(table, f"{output_dir}/training_table")
 
 

@@ -2,37 +2,42 @@
 
 Those weeks show the new mix of groups but not the yearly pattern. So the early layers, which learnt that pattern from
 the long history, are kept, and only the last are fitted again.
+
+The jobs that compare networks give each the same scores. ``refit_mse`` is its error on the ``refit`` days, while
+``holdout_mse`` and ``share_distance`` are measured on the counted days after them, which no network has seen.
+``seasonality_corr`` and ``amplitude_ratio`` compare its weekly totals with the base network's over the period's last 52
+whole weeks. The recommended network has the lowest held-out error among those that keep the yearly pattern.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast import defaults
 from footcast.functions.dates import monday_of
-from footcast.functions.numbers import total, zero_if_null
 from footcast.functions.seasons import SEASONS
-from footcast.keys import POI_KEY
+from footcast.models.group_series import GroupSeries, restate_labels, share_changes
 from footcast.models.network import Network
 from footcast.models.per_poi import refit_each_poi
 from footcast.models.training import fit, refit_output_layer, train
-from footcast.models.training_set import TrainingSet, training_set
+from footcast.models.training_set import TrainingSet
 from footcast.operators import accuracy, grid
 from footcast.operators.cells import known_counts
 from footcast.operators.seasonality import join_calendar_features, seasonal_features
 from footcast.period import Period
 from footcast.plans.forecasts import saved_network
-from footcast.runtime import fetch_small, fresh_folder, materialize, run_concurrently
+from footcast.runtime import fresh_folder, materialize, run_concurrently
 from footcast.sources.model_table import check_model_name, publish_model
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
 
 MODEL_YEARS = Period.parse("2021-01-01..2023-12-31")
+EPOCHS = 200
+STIFFNESS = 10.0
 
 # A refit keeps the yearly pattern if it correlates this well with the base model and swings about as widely.
 MIN_SEASONALITY_CORR = 0.9
@@ -48,8 +53,8 @@ def transfer_refit(
     base_name: str = "base",
     transfer_name: str = "transfer",
     hidden_units: int = defaults.HIDDEN_UNITS,
-    epochs: int = 200,
-    stiffness: float = 10.0,
+    epochs: int = EPOCHS,
+    stiffness: float = STIFFNESS,
     seed: int = defaults.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -61,7 +66,7 @@ def transfer_refit(
     if check_model_name(base_name) == check_model_name(transfer_name):
         raise ValueError("the refitted model needs a name of its own")
     output_dir, storage = output_dir or fresh_folder(spark, "transfer"), Storage(spark)
-    days = _GroupSeries.load(Warehouse(spark, data_dir), period)
+    days = _group_series(spark, data_dir, period)
     history, recent = days.training_sets(F.col("calendar_dt") < refit.first, refit.holds())
     fit(history, [hidden_units], epochs, seed)[0].save(storage, output_dir, base_name)
     base = Network.load(storage, output_dir, base_name)
@@ -87,49 +92,55 @@ def transfer_depth_search(
     period: Period = MODEL_YEARS,
     refit: Period = defaults.AFTER_SHIFT,
     hidden_units: Sequence[int] = (16, 16, 8),
-    epochs: int = 200,
+    epochs: int = EPOCHS,
     refit_rate: float = 0.01,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Retrain the last 0, 1, 2, ... layers of a deep base network on the weeks after the shift, and score each depth.
-
-    ``holdout_mse`` and ``share_distance`` are measured on the counted days after ``refit``, which no model has seen.
-    ``seasonality_corr`` and ``amplitude_ratio`` compare weekly totals with the base network's over the period's last 52
-    whole weeks. The recommended depth has the lowest held-out error among those that keep the yearly pattern.
-    """
-    days = _GroupSeries.load(Warehouse(spark, data_dir), period)
+    """Retrain the last 0, 1, 2, ... layers of a deep base network on the weeks after the shift; score each depth."""
+    days = _group_series(spark, data_dir, period)
     history, recent = days.training_sets(F.col("calendar_dt") < refit.first, refit.holds())
     base, _ = fit(history, hidden_units, epochs, seed, rate=0.02)
     layers = len(base.layers)
     networks = {"0": base}
     networks |= {str(n): train(base, recent, epochs, refit_rate, layers - n)[0] for n in range(1, layers + 1)}
+    scores = _judge(days, networks, "layers_retrained", refit, period)
+    return scores.withColumn("layers_retrained", F.col("layers_retrained").cast("int")).orderBy("layers_retrained")
 
-    depth, squared_error = "layers_retrained", (F.col("prediction") - F.col("label")) ** 2
-    forecasts = materialize(
-        days.predict(networks)
-        .withColumns({"base": F.col("0"), "week_dt": monday_of("calendar_dt")})
-        .unpivot(["calendar_dt", "week_dt", "target_group_id", "label", "base"], list(networks), depth, "prediction")
-        .withColumn(depth, F.col(depth).cast("int")),
-        "depth-forecasts",
-    )
-    held_out = (F.col("calendar_dt") > refit.last) & F.isnotnull("label")
-    errors = forecasts.groupBy(depth).agg(
-        F.avg(F.when(refit.holds(), squared_error)).alias("refit_mse"),
-        F.avg(F.when(held_out, squared_error)).alias("holdout_mse"),
-    )
-    shares = accuracy.distribution_fit(forecasts.where(held_out), depth, "label", "prediction")
-    seasons = accuracy.seasonality_fit(forecasts.where(_last_year(period).holds()), depth, "prediction", "base")
-    keeps_pattern = (F.col("seasonality_corr") >= MIN_SEASONALITY_CORR) & F.col("amplitude_ratio").between(
-        1 / MAX_AMPLITUDE_CHANGE, MAX_AMPLITUDE_CHANGE
-    )
-    scores = materialize(
-        errors.join(shares, depth, "left")
-        .join(seasons.drop("num_weeks"), depth, "left")
-        .withColumn("keeps_seasonality", F.coalesce(keeps_pattern, F.col(depth) == 0)),
-        "depth-scores",
-    )
-    best = scores.where("keeps_seasonality").agg(F.min_by(depth, F.struct("holdout_mse", "refit_mse", depth))).scalar()
-    return scores.withColumn("is_recommended", F.col(depth) == best).orderBy(depth)
+
+def shift_remedy_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = MODEL_YEARS,
+    before: Period = defaults.BEFORE_SHIFT,
+    refit: Period = defaults.AFTER_SHIFT,
+    hidden_units: int = defaults.HIDDEN_UNITS,
+    epochs: int = EPOCHS,
+    stiffness: float = STIFFNESS,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Score the ways of coping with a shift against each other, and against doing nothing (``none``).
+
+    ``new_data_only`` trains a new network on the few weeks since the shift. ``corrected_output`` multiplies the old
+    forecast by each group's change of share between ``before`` and ``refit``. ``adapted_history`` restates the history
+    by those changes and trains on it. ``transfer`` refits the old network's output layer.
+    """
+    days = _group_series(spark, data_dir, period)
+    history, earlier, recent = days.training_sets(F.col("calendar_dt") < refit.first, before.holds(), refit.holds())
+    changes = share_changes(earlier, recent)
+
+    def trained_on(data: TrainingSet) -> Network:
+        return fit(data, [hidden_units], epochs, seed)[0]
+
+    base = trained_on(history)
+    networks = {
+        "none": base,
+        "new_data_only": trained_on(recent),
+        "corrected_output": base.with_output_layer(base.layers[-1] * changes),
+        "adapted_history": trained_on(history.map(partial(restate_labels, changes))),
+        "transfer": refit_output_layer(base, recent, stiffness),
+    }
+    return _judge(days, networks, "remedy", refit, period)
 
 
 def last_layer_refit(
@@ -150,51 +161,37 @@ def last_layer_refit(
     return refit_each_poi(join_calendar_features(counts, calendar), hidden, "num_tracking", network, penalty)
 
 
-@dataclass(frozen=True)
-class _GroupSeries:
-    """A row per date, with its seasonal values and a ``label`` per group: its people per POI that reported that day."""
-
-    days: DataFrame
-    group_ids: list[int]
-
-    @classmethod
-    def load(cls, tables: Warehouse, period: Period) -> _GroupSeries:
-        groups = tables["target_groups"].select("target_group_id")
-        group_ids = sorted(row[0] for row in fetch_small(groups, grid.MAX_TARGET_GROUPS, "target groups"))
-        trackings = tables["trackings"].where(period.holds())
-        reporting = trackings.groupBy("calendar_dt").agg(F.count_distinct(*POI_KEY).alias("pois"))
-        people = (
-            known_counts(trackings.join(groups, "target_group_id", "left_semi"))
-            .groupBy("calendar_dt", "target_group_id")
-            .agg(total("num_tracking").alias("people"))
-        )
-        per_poi = F.transform(
-            _id_array(group_ids), lambda group: zero_if_null(F.try_element_at("people", group)) / F.col("pois")
-        )
-        days = (
-            seasonal_features(grid.date_spine(tables.spark, period))
-            .join(reporting, "calendar_dt", "left")
-            .join(grid.pack_by_group(people, ["calendar_dt"], "people"), "calendar_dt", "left")
-            .select("calendar_dt", *SEASONS, F.when(F.isnotnull("pois"), per_poi).alias("label"))
-        )
-        return cls(materialize(days, "group-series"), group_ids)
-
-    def training_sets(self, *conditions: Column) -> list[TrainingSet]:
-        labelled = self.days.dropna(subset="label").withColumns({"weight": F.lit(1.0), "scatter": F.lit(0.0)})
-        loads = [partial(training_set, labelled.where(when), SEASONS, len(self.group_ids)) for when in conditions]
-        return run_concurrently(self.days.sparkSession, loads)
-
-    def predict(self, networks: dict[str, Network]) -> DataFrame:
-        """A row per date and group, with its ``label`` and a column for each network."""
-        scored = self.days.withColumn("target_group_id", _id_array(self.group_ids))
-        for name, network in networks.items():
-            scored = network.score_all(scored, SEASONS, name)
-        per_group = F.arrays_zip("target_group_id", F.coalesce("label", F.array()).alias("label"), *networks)
-        return scored.select("calendar_dt", F.inline(per_group))
-
-
-def _id_array(ids: list[int]) -> Column:
-    return F.from_json(F.lit(str(ids)), "array<bigint>")
+def _group_series(spark: SparkSession, data_dir: str, period: Period) -> GroupSeries:
+    tables = Warehouse(spark, data_dir)
+    return GroupSeries.of(tables["trackings"], tables["target_groups"], period)
+
+
+def _judge(days: GroupSeries, networks: Mapping[str, Network], key: str, refit: Period, period: Period) -> DataFrame:
+    """One row of scores per network, with its name in the column ``key``. The first network is the base."""
+    base_name, squared_error = next(iter(networks)), (F.col("prediction") - F.col("label")) ** 2
+    forecasts = materialize(
+        days.predict(networks)
+        .withColumns({"base": F.col(base_name), "week_dt": monday_of("calendar_dt")})
+        .unpivot(["calendar_dt", "week_dt", "target_group_id", "label", "base"], list(networks), key, "prediction"),
+        "candidate-forecasts",
+    )
+    held_out = (F.col("calendar_dt") > refit.last) & F.isnotnull("label")
+    errors = forecasts.groupBy(key).agg(
+        F.avg(F.when(refit.holds(), squared_error)).alias("refit_mse"),
+        F.avg(F.when(held_out, squared_error)).alias("holdout_mse"),
+    )
+    shares = accuracy.distribution_fit(forecasts.where(held_out), key, "label", "prediction")
+    seasons = accuracy.seasonality_fit(forecasts.where(_last_year(period).holds()), key, "prediction", "base")
+    swings_alike = F.col("amplitude_ratio").between(1 / MAX_AMPLITUDE_CHANGE, MAX_AMPLITUDE_CHANGE)
+    keeps_pattern = (F.col("seasonality_corr") >= MIN_SEASONALITY_CORR) & swings_alike
+    scores = materialize(
+        errors.join(shares, key, "left")
+        .join(seasons.drop("num_weeks"), key, "left")
+        .withColumn("keeps_seasonality", F.coalesce(keeps_pattern, F.col(key) == base_name)),
+        "candidate-scores",
+    )
+    best = scores.where("keeps_seasonality").agg(F.min_by(key, F.struct("holdout_mse", "refit_mse", key))).scalar()
+    return scores.withColumn("is_recommended", F.col(key) == best)
 
 
 def _last_year(period: Period) -> Period:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,11 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footcast.sources.storage import Storage
+
+logger = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 4
 
+# Optional. PySpark records a call site for every expression, which doubles the time that it takes to build a plan.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named in ``spark.checkpoint.dir``.
@@ -38,7 +47,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/footcast/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/footcast/{purpose}-{uuid.uuid4().hex}"
+    logger.info("writing %s to %s", purpose, folder)
+    return folder
 
 
 def save_table(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
@@ -47,12 +58,15 @@ def save_table(rows: DataFrame, path: str, mode: str = "errorifexists", partitio
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, into the shared folder.
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once, into a new table in the shared folder.
 
-    The result outlives any executor, and Spark knows its true size when it decides whether to broadcast it.
+    The table outlives any executor, and is removed when the application ends.
     """
-    return save_table(rows, fresh_folder(rows.sparkSession, purpose))
+    folder = fresh_folder(rows.sparkSession, purpose)
+    stored = save_table(rows, folder, partition_by=partition_by)
+    Storage(rows.sparkSession).remove_at_exit(folder)
+    return stored
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -69,8 +83,18 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Mark narrow rows for broadcast if a known bound on their number allows it; otherwise leave the join to Spark."""
-    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else rows
+    """Mark narrow rows for broadcast if a known bound on their number allows it, and for a shuffle otherwise."""
+    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join's side for a shuffle. Spark would take generated or well-compressed rows for far smaller ones."""
+    return rows.hint("merge")
+
+
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping repeated rows; columns that a table lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def fetch_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

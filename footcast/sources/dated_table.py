@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footcast.period import Period
-from footcast.runtime import fetch_small, local_table
+from footcast.runtime import broadcast_if_small, fetch_small, local_table
 from footcast.sources.storage import Storage
 
 _A_MONDAY = date(1970, 1, 5)
@@ -62,19 +62,9 @@ class DateBlocks:
         """The first days of the blocks that rows fall in."""
         return sorted(row[0] for row in fetch_small(rows.select(self.start(day)).distinct(), _ALL_DAYS, "blocks"))
 
-    def stored_in(self, storage: Storage, folder: str) -> set[date]:
-        """The first days of the blocks that a folder holds. A folder that is divided in another way is refused."""
-        partitions = [name.partition("=") for name in storage.names(folder)]
-        if any(column != self.column for column, _, _ in partitions):
-            raise ValueError(f"{folder} holds something other than blocks of {self.days} days")
-        return {date.fromisoformat(start) for _, _, start in partitions}
-
-    def read(self, spark: SparkSession, storage: Storage, folder: str, schema: str, starts: Iterable[date]) -> DataFrame:
-        """The rows of some blocks of a folder. The files of its other blocks are not even listed."""
-        paths = [f"{folder}/{self.column}={start}" for start in sorted(self.stored_in(storage, folder) & set(starts))]
-        if not paths:
-            return local_table(spark, schema)
-        return spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop(self.column)
+    def hold(self, starts: Collection[date], day: str = "calendar_dt") -> Column:
+        """Whether a date lies in one of some blocks. The test includes their overall range, which reaches the scan."""
+        return Period.covering(map(self.period, starts)).holds(day) & self.start(day).isin(list(starts))
 
 
 class DatedTable:
@@ -104,16 +94,21 @@ class DatedTable:
         return self.read_blocks(self.blocks.starts(period)).where(period.holds(self.date_column))
 
     def read_blocks(self, starts: Iterable[date]) -> DataFrame:
-        return self.blocks.read(self.spark, self._storage, self.folder, self.schema, starts)
+        """The rows of some blocks. The files of the other blocks are not even listed."""
+        paths = [f"{self.folder}/{self.blocks.column}={start}" for start in sorted(self._stored_blocks() & set(starts))]
+        if not paths:
+            return local_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths).select(self.columns)
+
+    def write_blocks(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Make the rows the whole content of the blocks that they fall in; other blocks stay as they are.
 
-    def write_blocks(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the blocks that they fall in; other blocks stay as they are."""
-        (
-            rows.select(*self.columns, self.blocks.start(self.date_column))
-            .hint("rebalance", self.blocks.column)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder, mode="overwrite", partitionBy=self.blocks.column)
-        )
+        The rows are first regrouped into files of a good size. That shuffle can be spared if every task has plenty of
+        rows for each of its blocks anyway.
+        """
+        rows = rows.select(*self.columns, self.blocks.start(self.date_column))
+        writer = (rows.hint("rebalance", self.blocks.column) if regroup else rows).write.partitionBy(self.blocks.column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
 
     def replace_dates(self, rows: DataFrame, period: Period) -> None:
         """Put rows, which cover every date of a period, in place of the stored rows of that period."""
@@ -124,20 +119,21 @@ class DatedTable:
             kept = self.read_blocks(edges).where(~period.holds(self.date_column))
             self._rewrite(rows.unionByName(kept))
         else:
-            self.write_blocks(rows)
+            self.write_blocks(rows, regroup=False)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, each in place of a stored row with the same key. The key includes the date."""
         self.recover()
         touched = self.blocks.touched_by(rows, self.date_column)
         if touched:
-            kept = self.read_blocks(touched).join(rows, list(key), "left_anti")
+            replaced = broadcast_if_small(rows.select(*key), rows.count())
+            kept = self.read_blocks(touched).join(replaced, list(key), "left_anti")
             self._rewrite(rows.unionByName(kept))
 
     def recover(self) -> None:
         """Finish a change that was stopped while its partitions were being swapped in."""
         state = f"{self.folder}/_staged/state.json"
-        if self._storage.exists(state) and self._storage.read_json(state)["pending"]:
+        if self._storage.read_json(state, default={"pending": False})["pending"]:
             self.write_blocks(self.spark.read.schema(self.schema).parquet(f"{self.folder}/_staged/rows"))
             self._storage.write_json(state, {"pending": False})
 
@@ -148,4 +144,8 @@ class DatedTable:
         self.recover()
 
     def _stored_blocks(self) -> set[date]:
-        return self.blocks.stored_in(self._storage, self.folder)
+        """The first days of the blocks that the folder holds. A folder that is divided in another way is refused."""
+        partitions = [name.partition("=") for name in self._storage.names(self.folder)]
+        if any(column != self.blocks.column for column, _, _ in partitions):
+            raise ValueError(f"{self.folder} holds something other than blocks of {self.blocks.days} days")
+        return {date.fromisoformat(start) for _, _, start in partitions}

@@ -8,38 +8,55 @@ reaches, not on how long the history is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footcast.runtime import run_concurrently
+from footcast.runtime import local_table, run_concurrently
 from footcast.sources.dated_table import DateBlocks
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import SCHEMAS
 
+_SCHEMA = f"{SCHEMAS['trackings']}, delivery bigint"
+
 
 class ReportLog:
-    """Rows of ``trackings`` as they arrived, partitioned by date block and ``delivery``."""
+    """Rows of ``trackings`` as they arrived, with a partition per ``delivery``.
+
+    A few late rows would make tiny files if the log were partitioned by date too. Instead an index tells which
+    deliveries reach into a date block, and their files are in date order, so that a reader skips the other dates.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, blocks: DateBlocks) -> None:
         self.spark, self.folder, self.blocks = spark, folder, blocks
-        self._storage = Storage(spark)
-        blocks.stored_in(self._storage, folder)
+        self._storage, self._index_path = Storage(spark), f"{folder}/_deliveries_by_block.json"
+        self._storage.claim(folder, {"block_days": blocks.days})
 
     def append(self, reports: DataFrame, delivery: int) -> list[date]:
         """Log a delivery, in place of an earlier attempt at it, and return the blocks that it touches."""
-        writer = (
-            reports.select("*", self.blocks.start("calendar_dt"), F.lit(delivery).alias("delivery"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.blocks.column, "delivery")
+        writer = reports.sortWithinPartitions("calendar_dt").write.mode("overwrite")
+        touched, _ = run_concurrently(
+            self.spark,
+            [
+                lambda: self.blocks.touched_by(reports, "calendar_dt"),
+                lambda: writer.parquet(f"{self.folder}/delivery={delivery}"),
+            ],
         )
-        steps = [lambda: self.blocks.touched_by(reports, "calendar_dt"), lambda: writer.parquet(self.folder)]
-        return run_concurrently(self.spark, steps)[0]
+        index = self._index()
+        index |= {start: sorted({*index.get(start, []), delivery}) for start in map(str, touched)}
+        self._storage.write_json(self._index_path, index)
+        return touched
 
-    def read(self, starts: Iterable[date]) -> DataFrame:
+    def read(self, starts: Collection[date]) -> DataFrame:
         """All reports so far in some blocks, each with its ``delivery``."""
-        schema = f"{SCHEMAS['trackings']}, delivery bigint"
-        return self.blocks.read(self.spark, self._storage, self.folder, schema, starts)
+        index = self._index()
+        deliveries = sorted({delivery for start in starts for delivery in index.get(str(start), [])})
+        if not deliveries:
+            return local_table(self.spark, _SCHEMA)
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.folder)
+        reports = reader.parquet(*(f"{self.folder}/delivery={delivery}" for delivery in deliveries))
+        return reports.where(self.blocks.hold(starts))
+
+    def _index(self) -> dict[str, list[int]]:
+        return self._storage.read_json(self._index_path, default={})

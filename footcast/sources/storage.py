@@ -42,10 +42,13 @@ class Storage:
         names = (status.getPath().getName() for status in file_system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_json(self, path: str) -> Any:
+    def read_json(self, path: str, default: Any = None) -> Any:
+        """The value in a file. A missing file is an error, unless there is a default."""
         file_system, location = self._locate(path)
         if not file_system.exists(location):
-            raise FileNotFoundError(path)
+            if default is None:
+                raise FileNotFoundError(path)
+            return default
         stream = file_system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -64,6 +67,11 @@ class Storage:
         if not file_system.rename(draft, location):
             self._rename_over(file_system, draft, location)
 
+    def remove_at_exit(self, scratch_folder: str) -> None:
+        """Have a folder that this run has just created removed when the application ends."""
+        file_system, location = self._locate(scratch_folder)
+        file_system.deleteOnExit(location)
+
     def claim(self, folder: str, settings: dict[str, Any]) -> None:
         """Tie a folder to the settings of the first run that used it, so that a restart cannot mix two runs."""
         path = f"{folder}/{SETTINGS_FILE}"

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footcast.functions.numbers import zero_if_null
-from footcast.runtime import materialize
-from footcast.sources.csv_reports import union_by_name
+from footcast.runtime import materialize, union_by_name
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

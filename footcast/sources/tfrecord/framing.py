@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -19,16 +19,17 @@ CLEAN, BAD_LENGTH, CUT_OFF = "clean", "bad_length", "cut_off"
 # The CRC-32C polynomial, lowest bit first, and what the format adds to a rotated CRC.
 _POLYNOMIAL = 0x82F63B78
 _MASK_DELTA = 0xA282EAD8
+_ALL_BITS = 0xFFFFFFFF
 
 # With fewer values than this still unfinished, a plain loop is faster than an array operation per byte.
 _MIN_ARRAY_WORK = 64
 
 
-def _crc_table() -> np.ndarray:
+def _crc_table() -> list[int]:
     table = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         table = (table >> 1) ^ ((table & 1) * np.uint32(_POLYNOMIAL))
-    return table
+    return table.tolist()
 
 
 _CRC_TABLE = _crc_table()
@@ -46,21 +47,27 @@ def checksums(values: pa.Array) -> pa.Array:
     """The four checksum bytes of each value. All values advance together, one byte per step."""
     data, bounds = raw_bytes(values)
     starts, lengths = bounds[:-1], np.diff(bounds)
-    crc = np.full(len(values), 0xFFFFFFFF, np.uint32)
+    table, crc = np.array(_CRC_TABLE, np.uint32), np.full(len(values), _ALL_BITS, np.uint32)
     done = 0
     while (rows := np.flatnonzero(lengths > done)).size >= _MIN_ARRAY_WORK:
         state, positions, until = crc[rows], starts[rows], lengths[rows].min()
         for offset in range(done, until):
-            state = _CRC_TABLE.take(state.astype(np.uint8) ^ data[offset:].take(positions)) ^ (state >> 8)
+            state = table.take(state.astype(np.uint8) ^ data[offset:].take(positions)) ^ (state >> 8)
         crc[rows], done = state, until
-    table = _CRC_TABLE.tolist()
     for row in rows:
-        state = int(crc[row])
-        for byte in data[starts[row] + done : bounds[row + 1]].tobytes():
-            state = table[(state ^ byte) & 0xFF] ^ (state >> 8)
-        crc[row] = state
-    masked = ((~crc >> 15) | (~crc << 17)) + np.uint32(_MASK_DELTA)
-    return fixed_width(masked.astype("<u4"), len(values), CHECKSUM_BYTES)
+        crc[row] = _advance(int(crc[row]), data[starts[row] + done : bounds[row + 1]].tobytes())
+    return fixed_width(_finish(crc).astype("<u4"), len(values), CHECKSUM_BYTES)
+
+
+def _advance(state: int, data: bytes) -> int:
+    for byte in data:
+        state = _CRC_TABLE[(state ^ byte) & 0xFF] ^ (state >> 8)
+    return state
+
+
+def _finish(state: int | np.ndarray) -> int | np.ndarray:
+    crc = state ^ _ALL_BITS
+    return (((crc >> 15) | (crc << 17)) + _MASK_DELTA) & _ALL_BITS
 
 
 def fixed_width(numbers: np.ndarray, count: int, width: int) -> pa.Array:
@@ -70,7 +77,17 @@ def fixed_width(numbers: np.ndarray, count: int, width: int) -> pa.Array:
 
 def record_head(length: int) -> bytes:
     packed = struct.pack("<Q", length)
-    return packed + checksums(pa.array([packed]))[0].as_py()
+    return packed + struct.pack("<I", _finish(_advance(_ALL_BITS, packed)))
+
+
+def prefixes(values: pa.Array, for_length: Callable[[int], bytes]) -> pa.Array:
+    """The bytes that go before each value. They depend only on its length, and are made once per distinct length."""
+    lengths = pc.binary_length(values).dictionary_encode()
+    return pa.array(map(for_length, lengths.dictionary.to_pylist()), pa.binary()).take(lengths.indices)
+
+
+def concat(*parts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
 
 
 def split_records(stream: BinaryIO, size: int) -> Iterator[tuple[bytes, int, str | None]]:
@@ -99,11 +116,9 @@ def split_records(stream: BinaryIO, size: int) -> Iterator[tuple[bytes, int, str
 def open_records(bodies: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The payloads of what ``split_records`` yields, and whether each matches its checksum."""
     payloads = pc.binary_slice(bodies, 0, -CHECKSUM_BYTES)
-    return payloads, pc.equal(bodies, pc.binary_join_element_wise(payloads, checksums(payloads), b""))
+    return payloads, pc.equal(bodies, concat(payloads, checksums(payloads)))
 
 
 def frame_records(payloads: pa.Array) -> np.ndarray:
     """The bytes that a shard holds for these payloads."""
-    lengths = pc.binary_length(payloads).dictionary_encode()
-    heads = pa.array([record_head(length) for length in lengths.dictionary.to_pylist()], pa.binary())
-    return raw_bytes(pc.binary_join_element_wise(heads.take(lengths.indices), payloads, checksums(payloads), b""))[0]
+    return raw_bytes(concat(prefixes(payloads, record_head), payloads, checksums(payloads)))[0]

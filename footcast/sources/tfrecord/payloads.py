@@ -1,18 +1,19 @@
 """Between ``Example`` payloads and Arrow columns, a whole batch at a time.
 
 An example nests five messages: the example, its feature map, an entry of that map, the entry's feature, and the
-feature's list of values.
+feature's list, which holds its values in one or more runs.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footcast.sources.tfrecord.framing import fixed_width, raw_bytes
+from footcast.sources.tfrecord.framing import concat, fixed_width, prefixes, raw_bytes
 from footcast.sources.tfrecord.schema import Feature
 
 # The wire types of protocol buffers.
@@ -25,87 +26,98 @@ _SINGLE_VALUE = {"BYTES": _DELIMITED, "FLOAT": _FIXED32, "INT": _VARINT}
 
 
 class _Fields(NamedTuple):
-    """Fields of one nesting level, in the order of their bytes. ``parent`` is a position in the level above."""
+    """The fields of one nesting level, with the bounds of their contents. ``parent`` points into the level above."""
 
-    record: np.ndarray
     parent: np.ndarray
-    number: np.ndarray
-    wire: np.ndarray
+    tag: np.ndarray
     start: np.ndarray
     end: np.ndarray
 
-    def pick(self, which: np.ndarray) -> _Fields:
-        return _Fields(*(column[which] for column in self))
+    def where(self, keep: np.ndarray) -> _Fields:
+        return self if keep.all() else self.take(np.flatnonzero(keep))
 
-    def delimited(self, *numbers: int) -> _Fields:
-        return self.pick(np.isin(self.number, numbers) & (self.wire == _DELIMITED))
+    def take(self, positions: np.ndarray) -> _Fields:
+        return _Fields(*(column.take(positions) for column in self))
+
+    def messages(self, *numbers: int) -> _Fields:
+        return self.where(np.logical_or.reduce([self.tag == _tag(number) for number in numbers]))
 
 
 def encode(columns: pa.RecordBatch, features: tuple[Feature, ...]) -> pa.Array:
     """One payload per row."""
-    entries = []
+    parts = []
     for feature in features:
-        values = _field(_LIST_FIELD[feature.value_type], _encode_list(columns[feature.column], feature))
-        name = _field(1, pa.array([feature.name.encode()]))[0]
-        entries.append(_field(1, _concat(name, _field(2, values))))
-    return _field(1, _concat(*entries))
+        values = _encode_values(columns[feature.column], feature)
+        parts += [prefixes(values, partial(_entry_opening, feature)), values]
+    return _as_first_field(concat(*parts))
 
 
 def decode(payloads: pa.Array, features: tuple[Feature, ...]) -> list[pa.Array]:
     """One column per feature; null where a payload is malformed or lacks the feature in that type and length."""
     data, bounds = raw_bytes(payloads)
     data = np.concatenate([data, np.zeros(2 * _MAX_VARINT_BYTES, np.uint8)])
-    records = np.arange(len(payloads))
-    sound = np.ones(len(payloads), bool)
-
-    examples = _Fields(records, records, records, records, bounds[:-1], bounds[1:])
-    entries = _inner(data, _inner(data, examples, sound).delimited(1), sound).delimited(1)
-    parts = _inner(data, entries, sound)
-    names, bodies = parts.delimited(1), parts.delimited(2)
-    lists = _inner(data, bodies, sound).delimited(*_LIST_FIELD.values())
-    runs = _inner(data, lists, sound)
-    runs = runs.pick(runs.number == 1)
-    entry_of_run, list_of_run = bodies.parent[lists.parent[runs.parent]], lists.number[runs.parent]
+    records, sound = np.arange(len(payloads)), np.ones(len(payloads), bool)
+
+    def inside(messages: _Fields) -> _Fields:
+        fields, faults = _read_fields(data, messages)
+        sound[np.searchsorted(bounds, faults, side="right") - 1] = False
+        return fields
+
+    maps = inside(_Fields(records, records, bounds[:-1], bounds[1:])).messages(1)
+    entries = inside(maps).messages(1)
+    parts = inside(entries)
+    names, bodies = parts.messages(1), parts.messages(2)
+    lists = inside(bodies).messages(*_LIST_FIELD.values())
+    runs = inside(lists)
 
     wanted = pa.array([feature.name.encode() for feature in features], pa.large_binary())
-    named = pc.index_in(_slices(data, names), wanted).fill_null(-1).to_numpy()
+    record_of_entry, feature_of_entry = maps.parent[entries.parent], np.full(len(entries.start), -1, np.int32)
+    names = names.take(np.argsort(names.start, kind="stable"))
+    feature_of_entry[names.parent] = pc.index_in(_contents(data, names), wanted).fill_null(-1)
+    # Of several entries with one name, the last one counts.
+    last_start = np.zeros((len(payloads), len(features) + 1), np.int64)
+    np.maximum.at(last_start, (record_of_entry, feature_of_entry), entries.start)
+    feature_of_entry[entries.start < last_start[record_of_entry, feature_of_entry]] = -1
+
+    entry_of_run = bodies.parent[lists.parent[runs.parent]]
+    feature_of_run, list_tag = feature_of_entry[entry_of_run], lists.tag[runs.parent]
+    runs = runs._replace(parent=record_of_entry[entry_of_run])
     columns = []
     for position, feature in enumerate(features):
-        # Of several entries with one name, the last one counts.
-        entry = np.full(len(payloads), -1)
-        np.maximum.at(entry, names.record[named == position], names.parent[named == position])
-        own = np.flatnonzero((entry_of_run == entry[runs.record]) & (list_of_run == _LIST_FIELD[feature.value_type]))
-        columns.append(_decode_list(data, runs.pick(own), feature, sound))
+        own = np.flatnonzero(feature_of_run == position)
+        own = own[list_tag[own] == _tag(_LIST_FIELD[feature.value_type])]
+        columns.append(_decode_values(data, runs.take(own[np.argsort(runs.start[own], kind="stable")]), feature, sound))
     return columns
 
 
-def _inner(data: np.ndarray, messages: _Fields, sound: np.ndarray) -> _Fields:
-    """The fields inside messages, taking one from every message per step. Clears ``sound`` for malformed records."""
-    found = [[np.zeros(0, np.int64)] * len(_Fields._fields)]
-    rows = np.flatnonzero(messages.start < messages.end)
-    at = messages.start[rows]
-    while rows.size:
-        tag, start = _read_varints(data, at)
-        value, after_value = _read_varints(data, start)
-        wire, limit, record = tag & 7, messages.end[rows], messages.record[rows]
-        end = np.select(
-            [(wire == _DELIMITED) & (value >= 0), wire == _VARINT, wire == _FIXED32, wire == _FIXED64],
-            [after_value + np.minimum(value, len(data)), after_value, start + 4, start + 8],
-            default=len(data),
-        )
-        fits = (end <= limit) & (tag >= 8)
-        sound[record[~fits]] = False
-        start = np.where(wire == _DELIMITED, after_value, start)
-        found.append(_Fields(record, rows, tag >> 3, wire, start, end).pick(fits))
-        rows, at = rows[fits & (end < limit)], end[fits & (end < limit)]
-    fields = _Fields(*map(np.concatenate, zip(*found)))
-    return fields.pick(np.argsort(fields.start, kind="stable"))
+def _tag(number: int, wire_type: int = _DELIMITED) -> int:
+    return number << 3 | wire_type
+
+
+def _read_fields(data: np.ndarray, messages: _Fields) -> tuple[_Fields, np.ndarray]:
+    """The fields inside messages, taking one from every message per step, and the positions of malformed ones."""
+    rest = messages._replace(parent=np.arange(len(messages.start)))
+    found, faults = [rest.take(rest.parent[:0])], [rest.start[:0]]
+    while (rest := rest.where(rest.start < rest.end)).start.size:
+        tag, after_tag = _read_varints(data, rest.start)
+        length, start = _read_varints(data, after_tag)
+        end = start + np.minimum(length.view(np.uint64), len(data)).view(np.int64)
+        if (plain := np.flatnonzero(tag & 7 != _DELIMITED)).size:
+            wire_type, varint_size = tag[plain] & 7, start[plain] - after_tag[plain]
+            is_kind = [wire_type == _VARINT, wire_type == _FIXED32, wire_type == _FIXED64]
+            start[plain] = after_tag[plain]
+            end[plain] = start[plain] + np.select(is_kind, [varint_size, 4, 8], default=len(data))
+        fits = (end <= rest.end) & (tag >= _tag(1, _VARINT))
+        faults.append(rest.start[~fits])
+        found.append(_Fields(rest.parent, tag, start, end).where(fits))
+        rest = rest._replace(start=end).where(fits)
+    return _Fields(*map(np.concatenate, zip(*found))), np.concatenate(faults)
 
 
 def _read_varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The integers that start at some positions, and the positions after them."""
-    values, after = (data[at] & 0x7F).astype(np.int64), at + 1
-    going = np.flatnonzero(data[at] > 0x7F)
+    digits = data.take(at)
+    values, after, going = (digits & 0x7F).astype(np.int64), at + 1, np.flatnonzero(digits > 0x7F)
     for place in range(1, _MAX_VARINT_BYTES):
         if not going.size:
             break
@@ -116,30 +128,32 @@ def _read_varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     return values, after
 
 
-def _slices(data: np.ndarray, fields: _Fields) -> pa.Array:
-    """The contents of fields, taken from an array in which they alternate with the gaps between them."""
+def _contents(data: np.ndarray, fields: _Fields) -> pa.Array:
+    """The contents of fields in the order of their bytes, from an array in which they alternate with the gaps."""
     bounds = np.concatenate([[0], np.column_stack([fields.start, fields.end]).ravel()])
     pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
     return pieces.take(np.arange(1, len(pieces), 2))
 
 
-def _decode_list(data: np.ndarray, runs: _Fields, feature: Feature, sound: np.ndarray) -> pa.Array:
-    """A feature's column, from the runs of values in its lists."""
-    runs = runs.pick(np.isin(runs.wire, [_DELIMITED, _SINGLE_VALUE[feature.value_type]]))
+def _decode_values(data: np.ndarray, runs: _Fields, feature: Feature, sound: np.ndarray) -> pa.Array:
+    """A feature's column, from its runs of values, whose ``parent`` is their record."""
+    runs = runs.where((runs.tag == _tag(1)) | (runs.tag == _tag(1, _SINGLE_VALUE[feature.value_type])))
     usable, size = sound.copy(), runs.end - runs.start
     if feature.value_type == "FLOAT":
-        usable[runs.record[size % 4 != 0]] = False
+        usable[runs.parent[size % 4 != 0]] = False
     elif feature.value_type == "INT":
-        usable[runs.record[(size > 0) & (data[runs.end - 1] > 0x7F)]] = False
-    runs = runs.pick(usable[runs.record])
+        usable[runs.parent[(size > 0) & (data[runs.end - 1] > 0x7F)]] = False
+    runs = runs.where(usable[runs.parent])
 
-    values, owners = _slices(data, runs).cast(pa.binary()), runs.record
+    values, owners = _contents(data, runs), runs.parent
     packed, bounds = raw_bytes(values)
     if feature.value_type == "FLOAT":
         values, owners = pa.array(packed.view("<f4")), np.repeat(owners, np.diff(bounds) // 4)
     elif feature.value_type == "INT":
         starts = np.flatnonzero(np.roll(packed, 1) <= 0x7F)
         values, owners = pa.array(_read_varints(packed, starts)[0]), np.repeat(owners, np.diff(bounds))[starts]
+    else:
+        values = values.cast(pa.binary())
 
     counts = np.bincount(owners, minlength=len(sound))
     missing = ~usable | (counts != feature.num_values)
@@ -149,17 +163,19 @@ def _decode_list(data: np.ndarray, runs: _Fields, feature: Feature, sound: np.nd
     return pa.ListArray.from_arrays(offsets, values).take(pa.array(np.arange(len(sound)), mask=missing))
 
 
-def _encode_list(column: pa.Array, feature: Feature) -> pa.Array:
+def _encode_values(column: pa.Array, feature: Feature) -> pa.Array:
+    """Each row's packed numbers, or the whole content of its list of bytes."""
     count = feature.num_values
     values = column if count == 1 else column.flatten()
     lengths = {1} if count == 1 else set(pc.unique(pc.list_value_length(column)).to_pylist())
     if values.null_count or lengths - {count}:
         raise ValueError(f"every example needs {count} non-null value(s) of {feature.name}")
     if feature.value_type == "FLOAT":
-        return _field(1, fixed_width(values.to_numpy().astype("<f4"), len(column), 4 * count))
-    pieces = _varints(values.to_numpy()) if feature.value_type == "INT" else _field(1, values.cast(pa.binary()))
-    joined = pc.binary_join(pa.ListArray.from_arrays(np.arange(len(column) + 1) * count, pieces), b"")
-    return _field(1, joined) if feature.value_type == "INT" else joined
+        return fixed_width(values.to_numpy().astype("<f4"), len(column), 4 * count)
+    pieces = _varints(values.to_numpy()) if feature.value_type == "INT" else _as_first_field(values.cast(pa.binary()))
+    if count == 1:
+        return pieces
+    return pc.binary_join(pa.ListArray.from_arrays(np.arange(len(column) + 1) * count, pieces), b"")
 
 
 def _varints(numbers: np.ndarray) -> pa.Array:
@@ -173,9 +189,24 @@ def _varints(numbers: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(bounds), pa.py_buffer(digits[used])])
 
 
-def _field(number: int, contents: pa.Array) -> pa.Array:
-    return _concat(bytes([number << 3 | _DELIMITED]), _varints(pc.binary_length(contents).to_numpy()), contents)
+def _as_first_field(contents: pa.Array) -> pa.Array:
+    return concat(prefixes(contents, partial(_opening, 1)), contents)
+
+
+def _entry_opening(feature: Feature, length: int) -> bytes:
+    """All of a feature's entry that comes before ``length`` bytes of values, built from the inside out."""
+    opening = b"" if feature.value_type == "BYTES" else _opening(1, length)
+    for number in (_LIST_FIELD[feature.value_type], 2):
+        opening = _opening(number, len(opening) + length) + opening
+    name = feature.name.encode()
+    opening = _opening(1, len(name)) + name + opening
+    return _opening(1, len(opening) + length) + opening
 
 
-def _concat(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
-    return pc.binary_join_element_wise(*parts, b"")
+def _opening(number: int, length: int) -> bytes:
+    """The tag and the length that open a field."""
+    opening = bytearray([_tag(number)])
+    while length > 0x7F:
+        opening.append(length & 0x7F | 0x80)
+        length >>= 7
+    return bytes([*opening, length])

@@ -1,8 +1,9 @@
 """Shards as a table of records.
 
-A shard can only be walked from its start, but walking is cheap and decoding is not. So one stage merely cuts shards
-into records, a shuffle spreads those evenly, and the next stage verifies and decodes them. One huge shard is decoded
-by the whole cluster.
+A shard can only be walked from its start, but walking is cheap and decoding is not. So a large shard is first walked
+to cut it into *pieces* at record boundaries. Spark spreads the pieces evenly, and the whole cluster verifies and
+decodes them. A piece has the ``shard_path``, its ``offset`` and ``size``, the ``first_record_no``, and whether it
+``closes_shard``.
 
 The table has a row per record, with ``shard_path``, ``record_no`` from 1, ``num_bytes``, a ``status`` and the features.
 One more row closes each shard: its status says why reading stopped, and its ``num_bytes`` were left unread.
@@ -11,70 +12,74 @@ One more row closes each shard: its status says why reading stopped, and its ``n
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from typing import Any, BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from footcast.functions.numbers import total
-from footcast.runtime import spread
+from footcast.runtime import local_table, parallelism
 from footcast.sources.tfrecord.framing import BAD_LENGTH, CLEAN, CUT_OFF, open_records, split_records
 from footcast.sources.tfrecord.payloads import decode
-from footcast.sources.tfrecord.schema import ExampleSchema
+from footcast.sources.tfrecord.schema import ExampleSchema, Feature
 
 RECORD_KEY = ["shard_path", "record_no"]
 GOOD, BAD_CHECKSUM, BAD_SCHEMA = "good", "bad_checksum", "bad_schema"
-STATUSES = (GOOD, BAD_CHECKSUM, BAD_SCHEMA, CLEAN, BAD_LENGTH, CUT_OFF)
-
-_BATCH_BYTES = 4 * 2**20
-_CUT_RECORDS = pa.schema(
-    {
-        "shard_path": pa.string(),
-        "record_no": pa.int64(),
-        "body": pa.binary(),
-        "num_bytes": pa.int64(),
-        "ending": pa.string(),
-    }
-)
-
-
-def read_records(
-    shards: DataFrame, open_shard: Callable[[dict[str, Any]], BinaryIO], schema: ExampleSchema
-) -> DataFrame:
-    """The records of shards. ``open_shard`` runs in the tasks and turns a row of ``shards`` into a seekable stream."""
-    features = schema.features
+ENDINGS = (CLEAN, BAD_LENGTH, CUT_OFF)
+STATUSES = (GOOD, BAD_CHECKSUM, BAD_SCHEMA, *ENDINGS)
 
-    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            with open_shard(shard) as stream:
-                size = stream.seek(0, io.SEEK_END)
-                stream.seek(0)
-                for record_no, record in enumerate(split_records(stream, size), start=1):
-                    yield shard["shard_path"], record_no, *record
+# Cutting a file means reading it twice, so only very large ones are cut. A table's contents are at hand anyway.
+FILE_PIECE_BYTES = 320 * 2**20
+TABLE_PIECE_BYTES = 2**20
 
-    def verify_and_decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            payloads, intact = open_records(batch["body"].cast(pa.binary()))
-            columns = decode(payloads, features)
-            complete = reduce(pc.and_, (column.is_valid() for column in columns))
-            status = pc.coalesce(batch["ending"], pc.if_else(intact, pc.if_else(complete, GOOD, BAD_SCHEMA), BAD_CHECKSUM))
-            kept = {name: batch[name] for name in (*RECORD_KEY, "num_bytes")}
-            yield pa.record_batch({**kept, "status": status, **{f.column: c for f, c in zip(features, columns)}})
-
-    cut = shards.mapInArrow(lambda batches: _in_batches(walk(batches)), from_arrow_schema(_CUT_RECORDS))
-    return spread(cut, *RECORD_KEY).mapInArrow(
-        verify_and_decode, f"shard_path string, record_no bigint, num_bytes bigint, status string, {schema.ddl}"
-    )
+_BATCH_BYTES = 2**20
+_PIECES = "shard_path string, offset bigint, size bigint, first_record_no bigint, closes_shard boolean"
+
+_Row = dict[str, Any]
 
 
 def read_table_records(shards: DataFrame, schema: ExampleSchema) -> DataFrame:
     """The records of a table that holds each shard's ``shard_path`` and whole ``content``."""
-    return read_records(shards.select("shard_path", "content"), lambda shard: io.BytesIO(shard["content"]), schema)
+    piece_bytes = TABLE_PIECE_BYTES
+
+    def pieces_of(shard: _Row) -> Iterator[_Row]:
+        content = shard["content"]
+        for piece in _cut(shard["shard_path"], io.BytesIO(content), len(content), piece_bytes):
+            yield piece | {"content": content[piece["offset"] : piece["offset"] + piece["size"]]}
+
+    pieces = _flat_map(shards.select("shard_path", "content"), pieces_of, f"{_PIECES}, content binary")
+    return _read_pieces(pieces.hint("rebalance"), lambda piece: io.BytesIO(piece["content"]), schema)
+
+
+def read_file_records(
+    spark: SparkSession, sizes: Mapping[str, int], open_file: Callable[[str], BinaryIO], schema: ExampleSchema
+) -> DataFrame:
+    """The records of files, given by path and size. Tasks stream them with ``open_file``; only offsets are shuffled."""
+    piece_bytes = FILE_PIECE_BYTES
+
+    def pieces_of(shard: _Row) -> Iterator[_Row]:
+        with open_file(shard["shard_path"]) as stream:
+            yield from _cut(shard["shard_path"], stream, shard["size"], piece_bytes)
+
+    def open_piece(piece: _Row) -> BinaryIO:
+        stream = open_file(piece["shard_path"])
+        stream.seek(piece["offset"])
+        return stream
+
+    files = local_table(spark, "shard_path string, size bigint", shard_path=list(sizes), size=list(sizes.values()))
+    is_large = F.col("size") > piece_bytes
+    pieces = files.where(~is_large).selectExpr(
+        "shard_path", "0L AS offset", "size", "1L AS first_record_no", "true AS closes_shard"
+    )
+    if any(size > piece_bytes for size in sizes.values()):
+        pieces = pieces.unionByName(_flat_map(files.where(is_large), pieces_of, _PIECES))
+    tasks = max(min(len(sizes), parallelism(spark)), math.ceil(sum(sizes.values()) / piece_bytes), 1)
+    return _read_pieces(pieces.repartition(tasks), open_piece, schema)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def good_records(records: DataFrame) -> DataFrame:
 def audit_shards(records: DataFrame) -> DataFrame:
     """One row per shard: its size, its good and bad records, and how it ends."""
     status = F.col("status")
-    closes_shard = status.isin(CLEAN, BAD_LENGTH, CUT_OFF)
+    closes_shard = status.isin(*ENDINGS)
     return records.groupBy("shard_path").agg(
         total("num_bytes").alias("num_bytes"),
         F.count_if(status == GOOD).alias("good_records"),
@@ -96,14 +101,73 @@ def audit_shards(records: DataFrame) -> DataFrame:
     )
 
 
-def _in_batches(records: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    """Gather cut records into batches of a few megabytes, however large or small the shards are."""
-    pending, size = [], 0
-    for record in records:
-        pending.append(record)
-        size += record[3]
-        if size >= _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*pending)), schema=_CUT_RECORDS)
-            pending, size = [], 0
-    if pending:
-        yield pa.record_batch(list(zip(*pending)), schema=_CUT_RECORDS)
+def count_statuses(records: DataFrame) -> dict[str, int]:
+    """How many records and shard endings have each status.
+
+    The good records follow from the numbers in the closing rows, so ``records`` may already lack any of them.
+    """
+    status = F.col("status")
+    others = (F.count_if(status == name).alias(name) for name in STATUSES if name != GOOD)
+    counts = records.agg(total(F.col("record_no") - 1, status.isin(*ENDINGS)).alias(GOOD), *others).first().asDict()
+    return counts | {GOOD: counts[GOOD] - counts[BAD_CHECKSUM] - counts[BAD_SCHEMA]}
+
+
+def _cut(path: str, stream: BinaryIO, size: int, piece_bytes: int) -> Iterator[_Row]:
+    """A shard's pieces. The walk ends as soon as the rest fits into one, so a small shard is not walked at all."""
+    piece = {"shard_path": path, "offset": 0, "size": 0, "first_record_no": 1, "closes_shard": False}
+    for record_no, (_, num_bytes, ending) in enumerate(split_records(stream, size), start=1):
+        if ending or size - piece["offset"] <= piece_bytes:
+            break
+        piece["size"] += num_bytes
+        if piece["size"] >= piece_bytes:
+            yield piece
+            piece = piece | {"offset": piece["offset"] + piece["size"], "size": 0, "first_record_no": record_no + 1}
+    yield piece | {"size": size - piece["offset"], "closes_shard": True}
+
+
+def _read_pieces(pieces: DataFrame, open_piece: Callable[[_Row], BinaryIO], schema: ExampleSchema) -> DataFrame:
+    features = schema.features
+
+    def walk(piece: _Row) -> Iterator[tuple]:
+        with open_piece(piece) as stream:
+            records = enumerate(split_records(stream, piece["size"]), piece["first_record_no"])
+            for record_no, (body, num_bytes, ending) in records:
+                if not ending or piece["closes_shard"]:
+                    yield piece["shard_path"], record_no, num_bytes, ending, body
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for record in (record for piece in _rows(batches) for record in walk(piece)):
+            pending.append(record)
+            size += record[2]
+            if size >= _BATCH_BYTES:
+                yield _verify_and_decode(pending, features)
+                pending, size = [], 0
+        if pending:
+            yield _verify_and_decode(pending, features)
+
+    columns = f"shard_path string, record_no bigint, num_bytes bigint, status string, {schema.ddl}"
+    return pieces.mapInArrow(read, columns)
+
+
+def _verify_and_decode(records: list[tuple], features: tuple[Feature, ...]) -> pa.RecordBatch:
+    paths, numbers, sizes, endings, bodies = zip(*records)
+    payloads, intact = open_records(pa.array(bodies, pa.binary()))
+    values = decode(payloads, features)
+    complete = reduce(pc.and_, (column.is_valid() for column in values))
+    verdict = pc.if_else(intact, pc.if_else(complete, GOOD, BAD_SCHEMA), BAD_CHECKSUM)
+    status = pc.coalesce(pa.array(endings, pa.string()), verdict)
+    columns = {"shard_path": paths, "record_no": numbers, "num_bytes": sizes, "status": status}
+    return pa.record_batch(columns | {feature.column: column for feature, column in zip(features, values)})
+
+
+def _flat_map(shards: DataFrame, pieces_of: Callable[[_Row], Iterable[_Row]], schema: str) -> DataFrame:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([piece for shard in _rows([batch]) for piece in pieces_of(shard)])
+
+    return shards.mapInArrow(cut, schema)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[_Row]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())

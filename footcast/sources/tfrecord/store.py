@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,17 +16,17 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from footcast.runtime import local_table
 from footcast.sources.storage import Storage
 from footcast.sources.tfrecord.framing import frame_records
 from footcast.sources.tfrecord.payloads import encode
-from footcast.sources.tfrecord.reading import read_records
+from footcast.sources.tfrecord.reading import read_file_records
 from footcast.sources.tfrecord.schema import ExampleSchema, Feature
 
 MODES = ("train", "test")
 SHARD_BYTES = 256 * 2**20
 
 _STATE_FILE = "_shards.json"
+_READ_BUFFER_BYTES = 4 * 2**20
 
 
 def mode_folder(mode: str) -> str:
@@ -57,17 +58,17 @@ class ExampleStore:
         if not self._state().get("complete", True):
             raise RuntimeError(f"the shards in {self.folder} are only partly in place; write them again")
         files, root = self._files, self._root
-        paths = [
-            f"{folder}/{found.base_name}"
+        sizes = {
+            f"{folder}/{found.base_name}": found.size
             for folder in dict.fromkeys(map(mode_folder, modes))
             for found in files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
             if found.is_file and not found.base_name.startswith(("_", "."))
-        ]
-        return read_records(
-            local_table(self.spark, "shard_path string", shard_path=sorted(paths)),
-            lambda shard: io.BufferedReader(files.open_input_file(f"{root}/{shard['shard_path']}"), 2**22),
-            self.schema(),
-        )
+        }
+
+        def open_shard(path: str) -> BinaryIO:
+            return io.BufferedReader(files.open_input_file(f"{root}/{path}"), _READ_BUFFER_BYTES)
+
+        return read_file_records(self.spark, sizes, open_shard, self.schema())
 
     def write(self, examples: DataFrame, schema: ExampleSchema, mode: Column, shard_bytes: int = SHARD_BYTES) -> None:
         """Store rows as the shards of their ``mode``, in place of those of an earlier run.
@@ -107,8 +108,7 @@ class ExampleStore:
         self._storage.write_json(f"{self.folder}/{_STATE_FILE}", {"complete": True, "shards": counts})
 
     def _state(self) -> dict:
-        path = f"{self.folder}/{_STATE_FILE}"
-        return self._storage.read_json(path) if self._storage.exists(path) else {}
+        return self._storage.read_json(f"{self.folder}/{_STATE_FILE}", default={})
 
 
 def _stage_shards(

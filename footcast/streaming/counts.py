@@ -109,7 +109,7 @@ class ShiftAlerts(CountView):
         affected = self.blocks.around(touched, before=0, after=self.prior_days)
         cells = latest_reports(self.log.read(self.blocks.around(affected, before=self.prior_days, after=0)))
         weeks = drift.weekly_age_mix(cells, self.tables["target_groups"], defaults.OLDER_FROM_AGE, self.prior_days)
-        return weeks.where(self.blocks.start("week_dt").isin(affected)).withColumn("in_alert", self._in_alert())
+        return weeks.where(self.blocks.hold(affected, "week_dt")).withColumn("in_alert", self._in_alert())
 
     def read(self, period: Period | None = None) -> DataFrame:
         return super().read(period).where("in_alert").drop("in_alert")
@@ -141,8 +141,7 @@ class ForecastErrors(CountView):
         super().merge(reports.where(Period.covering(self._models.values()).holds()), batch_id)
 
     def derive(self, touched: list[date]) -> DataFrame:
-        span = Period.covering([self.blocks.period(start) for start in touched])
-        predictions = self.tables["predictions"].where(span.holds() & self.blocks.start("calendar_dt").isin(touched))
+        predictions = self.tables["predictions"].where(self.blocks.hold(touched))
         return (
             paired_cells(self.log.read(touched), predictions, list(self._models))
             .withColumn("abs_error", absolute_error())

@@ -13,7 +13,7 @@ from footcast.models.feature_transform import FittedTransform
 from footcast.operators.parsing import parse_lines, rejected_lines
 from footcast.operators.sampling import sample_per_group
 from footcast.plans.census import fit_and_save, saved_transform
-from footcast.plans.examples import flatten_features, table_schema
+from footcast.plans.examples import flatten_features, saved_schema
 from footcast.runtime import fresh_folder, run_concurrently
 from footcast.sources import tfrecord
 from footcast.sources.storage import Storage
@@ -91,13 +91,17 @@ def stream_example_sample(
     spark: SparkSession,
     data_dir: str,
     *,
+    work_dir: str | None = None,
     sample_size: int = 500,
     seed: int = defaults.SEED,
     batches: int = defaults.REPLAY_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep a fixed-size sample per mode while shards arrive. Early and late examples have the same chance."""
-    output_dir, schema = output_dir or fresh_folder(spark, "stream"), table_schema(spark, data_dir)
+    """Keep a fixed-size sample per mode while shards arrive. Early and late examples have the same chance.
+
+    Shards that hold other than census examples need a ``work_dir`` with their saved schema.
+    """
+    output_dir, schema = output_dir or fresh_folder(spark, "stream"), saved_schema(spark, work_dir)
     sample = RunningSample(spark, output_dir, schema, sample_size, seed)
     catch_up(sample.follow(replay(Warehouse(spark, data_dir), "example_shards", output_dir, batches)))
     return flatten_features(sample.read(), schema)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from footcast.runtime import SESSION_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import sample_data, write_warehouse
 
@@ -8,12 +9,14 @@ from tests.support import sample_data, write_warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as on a cluster.
+        SparkSession.builder.master("local[*, 2]")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone far from UTC, so that anything that depends on it by mistake shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import csv
-import io
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -101,9 +100,8 @@ def stopping_at(owner: object, name: str, when: Callable[..., bool], after: bool
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The plan as it ran, or as it would start if the result has not been fetched. Unlike ``explain``, thread-safe."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from footcast.functions import dates
 from footcast.functions.seasons import SeasonPrior
 from footcast.functions.segments import age_bucket, gender_age_key
-from footcast.operators.closed_days import encode_closures
+from footcast.keys import POI_KEY
+from footcast.operators.closed_days import encode_closures, join_encoding
 from footcast.operators.grid import date_spine
 from footcast.operators.seasonality import seasonal_features
-from footcast.period import Period
+from footcast.period import NO_DAYS, Period
 from footcast.plans import holidays, holidays_sql, seasons
 from footcast.sources.dated_table import DateBlocks, DatedTable
 from tests.awkward import MAPPING, OPENING_HOURS
@@ -68,6 +69,8 @@ def test_periods_and_blocks():
     assert [str(chunk) for chunk in period.chunks(2)][1:] == ["2022-03-17..2022-03-18", "2022-03-19..2022-03-19"]
     assert Period(period.last, period.first).chunks(2) == []
     assert DateBlocks(7).starts(period.padded(0, 2)) == [day("2022-03-14"), day("2022-03-21")]
+    assert str(period.followed_through(day("2022-04-01"))) == "2022-03-20..2022-04-01"
+    assert Period.covering([NO_DAYS, period]) == period and not NO_DAYS.followed_through(period.last).num_days
     with pytest.raises(ValueError):
         period.chunks(0)
 
@@ -116,11 +119,24 @@ def test_holiday_encoding_equals_a_day_by_day_search(spark):
             after = min((other for other in closed if other > date), default=None)
             before = max((other for other in closed if other < date), default=None)
             distances = (after and (after - date).days, before and (date - before).days)
-            expected.append((store, date, date in closed, *distances, *(run_length(closed, d) for d in (after, before))))
+            lengths = (run_length(closed, after), run_length(closed, before))
+            expected.append((store, date, date in closed, *distances, *lengths))
     period, whole = Period(seen[5], seen[-6]), Period(seen[0], seen[-1])
     assert rows_of(encode_closures(frame(spark, CLOSURES, stores), ["store"], period, whole)) == expected
 
 
+def test_sparse_days_get_the_values_of_the_full_encoding(spark):
+    schema = "poi_id bigint, provider_id bigint, closed_weekdays array<int>, closed_dates array<date>"
+    stores = frame(spark, schema, [(1, 6, [6], [day("2021-04-05")]), (1, 7, [], []), (2, 6, list(range(7)), [])])
+    april, seen = Period.parse("2021-04-01..2021-04-30"), Period.parse("2021-03-01..2021-05-31")
+    full = {row[:3]: row[3:] for row in rows_of(encode_closures(stores, POI_KEY, april, seen))}
+    known_and_not = [(1, 6), (1, 7), (2, 6), (3, 6)]
+    wanted = [(*store, date) for store in known_and_not for date in days("2021-03-30", "2021-05-02")[::2]]
+
+    sparse = join_encoding(frame(spark, "poi_id long, provider_id long, calendar_dt date", wanted), stores, april, seen)
+    assert rows_of(sparse) == [(*key, *full.get(key, [None] * 5)) for key in wanted]
+
+
 def test_dates_outside_the_seen_days_are_refused(spark, awkward):
     with pytest.raises(ValueError, match="must include"):
         holidays.holiday_encoding_regional(spark, awkward, period=Period.parse("2024-01-01..2024-12-31"))

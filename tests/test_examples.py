@@ -7,11 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from footcast.feature_spec import CENSUS
 from footcast.operators import sampling
 from footcast.plans import census_sql, examples
-from footcast.sources.tfrecord import ExampleSchema, ExampleStore, Feature, good_records
+from footcast.sources.storage import Storage
+from footcast.sources.tfrecord import MODES, ExampleSchema, ExampleStore, Feature, good_records, reading
 from tests import plain_tfrecord as plain
 from tests.support import csv_rows, data_files, rows_of, run_sql, stopping_at, table_rows
 
@@ -30,12 +33,24 @@ def assert_csv_holds(folder, returned):
     assert sorted(parsed) == sorted(row[-13:] for row in returned)
 
 
+@pytest.fixture
+def awkward_files(spark, awkward, tmp_path):
+    """A working folder that holds the awkward shards as files."""
+    folder = tmp_path / "work"
+    for path, content in table_rows(awkward, "example_shards"):
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    CENSUS.example_schema().save(Storage(spark), str(folder))
+    return str(folder)
+
+
 @ALL_TABLES
 def test_the_audit_agrees_with_a_plain_reader(spark, request, tables):
     data_dir, expected = request.getfixturevalue(tables), []
     for path, content in table_rows(data_dir, "example_shards"):
         good, bad, ending, unread = plain.read_shard(content)
-        expected.append((path, path.split("_")[0], len(content), len(good), bad["checksum"], bad["schema"], ending, unread))
+        counts = len(good), bad["checksum"], bad["schema"]
+        expected.append((path, path.split("_")[0], len(content), *counts, ending, unread))
     assert rows_of(examples.example_shard_audit(spark, data_dir)) == sorted(expected)
 
 
@@ -55,21 +70,33 @@ def test_a_fixed_export_has_its_size_and_reports_bad_records(spark, awkward, out
     assert counts == {"good": 607, "bad_checksum": 1, "bad_schema": 9, "clean": 3, "bad_length": 1, "cut_off": 0}
 
 
-def test_files_and_table_give_the_same_sample(spark, awkward, tmp_path, out):
-    for path, content in table_rows(awkward, "example_shards"):
-        (tmp_path / "work" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "work" / path).write_bytes(content)
-    examples.CENSUS.example_schema().save(examples.Storage(spark), str(tmp_path / "work"))
-
+def test_files_and_table_give_the_same_sample(spark, awkward, awkward_files, out):
     from_table = rows_of(examples.example_export_fraction(spark, awkward, output_dir=out))
     assert_csv_holds(out, from_table)
     assert abs(len(from_table) - 60.7) <= 3 + 1.8 * math.sqrt(607)
-    assert rows_of(examples.export_examples(spark, work_dir=str(tmp_path / "work"), sample_size=0.1)) == from_table
+    assert rows_of(examples.export_examples(spark, work_dir=awkward_files, sample_size=0.1)) == from_table
     audit = examples.example_shard_audit
-    assert rows_of(audit(spark, work_dir=str(tmp_path / "work"))) == rows_of(audit(spark, awkward))
+    assert rows_of(audit(spark, work_dir=awkward_files)) == rows_of(audit(spark, awkward))
     assert examples.export_examples(spark, awkward, mode="eval", sample_size=100).count() == 6
 
 
+def test_cutting_shards_into_pieces_changes_no_record(spark, awkward, awkward_files, monkeypatch):
+    def records(data_dir):
+        return rows_of(examples.stored_records(spark, data_dir, awkward_files, MODES)[0])
+
+    uncut = records(None)
+    monkeypatch.setattr(reading, "FILE_PIECE_BYTES", 3000)
+    monkeypatch.setattr(reading, "TABLE_PIECE_BYTES", 1)
+    assert records(None) == records(awkward) == uncut
+
+
+def test_one_large_shard_is_decoded_by_many_tasks(spark, awkward_files, monkeypatch):
+    monkeypatch.setattr(reading, "FILE_PIECE_BYTES", 20_000)
+    large = ExampleStore(spark, awkward_files).read().where(F.col("shard_path").endswith("/large"))
+    per_task = Counter(rows_of(large.select(F.spark_partition_id())))
+    assert per_task.total() == 601 and max(per_task.values()) < 200
+
+
 @ALL_TABLES
 def test_a_large_sample_is_exactly_a_third(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -126,6 +153,18 @@ def test_writing_again_replaces_the_shards_and_a_failed_write_keeps_them(spark,
     assert rows_of(good_records(store.read()).select("id")) == [(n,) for n in range(5)]
 
 
+def test_a_task_that_fails_halfway_and_is_retried_doubles_no_example(spark, out):
+    def failing_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+            yield batch
+
+    store = ExampleStore(spark, out)
+    store.write(spark.range(60_000, numPartitions=2).mapInArrow(failing_once, "id bigint"), IDS, mode=F.lit("train"))
+    assert rows_of(good_records(store.read()).select("id")) == [(n,) for n in range(60_000)]
+
+
 def test_shards_that_are_only_partly_in_place_are_not_read(spark, out):
     store = ExampleStore(spark, out)
     with stopping_at(ExampleSchema, "save", lambda *_: True):

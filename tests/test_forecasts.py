@@ -1,6 +1,7 @@
 """The forecasters, against row-by-row calculations and by their accuracy on held-out days."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from footcast.functions.seasons import SEASONS
 from footcast.keys import POI_KEY
-from footcast.models import network as network_module
 from footcast.models import training, training_set
+from footcast.models.group_series import restate_labels, share_changes
 from footcast.models.network import Network
-from footcast.plans import forecasts, hourly_forecasts, training_data, transfer
+from footcast.plans import forecasts, holiday_forecasts, hourly_forecasts, training_data, transfer
 from footcast.plans.grid_sql import ACTUALS, CELL, WAREHOUSE, grid
 from footcast.plans.holidays_sql import SERIES
 from footcast.plans.seasons_sql import four_seasons
@@ -60,7 +61,8 @@ def predictions_of(result, *names):
 
 @pytest.fixture(scope="module")
 def other_test_labels(sample, tmp_path_factory):
-    return with_later_counts_tripled(sample, tmp_path_factory.mktemp("daily"), "daily_customers", 2, 3, day("2022-03-01"))
+    folder = tmp_path_factory.mktemp("daily")
+    return with_later_counts_tripled(sample, folder, "daily_customers", 2, 3, day("2022-03-01"))
 
 
 def test_the_gradient_is_the_slope_of_the_error():
@@ -92,7 +94,7 @@ def test_training_on_the_cluster_equals_training_in_memory(spark, monkeypatch):
 
 @pytest.mark.parametrize("max_inlined", [0, 1000])
 def test_both_ways_of_scoring_equal_the_network(spark, monkeypatch, max_inlined):
-    monkeypatch.setattr(network_module, "MAX_INLINED_WEIGHTS", max_inlined)
+    monkeypatch.setattr("footcast.models.network.MAX_INLINED_WEIGHTS", max_inlined)
     network = Network.random([2, 5, 4, 3], seed=4)
     scored = rows_of(network.score_all(spark.range(40).selectExpr("id / 9 AS x", "cos(id) AS y"), ["x", "y"], "z"))
     expected = network.activations(np.array([row[:2] for row in scored]))[-1]
@@ -171,21 +173,54 @@ def test_stores_with_a_short_history_get_no_forecast(spark, awkward):
 
 
 def test_the_holiday_forecast_beats_monthly_means(spark, sample, other_test_labels):
-    result = forecasts.holiday_forecast(spark, sample)
+    result = holiday_forecasts.holiday_forecast(spark, sample)
     rows, train = pandas_of(result), pandas_of(run_sql(sample, f"FROM {labelled()} WHERE dataset = 'train'"))
     monthly = rows.calendar_dt.dt.month.map(train.groupby(train.calendar_dt.dt.month).label.mean())
     assert mse(rows.label, rows.prediction) <= 0.9 * mse(rows.label, monthly)
-    again = forecasts.holiday_forecast(spark, other_test_labels)
+    again = holiday_forecasts.holiday_forecast(spark, other_test_labels)
     np.testing.assert_allclose(predictions_of(again, "prediction"), predictions_of(result, "prediction"), rtol=1e-6)
 
 
 def test_the_holiday_forecast_covers_mapped_stores_even_if_they_never_close(spark, awkward):
-    result = forecasts.holiday_forecast(spark, awkward)
+    result = holiday_forecasts.holiday_forecast(spark, awkward)
     mapped = f"FROM ({TEST_LABELS}) SEMI JOIN poi_mapping USING (poi_id, provider_id)"
     assert_matches_sql(result.drop("prediction"), awkward, mapped)
     assert np.isfinite(pandas_of(result).prediction).all()
 
 
+def test_the_published_store_forecast_foresees_a_year_that_it_never_saw(spark, sample, tmp_path, out):
+    tables = {name: table_rows(sample, name) for name in ("daily_customers", "opening_hours", "special_opening_hours")}
+    tables["daily_customers"] = [row for row in tables["daily_customers"] if row[2].year < 2022]
+    publish = partial(holiday_forecasts.store_forecast_publish, through=day("2022-12-30"), output_dir=out)
+    forecast = pandas_of(publish(spark, write_warehouse(tmp_path / "history", **tables)))
+
+    counted = pandas_of(run_sql(sample, "SELECT DISTINCT * FROM daily_customers WHERE customers > 0"))
+    levels = counted[counted.calendar_dt < "2022"].groupby(POI_KEY, as_index=False).agg(level=("customers", "mean"))
+    rows = forecast.merge(counted).merge(levels)
+    assert len(forecast) == 364 * len(levels) and (forecast.prediction[forecast.is_closed] == 0).all()
+    assert mse(rows.customers, rows.prediction) <= 0.5 * mse(rows.customers, rows.level)
+    assert spark.read.parquet(f"{out}/store_predictions").count() == len(forecast)
+
+
+def test_every_store_with_customers_gets_a_published_forecast(spark, awkward):
+    forecast = holiday_forecasts.store_forecast_publish(spark, awkward, through=day("2022-04-10"))
+    sql = """
+    SELECT poi_id, provider_id, DATE '2022-04-01' + unnest(range(10))::INT AS calendar_dt
+    FROM (SELECT DISTINCT poi_id, provider_id FROM daily_customers WHERE customers > 0)"""
+    assert_matches_sql(forecast.select(*POI_KEY, "calendar_dt"), awkward, sql)
+    rows = pandas_of(forecast)
+    assert np.isfinite(rows.prediction).all() and ((rows.prediction > 0) != rows.is_closed).all()
+
+
+def test_the_prior_search_reports_the_errors_of_the_single_rows(spark, sample):
+    priors = {row[:2]: row[2:] for row in rows_of(forecasts.season_prior_search(spark, sample))}
+    rows = pandas_of(forecasts.seasonal_forecast(spark, sample, epochs=300))
+    assert priors[4, 2][1] == pytest.approx(mse(rows.label, rows.prediction))
+    (best,) = [test_mse for _, test_mse, is_best in priors.values() if is_best]
+    # Two seasons are too few for a year with two peaks.
+    assert best == min(test_mse for _, test_mse, _ in priors.values()) < 0.9 * priors[2, 3][1]
+
+
 def test_both_networks_fit_a_short_history(spark, sample):
     result = forecasts.short_history_forecast(spark, sample)
     is_train = "calendar_dt BETWEEN '2020-01-01' AND '2020-10-31'"
@@ -222,7 +257,8 @@ def test_each_refitted_output_layer_is_the_penalised_least_squares_fit(spark, re
     WITH {ACTUALS} FROM actuals JOIN {four_seasons("SELECT DISTINCT calendar_dt FROM trackings")} USING (calendar_dt)
     WHERE num_tracking IS NOT NULL AND calendar_dt BETWEEN '2022-04-21' AND '2022-05-29'"""
     pois = list(pandas_of(run_sql(data_dir, sql)).groupby(POI_KEY))
-    for (*key, count, bias, weights), (poi, cells) in zip(rows_of(transfer.last_layer_refit(spark, data_dir)), pois, strict=True):
+    layers = rows_of(transfer.last_layer_refit(spark, data_dir))
+    for (*key, count, bias, weights), (poi, cells) in zip(layers, pois, strict=True):
         design = np.column_stack([np.maximum(0, cells[SEASONS].to_numpy() @ HIDDEN_WEIGHTS + 0.1), np.ones(len(cells))])
         best = np.linalg.lstsq(np.vstack([design, np.eye(5, 6)]), np.append(cells.num_tracking, OUTPUT_WEIGHTS))[0]
         assert (*key, count) == (*poi, len(cells))
@@ -247,7 +283,8 @@ def test_the_refit_takes_the_new_mix_and_keeps_the_yearly_pattern(spark, request
     history = rows[rows.calendar_dt < "2022-04-21"].dropna()
     group_means = history.groupby("target_group_id").label.transform("mean")
     assert mse(history.label, history.prediction_base) < mse(history.label, group_means)
-    recent = rows[rows.calendar_dt.between("2022-04-21", "2022-05-29")].groupby("target_group_id").sum(numeric_only=True)
+    refit_days = rows[rows.calendar_dt.between("2022-04-21", "2022-05-29")]
+    recent = refit_days.groupby("target_group_id").sum(numeric_only=True)
     shares = 100 * recent / recent.sum()
     assert (shares.label - shares.prediction_transfer).abs().max() <= 0.5
     totals = rows[rows.calendar_dt >= "2023-01-01"].groupby("calendar_dt").sum()
@@ -275,11 +312,31 @@ def test_the_depth_search_recommends_the_best_depth_that_keeps_the_pattern(spark
     assert best.share_distance < depths.share_distance[0]
 
 
+def test_every_remedy_takes_the_new_mix_but_new_data_alone_loses_the_seasons(spark, sample):
+    remedies = pandas_of(transfer.shift_remedy_comparison(spark, sample)).set_index("remedy")
+    assert (remedies.share_distance.drop("none") < remedies.share_distance["none"]).all()
+    assert remedies.index[~remedies.keeps_seasonality].tolist() == ["new_data_only"]
+    (best,) = remedies[remedies.is_recommended].itertuples()
+    assert best.holdout_mse == remedies[remedies.keeps_seasonality].holdout_mse.min() < remedies.holdout_mse["none"]
+
+
+def test_restated_labels_take_the_new_shares_and_keep_their_totals():
+    def labelled_with(*labels):
+        return training_set.Examples(np.zeros((2, 1)), np.array(labels, float), np.ones(2), np.zeros(2))
+
+    before, after = labelled_with([30, 10, 0], [0, 0, 0]), labelled_with([1, 3, 0], [3, 1, 0])
+    changes = share_changes(before, after)
+    np.testing.assert_allclose(changes, [2 / 3, 2, 1])
+    np.testing.assert_allclose(restate_labels(changes, before).labels, [[20, 20, 0], [0, 0, 0]])
+
+
 def test_the_hourly_forecast_beats_the_mean_without_seeing_the_validation_counts(spark, sample, tmp_path):
     result = hourly_forecasts.hourly_cell_forecast(spark, sample)
     counted = f"WITH {ACTUALS} SELECT {CELL}, num_tracking FROM actuals WHERE num_tracking IS NOT NULL"
-    assert_matches_sql(result.drop("prediction"), sample, f"{counted} AND calendar_dt BETWEEN '2022-03-15' AND '2022-03-30'")
-    rows, mean = pandas_of(result), pandas_of(run_sql(sample, f"{counted} AND calendar_dt < '2022-03-15'")).num_tracking.mean()
+    validated = f"{counted} AND calendar_dt BETWEEN '2022-03-15' AND '2022-03-30'"
+    assert_matches_sql(result.drop("prediction"), sample, validated)
+    rows = pandas_of(result)
+    mean = pandas_of(run_sql(sample, f"{counted} AND calendar_dt < '2022-03-15'")).num_tracking.mean()
     assert (rows.num_tracking - rows.prediction).abs().mean() <= 0.9 * (rows.num_tracking - mean).abs().mean()
 
     changed = with_later_counts_tripled(sample, tmp_path, "trackings", 0, 5, day("2022-03-15"))
@@ -322,11 +379,13 @@ def test_a_model_name_cannot_lead_out_of_its_folder(spark, awkward, out):
     [
         forecasts.seasonal_forecast,
         forecasts.store_seasonal_forecasts,
-        forecasts.holiday_forecast,
+        holiday_forecasts.holiday_forecast,
+        holiday_forecasts.store_forecast_publish,
         forecasts.short_history_forecast,
         training_data.shuffle_batches,
         transfer.transfer_refit,
         transfer.transfer_depth_search,
+        transfer.shift_remedy_comparison,
         transfer.last_layer_refit,
         hourly_forecasts.forecast_horizon_publish,
     ],

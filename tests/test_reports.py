@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footcast.operators.accuracy import join_date_windows
 from footcast.operators.imputation import mask_closed
 from footcast.period import Period
-from footcast.plans import accuracy, accuracy_sql, quality, reports, reports_sql
+from footcast.plans import accuracy, accuracy_sql, extracts, extracts_sql, quality, report_run, report_run_sql, reports
 from footcast.sources.csv_reports import read_report, write_report
 from tests.awkward import EARLY
 from tests.support import (
@@ -49,7 +49,7 @@ def test_baseline_gaps_take_the_peer_average_or_zero(spark, tmp_path):
         ],
         trackings=[(tuesday, 8, 1, 6, 1, count, datetime(2022, 3, at)) for count, at in ((5, 17), (9, 16))],
     )
-    cells = reports.hourly_model_comparison(spark, data_dir)
+    cells = extracts.hourly_model_comparison(spark, data_dir)
     assert rows_of(cells.select("hour_local", "prediction_type_baseline", "prediction_baseline", "num_tracking")) == [
         (8, "prediction", 4.25, 5),
         (9, "average", 3.0, None),
@@ -78,37 +78,38 @@ def test_the_timeline_is_saved_in_date_order(spark, awkward, out):
 
 
 def test_a_stopped_extract_keeps_its_finished_chunks(spark, awkward, out):
-    with stopping_at(reports, "write_report", lambda _, folder, mode: folder.endswith("2022-03-24")):
-        reports.hourly_actuals_extract(spark, awkward, chunk_days=5, output_dir=out)
+    with stopping_at(extracts, "write_report", lambda _, folder, mode: folder.endswith("2022-03-24")):
+        extracts.hourly_actuals_extract(spark, awkward, chunk_days=5, output_dir=out)
     finished = data_files(out)
     half_written = Path(out, "hourly_actuals", "chunk=2022-03-20..2022-03-24")
     half_written.mkdir()
     (half_written / "part-left-over.csv").write_text("calendar_dt\n2022-03-20\n")
 
-    extract = reports.hourly_actuals_extract(spark, awkward, chunk_days=5, output_dir=out)
-    assert_matches_sql(extract, awkward, reports_sql.HOURLY_ACTUALS_EXTRACT)
+    extract = extracts.hourly_actuals_extract(spark, awkward, chunk_days=5, output_dir=out)
+    assert_matches_sql(extract, awkward, extracts_sql.HOURLY_ACTUALS_EXTRACT)
     assert finished and finished.items() < data_files(out).items()
     assert max(data_files(out)).startswith("hourly_actuals/chunk=2022-03-30..2022-03-30/")
     header, rows = csv_rows(out)
     assert header == extract.columns and len(rows) == extract.count()
 
-    head = reports.hourly_actuals_extract(spark, awkward, chunk_days=5, limit=1000, output_dir=out)
+    head = extracts.hourly_actuals_extract(spark, awkward, chunk_days=5, limit=1000, output_dir=out)
     assert rows_of(head) == rows_of(extract)[:1000]
     with pytest.raises(ValueError, match="choose another folder"):
-        reports.hourly_actuals_extract(spark, awkward, period=Period.parse("2022-03-16..2022-03-18"), output_dir=out)
+        extracts.hourly_actuals_extract(spark, awkward, period=Period.parse("2022-03-16..2022-03-18"), output_dir=out)
 
 
 def test_a_reversed_period_has_no_cells(spark, awkward):
-    assert reports.hourly_actuals_extract(spark, awkward, period=Period.parse("2022-03-30..2022-03-15")).isEmpty()
+    assert extracts.hourly_actuals_extract(spark, awkward, period=Period.parse("2022-03-30..2022-03-15")).isEmpty()
 
 
 def test_a_stopped_report_run_redoes_only_what_is_missing(spark, awkward, out):
-    with stopping_at(reports, "write_report", lambda _, folder, mode: folder.endswith("/gender_shift")):
-        reports.shift_report_run(spark, awkward, output_dir=out)
+    with stopping_at(report_run, "write_report", lambda _, folder, mode: folder.endswith("/gender_shift")):
+        report_run.shift_report_run(spark, awkward, output_dir=out)
     finished = data_files(out)
     assert len({name.split("/")[0] for name in finished}) == 7
 
-    assert_matches_sql(reports.shift_report_run(spark, awkward, output_dir=out), awkward, reports_sql.SHIFT_REPORT_RUN)
+    summary = report_run.shift_report_run(spark, awkward, output_dir=out)
+    assert_matches_sql(summary, awkward, report_run_sql.SHIFT_REPORT_RUN)
     assert finished.items() < data_files(out).items()
 
 
@@ -116,7 +117,7 @@ def test_a_report_run_checks_its_inputs_before_writing(spark, tmp_path, out):
     data_dir = write_warehouse(tmp_path / "tables")
     pq.write_table(pa.table({"site_id": ["1"], "provider_id": [6]}), f"{data_dir}/sites.parquet")
     with pytest.raises(ValueError, match="site_id should be bigint but is string.*batch_import_dt .* is missing"):
-        reports.shift_report_run(spark, data_dir, output_dir=out)
+        report_run.shift_report_run(spark, data_dir, output_dir=out)
     assert not Path(out).exists()
 
 

@@ -1,29 +1,43 @@
 """Every job that SQL can state returns what that SQL returns: on typical, on awkward and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from inspect import isfunction
-from pkgutil import iter_modules
+from importlib.util import find_spec
 
 import pytest
 
-import footcast.plans
-import footcast.streaming
-from tests.support import assert_matches_sql
+from footcast.cli import jobs
+from tests.support import assert_same_table, physical_plan, run_sql
+
+# Steps whose cost grows with the product of two tables, or that call Python once per row.
+FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def jobs_with_sql():
     """A job's SQL is the constant of the same name in the ``_sql`` module beside it."""
-    for package in (footcast.plans, footcast.streaming):
-        for module in iter_modules(package.__path__, f"{package.__name__}."):
-            if module.name.endswith("_sql"):
-                statements, jobs = vars(import_module(module.name)), import_module(module.name.removesuffix("_sql"))
-                for name, job in vars(jobs).items():
-                    if isfunction(job) and not name.startswith("_") and name.upper() in statements:
-                        yield pytest.param(job, statements[name.upper()], id=name)
+    for name, job in jobs().items():
+        beside = f"{job.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, run a few at a time, since on tables this small a job spends most of its time planning."""
+
+    def run(job, data_dir):
+        result = job(spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(c["job"], c["tables"]): pool.submit(run, c["job"], request.getfixturevalue(c["tables"])) for c in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+def test_job_matches_its_sql(runs, request, job, sql, tables):
+    rows, plan = runs.pop((job, tables)).result()
+    assert_same_table(rows, run_sql(request.getfixturevalue(tables), sql))
+    assert not [step for step in FORBIDDEN_STEPS if step in plan]
