@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import SUPPRESS, ArgumentParser, RawDescriptionHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 from pkgutil import iter_modules
 from types import NoneType, UnionType
@@ -85,10 +86,17 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter, kind: Any
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=read,
+        type=partial(_read_value, read, form),
         metavar="PATH" if parameter.name.endswith(("_dir", "_files")) else form,
         nargs="+" if takes_several else None,
         required=is_required,
         default=SUPPRESS,
         help=None if is_required or default is None else f"default: {shown}",
     )
+
+
+def _read_value(read: Callable[[str], Any], form: str, text: str) -> Any:
+    try:
+        return read(text)
+    except ValueError as error:
+        raise ArgumentTypeError(f"expected {form}: {error}") from error

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,16 @@ def strip_token(text: Column | str) -> Column:
     return F.btrim(text, F.lit(ASCII_WHITESPACE))
 
 
+def repair_delimiters(line: Column) -> Column:
+    """Remove the ASCII white space around every comma and at both ends of a line.
+
+    Most lines have just one blank after each comma. Only those with other white space need the slower pattern.
+    """
+    tight = F.replace(line, F.lit(", "), F.lit(","))
+    has_more = reduce(or_, (tight.contains(space) for space in ASCII_WHITESPACE))
+    return F.when(has_more, F.regexp_replace(tight, r"(?<![^,])\s++|(?<!\s)\s++(?![^,])", "")).otherwise(tight)
+
+
 def strip_terminator(line: Column) -> Column:
     """Remove one period from the very end of a line, if there is one."""
     return F.when(line.endswith("."), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footcast.sources.storage import Storage
 
 # Beyond this many weights the generated code gets too long for the JVM to compile well.
-MAX_INLINED_WEIGHTS = 400
+MAX_INLINED_WEIGHTS = 200
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,7 +74,9 @@ class Network:
 
     def with_hidden(self, rows: DataFrame, inputs: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """The rows with a column for each unit of the last hidden layer, and the names of those columns."""
-        columns, names = rows.columns, list(inputs)
+        columns, names = rows.columns, [f"input_{number}" for number in range(len(inputs))]
+        # A missing input makes the output NaN. That also spares the generated code a null test for every weight.
+        rows = rows.selectExpr("*", *(f"coalesce(`{old}`, double('NaN')) AS {new}" for old, new in zip(inputs, names)))
         for depth, layer in enumerate(self.layers[:-1]):
             sums = _weighted_sums(layer, names)
             names = [f"hidden_{depth}_{unit}" for unit in range(len(sums))]

@@ -13,7 +13,7 @@ from footcast.keys import POI_DAY_KEY, POI_KEY
 from footcast.models.network import Network, lists_to_matrix, matrix_to_lists
 from footcast.models.training import fit, solve_output_layer
 from footcast.models.training_set import Examples
-from footcast.runtime import spread
+from footcast.runtime import spread_by_key
 
 
 def forecast_each_store(
@@ -38,7 +38,8 @@ def forecast_each_store(
         return store.filter(~is_train).select(kept).append_column("prediction", pa.array(predictions))
 
     schema = f"{days.select(kept).schema.toDDL()}, prediction double"
-    return spread(days.select(*kept, "is_train", *inputs), *POI_KEY).groupBy(POI_KEY).applyInArrow(forecast, schema)
+    stores = spread_by_key(days.select(*kept, "is_train", *inputs), *POI_KEY)
+    return stores.groupBy(POI_KEY).applyInArrow(forecast, schema)
 
 
 def refit_each_poi(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,6 +14,8 @@ from footcast.models.training_set import Examples, TrainingSet
 # Adam's decay rates for the mean and the mean square of the gradient, and its guard against division by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+_KEPT_DECIMALS = 7
+
 
 @dataclass(frozen=True, eq=False)
 class Adam:
@@ -148,11 +150,12 @@ class _Scaling:
         return cls(mean[:inputs], input_scale, mean[inputs:], float(np.sqrt(label_variance)))
 
     def apply(self, examples: Examples) -> Examples:
+        """Also rounds. The last digits depend on the order in which Spark added up, and training would amplify them."""
         spread = self.label_spread or 1.0
-        return replace(
-            examples,
-            inputs=(examples.inputs - self.input_mean) * self.input_scale,
-            labels=(examples.labels - self.label_mean) / spread,
+        return Examples(
+            inputs=np.round((examples.inputs - self.input_mean) * self.input_scale, _KEPT_DECIMALS),
+            labels=np.round((examples.labels - self.label_mean) / spread, _KEPT_DECIMALS),
+            weights=examples.weights.astype(np.float32).astype(float),
             scatter=examples.scatter / spread**2,
         )
 

@@ -23,7 +23,7 @@ from footcast.functions.opening import closed_weekdays
 from footcast.keys import POI_DAY_KEY, POI_KEY, REGION_KEY
 from footcast.operators.schedule import scheduled_pois
 from footcast.period import Period
-from footcast.runtime import never_broadcast, spread
+from footcast.runtime import never_broadcast, spread, spread_by_key
 
 DISTANCES = ["days_until_next", "days_since_last"]
 LENGTHS = ["next_length", "last_length"]
@@ -132,7 +132,7 @@ def join_encoding(
 
     The values are null for other stores and for dates outside the period, and only there is ``is_closed`` null.
     """
-    indexed = _index_runs(spread(stores, *POI_KEY), period, seen, prefixes)
+    indexed = _index_runs(spread_by_key(stores, *POI_KEY), period, seen, prefixes)
     return days.join(never_broadcast(indexed), POI_KEY, "left").select(
         *days.columns, *(value for prefix in prefixes for value in _look_up(period, prefix))
     )

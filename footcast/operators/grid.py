@@ -18,7 +18,7 @@ from footcast.functions.opening import is_special_day, mask_holds_hour, regular_
 from footcast.functions.segments import age_bucket, gender_age_key
 from footcast.keys import POI_KEY, SLOT_KEY
 from footcast.period import Period
-from footcast.runtime import fetch_small, spread
+from footcast.runtime import fetch_small, spread, spread_by_key
 
 MAX_TARGET_GROUPS = 10_000
 
@@ -71,7 +71,7 @@ def pack_by_group(cells: DataFrame, keys: Sequence[str], measure: str) -> DataFr
 
 def join_packed(slots: DataFrame, cells: DataFrame, measure: str) -> DataFrame:
     """Give each slot its cells' values as a map, for ``expand_groups`` to unpack."""
-    return spread(slots, *SLOT_KEY).join(pack_by_group(cells, SLOT_KEY, measure), SLOT_KEY, "left")
+    return spread_by_key(slots, *SLOT_KEY).join(pack_by_group(cells, SLOT_KEY, measure), SLOT_KEY, "left")
 
 
 def describe_groups(target_groups: DataFrame) -> DataFrame:

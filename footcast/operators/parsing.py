@@ -13,83 +13,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.feature_spec import FeatureSpec
-from footcast.functions.text import strip_terminator, strip_token
+from footcast.functions.text import repair_delimiters, strip_terminator
 from footcast.sources.tfrecord.schema import column_name
 
-NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]+)?"
+NUMBER = r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z"
 
+_FAULT_COLUMNS = ["file_name", "line_no", "line", "num_fields", "reason", "field_name"]
 
-def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The valid lines: ``line_id``, ``dataset``, numbers as doubles, and categories and label as stripped text.
 
-    An optional number that is missing or malformed is null.
+def check_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """One row per line other than a header, for ``valid_lines`` and ``rejected_lines`` to choose from.
+
+    Only a faulty line keeps its text, so the rows are cheap to store.
     """
+    is_test, line = F.col("dataset") == "test", F.col("line")
     numbers = {name: _field(spec, name).try_cast("double") for name in spec.scaled}
     for name in spec.optional_numeric:
-        numbers[name] = F.when(_is_number(_field(spec, name)), numbers[name])
+        numbers[name] = F.when(_field(spec, name).rlike(NUMBER), numbers[name])
     values = numbers | {name: _field(spec, name) for name in (*spec.categories, spec.label)}
     return (
-        _data_lines(lines)
-        .where(_is_valid(spec))
-        .select("line_id", "dataset", *(value.alias(column_name(name)) for name, value in values.items()))
-    )
-
-
-def rejected_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The lines that are neither headers nor valid, unchanged, with the first ``reason`` and the leftmost bad field."""
-
-    def leftmost(names: Collection[str], is_faulty: Callable[[Column], Column]) -> Column:
-        faults = (F.when(is_faulty(_field(spec, name)), name) for name in spec.fields if name in names)
-        return F.coalesce(*faults, F.lit(None).cast("string"))
-
-    has_all_fields = F.size("fields") == len(spec.fields)
-    faults = {
-        "bad_number": leftmost(spec.numeric, lambda field: ~_is_number(field)),
-        "empty_field": leftmost([*spec.categories, spec.label], lambda field: field == ""),
-    }
-    reason = (
-        F.when(strip_token("text") == "", "blank")
-        .when(~has_all_fields, "field_count")
-        .when(F.isnotnull("bad_number"), "bad_number")
-        .otherwise("empty_field")
-    )
-    return (
-        _data_lines(lines)
-        .where(~_is_valid(spec))
-        .withColumns(faults)
+        lines.where(~(is_test & (F.col("line_no") == 1)))
+        .withColumn("text", F.when(is_test, strip_terminator(line)).otherwise(line))
+        .withColumn("fields", F.split(repair_delimiters(F.col("text")), ","))
+        # Spark copies a column's expression into every later filter that uses it, but it runs a generator only once.
+        .withColumn("fields", F.explode(F.array("fields")))
+        .withColumn("fault", _first_fault(spec))
         .select(
             "line_id",
+            "dataset",
+            *(value.alias(column_name(name)) for name, value in values.items()),
             "file_name",
             "line_no",
-            "line",
+            F.when(F.isnotnull("fault"), line).alias("line"),
             F.size("fields").alias("num_fields"),
-            reason.alias("reason"),
-            F.when(has_all_fields, F.coalesce(*faults)).alias("field_name"),
+            "fault.*",
         )
     )
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Without headers; ``text`` is the line without its terminator and ``fields`` are its unstripped parts."""
-    is_test, line = F.col("dataset") == "test", F.col("line")
-    return (
-        lines.where(~(is_test & (F.col("line_no") == 1)))
-        .withColumn("text", F.when(is_test, strip_terminator(line)).otherwise(line))
-        .withColumn("fields", F.split("text", ","))
-    )
+def valid_lines(checked: DataFrame) -> DataFrame:
+    """``line_id``, ``dataset``, numbers as doubles, and categories and label as stripped text.
 
+    An optional number that is missing or malformed is null.
+    """
+    return checked.where(F.isnull("reason")).drop(*_FAULT_COLUMNS)
 
-def _is_valid(spec: FeatureSpec) -> Column:
-    """One pattern for the whole line. A test per field would make Spark split the line again for each of them."""
-    patterns = dict.fromkeys(spec.fields, r"[^,]*+")
-    patterns |= dict.fromkeys(spec.numeric, rf"\s*+{NUMBER}\s*+")
-    patterns |= dict.fromkeys([*spec.categories, spec.label], r"\s*+[^,]++")
-    return F.col("text").rlike(rf"\A{','.join(patterns.values())}\z")
 
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The faulty lines, unchanged, with their place, the first ``reason`` and the leftmost field that it applies to."""
+    return checked.where(F.isnotnull("reason")).select("line_id", *_FAULT_COLUMNS)
+
+
+def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The ``valid_lines`` of raw lines."""
+    return valid_lines(check_lines(lines, spec))
 
-def _field(spec: FeatureSpec, name: str) -> Column:
-    return strip_token(F.get("fields", spec.fields.index(name)))
 
+def _first_fault(spec: FeatureSpec) -> Column:
+    def fault(reason: str, field_name: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
 
-def _is_number(field: Column) -> Column:
-    return field.rlike(rf"\A{NUMBER}\z")
+    def field_faults(reason: str, names: Collection[str], is_faulty: Callable[[Column], Column]) -> list[Column]:
+        return [F.when(is_faulty(_field(spec, name)), fault(reason, name)) for name in spec.fields if name in names]
+
+    return F.coalesce(
+        F.when((F.size("fields") == 1) & (F.get("fields", 0) == ""), fault("blank")),
+        F.when(F.size("fields") != len(spec.fields), fault("field_count")),
+        *field_faults("bad_number", spec.numeric, lambda field: ~field.rlike(NUMBER)),
+        *field_faults("empty_field", [*spec.categories, spec.label], lambda field: field == ""),
+    )
+
+
+def _field(spec: FeatureSpec, name: str) -> Column:
+    return F.get("fields", spec.fields.index(name))

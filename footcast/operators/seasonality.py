@@ -19,20 +19,22 @@ def distinct_dates(rows: DataFrame) -> DataFrame:
     return rows.select("calendar_dt").distinct()
 
 
-def bell_curves(dates: DataFrame) -> DataFrame:
+def bell_curves(dates: DataFrame, sigma_days: float | None = None) -> DataFrame:
     """Each date's curve: one row per ``day_no`` of the year, with its ``density`` and the anchor that it belongs to.
 
     ``dates`` has a ``calendar_dt`` and ``anchors``, two or more distinct days of that year in ascending order. The
-    curve's standard deviation is half the gap between the first two anchors. Its period is the distance from 1 January
-    to 31 December, so the year's last day coincides with day 0 and has no row. An anchor that is thereby left without
-    days gets one row of nulls.
+    curve's standard deviation is ``sigma_days``, or else half the gap between the first two anchors. Its period is the
+    distance from 1 January to 31 December, so the year's last day coincides with day 0 and has no row. An anchor that
+    is thereby left without days gets one row of nulls.
     """
+    if sigma_days is not None and sigma_days <= 0:
+        raise ValueError(f"a curve needs a positive width, got {sigma_days}")
     period, anchor_no, day = F.col("period"), F.col("anchor_no"), F.col("day_no")
     first_day = F.dayofyear("anchor_dt")
     next_start = F.coalesce(F.dayofyear(F.get("anchors", anchor_no + 1)), F.dayofyear(F.get("anchors", 0)) + period)
     shape = {
         "mean": F.dayofyear("calendar_dt"),
-        "sigma": F.datediff(F.get("anchors", 1), F.get("anchors", 0)) / 2,
+        "sigma": F.lit(sigma_days) if sigma_days else F.datediff(F.get("anchors", 1), F.get("anchors", 0)) / 2,
         "period": F.dayofyear(F.make_date(F.year("calendar_dt"), F.lit(12), F.lit(31))) - 1,
     }
     return (
@@ -66,10 +68,12 @@ def season_vectors(dates: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_features(dates: DataFrame, prior: SeasonPrior = FOUR_SEASONS) -> DataFrame:
-    """For distinct dates, one column per season of the prior."""
+def seasonal_features(
+    dates: DataFrame, prior: SeasonPrior = FOUR_SEASONS, sigma_days: float | None = None
+) -> DataFrame:
+    """For distinct dates, one column per season of the prior. A smaller ``sigma_days`` blends the seasons less."""
     values = (total("density", F.col("anchor_no") == number).alias(name) for number, name in enumerate(prior.names))
-    curves = bell_curves(dates.select("calendar_dt", prior.anchors("calendar_dt").alias("anchors")))
+    curves = bell_curves(dates.select("calendar_dt", prior.anchors("calendar_dt").alias("anchors")), sigma_days)
     return curves.groupBy("calendar_dt").agg(*values)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footcast.feature_spec import CENSUS, FeatureSpec
 from footcast.models.feature_transform import FeatureTransform, FittedTransform
 from footcast.operators import vocabulary
-from footcast.operators.parsing import parse_lines, rejected_lines
+from footcast.operators.parsing import check_lines, parse_lines, rejected_lines, valid_lines
 from footcast.runtime import fresh_folder, materialize, run_concurrently, save_table
 from footcast.sources.storage import Storage
 from footcast.sources.text_files import read_lines
@@ -31,26 +31,28 @@ def preprocess_files(spark: SparkSession, *, train_files: str, test_files: str,
 
 
 def preprocess(lines: DataFrame, output_dir: str, spec: FeatureSpec = CENSUS) -> DataFrame:
-    """Fit on train, encode all valid lines and return them.
+    """Fit on train, encode all valid lines and return them. The raw lines are read and parsed only once.
 
     ``output_dir`` gets the shards of both datasets with their schema, the fitted state under ``transform`` and the
     invalid lines under ``rejected_lines``. Each replaces what an earlier run left; the shards come last.
     """
     spark = lines.sparkSession
+    checked = materialize(check_lines(lines, spec), "checked-lines")
+    valid = valid_lines(checked)
     transform, _ = run_concurrently(
-        spark, [lambda: fit_and_save(lines, output_dir, spec), lambda: _quarantine(lines, output_dir, spec)]
+        spark, [lambda: fit_and_save(valid, output_dir, spec), lambda: _quarantine(checked, output_dir)]
     )
-    encoded = materialize(transform.transform(parse_lines(lines, spec)), "encoded-lines")
+    encoded = materialize(transform.transform(valid), "encoded-lines")
     # Without any valid train line there is no range to scale by. Examples cannot hold nulls, so they get NaN.
     examples = encoded.fillna(math.nan, [column_name(name) for name in spec.scaled])
     ExampleStore(spark, output_dir).write(examples, transform.schema, mode=F.col("dataset"))
     return encoded
 
 
-def fit_and_save(lines: DataFrame, output_dir: str, spec: FeatureSpec = CENSUS) -> FittedTransform:
-    """Fit on the train lines, save the result under ``transform`` and return it as saved."""
-    _fit(lines, spec).save(f"{output_dir}/transform")
-    return saved_transform(lines.sparkSession, output_dir)
+def fit_and_save(parsed: DataFrame, output_dir: str, spec: FeatureSpec = CENSUS) -> FittedTransform:
+    """Fit on the train rows among parsed lines, save the result under ``transform`` and return it as saved."""
+    FeatureTransform(spec).fit(_only(parsed, "train")).save(f"{output_dir}/transform")
+    return saved_transform(parsed.sparkSession, output_dir)
 
 
 def saved_transform(spark: SparkSession, work_dir: str) -> FittedTransform:
@@ -66,30 +68,30 @@ def encode_test_lines(spark: SparkSession, data_dir: str, *, work_dir: str) -> D
 def census_apply_saved_transform(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit and save the transform, then encode the test lines from the saved files alone, as a later run would."""
     output_dir = output_dir or fresh_folder(spark, "census")
-    _fit(_lines(spark, data_dir), CENSUS).save(f"{output_dir}/transform")
+    _fit(_parsed(spark, data_dir)).save(f"{output_dir}/transform")
     return encode_test_lines(spark, data_dir, work_dir=output_dir)
 
 
 def census_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the valid lines into a typed table."""
-    parsed = parse_lines(_lines(spark, data_dir), CENSUS)
+    parsed = _parsed(spark, data_dir)
     return parsed.withColumns({column: F.col(column).cast("float") for column in map(column_name, CENSUS.numeric)})
 
 
 def census_rejected_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Set aside the lines that cannot be used, each with the reason, so that they can be repaired at the source."""
-    return _quarantine(_lines(spark, data_dir), output_dir or fresh_folder(spark, "census"), CENSUS)
+    return _quarantine(check_lines(_lines(spark, data_dir), CENSUS), output_dir or fresh_folder(spark, "census"))
 
 
 def census_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the train range of every numeric feature."""
-    ranges = vocabulary.fit_ranges(_train_rows(_lines(spark, data_dir), CENSUS), CENSUS.numeric)
+    ranges = vocabulary.fit_ranges(_only(_parsed(spark, data_dir), "train"), CENSUS.numeric)
     return ranges.withColumns({bound: F.col(bound).cast("float") for bound in ("min_value", "max_value")})
 
 
 def census_vocabulary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rank the train tokens of every category by frequency, and write one vocabulary file per category."""
-    transform = _fit(_lines(spark, data_dir), CENSUS)
+    transform = _fit(_parsed(spark, data_dir))
     transform.save_vocabulary_files(output_dir or fresh_folder(spark, "census"))
     return transform.tokens
 
@@ -97,7 +99,7 @@ def census_vocabulary(spark: SparkSession, data_dir: str, *, output_dir: str | N
 def census_transformed_schema(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save the schema of the encoded examples, which tells a trainer how large its embeddings must be, and show it."""
     output_dir, storage = output_dir or fresh_folder(spark, "census"), Storage(spark)
-    _fit(_lines(spark, data_dir), CENSUS).schema.save(storage, output_dir)
+    _fit(_parsed(spark, data_dir)).schema.save(storage, output_dir)
     return ExampleSchema.load(storage, output_dir).describe(spark)
 
 
@@ -111,13 +113,13 @@ def census_scale_optional(spark: SparkSession, data_dir: str, *, feature: str =
 
 def census_unseen_buckets(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
     """Show the id of every distinct test token when those that train lacks are spread over several buckets."""
-    lines = _lines(spark, data_dir)
-    transform = _fit(lines, CENSUS)
+    parsed = _parsed(spark, data_dir)
+    transform = _fit(parsed)
     known = transform.tokens.select("feature", "token", F.col("token_id").alias("known_id"))
     sizes = F.create_map(*(F.lit(part) for name, size in transform.sizes.items() for part in (name, size.num_tokens)))
     token_id = F.coalesce("known_id", vocabulary.unseen_id("token", sizes[F.col("feature")], buckets))
     return (
-        vocabulary.feature_statistics(parse_lines(_only(lines, "test"), CENSUS), [], CENSUS.categories)
+        vocabulary.feature_statistics(_only(parsed, "test"), [], CENSUS.categories)
         .join(known, ["feature", "token"], "left")
         .select("feature", "token", "num_rows", "known_id", token_id.alias("token_id"))
     )
@@ -125,24 +127,24 @@ def census_unseen_buckets(spark: SparkSession, data_dir: str, *, buckets: int =
 
 def census_test_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per feature how much of the test data falls outside what was seen in train."""
-    return vocabulary.coverage(parse_lines(_lines(spark, data_dir), CENSUS), CENSUS.numeric, CENSUS.categories)
+    return vocabulary.coverage(_parsed(spark, data_dir), CENSUS.numeric, CENSUS.categories)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir)["census_lines"]
+    return Warehouse(spark, data_dir).for_costly_rows("census_lines", "line_id")
 
 
 def _only(rows: DataFrame, dataset: str) -> DataFrame:
     return rows.where(F.col("dataset") == dataset)
 
 
-def _train_rows(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return parse_lines(_only(lines, "train"), spec)
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_lines(_lines(spark, data_dir), CENSUS)
 
 
-def _fit(lines: DataFrame, spec: FeatureSpec) -> FittedTransform:
-    return FeatureTransform(spec).fit(_train_rows(lines, spec))
+def _fit(parsed: DataFrame) -> FittedTransform:
+    return FeatureTransform(CENSUS).fit(_only(parsed, "train"))
 
 
-def _quarantine(lines: DataFrame, output_dir: str, spec: FeatureSpec) -> DataFrame:
-    return save_table(rejected_lines(lines, spec), f"{output_dir}/rejected_lines", mode="overwrite")
+def _quarantine(checked: DataFrame, output_dir: str) -> DataFrame:
+    return save_table(rejected_lines(checked), f"{output_dir}/rejected_lines", mode="overwrite")

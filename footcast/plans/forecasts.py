@@ -6,6 +6,7 @@ customers relative to the store's mean over the train days, which are the table'
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import partial
@@ -29,8 +30,9 @@ from footcast.runtime import fresh_folder, local_table, materialize, run_concurr
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
 
-SEASONAL_MODEL = "seasonal"
+logger = logging.getLogger(__name__)
 
+SEASONAL_MODEL = "seasonal"
 CANDIDATE_PRIORS = (SeasonPrior(2, 3), SeasonPrior(4, 0), *COMMON_PRIORS)
 
 
@@ -98,6 +100,7 @@ def saved_network(spark: SparkSession, model_dir: str | None) -> Network:
     """Load the seasonal network from a folder. Without one, the fixed starting network is saved and loaded instead."""
     storage = Storage(spark)
     if not model_dir:
+        logger.warning("no model_dir is given, so the untrained starting network is used")
         model_dir = fresh_folder(spark, "seasonal-model")
         _starting_network().save(storage, model_dir, SEASONAL_MODEL)
     return Network.load(storage, model_dir, SEASONAL_MODEL)

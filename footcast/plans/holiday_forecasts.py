@@ -89,7 +89,9 @@ def store_forecast_publish(
     network = _fit(_examples(join_encoding(days, stores, history, seen), history), history, hidden_units, epochs, seed)
     network.save(Storage(spark), output_dir, model_name)
 
-    future = _with_seasons(_as_inputs(encode_closures(stores, [*POI_KEY, "level"], horizon, seen)), horizon)
+    # In date order, which lets readers of the saved table skip by date.
+    future = encode_closures(stores, [*POI_KEY, "level"], horizon, seen).sortWithinPartitions("calendar_dt")
+    future = _with_seasons(_as_inputs(future), horizon)
     customers = F.when(F.col("is_closed"), 0.0).otherwise(F.greatest("score", F.lit(0.0)) * F.col("level"))
     forecast = network.score(future, _INPUTS, "score").select(*POI_DAY_KEY, "is_closed", customers.alias("prediction"))
     return publish_model(forecast, f"{output_dir}/store_predictions", model_name)

@@ -21,7 +21,7 @@ from footcast.operators.closed_days import COMBINED_ENCODING, DISTANCES, ENCODIN
 from footcast.operators.lookup_models import compare_codes
 from footcast.operators.series import split_dates, store_days, trading_days
 from footcast.period import Period
-from footcast.runtime import fresh_folder, materialize
+from footcast.runtime import fresh_folder, gather_for_writing, materialize
 from footcast.sources.dated_table import DateBlocks, DatedTable
 from footcast.sources.warehouse import Warehouse
 
@@ -72,8 +72,8 @@ def holiday_encoding_4d(
     The rows replace those of the same dates in the stored encoding; other dates stay as they are.
     """
     table = encoding_table(spark, output_dir or fresh_folder(spark, "holidays"))
-    closures = mapped_closures(Warehouse(spark, data_dir), seen)
-    table.replace_dates(closed_days.encode_closures(closures, POI_KEY, period, seen), period)
+    tables = Warehouse(spark, data_dir)
+    _store(closed_days.encode_closures(mapped_closures(tables, seen), POI_KEY, period, seen), tables, table, period)
     return table.read(period)
 
 
@@ -120,7 +120,7 @@ def holiday_encoding_refresh(
         return closed_days.encode_closures(closures, POI_KEY, period, seen)
 
     if table.is_empty():
-        table.replace_dates(encode(pois, special.where(~is_new)), period)
+        _store(encode(pois, special.where(~is_new)), tables, table, period)
 
     affected = pois.join(special.where(is_new).select(POI_KEY).distinct(), POI_KEY, "left_semi")
     sees_up_to = F.date_add("calendar_dt", F.col("days_until_next") + F.col("next_length"))
@@ -191,3 +191,7 @@ def _with_region(tables: Warehouse, seen: Period) -> DataFrame:
     regions = closed_days.poi_regions(tables["poi_mapping"])
     regional = closed_days.region_closures(regions, tables["public_holidays"].where(seen.holds()))
     return closed_days.beside_region(mapped_closures(tables, seen), regional)
+
+
+def _store(encoding: DataFrame, tables: Warehouse, target: DatedTable, period: Period) -> None:
+    target.replace_dates(gather_for_writing(encoding, tables["poi_mapping"].count() * period.num_days), period)

@@ -28,6 +28,7 @@ def calendar_feature_table(
     horizon_years: int = 10,
     splits: int = 4,
     month_shift: int = 2,
+    sigma_days: float | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the seasonal values of every date from the start of the history to some years after its end.
@@ -39,16 +40,17 @@ def calendar_feature_table(
     if period.num_days:
         period = Period(period.first, date(period.last.year + horizon_years, 12, 31))
     output_dir = output_dir or fresh_folder(spark, "calendar")
-    Storage(spark).claim(f"{output_dir}/calendar_features", {"splits": splits, "month_shift": month_shift})
+    folder = f"{output_dir}/calendar_features"
+    Storage(spark).claim(folder, {"prior": prior, "sigma_days": sigma_days})
     missing = date_spine(spark, period).join(stored_calendar(spark, output_dir), "calendar_dt", "left_anti")
-    seasonality.seasonal_features(missing, prior).write.parquet(f"{output_dir}/calendar_features", mode="append")
+    seasonality.seasonal_features(missing, prior, sigma_days).write.parquet(folder, mode="append")
     return stored_calendar(spark, output_dir)
 
 
 def stored_calendar(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``calendar_feature_table`` keeps in a folder."""
     folder = f"{output_dir}/calendar_features"
-    prior = SeasonPrior(**Storage(spark).settings(folder))
+    prior = SeasonPrior.parse(Storage(spark).settings(folder)["prior"])
     schema = ", ".join(["calendar_dt date", *(f"{name} double" for name in prior.names)])
     return spark.read.schema(schema).parquet(folder)
 
@@ -84,12 +86,14 @@ def season_features_custom_anchors(spark: SparkSession, data_dir: str) -> DataFr
     return seasonality.anchor_similarity(spread(anchored, "country_code", "calendar_dt"))
 
 
-def seasonal_curve(spark: SparkSession, data_dir: str, *, splits: int = 4, month_shift: int = 2) -> DataFrame:
+def seasonal_curve(
+    spark: SparkSession, data_dir: str, *, splits: int = 4, month_shift: int = 2, sigma_days: float | None = None
+) -> DataFrame:
     """Give, day by day, the bell curve behind each date's seasonal values, for charts and for checking a prior."""
     prior = SeasonPrior(splits, month_shift)
     days = seasonality.distinct_dates(Warehouse(spark, data_dir)["daily_customers"])
     season = F.get(F.lit(prior.names), "anchor_no")
-    return seasonality.bell_curves(days.withColumn("anchors", prior.anchors("calendar_dt"))).select(
+    return seasonality.bell_curves(days.withColumn("anchors", prior.anchors("calendar_dt")), sigma_days).select(
         "calendar_dt", "day_no", season.alias("season"), "density"
     )
 

@@ -167,12 +167,13 @@ def _group_series(spark: SparkSession, data_dir: str, period: Period) -> GroupSe
 
 
 def _judge(days: GroupSeries, networks: Mapping[str, Network], key: str, refit: Period, period: Period) -> DataFrame:
-    """One row of scores per network, with its name in the column ``key``. The first network is the base."""
+    """One row of scores per network, named in the column ``key``. The first is the base. Negative counts become 0."""
     base_name, squared_error = next(iter(networks)), (F.col("prediction") - F.col("label")) ** 2
     forecasts = materialize(
         days.predict(networks)
         .withColumns({"base": F.col(base_name), "week_dt": monday_of("calendar_dt")})
-        .unpivot(["calendar_dt", "week_dt", "target_group_id", "label", "base"], list(networks), key, "prediction"),
+        .unpivot(["calendar_dt", "week_dt", "target_group_id", "label", "base"], list(networks), key, "prediction")
+        .withColumns({name: F.greatest(name, F.lit(0.0)) for name in ("prediction", "base")}),
         "candidate-forecasts",
     )
     held_out = (F.col("calendar_dt") > refit.last) & F.isnotnull("label")

@@ -21,7 +21,7 @@ from footcast.sources.warehouse import Warehouse
 class WeeklyTotals:
     """Per POI and Monday-to-Sunday week, the number of cells and the sum of their latest counts."""
 
-    def __init__(self, spark: SparkSession, folder: str, blocks: DateBlocks = DateBlocks()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, blocks: DateBlocks = DateBlocks(7)) -> None:
         blocks.require_whole_weeks()
         schema = "poi_id bigint, provider_id bigint, week_dt date, num_cells bigint, total bigint"
         self.table = DatedTable(spark, f"{folder}/weekly_totals", schema, "week_dt", blocks)
@@ -30,8 +30,8 @@ class WeeklyTotals:
     def merge(self, reports: DataFrame, delivery: int) -> DataFrame:
         """Merge a numbered delivery and return the weeks that differ from their state after the lower numbers.
 
-        Only the blocks that the delivery touches are written. Running a merge again, after a crash or otherwise,
-        leaves the same table.
+        Only the blocks that the delivery touches, by default single weeks, are written. Running a merge again, after a
+        crash or otherwise, leaves the same table.
         """
         touched = self._log.append(reports, delivery)
         earlier = F.col("delivery") < delivery

@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 1_000_000
+MIN_ROWS_PER_WRITER = 250_000
 MAX_CONCURRENT_JOBS = 4
 
 # Optional. PySpark records a call site for every expression, which doubles the time that it takes to build a plan.
@@ -39,15 +40,15 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footcast-"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    folder = f"{shared_folder(spark)}/footcast/{purpose}-{uuid.uuid4().hex}"
+    """A place for the output of a job that was given none. It is logged, since nobody could find it otherwise."""
+    folder = _unused_path(spark, purpose)
     logger.info("writing %s to %s", purpose, folder)
     return folder
 
@@ -63,25 +64,37 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 
     The table outlives any executor, and is removed when the application ends.
     """
-    folder = fresh_folder(rows.sparkSession, purpose)
+    folder = _unused_path(rows.sparkSession, purpose)
     stored = save_table(rows, folder, partition_by=partition_by)
     Storage(rows.sparkSession).remove_at_exit(folder)
     return stored
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a stage needs to keep all cores busy, including those of executors that have yet to join."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows over the whole cluster before a step that is costly per row or multiplies them.
 
-    Spark sizes tasks by the bytes that go in, so it would otherwise give such a step to a few tasks.
+    Spark sizes tasks by the bytes that go in, so it would otherwise give such a step to a few tasks. The keys are
+    hashed first, or else Spark would skip the shuffle for rows that were just grouped by them.
     """
+    return spread_by_key(rows, F.xxhash64(*keys))
+
+
+def spread_by_key(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Like ``spread``, for a step that joins or groups by the keys and then needs no shuffle of its own."""
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def gather_for_writing(rows: DataFrame, row_bound: int) -> DataFrame:
+    """Merge partitions, without a shuffle, if there are too few rows to give each of them files of a useful size."""
+    return rows.coalesce(row_bound // MIN_ROWS_PER_WRITER + 1)
+
+
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     """Mark narrow rows for broadcast if a known bound on their number allows it, and for a shuffle otherwise."""
     return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else never_broadcast(rows)
@@ -120,3 +133,11 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/footcast/{purpose}-{uuid.uuid4().hex}"
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

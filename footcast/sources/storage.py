@@ -42,6 +42,15 @@ class Storage:
         names = (status.getPath().getName() for status in file_system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        file_system, location = self._locate(path)
+        return file_system.getContentSummary(location).getLength()
+
+    def set_modified(self, path: str, seconds: float) -> None:
+        file_system, location = self._locate(path)
+        file_system.setTimes(location, int(seconds * 1000), -1)
+
     def read_json(self, path: str, default: Any = None) -> Any:
         """The value in a file. A missing file is an error, unless there is a default."""
         file_system, location = self._locate(path)

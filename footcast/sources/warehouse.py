@@ -7,6 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footcast.runtime import parallelism, spread
+from footcast.sources.storage import Storage
+
+# Spark gives a task at least a few megabytes of files. Far less than that is not worth a shuffle.
+_MIN_TASK_BYTES = 8 * 2**20
+_TRIVIAL_BYTES = 2**19
+
 _CELL = "calendar_dt date, hour_local int, poi_id bigint, provider_id bigint, target_group_id bigint"
 
 SCHEMAS = {
@@ -44,6 +51,11 @@ class Warehouse:
             self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._tables[name]
 
+    def for_costly_rows(self, name: str, key: str) -> DataFrame:
+        """A table that keeps the whole cluster busy: spread by its key if its files are too small for that."""
+        size, table = Storage(self.spark).size(self.path(name)), self[name]
+        return spread(table, key) if _TRIVIAL_BYTES < size < parallelism(self.spark) * _MIN_TASK_BYTES else table
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -7,150 +7,51 @@ whatever the order of arrival, the batch boundaries and the restarts, and no sta
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from datetime import date
-from fractions import Fraction
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footcast import defaults
-from footcast.operators import drift
-from footcast.operators.accuracy import error_summary
-from footcast.operators.cells import absolute_error, latest_reports, model_spans, paired_cells
-from footcast.period import Period
-from footcast.runtime import fresh_folder
-from footcast.sources.dated_table import DateBlocks, DatedTable
+from footcast.runtime import fresh_folder, run_concurrently, union_by_name
+from footcast.sources.dated_table import DateBlocks
 from footcast.sources.report_log import ReportLog
-from footcast.sources.warehouse import SCHEMAS, Warehouse
+from footcast.sources.storage import Storage
+from footcast.sources.warehouse import Warehouse
+from footcast.streaming.count_views import CountView, ForecastErrors, LatestCounts, ShiftAlerts, ShiftTimeline
 from footcast.streaming.replay import catch_up, replay
 
+ALL_VIEWS = (LatestCounts, ShiftTimeline, ShiftAlerts, ForecastErrors)
 
-class CountView(ABC):
-    """A stored table derived from the counts. It keeps its rows, log and checkpoint in its own subfolder."""
 
-    name: str
-    schema: str
-    date_column = "calendar_dt"
+class CountMonitor:
+    """Keeps some views current from one stream and one log, all in a folder of its own."""
 
-    def __init__(self, tables: Warehouse, output_dir: str, blocks: DateBlocks = DateBlocks()) -> None:
-        self.tables, self.blocks, self.folder = tables, blocks, f"{output_dir}/{self.name}"
-        self.table = DatedTable(tables.spark, f"{self.folder}/table", self.schema, self.date_column, blocks)
-        self.log = ReportLog(tables.spark, f"{self.folder}/log", blocks)
+    def __init__(
+        self,
+        tables: Warehouse,
+        folder: str,
+        kinds: Sequence[type[CountView]] = ALL_VIEWS,
+        blocks: DateBlocks = DateBlocks(),
+    ) -> None:
+        self.spark, self.folder = tables.spark, folder
+        # A view that joined later would lack the blocks that no further batch touches.
+        Storage(self.spark).claim(folder, {"views": sorted(kind.name for kind in kinds)})
+        self.log = ReportLog(self.spark, f"{folder}/log", blocks)
+        self.views = {kind: kind(tables, self.log, folder) for kind in kinds}
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
-        """The job that keeps the table current from a stream of ``trackings`` rows; give it a trigger and start it."""
-        return reports.writeStream.foreachBatch(self.merge).option("checkpointLocation", f"{self.folder}/checkpoint")
+        """The job that keeps the views current from a stream of ``trackings`` rows; give it a trigger and start it."""
+        needed = reports.where(reduce(or_, (view.needs_report() for view in self.views.values())))
+        return needed.writeStream.foreachBatch(self.merge).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def merge(self, reports: DataFrame, batch_id: int) -> None:
         touched = self.log.append(reports, batch_id)
         if touched:
-            self.table.write_blocks(self.derive(touched))
-
-    def read(self, period: Period | None = None) -> DataFrame:
-        return self.table.read(period)
-
-    @abstractmethod
-    def derive(self, touched: list[date]) -> DataFrame:
-        """All rows of the blocks that depend on the touched ones. A block that once had rows must keep having some."""
-
-
-class LatestCounts(CountView):
-    """Each cell's latest report."""
-
-    name = "latest_counts"
-    schema = SCHEMAS["trackings"]
-
-    def derive(self, touched: list[date]) -> DataFrame:
-        return latest_reports(self.log.read(touched))
-
-
-class ShiftTimeline(CountView):
-    """Each provider's daily totals of everybody, of older people and of classified people, and its number of POIs."""
-
-    name = "shift_timeline"
-    schema = (
-        "provider_id bigint, calendar_dt date, num_tracking bigint, num_above_50 bigint, num_actuals bigint, "
-        "num_pois bigint"
-    )
-
-    def derive(self, touched: list[date]) -> DataFrame:
-        return (
-            latest_reports(self.log.read(touched))
-            .join(self.tables["target_groups"], "target_group_id")
-            .fillna(0, "num_tracking")
-            .groupBy("provider_id", "calendar_dt")
-            .agg(*drift.timeline_totals(defaults.OLDER_FROM_AGE, defaults.UNKNOWN_GROUP))
-        )
-
-
-class ShiftAlerts(CountView):
-    """The POI-weeks whose share of older people jumped against the weeks before.
-
-    All weeks are stored, flagged ``in_alert`` or not, so a correction withdraws an alert by rewriting its flag.
-    """
-
-    name = "shift_alerts"
-    date_column = "week_dt"
-    schema = (
-        "poi_id bigint, provider_id bigint, week_dt date, total bigint, above_50 bigint, prior_total bigint, "
-        "prior_above_50 bigint, in_alert boolean"
-    )
-    prior_days = 28
-    min_people = 100
-    jump = Fraction(3, 2)
-
-    def __init__(self, tables: Warehouse, output_dir: str, blocks: DateBlocks = DateBlocks()) -> None:
-        blocks.require_whole_weeks()
-        super().__init__(tables, output_dir, blocks)
-
-    def derive(self, touched: list[date]) -> DataFrame:
-        affected = self.blocks.around(touched, before=0, after=self.prior_days)
-        cells = latest_reports(self.log.read(self.blocks.around(affected, before=self.prior_days, after=0)))
-        weeks = drift.weekly_age_mix(cells, self.tables["target_groups"], defaults.OLDER_FROM_AGE, self.prior_days)
-        return weeks.where(self.blocks.hold(affected, "week_dt")).withColumn("in_alert", self._in_alert())
-
-    def read(self, period: Period | None = None) -> DataFrame:
-        return super().read(period).where("in_alert").drop("in_alert")
-
-    def _in_alert(self) -> Column:
-        """The shares are compared by multiplying out, in decimals, so neither rounding nor overflow can decide."""
-        now = F.col("above_50").cast("decimal(38, 0)") * F.col("prior_total") * self.jump.denominator
-        before = F.col("prior_above_50").cast("decimal(38, 0)") * F.col("total") * self.jump.numerator
-        return (F.least("total", "prior_total") >= self.min_people) & (now > before)
-
-
-class ForecastErrors(CountView):
-    """Each stored model's daily error. The predictions are taken to stay as they are while the job runs.
-
-    Predicted days without any count are stored too, with no cells, so that withdrawing a day's last count removes it.
-    """
-
-    name = "forecast_errors"
-    schema = (
-        "model_name string, calendar_dt date, num_cells bigint, total_actual bigint, total_prediction double, "
-        "mae double"
-    )
-
-    def __init__(self, tables: Warehouse, output_dir: str, blocks: DateBlocks = DateBlocks()) -> None:
-        super().__init__(tables, output_dir, blocks)
-        self._models = model_spans(tables["predictions"])
-
-    def merge(self, reports: DataFrame, batch_id: int) -> None:
-        super().merge(reports.where(Period.covering(self._models.values()).holds()), batch_id)
-
-    def derive(self, touched: list[date]) -> DataFrame:
-        predictions = self.tables["predictions"].where(self.blocks.hold(touched))
-        return (
-            paired_cells(self.log.read(touched), predictions, list(self._models))
-            .withColumn("abs_error", absolute_error())
-            .groupBy("model_name", "calendar_dt")
-            .agg(*error_summary())
-        )
-
-    def read(self, period: Period | None = None) -> DataFrame:
-        return super().read(period).where(F.col("num_cells") > 0)
+            run_concurrently(self.spark, [partial(view.refresh, touched) for view in self.views.values()])
 
 
 def stream_trackings_upsert(
@@ -181,8 +82,30 @@ def stream_forecast_error(
     return _fill(ForecastErrors, spark, data_dir, batches, output_dir)
 
 
+def stream_count_monitor(
+    spark: SparkSession, data_dir: str, *, batches: int = defaults.REPLAY_BATCHES, output_dir: str | None = None
+) -> DataFrame:
+    """Keep counts, timeline, alerts and errors current from a single stream, and return each table's size and dates."""
+    monitor = _run_monitor(ALL_VIEWS, spark, data_dir, batches, output_dir)
+    return union_by_name(
+        view.read().agg(
+            F.lit(view.name).alias("table_name"),
+            F.count("*").alias("num_rows"),
+            F.min(view.date_column).alias("first_dt"),
+            F.max(view.date_column).alias("last_dt"),
+        )
+        for view in monitor.views.values()
+    )
+
+
 def _fill(kind: type[CountView], spark: SparkSession, data_dir: str, batches: int, output_dir: str | None) -> DataFrame:
+    return _run_monitor([kind], spark, data_dir, batches, output_dir).views[kind].read()
+
+
+def _run_monitor(
+    kinds: Sequence[type[CountView]], spark: SparkSession, data_dir: str, batches: int, output_dir: str | None
+) -> CountMonitor:
     tables = Warehouse(spark, data_dir)
-    view = kind(tables, output_dir or fresh_folder(spark, "stream"))
-    catch_up(view.follow(replay(tables, "trackings", view.folder, batches)))
-    return view.read()
+    monitor = CountMonitor(tables, output_dir or fresh_folder(spark, "stream"), kinds)
+    catch_up(monitor.follow(replay(tables, "trackings", monitor.folder, batches)))
+    return monitor

@@ -40,3 +40,13 @@ SELECT model_name, calendar_dt, count(*) AS num_cells, {ERROR_TOTALS}
 FROM scored
 GROUP BY 1, 2
 """
+
+STREAM_COUNT_MONITOR = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS num_rows, min({day}) AS first_dt, max({day}) AS last_dt FROM ({rows})"
+    for name, day, rows in [
+        ("latest_counts", "calendar_dt", STREAM_TRACKINGS_UPSERT),
+        ("shift_timeline", "calendar_dt", STREAM_SHIFT_TIMELINE),
+        ("shift_alerts", "week_dt", STREAM_SHIFT_ALERTS),
+        ("forecast_errors", "calendar_dt", STREAM_FORECAST_ERROR),
+    ]
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,7 @@ def replay(tables: Warehouse, name: str, work_dir: str, batches: int, where: Col
     storage, cut = Storage(spark), f"{work_dir}/replayed_{name}"
     source, num_files = tables.path(name), len(tables[name].inputFiles())
     if num_files < max(batches, 2) and not storage.is_finished(cut):
-        rows = tables[name].where(where)
-        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(cut, mode="overwrite")
+        _cut_into_files(tables[name].where(where), cut, batches * _FILES_PER_BATCH)
     if storage.is_finished(cut):
         source, num_files = cut, len(storage.names(cut))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", math.ceil(num_files / batches))
@@ -46,3 +45,11 @@ def catch_up(*jobs: DataStreamWriter) -> None:
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
+
+
+def _cut_into_files(rows: DataFrame, folder: str, num_files: int) -> None:
+    """Streams read the oldest file first, so the files are dated to keep the rows in their order of arrival."""
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / num_files)).parquet(folder, mode="overwrite")
+    storage, now = Storage(rows.sparkSession), time.time()
+    for age, name in enumerate(reversed(storage.names(folder))):
+        storage.set_modified(f"{folder}/{name}", now - age)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footcast import defaults
@@ -13,9 +14,10 @@ from footcast.operators.cells import date_span
 from footcast.operators.grid import date_spine
 from footcast.operators.seasonality import join_calendar_features, seasonal_features
 from footcast.operators.series import store_days
+from footcast.period import Period
 from footcast.plans.forecasts import saved_network
 from footcast.plans.seasons import calendar_feature_table
-from footcast.runtime import fresh_folder, run_concurrently
+from footcast.runtime import broadcast_if_small, fresh_folder, run_concurrently
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 from footcast.streaming.batches import BatchFolder
 from footcast.streaming.replay import catch_up, replay
@@ -27,7 +29,7 @@ class DailyScores:
     """A table with one row per store-day: its customers, its seasonal values and a network's score.
 
     A repeat may arrive any time later. Rather than hold every key as streaming state for ever, each batch is checked
-    against the rows already stored for its own dates.
+    against the rows already stored for its own dates. For a small batch these are only scanned, never shuffled.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, calendar: DataFrame, network: Network) -> None:
@@ -40,12 +42,16 @@ class DailyScores:
         return arrivals.writeStream.foreachBatch(self.append).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def append(self, arrivals: DataFrame, batch_id: int) -> None:
-        span = date_span(arrivals)
+        first, last, num_rows = arrivals.agg(F.min("calendar_dt"), F.max("calendar_dt"), F.count("*")).first()
+        if not num_rows:
+            return
+        span, days = Period(first, last), store_days(arrivals)
         stored = self._table.read(before=batch_id).where(span.holds())
+        repeats = stored.join(broadcast_if_small(days, num_rows), POI_DAY_KEY, "left_semi")
+        new_days = days.join(broadcast_if_small(repeats, num_rows), POI_DAY_KEY, "left_anti")
         # Dates that the saved calendar does not reach are encoded on the spot.
         is_covered = span.overlap(self._calendar_span) == span
         calendar = self._calendar if is_covered else seasonal_features(date_spine(self.spark, span))
-        new_days = store_days(arrivals).join(stored, POI_DAY_KEY, "left_anti")
         self._table.write(join_calendar_features(new_days, self._network.score(calendar, SEASONS, "score")), batch_id)
 
     def read(self) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footcast import defaults
+from footcast.feature_spec import CENSUS
 from footcast.models.feature_transform import FittedTransform
-from footcast.operators.parsing import parse_lines, rejected_lines
+from footcast.operators.parsing import check_lines, parse_lines, rejected_lines
 from footcast.operators.sampling import sample_per_group
 from footcast.plans.census import fit_and_save, saved_transform
 from footcast.plans.examples import flatten_features, saved_schema
@@ -52,14 +53,14 @@ def stream_census_encode(
         except FileNotFoundError:
             if Storage(spark).exists(f"{output_dir}/checkpoints"):
                 raise
-            return fit_and_save(tables["census_lines"], output_dir)
+            return fit_and_save(parse_lines(tables.for_costly_rows("census_lines", "line_id"), CENSUS), output_dir)
 
     test_lines = partial(replay, tables, "census_lines", output_dir, batches, where=F.col("dataset") == "test")
     transform, lines = run_concurrently(spark, [fitted, test_lines])
     encoded = encode_lines(lines, transform)
     catch_up(
         append_to_folder(encoded, output_dir, "encoded_lines"),
-        append_to_folder(rejected_lines(lines, transform.spec), output_dir, "invalid_lines"),
+        append_to_folder(rejected_lines(check_lines(lines, transform.spec)), output_dir, "invalid_lines"),
     )
     return spark.read.schema(encoded.schema).parquet(f"{output_dir}/encoded_lines")
 

@@ -193,6 +193,11 @@ def test_seasonal_values_of_worked_examples(spark):
     assert six[1:] == pytest.approx([0.579623, 0.046579, 0.000090, 0.000005, 0.009230, 0.364472], abs=1e-6)
 
 
+def test_a_narrow_curve_puts_a_date_wholly_into_its_own_season(spark):
+    mid_spring = frame(spark, "calendar_dt date", [(day("2021-04-15"),)])
+    assert rows_of(seasonal_features(mid_spring, sigma_days=5.0))[0][1:] == pytest.approx([1, 0, 0, 0], abs=1e-9)
+
+
 @pytest.mark.parametrize(("splits", "month_shift"), [(1, 0), (0, 0), (13, 0), (4, 3), (12, 1), (4, -1)])
 def test_impossible_priors_are_refused(spark, awkward, splits, month_shift):
     with pytest.raises(ValueError):

@@ -20,7 +20,8 @@ from footcast.plans.holidays_sql import SERIES
 from footcast.plans.seasons_sql import four_seasons
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import SCHEMAS, Warehouse
-from tests.support import assert_matches_sql, day, rows_of, run_sql, stopping_at, table_rows, write_warehouse
+from tests.awkward import GROUPS
+from tests.support import assert_matches_sql, day, days, rows_of, run_sql, stopping_at, table_rows, write_warehouse
 
 HIDDEN_WEIGHTS = np.sin(np.outer([1, 2, 3, 4], [1, 2, 3, 4, 5]))
 OUTPUT_WEIGHTS = np.cos([1, 2, 3, 4, 5])
@@ -312,9 +313,20 @@ def test_the_depth_search_recommends_the_best_depth_that_keeps_the_pattern(spark
     assert best.share_distance < depths.share_distance[0]
 
 
-def test_every_remedy_takes_the_new_mix_but_new_data_alone_loses_the_seasons(spark, sample):
-    remedies = pandas_of(transfer.shift_remedy_comparison(spark, sample)).set_index("remedy")
+def test_every_remedy_takes_the_new_mix_but_new_data_alone_loses_the_seasons(spark, tmp_path):
+    # A yearly wave of people, of whom group 3 makes up a fifth before the shift and half after it.
+    trackings = []
+    for date in days("2021-01-01", "2022-08-31"):
+        people = 1000 + 400 * np.cos(2 * np.pi * date.timetuple().tm_yday / 365)
+        older = 0.5 if date >= day("2022-04-21") else 0.2
+        for group, share in ((1, 1 - older), (3, older)):
+            trackings.append((date, 8, 1, 6, group, round(people * share), pd.Timestamp(date)))
+    data_dir = write_warehouse(tmp_path, trackings=trackings, target_groups=GROUPS)
+
+    remedies = pandas_of(transfer.shift_remedy_comparison(spark, data_dir)).set_index("remedy")
+    assert remedies.share_distance["none"] == pytest.approx(30, abs=1)
     assert (remedies.share_distance.drop("none") < remedies.share_distance["none"]).all()
+    assert (remedies.share_distance.drop(["none", "new_data_only"]) < 1).all()
     assert remedies.index[~remedies.keeps_seasonality].tolist() == ["new_data_only"]
     (best,) = remedies[remedies.is_recommended].itertuples()
     assert best.holdout_mse == remedies[remedies.keeps_seasonality].holdout_mse.min() < remedies.holdout_mse["none"]

@@ -70,9 +70,11 @@ def test_the_weekly_comparison_reads_and_shuffles_the_facts_once(spark, sample,
         holidays.holiday_encoding_8d,
     ],
 )
-def test_generated_rows_are_neither_shuffled_nor_sorted(spark, sample, job):
-    after_last_fan_out, found, _ = physical_plan(job(spark, sample)).partition("Generate ")
+def test_rows_are_generated_by_several_tasks_and_then_neither_shuffled_nor_sorted(spark, awkward, job):
+    result = job(spark, awkward)
+    after_last_fan_out, found, _ = physical_plan(result).partition("Generate ")
     assert found and not re.search(r"Exchange|Sort |Window", after_last_fan_out)
+    assert len({*rows_of(result.select(F.spark_partition_id()))}) > 1
 
 
 def test_closed_runs_are_found_once_per_store_and_never_broadcast(spark, sample, configure):

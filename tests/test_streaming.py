@@ -14,6 +14,7 @@ from footcast.sources.report_log import ReportLog
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 from footcast.streaming import counts, counts_sql, scoring, scoring_sql, training_examples
 from footcast.streaming.batches import BatchFolder
+from footcast.streaming.count_views import ForecastErrors, LatestCounts, ShiftAlerts
 from footcast.streaming.replay import catch_up
 from tests import plain_tfrecord as plain
 from tests.awkward import GROUPS, census_line
@@ -45,47 +46,50 @@ def deliver(folder, name, rows):
     return str(table)
 
 
-def after(view, tmp_path, *reports):
-    """The view's rows once some more reports have arrived. Each call is a restart of the stream."""
+def after(monitor, tmp_path, *reports):
+    """The rows of a monitor's only view once some more reports have arrived. Each call is a restart of the stream."""
     arrivals = deliver(tmp_path / "arrivals", "trackings", list(reports))
-    catch_up(view.follow(view.tables.spark.readStream.schema(SCHEMAS["trackings"]).parquet(arrivals)))
+    catch_up(monitor.follow(monitor.spark.readStream.schema(SCHEMAS["trackings"]).parquet(arrivals)))
+    (view,) = monitor.views.values()
     return rows_of(view.read())
 
 
 def test_the_latest_report_wins_in_any_order_of_arrival(spark, empty, tmp_path, out):
-    view = counts.LatestCounts(Warehouse(spark, empty), out)
+    monitor = counts.CountMonitor(Warehouse(spark, empty), out, [LatestCounts])
+    view = monitor.views[LatestCounts]
     far_away = report(200, OLD, 1)
-    assert after(view, tmp_path, report(0, OLD, 9, 2), far_away) == [report(0, OLD, 9, 2), far_away]
+    assert after(monitor, tmp_path, report(0, OLD, 9, 2), far_away) == [report(0, OLD, 9, 2), far_away]
     untouched = view.read(Period(far_away[0], far_away[0])).inputFiles()
-    assert after(view, tmp_path, report(0, OLD, 50, 1), report(0, OLD, 9, 2))[0] == report(0, OLD, 9, 2)
-    assert after(view, tmp_path, report(0, OLD, None, 3)) == [report(0, OLD, None, 3), far_away]
+    assert after(monitor, tmp_path, report(0, OLD, 50, 1), report(0, OLD, 9, 2))[0] == report(0, OLD, 9, 2)
+    assert after(monitor, tmp_path, report(0, OLD, None, 3)) == [report(0, OLD, None, 3), far_away]
     assert view.read(Period(far_away[0], far_away[0])).inputFiles() == untouched
 
 
 @pytest.mark.parametrize("block_days", [7, 28])
 def test_a_late_correction_four_weeks_earlier_withdraws_an_alert(spark, tmp_path, out, block_days):
     tables = Warehouse(spark, write_warehouse(tmp_path / "tables", target_groups=GROUPS))
-    view = counts.ShiftAlerts(tables, out, DateBlocks(block_days))
+    monitor = counts.CountMonitor(tables, out, [ShiftAlerts], DateBlocks(block_days))
     exactly_at_the_limit = [report(0, YOUNG, 80), report(0, OLD, 20), report(28, YOUNG, 70), report(28, OLD, 30)]
-    assert after(view, tmp_path, *exactly_at_the_limit) == []
-    assert after(view, tmp_path, report(34, OLD, 1)) == [(1, 6, MONDAY + timedelta(28), 101, 31, 100, 20)]
-    assert after(view, tmp_path, report(0, OLD, 21, version=1)) == []
+    assert after(monitor, tmp_path, *exactly_at_the_limit) == []
+    assert after(monitor, tmp_path, report(34, OLD, 1)) == [(1, 6, MONDAY + timedelta(28), 101, 31, 100, 20)]
+    assert after(monitor, tmp_path, report(0, OLD, 21, version=1)) == []
 
 
 def test_withdrawing_the_only_count_removes_a_days_error(spark, tmp_path, out):
     predictions = [("model", *report(0, OLD, 0)[:5], 4.5)] * 2
-    view = counts.ForecastErrors(Warehouse(spark, write_warehouse(tmp_path / "tables", predictions=predictions)), out)
-    assert after(view, tmp_path, report(0, OLD, 3)) == [("model", MONDAY, 1, 3, 4.5, 1.5)]
-    assert after(view, tmp_path, report(0, OLD, None, version=1)) == []
+    tables = Warehouse(spark, write_warehouse(tmp_path / "tables", predictions=predictions))
+    monitor = counts.CountMonitor(tables, out, [ForecastErrors])
+    assert after(monitor, tmp_path, report(0, OLD, 3)) == [("model", MONDAY, 1, 3, 4.5, 1.5)]
+    assert after(monitor, tmp_path, report(0, OLD, None, version=1)) == []
 
 
-@pytest.mark.parametrize("crash", [(ReportLog, "append"), (counts.CountView, "merge")], ids=["logged", "stored"])
+@pytest.mark.parametrize("crash", [(ReportLog, "append"), (counts.CountMonitor, "merge")], ids=["logged", "stored"])
 def test_a_stream_of_counts_resumes_after_a_crash(spark, awkward, out, crash):
     with stopping_at(*crash, lambda _, __, batch_id: batch_id == 1, after=True):
         counts.stream_shift_timeline(spark, awkward, output_dir=out)
     resumed = counts.stream_shift_timeline(spark, awkward, output_dir=out)
     assert_matches_sql(resumed, awkward, counts_sql.STREAM_SHIFT_TIMELINE)
-    assert len(data_files(f"{out}/shift_timeline/checkpoint/commits")) == 3
+    assert len(data_files(f"{out}/checkpoint/commits")) == 3
 
 
 def test_scoring_resumes_after_a_crash(spark, awkward, out):
