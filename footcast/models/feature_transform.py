@@ -15,7 +15,7 @@ from footcast.functions.text import clean_label, label_index, one_hot, strip_tok
 from footcast.operators import vocabulary
 from footcast.operators.vocabulary import VocabularySize
 from footcast.runtime import fetch_small, materialize, run_concurrently
-from footcast.sources.storage import SUCCESS_MARKER, Storage
+from footcast.sources.storage import WHOLE_FOLDER, Storage
 from footcast.sources.tfrecord.schema import SCHEMA_FILE, ExampleSchema, column_name
 
 _STATE_FILE = "transform.json"
@@ -70,8 +70,7 @@ class FittedTransform(Model):
         if not state["complete"]:
             raise FileNotFoundError(f"the transform in {folder} was not saved to its end")
         sizes = {name: VocabularySize(*size) for name, size in state["sizes"].items()}
-        pieces = [SCHEMA_FILE, f"{_TOKEN_TABLE}/{SUCCESS_MARKER}", f"{_TOKEN_FILES}/{SUCCESS_MARKER}"]
-        missing = [piece for piece in pieces if not storage.exists(f"{folder}/{piece}")]
+        missing = [] if storage.exists(f"{folder}/{SCHEMA_FILE}") else [SCHEMA_FILE]
         for subfolder, names in state["contents"].items():
             missing += [f"{subfolder}/{name}" for name in sorted({*names} - {*storage.names(f"{folder}/{subfolder}")})]
         if missing:
@@ -108,7 +107,7 @@ class FittedTransform(Model):
             part_no = F.floor(F.col("token_id") / vocabulary.MAX_TOKENS_PER_TASK)
             parts = self.tokens.repartitionByRange("feature", part_no)
         lines = parts.sortWithinPartitions("feature", "token_id").select("feature", "token")
-        lines.write.mode("overwrite").partitionBy("feature").text(f"{folder}/{_TOKEN_FILES}")
+        lines.write.options(**WHOLE_FOLDER).mode("overwrite").partitionBy("feature").text(f"{folder}/{_TOKEN_FILES}")
 
     @property
     def schema(self) -> ExampleSchema:

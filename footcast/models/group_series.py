@@ -36,9 +36,10 @@ class GroupSeries:
         trackings = trackings.where(period.holds())
         reporting = trackings.groupBy("calendar_dt").agg(F.count_distinct(*POI_KEY).alias("pois"))
         people = (
-            known_counts(trackings.join(groups, "target_group_id", "left_semi"))
+            known_counts(trackings)
             .groupBy("calendar_dt", "target_group_id")
             .agg(total("num_tracking").alias("people"))
+            .where(F.col("target_group_id").isin(group_ids))
         )
         per_poi = F.transform(
             _id_array(group_ids), lambda group: zero_if_null(F.try_element_at("people", group)) / F.col("pois")

@@ -27,7 +27,7 @@ from footcast.models.training_set import training_set
 from footcast.operators import grid
 from footcast.operators.seasonality import join_calendar_features, seasonal_features
 from footcast.period import Period
-from footcast.runtime import fetch_small, materialize, run_concurrently
+from footcast.runtime import as_lookup, fetch_small, materialize, run_concurrently
 from footcast.sources.storage import Storage
 
 # How many cells' worth of evidence the general value counts for.
@@ -94,8 +94,9 @@ class HourlyForecaster:
         )
         overall = F.try_divide(F.sum("recent_people"), F.sum(F.col("recent_cells") * F.col("level")))
         groups = sums.groupBy("target_group_id").agg(F.coalesce(overall, F.lit(1.0)).alias("group_factor"))
+        groups = materialize(groups, "group-factors")
         own = _shrunk(F.try_divide("recent_people", "level"), F.col("recent_cells"), F.col("group_factor"))
-        per_group = sums.join(groups, "target_group_id").withColumn("own_group_factor", own)
+        per_group = sums.join(as_lookup(groups), "target_group_id").withColumn("own_group_factor", own)
         pois = grid.pack_by_group(per_group, [*POI_KEY, "level"], "own_group_factor")
         return cls(profile, general_level, pois, groups)
 
@@ -133,7 +134,7 @@ class HourlyForecaster:
 
     def predict(self, cells: DataFrame, period: Period) -> DataFrame:
         """Add ``prediction`` to cells whose dates lie in the period."""
-        known = cells.join(self.pois, POI_KEY, "left").join(self.groups, "target_group_id", "left")
+        known = cells.join(self.pois, POI_KEY, "left").join(as_lookup(self.groups), "target_group_id", "left")
         return self.profile.join_days(known, period).select(*cells.columns, self._prediction())
 
     def predict_grid(self, scheduled_pois: DataFrame, groups: DataFrame, period: Period) -> DataFrame:

@@ -16,6 +16,7 @@ from footcast.functions.numbers import percent, total, zero_if_null
 from footcast.functions.segments import UNKNOWN_SEGMENT
 from footcast.keys import POI_DAY_KEY, POI_KEY
 from footcast.period import Period
+from footcast.runtime import as_lookup
 
 FACTOR_KEY = ["provider_id", "target_group_id"]
 
@@ -85,7 +86,7 @@ def shift_per_poi(cells: DataFrame, groups: DataFrame, pre: Period, post: Period
     poi, older = Window.partitionBy(POI_KEY), F.col("min_age") >= older_from
     return (
         period_sums(cells, [*POI_KEY, "target_group_id"], pre, post)
-        .join(groups.select("target_group_id", "min_age"), "target_group_id")
+        .join(as_lookup(groups), "target_group_id")
         .withColumns({"total_pre": F.sum("pre").over(poi), "total_post": F.sum("post").over(poi)})
         .where((F.col("total_pre") > 0) & (F.col("total_post") > 0))
         .groupBy(*POI_KEY, "total_pre", "total_post")
@@ -105,7 +106,7 @@ def clearest_change(cells: DataFrame, groups: DataFrame, older_from: int, min_da
     """
     age = F.col("min_age")
     days = (
-        cells.join(groups.where(age.isNotNull()), "target_group_id")
+        cells.join(as_lookup(groups).where(age.isNotNull()), "target_group_id")
         .groupBy(POI_DAY_KEY)
         .agg(total("num_tracking").alias("people"), total("num_tracking", age >= older_from).alias("older"))
         .where(F.col("people") > 0)
@@ -135,7 +136,7 @@ def weekly_age_mix(cells: DataFrame, groups: DataFrame, older_from: int, prior_d
     """Per POI and week, everybody and the older people, and the same for the ``prior_days`` before the week."""
     prior = Window.partitionBy(POI_KEY).orderBy(F.unix_date("week_dt")).rangeBetween(-prior_days, -1)
     return (
-        cells.join(groups, "target_group_id")
+        cells.join(as_lookup(groups), "target_group_id")
         .groupBy(*POI_KEY, monday_of("calendar_dt").alias("week_dt"))
         .agg(
             total("num_tracking").alias("total"),
@@ -156,7 +157,7 @@ def share_factors(cells: DataFrame, pre: Period, post: Period) -> DataFrame:
 
 def join_factors(cells: DataFrame, factors: DataFrame) -> DataFrame:
     """Add each cell's ``factor``, which is 1 where none is known."""
-    return cells.join(factors, FACTOR_KEY, "left").withColumn("factor", F.coalesce("factor", F.lit(1.0)))
+    return cells.join(as_lookup(factors), FACTOR_KEY, "left").withColumn("factor", F.coalesce("factor", F.lit(1.0)))
 
 
 def restate_counts(cells: DataFrame, factors: DataFrame) -> DataFrame:

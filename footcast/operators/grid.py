@@ -1,8 +1,8 @@
 """The dense grid of dates, hours, POIs and groups, in which cells without data exist too.
 
-The grid is thousands of times larger than its inputs, so it is generated in place and never shuffled: POIs fan out to
-days, days to hour slots, and slots to cells. Sparse facts are packed into one map per slot and joined before the last
-fan-out, after which each cell looks up its own value.
+The grid is thousands of times larger than its inputs, so its cells are generated in place and never shuffled: POIs fan
+out to days, days to hour slots, and slots to cells. Sparse facts are packed into one map per slot and joined before the
+last fan-out, after which each cell looks up its own value.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def pack_by_group(cells: DataFrame, keys: Sequence[str], measure: str) -> DataFr
 
 def join_packed(slots: DataFrame, cells: DataFrame, measure: str) -> DataFrame:
     """Give each slot its cells' values as a map, for ``expand_groups`` to unpack."""
-    return spread_by_key(slots, *SLOT_KEY).join(pack_by_group(cells, SLOT_KEY, measure), SLOT_KEY, "left")
+    packed = pack_by_group(spread_by_key(cells, *SLOT_KEY), SLOT_KEY, measure)
+    return spread_by_key(slots, *SLOT_KEY).join(packed, SLOT_KEY, "left")
 
 
 def describe_groups(target_groups: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from footcast.functions.opening import in_regular_hours, is_live, is_open
 from footcast.keys import PEER_KEY
 from footcast.operators.grid import expand_groups, join_packed, open_slots, pack_by_group
 from footcast.operators.schedule import within_regular_hours
-from footcast.runtime import broadcast_if_small
+from footcast.runtime import as_lookup, broadcast_if_small
 
 _PEER_SLOT_KEY = ["calendar_dt", "hour_local", "provider_id"]
 
@@ -80,7 +80,7 @@ def count_origins(cells: DataFrame, days: DataFrame, groups: DataFrame, models:
     open_pois = open_slots(same_hours).groupBy(_PEER_SLOT_KEY).agg(F.sum("open_pois").alias("open_pois"))
     predicted = (
         cells.where(in_regular_hours())
-        .join(groups, "target_group_id", "left_semi")
+        .join(as_lookup(groups), "target_group_id", "left_semi")
         .groupBy("model_name", *_PEER_SLOT_KEY)
         .agg(F.count_distinct("target_group_id").alias("groups"), F.count_if(is_live() & is_open()).alias("own"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footcast.functions.numbers import total
 from footcast.functions.opening import in_regular_hours, is_special_day
 from footcast.keys import CELL_KEY, POI_DAY_KEY, POI_KEY, SITE_KEY
+from footcast.runtime import as_lookup
 
 
 def split_by_opening(scheduled_cells: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def tracking_faults(trackings: DataFrame, pois: DataFrame, groups: DataFrame) ->
         .count()
         .groupBy(CELL_KEY)
         .agg(F.sum("count").alias("rows"), F.count("*").alias("reports"))
-        .join(_known(groups, ["target_group_id"], "known_group"), "target_group_id", "left")
+        .join(_known(as_lookup(groups), ["target_group_id"], "known_group"), "target_group_id", "left")
         .groupBy(POI_KEY)
         .agg(
             F.sum("rows").alias("rows"),

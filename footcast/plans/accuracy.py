@@ -20,7 +20,7 @@ from footcast.operators.cells import cell_facts, model_spans, paired_cells, scor
 from footcast.operators.ranking import top_per_group
 from footcast.operators.schedule import filter_active, join_schedule
 from footcast.period import Period
-from footcast.runtime import local_table, materialize
+from footcast.runtime import as_lookup, local_table, materialize
 from footcast.sources.warehouse import Warehouse
 
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -33,7 +33,7 @@ def model_error_by_segment(spark: SparkSession, data_dir: str, *, shift_date: da
     period = F.when(F.col("calendar_dt") < shift_date, "pre").otherwise("post")
     return (
         _scored(tables)
-        .join(groups, "target_group_id")
+        .join(as_lookup(groups), "target_group_id")
         .groupBy("model_name", period.alias("period"), "desc_gender", "age_bucketized")
         .agg(*accuracy.error_summary(), F.sqrt(F.avg(F.col("abs_error") * F.col("abs_error"))).alias("rmse"))
     )

@@ -63,5 +63,5 @@ def shift_adapted_history(
 
 
 def _factors(tables: Warehouse, pre: Period, post: Period) -> DataFrame:
-    """Stored first, so that Spark sees how small they are and does not shuffle the cells by so coarse a key."""
+    """Stored first, so that their size is known and the cells need not be shuffled by so coarse a key."""
     return materialize(drift.share_factors(known_counts(tables["trackings"]), pre, post), "share-factors")

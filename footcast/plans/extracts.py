@@ -19,7 +19,7 @@ from footcast.operators.imputation import peer_averages
 from footcast.operators.ranking import limit_rows
 from footcast.period import Period
 from footcast.plans.scope import Scope
-from footcast.runtime import broadcast_if_small, fresh_folder, materialize, run_concurrently, union_by_name
+from footcast.runtime import as_lookup, broadcast_if_small, fresh_folder, materialize, run_concurrently, union_by_name
 from footcast.sources.csv_reports import publish_report, read_report, report_is_complete, write_report
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
@@ -172,13 +172,13 @@ def _write_chunks(scope: Scope, folders: dict[Period, str], chunk_days: int) ->
 
 def _hourly_comparison(scope: Scope, baseline: str, evaluation: str) -> DataFrame:
     groups = describe_groups(scope["target_groups"])
-    predictions = scope["predictions"].join(groups, "target_group_id", "left_semi")
+    predictions = scope["predictions"].join(as_lookup(groups), "target_group_id", "left_semi")
     peers = peer_averages(cell_facts(predictions, {"prediction": baseline}), scope["opening_hours"])
     peer_bound = scope.period.num_days * HOURS_PER_DAY * len(scope.providers) * groups.count()
     facts = cell_facts(predictions, model_columns(baseline, evaluation), scope["trackings"])
     return (
         compare_cells(scope.with_status(facts), broadcast_if_small(peers, peer_bound))
-        .join(groups, "target_group_id")
+        .join(as_lookup(groups), "target_group_id")
         .withColumn("calendar_dt_hour", hour_label(F.col("calendar_dt"), F.col("hour_local")))
         .select(*_CELL_COLUMNS, *ORIGINS, "num_tracking", *PREDICTIONS)
     )

@@ -17,6 +17,7 @@ from footcast.operators.imputation import count_origins, impute_grid, peer_avera
 from footcast.operators.schedule import pois_in_service, unnest_opening_hours
 from footcast.period import Period
 from footcast.plans.scope import Scope
+from footcast.runtime import as_lookup
 from footcast.sources.warehouse import Warehouse
 
 GRID_PERIOD = defaults.VALIDATION.padded(1, 1)
@@ -94,7 +95,8 @@ def imputed_predictions(
     """Give every cell of the grid a forecast, the model's own, its peers' or 0, and mask it in closed cells."""
     scope = Scope(Warehouse(spark, data_dir), period, providers)
     groups = scope["target_groups"].select("target_group_id")
-    own = cell_facts(scope["predictions"].join(groups, "target_group_id", "left_semi"), {"prediction": model})
+    of_listed_groups = scope["predictions"].join(as_lookup(groups), "target_group_id", "left_semi")
+    own = cell_facts(of_listed_groups, {"prediction": model})
     cells = impute_grid(
         hour_slots(scope.live_days()), groups, own, scope["opening_hours"], len(providers) * period.num_days
     )

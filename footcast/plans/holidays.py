@@ -21,7 +21,7 @@ from footcast.operators.closed_days import COMBINED_ENCODING, DISTANCES, ENCODIN
 from footcast.operators.lookup_models import compare_codes
 from footcast.operators.series import split_dates, store_days, trading_days
 from footcast.period import Period
-from footcast.runtime import fresh_folder, gather_for_writing, materialize
+from footcast.runtime import as_lookup, fresh_folder, gather_for_writing, materialize
 from footcast.sources.dated_table import DateBlocks, DatedTable
 from footcast.sources.warehouse import Warehouse
 
@@ -136,12 +136,13 @@ def holiday_effect_profile(spark: SparkSession, data_dir: str, *, reach_days: in
     tables = Warehouse(spark, data_dir)
     customers = F.col("customers")
     usual = F.avg(F.when(customers > 0, customers)).over(Window.partitionBy(*POI_KEY, weekday_index("calendar_dt")))
+    around_holidays = closed_days.days_around_holidays(tables["public_holidays"], reach_days)
     return (
         store_days(tables["daily_customers"].dropna(subset="customers"))
         .withColumn("lift", customers / usual)
         .dropna(subset="lift")
         .join(tables["poi_mapping"].select(*POI_KEY, *REGION_KEY), POI_KEY)
-        .join(closed_days.days_around_holidays(tables["public_holidays"], reach_days), ["country_code", "calendar_dt"])
+        .join(as_lookup(around_holidays), ["country_code", "calendar_dt"])
         .where(F.col("nationwide") | F.array_contains("states", F.col("state_code")))
         .groupBy("holiday_name", "day_offset")
         .agg(

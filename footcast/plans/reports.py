@@ -20,7 +20,7 @@ from footcast.operators.ranking import limit_rows
 from footcast.operators.schedule import covered_by_model, filter_active, within_regular_hours
 from footcast.period import Period
 from footcast.plans.scope import Scope
-from footcast.runtime import fresh_folder
+from footcast.runtime import as_lookup, fresh_folder
 from footcast.sources.csv_reports import publish_report
 from footcast.sources.warehouse import Warehouse
 
@@ -103,7 +103,7 @@ def forecast_distribution(
     scope = Scope(Warehouse(spark, data_dir), period, providers)
     facts = cell_facts(scope["predictions"], {"prediction_evaluation": evaluation}, scope["trackings"])
     groups = drift.filter_known_segments(describe_groups(scope["target_groups"]))
-    cells = scope.with_status(facts).where(is_evaluable()).join(groups, "target_group_id")
+    cells = scope.with_status(facts).where(is_evaluable()).join(as_lookup(groups), "target_group_id")
     totals = drift.segment_totals(cells, "gender_age", "num_tracking", "prediction_evaluation")
     return drift.percent_share(totals, {"share_actual": "num_tracking", "share_prediction": "prediction_evaluation"})
 
@@ -132,7 +132,7 @@ def cohort_timeline(scope: Scope, model: str, live_by: date) -> DataFrame:
     cohort_hours = scope["opening_hours"].join(cohort, POI_KEY, "left_semi")
     return (
         within_regular_hours(latest_reports(scope["trackings"]), cohort_hours)
-        .join(scope["target_groups"], "target_group_id")
+        .join(as_lookup(scope["target_groups"]), "target_group_id")
         .groupBy("calendar_dt")
         .agg(
             iso_year_week("calendar_dt").alias("year_week"),
@@ -145,4 +145,4 @@ def cohort_timeline(scope: Scope, model: str, live_by: date) -> DataFrame:
 def _classified(scope: Scope, facts: DataFrame, unknown_group: int) -> DataFrame:
     """The facts of listed groups other than the unknown one, ready for ``compare_totals``."""
     groups = scope["target_groups"].where(F.col("target_group_id") != unknown_group)
-    return scope.with_status(facts.join(groups, "target_group_id", "left_semi"))
+    return scope.with_status(facts.join(as_lookup(groups), "target_group_id", "left_semi"))

@@ -81,8 +81,15 @@ def season_features_custom_anchors(spark: SparkSession, data_dir: str) -> DataFr
         .agg(F.array_sort(F.collect_set("calendar_dt")).alias("anchors"))
         .where(F.size("anchors") >= 2)
     )
-    country_dates = tables["daily_customers"].join(tables["poi_mapping"], POI_KEY).select("country_code", "calendar_dt")
-    anchored = country_dates.distinct().select("*", year).join(anchors, ["country_code", "year"]).drop("year")
+    country_dates = (
+        tables["daily_customers"]
+        .groupBy(POI_KEY)
+        .agg(F.collect_set("calendar_dt").alias("dates"))
+        .join(tables["poi_mapping"], POI_KEY)
+        .select("country_code", F.explode("dates").alias("calendar_dt"))
+        .distinct()
+    )
+    anchored = country_dates.select("*", year).join(anchors, ["country_code", "year"]).drop("year")
     return seasonality.anchor_similarity(spread(anchored, "country_code", "calendar_dt"))
 
 

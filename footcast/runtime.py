@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import accumulate
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footcast.sources.storage import Storage
+from footcast.sources.storage import WHOLE_FOLDER, Storage
 
 logger = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_LOOKUP_BYTES = 2**19
 MIN_ROWS_PER_WRITER = 250_000
 MAX_CONCURRENT_JOBS = 4
 
@@ -48,14 +51,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A place for the output of a job that was given none. It is logged, since nobody could find it otherwise."""
-    folder = _unused_path(spark, purpose)
+    folder = f"{shared_folder(spark)}/footcast/{purpose}-{uuid.uuid4().hex}"
     logger.info("writing %s to %s", purpose, folder)
     return folder
 
 
 def save_table(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet and return the stored table."""
-    rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    rows.write.options(**WHOLE_FOLDER).parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -64,10 +67,8 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 
     The table outlives any executor, and is removed when the application ends.
     """
-    folder = _unused_path(rows.sparkSession, purpose)
-    stored = save_table(rows, folder, partition_by=partition_by)
-    Storage(rows.sparkSession).remove_at_exit(folder)
-    return stored
+    folder = Storage(rows.sparkSession).new_scratch_folder(f"{shared_folder(rows.sparkSession)}/footcast", purpose)
+    return save_table(rows, folder, mode="append", partition_by=partition_by)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -100,6 +101,16 @@ def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark a stored list, such as the groups, for broadcast if its files are small; otherwise leave the join to Spark.
+
+    Such a list has so few keys that shuffling the facts by them would overload a few tasks.
+    """
+    files, storage = table.inputFiles(), Storage(table.sparkSession)
+    sizes_so_far = accumulate(storage.size(unquote(path)) for path in files)
+    return F.broadcast(table) if files and all(size <= MAX_LOOKUP_BYTES for size in sizes_so_far) else table
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join's side for a shuffle. Spark would take generated or well-compressed rows for far smaller ones."""
     return rows.hint("merge")
@@ -135,9 +146,5 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [future.result() for future in futures]
 
 
-def _unused_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/footcast/{purpose}-{uuid.uuid4().hex}"
-
-
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -8,9 +8,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
 SETTINGS_FILE = "_settings.json"
 
+# Writer options for a folder that is replaced as a whole and marked as finished, whatever the cluster's defaults are.
+WHOLE_FOLDER = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Storage:
     """The session's Hadoop file systems, for the metadata that lies beside the data."""
@@ -31,8 +33,8 @@ class Storage:
         return file_system.exists(location)
 
     def is_finished(self, folder: str) -> bool:
-        """Whether the job that wrote a folder got as far as its commit."""
-        return self.exists(f"{folder}/{SUCCESS_MARKER}")
+        """Whether the job that wrote a folder, with the options ``WHOLE_FOLDER``, got as far as its commit."""
+        return self.exists(f"{folder}/_SUCCESS")
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
@@ -76,10 +78,13 @@ class Storage:
         if not file_system.rename(draft, location):
             self._rename_over(file_system, draft, location)
 
-    def remove_at_exit(self, scratch_folder: str) -> None:
-        """Have a folder that this run has just created removed when the application ends."""
-        file_system, location = self._locate(scratch_folder)
+    def new_scratch_folder(self, parent: str, purpose: str) -> str:
+        """Create an empty folder with a name of its own, which is removed again when the application ends."""
+        folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        file_system, location = self._locate(folder)
+        file_system.mkdirs(location)
         file_system.deleteOnExit(location)
+        return folder
 
     def claim(self, folder: str, settings: dict[str, Any]) -> None:
         """Tie a folder to the settings of the first run that used it, so that a restart cannot mix two runs."""

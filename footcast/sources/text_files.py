@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footcast.functions.numbers import zero_if_null
-from footcast.runtime import materialize, union_by_name
+from footcast.runtime import broadcast_if_small, materialize, union_by_name
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -29,11 +29,12 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
     lines = materialize(pieces.withColumn("line_id", F.monotonically_increasing_id()), "lines")
     earlier = Window.partitionBy(file_key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
+    shifts = materialize(
         lines.groupBy(*file_key, "piece")
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id"))
-        .withColumn("shift", zero_if_null(F.sum("lines").over(earlier)) - F.col("first_id") + 1)
+        .withColumn("shift", zero_if_null(F.sum("lines").over(earlier)) - F.col("first_id") + 1),
+        "line-shifts",
     )
-    return lines.join(shifts, [*file_key, "piece"]).select(
+    return lines.join(broadcast_if_small(shifts, shifts.count()), [*file_key, "piece"]).select(
         "line_id", *file_key, (F.col("line_id") + F.col("shift")).alias("line_no"), "line"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.runtime import local_table
-from footcast.sources.storage import Storage
+from footcast.sources.storage import WHOLE_FOLDER, Storage
 
 
 class BatchFolder:
@@ -17,7 +17,7 @@ class BatchFolder:
         self._storage = Storage(spark)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.folder}/batch_id={batch_id}", mode="overwrite")
+        rows.write.options(**WHOLE_FOLDER).parquet(f"{self.folder}/batch_id={batch_id}", mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before some batch."""

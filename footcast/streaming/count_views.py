@@ -14,6 +14,7 @@ from footcast.operators import drift
 from footcast.operators.accuracy import error_summary
 from footcast.operators.cells import absolute_error, latest_reports, model_spans, paired_cells
 from footcast.period import Period
+from footcast.runtime import as_lookup
 from footcast.sources.dated_table import DatedTable
 from footcast.sources.report_log import ReportLog
 from footcast.sources.warehouse import SCHEMAS, Warehouse
@@ -67,7 +68,7 @@ class ShiftTimeline(CountView):
     def derive(self, touched: list[date]) -> DataFrame:
         return (
             latest_reports(self.log.read(touched))
-            .join(self.tables["target_groups"], "target_group_id")
+            .join(as_lookup(self.tables["target_groups"]), "target_group_id")
             .fillna(0, "num_tracking")
             .groupBy("provider_id", "calendar_dt")
             .agg(*drift.timeline_totals(defaults.OLDER_FROM_AGE, defaults.UNKNOWN_GROUP))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footcast.sources.storage import Storage
+from footcast.sources.storage import WHOLE_FOLDER, Storage
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 
 _FILES_PER_BATCH = 4
@@ -49,7 +49,8 @@ def catch_up(*jobs: DataStreamWriter) -> None:
 
 def _cut_into_files(rows: DataFrame, folder: str, num_files: int) -> None:
     """Streams read the oldest file first, so the files are dated to keep the rows in their order of arrival."""
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / num_files)).parquet(folder, mode="overwrite")
+    rows_per_file = math.ceil(rows.count() / num_files)
+    rows.write.options(maxRecordsPerFile=rows_per_file, **WHOLE_FOLDER).parquet(folder, mode="overwrite")
     storage, now = Storage(rows.sparkSession), time.time()
     for age, name in enumerate(reversed(storage.names(folder))):
         storage.set_modified(f"{folder}/{name}", now - age)

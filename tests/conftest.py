@@ -17,8 +17,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        # A zone far from UTC, so that anything that depends on it by mistake shows.
+        # Settings that clusters differ in get unusual values, so that anything that depends on them by mistake shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

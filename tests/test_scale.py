@@ -14,6 +14,7 @@ from footcast.operators.series import store_days
 from footcast.plans import (
     accuracy,
     accuracy_sql,
+    drift,
     extracts,
     extracts_sql,
     grid,
@@ -99,11 +100,29 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(runtime, "MAX_LOOKUP_BYTES", 0)
     result = job(spark, awkward)
     assert_matches_sql(result, awkward, sql)
     assert "Broadcast" not in physical_plan(result)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.weekly_model_comparison,
+        reports.forecast_distribution,
+        accuracy.model_error_by_segment,
+        drift.shift_date_detection,
+        drift.share_corrected_forecast,
+        grid.imputed_predictions,
+    ],
+)
+def test_facts_are_never_shuffled_by_their_few_groups(spark, awkward, configure, job):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(job(spark, awkward))
+    assert not re.search(r"hashpartitioning\((provider_id#\w+, )?target_group_id#\w+, \d+\)", plan)
+
+
 def test_too_many_models_for_one_row_give_the_same_scores(spark, awkward, monkeypatch):
     monkeypatch.setattr(cells, "MAX_MODELS_SIDE_BY_SIDE", 1)
     assert_matches_sql(accuracy.model_error_by_segment(spark, awkward), awkward, accuracy_sql.MODEL_ERROR_BY_SEGMENT)
