@@ -35,7 +35,7 @@ PRIOR_CELLS = 5.0
 
 _WEEKDAY_FLAGS = [f"weekday_{index}" for index in WEEKDAYS]
 _DAY_INPUTS = [*SEASONS, *_WEEKDAY_FLAGS]
-_HIDDEN_UNITS, _EPOCHS = 12, 200
+_HIDDEN_UNITS, _EPOCHS = 8, 200
 _MIN_DAY_FACTOR = 0.05
 
 _POI_SCHEMA = "poi_id bigint, provider_id bigint, level double, own_group_factor map<bigint, double>"

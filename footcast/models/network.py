@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footcast.sources.storage import Storage
 
 # Beyond this many weights the generated code gets too long for the JVM to compile well.
-MAX_INLINED_WEIGHTS = 200
+MAX_INLINED_WEIGHTS = 120
 
 
 @dataclass(frozen=True, eq=False)

@@ -29,7 +29,7 @@ from footcast.sources.model_table import check_model_name, publish_model
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
 
-HIDDEN_UNITS = 16
+HIDDEN_UNITS = 10
 EPOCHS = 150
 
 # A closed day more than a week away, or a run of more than four, has no further effect worth learning.

@@ -81,7 +81,7 @@ class DatedTable:
         self.spark, self.folder, self.schema = spark, folder, schema
         self.date_column, self.blocks = date_column, blocks
         self.columns = StructType.fromDDL(schema).names
-        self._storage = Storage(spark)
+        self._storage, self._staged = Storage(spark), f"{folder}/_staged"
         self._stored_blocks()
 
     def is_empty(self) -> bool:
@@ -89,6 +89,8 @@ class DatedTable:
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period; only that period's partitions are opened."""
+        if self._has_pending_change():
+            raise RuntimeError(f"a change to {self.folder} was stopped halfway; run it again or call recover()")
         if period is None:
             return self.read_blocks(self._stored_blocks())
         return self.read_blocks(self.blocks.starts(period)).where(period.holds(self.date_column))
@@ -132,15 +134,17 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish a change that was stopped while its partitions were being swapped in."""
-        state = f"{self.folder}/_staged/state.json"
-        if self._storage.read_json(state, default={"pending": False})["pending"]:
-            self.write_blocks(self.spark.read.schema(self.schema).parquet(f"{self.folder}/_staged/rows"))
-            self._storage.write_json(state, {"pending": False})
+        if self._has_pending_change():
+            self.write_blocks(self.spark.read.schema(self.schema).parquet(f"{self._staged}/rows"))
+            self._storage.write_json(f"{self._staged}/state.json", {"pending": False})
+
+    def _has_pending_change(self) -> bool:
+        return self._storage.read_json(f"{self._staged}/state.json", default={"pending": False})["pending"]
 
     def _rewrite(self, rows: DataFrame) -> None:
         """Write blocks that are computed from the table itself, by way of a copy that outlives a failed swap."""
-        rows.write.parquet(f"{self.folder}/_staged/rows", mode="overwrite")
-        self._storage.write_json(f"{self.folder}/_staged/state.json", {"pending": True})
+        rows.write.parquet(f"{self._staged}/rows", mode="overwrite")
+        self._storage.write_json(f"{self._staged}/state.json", {"pending": True})
         self.recover()
 
     def _stored_blocks(self) -> set[date]:

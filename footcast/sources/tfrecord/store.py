@@ -58,17 +58,11 @@ class ExampleStore:
         if not self._state().get("complete", True):
             raise RuntimeError(f"the shards in {self.folder} are only partly in place; write them again")
         files, root = self._files, self._root
-        sizes = {
-            f"{folder}/{found.base_name}": found.size
-            for folder in dict.fromkeys(map(mode_folder, modes))
-            for found in files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-            if found.is_file and not found.base_name.startswith(("_", "."))
-        }
 
         def open_shard(path: str) -> BinaryIO:
             return io.BufferedReader(files.open_input_file(f"{root}/{path}"), _READ_BUFFER_BYTES)
 
-        return read_file_records(self.spark, sizes, open_shard, self.schema())
+        return read_file_records(self.spark, self._shard_sizes(modes), open_shard, self.schema())
 
     def write(self, examples: DataFrame, schema: ExampleSchema, mode: Column, shard_bytes: int = SHARD_BYTES) -> None:
         """Store rows as the shards of their ``mode``, in place of those of an earlier run.
@@ -76,6 +70,9 @@ class ExampleStore:
         Tasks write into a staging folder and report their files. Only reported files are moved into place, and only
         once all tasks have succeeded, so retried or duplicated tasks and failed jobs leave no trace.
         """
+        own = {_shard_path(name, number) for name, count in self._shard_counts().items() for number in range(count)}
+        if self._shard_sizes(MODES).keys() - own:
+            raise ValueError(f"{self.folder} holds shards from elsewhere, which would be read with the new ones")
         typed = (F.col(feature.column).cast(feature.spark_type) for feature in schema.features)
         rows = examples.select(F.when(mode == "train", "train").otherwise("test").alias("_mode"), *typed)
         staging = f"{self._root}/_staging-{uuid.uuid4().hex}"
@@ -89,12 +86,12 @@ class ExampleStore:
     def _publish(self, staged: list[Row], schema: ExampleSchema) -> None:
         """Move staged files onto numbered names. Numbers that only an earlier run needed become empty shards."""
         sources = {mode: [row.path for row in staged if row.mode == mode] for mode in MODES}
-        earlier = self._state().get("shards", {})
+        earlier = self._shard_counts()
         counts = {mode: max(len(sources[mode]), earlier.get(mode, 0)) for mode in MODES}
         self._storage.write_json(f"{self.folder}/{_STATE_FILE}", {"complete": False, "shards": counts})
 
         def place(mode: str, number: int) -> None:
-            target = f"{self._root}/{mode_folder(mode)}/{mode}_part-{number:06d}"
+            target = f"{self._root}/{_shard_path(mode, number)}"
             if number < len(sources[mode]):
                 self._files.move(sources[mode][number], target)
             else:
@@ -107,10 +104,26 @@ class ExampleStore:
         schema.save(self._storage, self.folder)
         self._storage.write_json(f"{self.folder}/{_STATE_FILE}", {"complete": True, "shards": counts})
 
+    def _shard_sizes(self, modes: Iterable[str]) -> dict[str, int]:
+        return {
+            f"{folder}/{found.base_name}": found.size
+            for folder in dict.fromkeys(map(mode_folder, modes))
+            for found in self._files.get_file_info(fs.FileSelector(f"{self._root}/{folder}", allow_not_found=True))
+            if found.is_file and not found.base_name.startswith(("_", "."))
+        }
+
+    def _shard_counts(self) -> dict[str, int]:
+        """How many numbered shards of each mode earlier runs have written."""
+        return self._state().get("shards", {})
+
     def _state(self) -> dict:
         return self._storage.read_json(f"{self.folder}/{_STATE_FILE}", default={})
 
 
+def _shard_path(mode: str, number: int) -> str:
+    return f"{mode_folder(mode)}/{mode}_part-{number:06d}"
+
+
 def _stage_shards(
     files: fs.FileSystem,
     staging: str,

@@ -3,6 +3,7 @@ from pyspark.sql import SparkSession
 
 from footcast.runtime import SESSION_SETTINGS
 from tests.awkward import awkward_tables
+from tests.patterned import patterned_tables
 from tests.support import sample_data, write_warehouse
 
 
@@ -39,6 +40,11 @@ def awkward(spark, tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def patterned(spark, tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("patterned"), **patterned_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("empty"))

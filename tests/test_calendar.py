@@ -172,6 +172,8 @@ def test_an_upsert_that_lost_a_partition_is_finished_by_the_next_change(spark, t
     # The swap had got as far as removing the old files.
     for name in data_files(table.folder):
         (tmp_path / "table" / name).unlink()
+    with pytest.raises(RuntimeError, match="stopped halfway"):
+        table.read()
 
     table.upsert(frame(spark, schema, [(much_later, 1, 30)]), ["calendar_dt", "store"])
     assert rows_of(table.read()) == [(monday, 1, 10), (tuesday, 1, 21), (much_later, 1, 30)]

@@ -1,13 +1,16 @@
 """Reading census files, and fitting, saving and applying the feature transform."""
 
 import random
+import string
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.ml import Pipeline
 
 from footcast.feature_spec import FeatureSpec
+from footcast.functions.text import repair_delimiters
 from footcast.models.feature_transform import FeatureTransform
 from footcast.operators import vocabulary
 from footcast.plans import census, census_sql
@@ -57,6 +60,13 @@ def test_text_files_become_shards_and_a_rerun_doubles_nothing(spark, tmp_path, o
     assert vocabulary_files(f"{out}/transform")["education"] == ["Masters", "HS-grad"]
 
 
+def test_repairing_delimiters_strips_every_field_and_nothing_else(spark):
+    lines = ["".join(letters) for size in range(6) for letters in product("a, \t\x0b\u00a0", repeat=size)]
+    rows = frame(spark, "line string", [(line,) for line in lines])
+    expected = {line: ",".join(field.strip(string.whitespace) for field in line.split(",")) for line in lines}
+    assert dict(rows_of(rows.select("line", repair_delimiters(rows.line)))) == expected
+
+
 def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "700")
     configure("spark.sql.files.openCostInBytes", "1")

@@ -165,6 +165,13 @@ def test_a_task_that_fails_halfway_and_is_retried_doubles_no_example(spark, out)
     assert rows_of(good_records(store.read()).select("id")) == [(n,) for n in range(60_000)]
 
 
+def test_shards_are_not_rewritten_beside_their_originals(spark, awkward_files):
+    originals = shard_files(awkward_files)
+    with pytest.raises(ValueError, match="shards from elsewhere"):
+        examples.example_shard_rewrite(spark, work_dir=awkward_files, output_dir=awkward_files)
+    assert shard_files(awkward_files) == originals
+
+
 def test_shards_that_are_only_partly_in_place_are_not_read(spark, out):
     store = ExampleStore(spark, out)
     with stopping_at(ExampleSchema, "save", lambda *_: True):
@@ -174,14 +181,16 @@ def test_shards_that_are_only_partly_in_place_are_not_read(spark, out):
         store.read()
 
 
-def test_from_lines_to_csv_and_a_restart_that_only_samples(spark, sample, out):
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_from_lines_to_csv_and_a_restart_that_only_samples(spark, request, tables, out):
+    data_dir = request.getfixturevalue(tables)
     train_sql = f"SELECT * EXCLUDE (line_id, dataset) REPLACE (label[1] AS label) FROM ({census_sql.CENSUS_PREPROCESS})"
-    train = [tuple(row.values()) for row in run_sql(sample, f"{train_sql} WHERE dataset = 'train'").to_pylist()]
-    sampled = rows_of(examples.census_to_sampled_csv(spark, sample, output_dir=out))
+    train = [tuple(row.values()) for row in run_sql(data_dir, f"{train_sql} WHERE dataset = 'train'").to_pylist()]
+    sampled = rows_of(examples.census_to_sampled_csv(spark, data_dir, output_dir=out))
     assert Counter(sampled) <= Counter(train)
     assert abs(len(sampled) - len(train) / 10) <= 3 + 1.8 * math.sqrt(len(train))
     assert_csv_holds(out, sampled)
 
     shards = data_files(f"{out}/train_transformed")
-    assert rows_of(examples.census_to_sampled_csv(spark, sample, sample_size=0, output_dir=out)) == sorted(train)
+    assert rows_of(examples.census_to_sampled_csv(spark, data_dir, sample_size=0, output_dir=out)) == sorted(train)
     assert data_files(f"{out}/train_transformed") == shards

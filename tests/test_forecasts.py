@@ -1,4 +1,4 @@
-"""The forecasters, against row-by-row calculations and by their accuracy on held-out days."""
+"""The daily forecasters, by their accuracy on held-out days, and their training data."""
 
 import json
 from functools import partial
@@ -7,57 +7,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from footcast.functions.seasons import SEASONS
 from footcast.keys import POI_KEY
-from footcast.models import training, training_set
-from footcast.models.group_series import restate_labels, share_changes
-from footcast.models.network import Network
 from footcast.plans import forecasts, holiday_forecasts, hourly_forecasts, training_data, transfer
-from footcast.plans.grid_sql import ACTUALS, CELL, WAREHOUSE, grid
 from footcast.plans.holidays_sql import SERIES
-from footcast.plans.seasons_sql import four_seasons
-from footcast.sources.storage import Storage
-from footcast.sources.warehouse import SCHEMAS, Warehouse
-from tests.awkward import GROUPS
-from tests.support import assert_matches_sql, day, days, rows_of, run_sql, stopping_at, table_rows, write_warehouse
-
-HIDDEN_WEIGHTS = np.sin(np.outer([1, 2, 3, 4], [1, 2, 3, 4, 5]))
-OUTPUT_WEIGHTS = np.cos([1, 2, 3, 4, 5])
-
-
-def labelled(is_train="dataset = 'train'"):
-    return f"""(
-    WITH {SERIES}
-    SELECT *, customers / avg(customers) FILTER ({is_train}) OVER (PARTITION BY poi_id, provider_id) AS label
-    FROM series JOIN {four_seasons()} USING (calendar_dt)
-    WHERE customers > 0 QUALIFY label IS NOT NULL)"""
-
-
-TEST_LABELS = f"SELECT poi_id, provider_id, calendar_dt, label FROM {labelled()} WHERE dataset = 'test'"
-
-
-def pandas_of(table) -> pd.DataFrame:
-    return (table.toArrow() if hasattr(table, "toArrow") else table).to_pandas(date_as_object=False)
-
-
-def mse(first, second) -> float:
-    return float(np.mean(np.asarray(first - second) ** 2))
-
-
-def with_later_counts_tripled(data_dir, folder, table, date_at, count_at, since):
-    tables = {name: table_rows(data_dir, name) for name in SCHEMAS}
-    tables[table] = [
-        (*row[:count_at], row[count_at] * 3, *row[count_at + 1 :]) if row[count_at] and row[date_at] >= since else row
-        for row in reversed(tables[table])
-    ]
-    return write_warehouse(folder, **tables)
-
-
-def predictions_of(result, *names):
-    keys = [name for name, kind in result.dtypes if kind != "double" and name not in ("customers", "num_tracking")]
-    return np.array([row[len(keys) :] for row in rows_of(result.select(*keys, *names))])
+from tests.forecasting import TEST_LABELS, labelled, mse, pandas_of, predictions_of, with_later_counts_tripled
+from tests.support import assert_matches_sql, day, rows_of, run_sql, table_rows, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -66,73 +21,6 @@ def other_test_labels(sample, tmp_path_factory):
     return with_later_counts_tripled(sample, folder, "daily_customers", 2, 3, day("2022-03-01"))
 
 
-def test_the_gradient_is_the_slope_of_the_error():
-    rng, network = np.random.default_rng(0), Network.random([3, 4, 3, 2], seed=2)
-    data = training_set.Examples(rng.normal(size=(20, 3)), rng.normal(size=(20, 2)), rng.random(20), rng.random(20))
-
-    def error(change):
-        return training.error_and_gradient(network.with_weights(network.weights + change), data)[0]
-
-    slopes = [(error(step) - error(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
-    np.testing.assert_allclose(training.error_and_gradient(network, data)[1], slopes, atol=1e-7)
-    retrained, _ = training.train(network, data, epochs=5, rate=0.1, frozen_layers=2)
-    assert [np.array_equal(*pair) for pair in zip(network.layers, retrained.layers)] == [True, True, False]
-
-
-def test_training_on_the_cluster_equals_training_in_memory(spark, monkeypatch):
-    rows = spark.range(3000).selectExpr("id % 50 AS x", "id % 7 AS y", "sin(id % 50 / 9) + id % 7 + id % 3 AS label")
-    condensed = training_set.condense(rows, ["x", "y"])
-    in_memory = training_set.training_set(condensed, ["x", "y"])
-    monkeypatch.setattr(training_set, "MAX_IN_MEMORY_VALUES", 100)
-    on_cluster = training_set.training_set(condensed.repartition(3), ["x", "y"])
-    assert isinstance(on_cluster, training_set.DistributedExamples)
-
-    (near, near_errors), (far, far_errors) = (training.fit(data, [4], 4, seed=1) for data in (in_memory, on_cluster))
-    np.testing.assert_allclose(far.weights, near.weights, rtol=1e-7)
-    row_by_row = near.score(rows, ["x", "y"], "guess").agg(F.avg((F.col("guess") - F.col("label")) ** 2)).first()[0]
-    assert far_errors == pytest.approx(near_errors) and near_errors[-1] == pytest.approx(row_by_row)
-
-
-@pytest.mark.parametrize("max_inlined", [0, 1000])
-def test_both_ways_of_scoring_equal_the_network(spark, monkeypatch, max_inlined):
-    monkeypatch.setattr("footcast.models.network.MAX_INLINED_WEIGHTS", max_inlined)
-    network = Network.random([2, 5, 4, 3], seed=4)
-    scored = rows_of(network.score_all(spark.range(40).selectExpr("id / 9 AS x", "cos(id) AS y"), ["x", "y"], "z"))
-    expected = network.activations(np.array([row[:2] for row in scored]))[-1]
-    np.testing.assert_allclose([row[2] for row in scored], expected, rtol=1e-12)
-
-
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_the_training_curve_equals_adam_on_the_single_rows(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    rows = pandas_of(run_sql(data_dir, f"FROM {labelled()}"))
-    x, y, is_train = rows[SEASONS].to_numpy(), rows.label.to_numpy(), (rows.dataset == "train").to_numpy()
-    weights = np.concatenate([HIDDEN_WEIGHTS.ravel(), [0.1] * 5, OUTPUT_WEIGHTS, [1]])
-    mean, square, expected = 0, 0, []
-    for epoch in range(101):
-        hidden = np.maximum(0, x @ weights[:20].reshape(4, 5) + weights[20:25])
-        errors = hidden @ weights[25:30] + weights[30] - y
-        expected.append((epoch, mse(errors[is_train], 0), mse(errors[~is_train], 0)))
-        outer = 2 * errors * is_train / is_train.sum()
-        inner = np.outer(outer, weights[25:30]) * (hidden > 0)
-        gradient = np.concatenate([(x.T @ inner).ravel(), inner.sum(axis=0), outer @ hidden, [outer.sum()]])
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        weights -= 0.01 * mean / (1 - 0.9 ** (epoch + 1)) / (np.sqrt(square / (1 - 0.999 ** (epoch + 1))) + 1e-7)
-    np.testing.assert_allclose(rows_of(forecasts.forecaster_training_curve(spark, data_dir)), expected, rtol=1e-8)
-
-
-def test_stopped_training_resumes_from_its_last_saved_epoch(spark, sample, out, monkeypatch):
-    unbroken = rows_of(forecasts.forecaster_training_curve(spark, sample))
-    with stopping_at(training.Adam, "step", lambda state, *_: state.epoch == 47):
-        forecasts.forecaster_training_curve(spark, sample, output_dir=out)
-
-    steps, step = [], training.Adam.step
-    monkeypatch.setattr(training.Adam, "step", lambda state, *args: steps.append(state.epoch) or step(state, *args))
-    np.testing.assert_allclose(rows_of(forecasts.forecaster_training_curve(spark, sample, output_dir=out)), unbroken)
-    np.testing.assert_allclose(rows_of(forecasts.forecaster_training_curve(spark, sample, output_dir=out)), unbroken)
-    assert steps == list(range(40, 100))
-
-
 def test_the_seasonal_forecast_beats_a_flat_one_and_can_be_scored_again(spark, sample, other_test_labels, out):
     result = forecasts.seasonal_forecast(spark, sample, output_dir=out)
     assert_matches_sql(result.drop("prediction"), sample, TEST_LABELS)
@@ -147,6 +35,14 @@ def test_the_seasonal_forecast_beats_a_flat_one_and_can_be_scored_again(spark, s
     np.testing.assert_allclose(predictions_of(again, "prediction"), predictions_of(result, "prediction"))
 
 
+def test_the_seasonal_forecast_learns_a_wave_through_odd_rows(spark, patterned):
+    result = forecasts.seasonal_forecast(spark, patterned)
+    assert_matches_sql(result.drop("prediction"), patterned, TEST_LABELS)
+    rows = pandas_of(result)
+    assert mse(rows.label, rows.prediction) <= 0.05 * mse(rows.label, 1)
+    assert (rows.groupby("calendar_dt").prediction.nunique() == 1).all()
+
+
 def test_the_seasonal_forecast_of_a_noisy_wave_nears_the_noise(spark, tmp_path):
     dates = pd.date_range("2020-01-01", "2022-12-30").date
     turn = 2 * np.pi * np.array([(date.toordinal() + 230) % 365 for date in dates]) / 365
@@ -213,22 +109,26 @@ def test_every_store_with_customers_gets_a_published_forecast(spark, awkward):
     assert np.isfinite(rows.prediction).all() and ((rows.prediction > 0) != rows.is_closed).all()
 
 
-def test_the_prior_search_reports_the_errors_of_the_single_rows(spark, sample):
-    priors = {row[:2]: row[2:] for row in rows_of(forecasts.season_prior_search(spark, sample))}
-    rows = pandas_of(forecasts.seasonal_forecast(spark, sample, epochs=300))
+@pytest.mark.parametrize("tables", ["sample", "patterned"])
+def test_the_prior_search_reports_the_errors_of_the_single_rows(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    priors = {row[:2]: row[2:] for row in rows_of(forecasts.season_prior_search(spark, data_dir))}
+    rows = pandas_of(forecasts.seasonal_forecast(spark, data_dir, epochs=300))
     assert priors[4, 2][1] == pytest.approx(mse(rows.label, rows.prediction))
     (best,) = [test_mse for _, test_mse, is_best in priors.values() if is_best]
     # Two seasons are too few for a year with two peaks.
     assert best == min(test_mse for _, test_mse, _ in priors.values()) < 0.9 * priors[2, 3][1]
 
 
-def test_both_networks_fit_a_short_history(spark, sample):
-    result = forecasts.short_history_forecast(spark, sample)
+@pytest.mark.parametrize("tables", ["sample", "patterned"])
+def test_both_networks_fit_a_short_history(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = forecasts.short_history_forecast(spark, data_dir)
     is_train = "calendar_dt BETWEEN '2020-01-01' AND '2020-10-31'"
     sql = f"""
     SELECT poi_id, provider_id, calendar_dt, if({is_train}, 'train', 'test') AS dataset, label FROM {labelled(is_train)}
     WHERE {is_train} OR (calendar_dt > '2020-10-31' AND month(calendar_dt) >= 11)"""
-    assert_matches_sql(result.drop("prediction_components", "prediction_seasonal"), sample, sql)
+    assert_matches_sql(result.drop("prediction_components", "prediction_seasonal"), data_dir, sql)
     train = pandas_of(result).query("dataset == 'train'")
     for name in ("prediction_components", "prediction_seasonal"):
         assert mse(train.label, train[name]) <= 0.9 * mse(train.label, 1)
@@ -251,141 +151,6 @@ def test_batches_shuffle_train_days_only_locally(spark, awkward, tmp_path):
     assert rows_of(training_data.shuffle_batches(spark, reordered)) == rows_of(result)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_each_refitted_output_layer_is_the_penalised_least_squares_fit(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    sql = f"""
-    WITH {ACTUALS} FROM actuals JOIN {four_seasons("SELECT DISTINCT calendar_dt FROM trackings")} USING (calendar_dt)
-    WHERE num_tracking IS NOT NULL AND calendar_dt BETWEEN '2022-04-21' AND '2022-05-29'"""
-    pois = list(pandas_of(run_sql(data_dir, sql)).groupby(POI_KEY))
-    layers = rows_of(transfer.last_layer_refit(spark, data_dir))
-    for (*key, count, bias, weights), (poi, cells) in zip(layers, pois, strict=True):
-        design = np.column_stack([np.maximum(0, cells[SEASONS].to_numpy() @ HIDDEN_WEIGHTS + 0.1), np.ones(len(cells))])
-        best = np.linalg.lstsq(np.vstack([design, np.eye(5, 6)]), np.append(cells.num_tracking, OUTPUT_WEIGHTS))[0]
-        assert (*key, count) == (*poi, len(cells))
-        np.testing.assert_allclose([*weights, bias], best, rtol=1e-8)
-
-
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_the_refit_takes_the_new_mix_and_keeps_the_yearly_pattern(spark, request, tables, out):
-    data_dir = request.getfixturevalue(tables)
-    result = transfer.transfer_refit(spark, data_dir, output_dir=out)
-    labels = f"""
-    WITH {ACTUALS}
-    SELECT calendar_dt, target_group_id, coalesce(sum(num_tracking), 0) / any_value(pois) AS label
-    FROM (SELECT target_group_id, DATE '2021-01-01' + unnest(range(1095))::INT AS calendar_dt FROM target_groups)
-    LEFT JOIN actuals USING (calendar_dt, target_group_id)
-    LEFT JOIN (SELECT calendar_dt, count(DISTINCT (poi_id, provider_id)) AS pois FROM trackings GROUP BY 1)
-        USING (calendar_dt)
-    GROUP BY 1, 2"""
-    assert_matches_sql(result.select("calendar_dt", "target_group_id", "label"), data_dir, labels)
-
-    rows = pandas_of(result)
-    history = rows[rows.calendar_dt < "2022-04-21"].dropna()
-    group_means = history.groupby("target_group_id").label.transform("mean")
-    assert mse(history.label, history.prediction_base) < mse(history.label, group_means)
-    refit_days = rows[rows.calendar_dt.between("2022-04-21", "2022-05-29")]
-    recent = refit_days.groupby("target_group_id").sum(numeric_only=True)
-    shares = 100 * recent / recent.sum()
-    assert (shares.label - shares.prediction_transfer).abs().max() <= 0.5
-    totals = rows[rows.calendar_dt >= "2023-01-01"].groupby("calendar_dt").sum()
-    assert totals.prediction_base.corr(totals.prediction_transfer) >= 0.9
-    assert 0.5 <= totals.prediction_transfer.std() / totals.prediction_base.std() <= 2
-
-    base, refitted = (Network.load(Storage(spark), out, name) for name in ("base", "transfer"))
-    assert [np.array_equal(*pair) for pair in zip(base.layers, refitted.layers)] == [True, False]
-    saved = spark.read.parquet(f"{out}/daily_predictions").groupBy("model_name").count()
-    assert rows_of(saved) == [("base", len(rows)), ("transfer", len(rows))]
-
-
-def test_counts_after_the_refit_weeks_affect_neither_network(spark, sample, tmp_path):
-    changed = with_later_counts_tripled(sample, tmp_path, "trackings", 0, 5, day("2022-05-30"))
-    results = (transfer.transfer_refit(spark, data_dir) for data_dir in (sample, changed))
-    np.testing.assert_allclose(*(predictions_of(rows, "prediction_base", "prediction_transfer") for rows in results))
-
-
-def test_the_depth_search_recommends_the_best_depth_that_keeps_the_pattern(spark, sample):
-    depths = pandas_of(transfer.transfer_depth_search(spark, sample))
-    assert depths.layers_retrained.tolist() == [0, 1, 2, 3, 4]
-    assert depths.seasonality_corr[0] == pytest.approx(1) and (depths.refit_mse[1:] < depths.refit_mse[0]).all()
-    (best,) = depths[depths.is_recommended].itertuples()
-    assert best.keeps_seasonality and best.holdout_mse == depths[depths.keeps_seasonality].holdout_mse.min()
-    assert best.share_distance < depths.share_distance[0]
-
-
-def test_every_remedy_takes_the_new_mix_but_new_data_alone_loses_the_seasons(spark, tmp_path):
-    # A yearly wave of people, of whom group 3 makes up a fifth before the shift and half after it.
-    trackings = []
-    for date in days("2021-01-01", "2022-08-31"):
-        people = 1000 + 400 * np.cos(2 * np.pi * date.timetuple().tm_yday / 365)
-        older = 0.5 if date >= day("2022-04-21") else 0.2
-        for group, share in ((1, 1 - older), (3, older)):
-            trackings.append((date, 8, 1, 6, group, round(people * share), pd.Timestamp(date)))
-    data_dir = write_warehouse(tmp_path, trackings=trackings, target_groups=GROUPS)
-
-    remedies = pandas_of(transfer.shift_remedy_comparison(spark, data_dir)).set_index("remedy")
-    assert remedies.share_distance["none"] == pytest.approx(30, abs=1)
-    assert (remedies.share_distance.drop("none") < remedies.share_distance["none"]).all()
-    assert (remedies.share_distance.drop(["none", "new_data_only"]) < 1).all()
-    assert remedies.index[~remedies.keeps_seasonality].tolist() == ["new_data_only"]
-    (best,) = remedies[remedies.is_recommended].itertuples()
-    assert best.holdout_mse == remedies[remedies.keeps_seasonality].holdout_mse.min() < remedies.holdout_mse["none"]
-
-
-def test_restated_labels_take_the_new_shares_and_keep_their_totals():
-    def labelled_with(*labels):
-        return training_set.Examples(np.zeros((2, 1)), np.array(labels, float), np.ones(2), np.zeros(2))
-
-    before, after = labelled_with([30, 10, 0], [0, 0, 0]), labelled_with([1, 3, 0], [3, 1, 0])
-    changes = share_changes(before, after)
-    np.testing.assert_allclose(changes, [2 / 3, 2, 1])
-    np.testing.assert_allclose(restate_labels(changes, before).labels, [[20, 20, 0], [0, 0, 0]])
-
-
-def test_the_hourly_forecast_beats_the_mean_without_seeing_the_validation_counts(spark, sample, tmp_path):
-    result = hourly_forecasts.hourly_cell_forecast(spark, sample)
-    counted = f"WITH {ACTUALS} SELECT {CELL}, num_tracking FROM actuals WHERE num_tracking IS NOT NULL"
-    validated = f"{counted} AND calendar_dt BETWEEN '2022-03-15' AND '2022-03-30'"
-    assert_matches_sql(result.drop("prediction"), sample, validated)
-    rows = pandas_of(result)
-    mean = pandas_of(run_sql(sample, f"{counted} AND calendar_dt < '2022-03-15'")).num_tracking.mean()
-    assert (rows.num_tracking - rows.prediction).abs().mean() <= 0.9 * (rows.num_tracking - mean).abs().mean()
-
-    changed = with_later_counts_tripled(sample, tmp_path, "trackings", 0, 5, day("2022-03-15"))
-    again = hourly_forecasts.hourly_cell_forecast(spark, changed)
-    np.testing.assert_allclose(predictions_of(again, "prediction"), predictions_of(result, "prediction"), rtol=1e-6)
-
-
-@pytest.mark.parametrize("history", [[], [0, 0], [4, 4]], ids=["none", "zeros", "flat"])
-def test_unseen_pois_groups_and_hours_get_the_general_level(spark, tmp_path, history):
-    at = pd.Timestamp("2022-04-01")
-    cells = [(day("2022-03-01"), 8 + n, 1, 6, 1, count, at) for n, count in enumerate(history)]
-    cells += [(day("2022-03-15"), 8, 1, 6, 1, 9, at), (day("2022-03-30"), 23, 2, 7, 99, 9, at)]
-    result = hourly_forecasts.hourly_cell_forecast(spark, write_warehouse(tmp_path, trackings=cells))
-    assert pandas_of(result).prediction.tolist() == pytest.approx([max(history, default=0)] * 2)
-
-
-def test_publishing_covers_every_open_cell_and_replaces_only_its_own_model(spark, awkward, out):
-    validated = hourly_forecasts.hourly_cell_forecast(spark, awkward, output_dir=out).count()
-    settings = {"providers": [6], "output_dir": out}
-    hourly_forecasts.forecast_horizon_publish(spark, awkward, **settings)
-    summary = hourly_forecasts.forecast_horizon_publish(spark, awkward, through=day("2023-07-10"), **settings)
-
-    stored = Warehouse(spark, out)["predictions"]
-    published = stored.where("model_name = 'production'")
-    open_cells = f"WITH {WAREHOUSE} SELECT {CELL} FROM {grid('2023-01-01', '2023-07-10')} WHERE is_open = 1"
-    assert_matches_sql(published.drop("model_name", "prediction"), awkward, open_cells)
-    assert stored.count() - validated == pandas_of(summary).num_cells.sum() == published.where("prediction > 0").count()
-    # Since the shift, group 3 is counted about four times as often as the others.
-    people = pandas_of(summary).groupby("target_group_id").total_prediction.sum()
-    assert 3 < people[3] / people[1] < 5
-
-
-def test_a_model_name_cannot_lead_out_of_its_folder(spark, awkward, out):
-    with pytest.raises(ValueError, match="model name"):
-        hourly_forecasts.hourly_cell_forecast(spark, awkward, model_name="../other", output_dir=out)
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -404,7 +169,3 @@ def test_a_model_name_cannot_lead_out_of_its_folder(spark, awkward, out):
 )
 def test_no_data_gives_no_forecast(spark, empty, job):
     assert job(spark, empty).isEmpty()
-
-
-def test_no_data_gives_a_curve_without_errors(spark, empty):
-    assert rows_of(forecasts.forecaster_training_curve(spark, empty)) == [(epoch, None, None) for epoch in range(101)]
