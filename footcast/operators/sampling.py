@@ -24,16 +24,21 @@ _HISTOGRAM_BITS = 12
 
 def sample(rows: DataFrame, size: float, key: Sequence[str], seed: int) -> DataFrame:
     """All rows for a size of 0, that share of them for a size below 1, and otherwise that many."""
-    if size < 0 or (size > 1 and size != int(size)):
-        raise ValueError(f"a sample size is 0, a fraction below 1 or a whole number, got {size}")
+    _check_size(size)
     if size == 0:
         return rows
     return sample_fraction(rows, size, key, seed) if size < 1 else sample_fixed(rows, int(size), key, seed)
 
 
-def may_be_sampled(size: float, key: Sequence[str], seed: int) -> Column:
-    """A test that every row of ``sample`` passes. Dropping the others early does not change the sample."""
-    return uniform(seed, *key) < size if 0 < size < 1 else F.lit(True)
+def thin_out(rows: DataFrame, eligible: Column, size: float, key: Sequence[str], seed: int) -> DataFrame:
+    """In a single pass, drop eligible rows that a ``sample`` of them would not hold. All other rows stay."""
+    _check_size(size)
+    if size == 0 or size >= MAX_SORTED_ROWS:
+        return rows
+    if size < 1:
+        return rows.where(~eligible | (uniform(seed, *key) < size))
+    others_alone = rows.withColumn("_group", F.when(~eligible, F.struct(*key)))
+    return sample_per_group(others_alone, "_group", int(size), key, seed).drop("_group")
 
 
 def sample_fraction(rows: DataFrame, probability: float, key: Sequence[str], seed: int) -> DataFrame:
@@ -76,5 +81,10 @@ def sample_per_group(rows: DataFrame, group: str, size: int, key: Sequence[str],
     return top_per_group(rows, group, [_draw(seed, key), *key], size, "_place").drop("_place")
 
 
+def _check_size(size: float) -> None:
+    if size < 0 or (size > 1 and size != int(size)):
+        raise ValueError(f"a sample size is 0, a fraction below 1 or a whole number, got {size}")
+
+
 def _draw(seed: int, key: Sequence[str]) -> Column:
     return F.shiftrightunsigned(random_key(seed, *key), 64 - _DRAW_BITS)

@@ -46,8 +46,8 @@ def export_examples(
     output_dir = output_dir or fresh_folder(spark, "export")
     records, schema = stored_records(spark, data_dir, work_dir, [mode])
     # Decoding is the costly step, so what the sample and the counts need of it is stored once.
-    is_needed = (F.col("status") != tfrecord.GOOD) | sampling.may_be_sampled(sample_size, RECORD_KEY, seed)
-    records = materialize(records.where(is_needed), "records")
+    is_good = F.col("status") == tfrecord.GOOD
+    records = materialize(sampling.thin_out(records, is_good, sample_size, RECORD_KEY, seed), "records")
     chosen = flatten_features(sampling.sample(tfrecord.good_records(records), sample_size, RECORD_KEY, seed), schema)
     as_stored = chosen.select(schema.columns).toDF(*(feature.name for feature in schema.features))
 

@@ -32,6 +32,10 @@ class Storage:
         file_system, location = self._locate(path)
         return file_system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        file_system, location = self._locate(path)
+        return file_system.getFileStatus(location).isDirectory()
+
     def is_finished(self, folder: str) -> bool:
         """Whether the job that wrote a folder, with the options ``WHOLE_FOLDER``, got as far as its commit."""
         return self.exists(f"{folder}/_SUCCESS")

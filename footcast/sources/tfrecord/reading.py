@@ -33,8 +33,8 @@ GOOD, BAD_CHECKSUM, BAD_SCHEMA = "good", "bad_checksum", "bad_schema"
 ENDINGS = (CLEAN, BAD_LENGTH, CUT_OFF)
 STATUSES = (GOOD, BAD_CHECKSUM, BAD_SCHEMA, *ENDINGS)
 
-# Cutting a file means reading it twice, so only very large ones are cut. A table's contents are at hand anyway.
-FILE_PIECE_BYTES = 320 * 2**20
+# Cutting a file means reading it twice, so its pieces are large. A table's contents are at hand anyway.
+MIN_FILE_PIECE_BYTES, MAX_FILE_PIECE_BYTES = 16 * 2**20, 160 * 2**20
 TABLE_PIECE_BYTES = 2**20
 
 _BATCH_BYTES = 2**20
@@ -59,8 +59,12 @@ def read_table_records(shards: DataFrame, schema: ExampleSchema) -> DataFrame:
 def read_file_records(
     spark: SparkSession, sizes: Mapping[str, int], open_file: Callable[[str], BinaryIO], schema: ExampleSchema
 ) -> DataFrame:
-    """The records of files, given by path and size. Tasks stream them with ``open_file``; only offsets are shuffled."""
-    piece_bytes = FILE_PIECE_BYTES
+    """The records of files, given by path and size. Tasks stream them with ``open_file``; only offsets are shuffled.
+
+    A piece is about one core's share of all bytes, within limits, and only files of more than two pieces are cut.
+    """
+    all_bytes, cores = sum(sizes.values()), parallelism(spark)
+    piece_bytes = min(max(all_bytes // cores + 1, MIN_FILE_PIECE_BYTES), MAX_FILE_PIECE_BYTES)
 
     def pieces_of(shard: _Row) -> Iterator[_Row]:
         with open_file(shard["shard_path"]) as stream:
@@ -72,13 +76,13 @@ def read_file_records(
         return stream
 
     files = local_table(spark, "shard_path string, size bigint", shard_path=list(sizes), size=list(sizes.values()))
-    is_large = F.col("size") > piece_bytes
+    is_large = F.col("size") > 2 * piece_bytes
     pieces = files.where(~is_large).selectExpr(
         "shard_path", "0L AS offset", "size", "1L AS first_record_no", "true AS closes_shard"
     )
-    if any(size > piece_bytes for size in sizes.values()):
+    if any(size > 2 * piece_bytes for size in sizes.values()):
         pieces = pieces.unionByName(_flat_map(files.where(is_large), pieces_of, _PIECES))
-    tasks = max(min(len(sizes), parallelism(spark)), math.ceil(sum(sizes.values()) / piece_bytes), 1)
+    tasks = max(min(len(sizes), cores), math.ceil(all_bytes / piece_bytes), 1)
     return _read_pieces(pieces.repartition(tasks), open_piece, schema)
 
 
@@ -90,14 +94,15 @@ def good_records(records: DataFrame) -> DataFrame:
 def audit_shards(records: DataFrame) -> DataFrame:
     """One row per shard: its size, its good and bad records, and how it ends."""
     status = F.col("status")
-    closes_shard = status.isin(*ENDINGS)
+    # Aggregated by its number, since text among the aggregates would make Spark sort the records.
+    ending_no = F.array_position(F.lit(list(ENDINGS)), status).cast("int")
     return records.groupBy("shard_path").agg(
         total("num_bytes").alias("num_bytes"),
         F.count_if(status == GOOD).alias("good_records"),
         F.count_if(status == BAD_CHECKSUM).alias("bad_checksum"),
         F.count_if(status == BAD_SCHEMA).alias("bad_schema"),
-        F.max(F.when(closes_shard, status)).alias("ending"),
-        total("num_bytes", closes_shard).alias("unread_bytes"),
+        F.element_at(F.lit(list(ENDINGS)), F.max(ending_no)).alias("ending"),
+        total("num_bytes", ending_no > 0).alias("unread_bytes"),
     )
 
 

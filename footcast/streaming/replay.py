@@ -19,18 +19,20 @@ _FILES_PER_BATCH = 4
 def replay(tables: Warehouse, name: str, work_dir: str, batches: int, where: Column | None = None) -> DataFrame:
     """A table's rows, or those that meet a condition, as a stream of about ``batches`` batches.
 
-    A batch is made of whole files. A table with enough of them is streamed where it lies, and files that are added
-    later are picked up by the next run. A smaller one is first cut into more files, once, in the working folder.
+    A batch is made of whole files. A table that is a folder is streamed where it lies, and files that are added later
+    are picked up by the next run. One that is a single file is first cut into several, once, in the working folder.
     """
     if batches < 1:
         raise ValueError(f"a stream needs at least one batch, got {batches}")
     spark, where = tables.spark, F.lit(True) if where is None else where
-    storage, cut = Storage(spark), f"{work_dir}/replayed_{name}"
-    source, num_files = tables.path(name), len(tables[name].inputFiles())
-    if num_files < max(batches, 2) and not storage.is_finished(cut):
-        _cut_into_files(tables[name].where(where), cut, batches * _FILES_PER_BATCH)
-    if storage.is_finished(cut):
-        source, num_files = cut, len(storage.names(cut))
+    storage, source = Storage(spark), tables.path(name)
+    if storage.is_folder(source):
+        num_files = max(len(tables[name].inputFiles()), 1)
+    else:
+        source = f"{work_dir}/replayed_{name}"
+        if not storage.is_finished(source):
+            _cut_into_files(tables[name].where(where), source, batches * _FILES_PER_BATCH)
+        num_files = len(storage.names(source))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", math.ceil(num_files / batches))
     # By default a file that is a week older than the newest one is ignored, but no row is too late here.
     return reader.option("maxFileAge", "36500d").parquet(source).where(where)

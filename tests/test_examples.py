@@ -85,13 +85,13 @@ def test_cutting_shards_into_pieces_changes_no_record(spark, awkward, awkward_fi
         return rows_of(examples.stored_records(spark, data_dir, awkward_files, MODES)[0])
 
     uncut = records(None)
-    monkeypatch.setattr(reading, "FILE_PIECE_BYTES", 3000)
+    monkeypatch.setattr(reading, "MAX_FILE_PIECE_BYTES", 3000)
     monkeypatch.setattr(reading, "TABLE_PIECE_BYTES", 1)
     assert records(None) == records(awkward) == uncut
 
 
 def test_one_large_shard_is_decoded_by_many_tasks(spark, awkward_files, monkeypatch):
-    monkeypatch.setattr(reading, "FILE_PIECE_BYTES", 20_000)
+    monkeypatch.setattr(reading, "MAX_FILE_PIECE_BYTES", 20_000)
     large = ExampleStore(spark, awkward_files).read().where(F.col("shard_path").endswith("/large"))
     per_task = Counter(rows_of(large.select(F.spark_partition_id())))
     assert per_task.total() == 601 and max(per_task.values()) < 200
@@ -123,6 +123,13 @@ def test_samples_are_uniform_and_seeds_are_independent(spark, size):
     assert abs(len(first & second) - 6250) < 400
 
 
+@pytest.mark.parametrize("size", [0.1, 3])
+def test_thinning_out_leaves_the_sample_and_the_rows_that_are_not_eligible(spark, size):
+    rows, eligible = spark.range(5000), F.col("id") >= 10
+    thinned = rows_of(sampling.thin_out(rows, eligible, size, ["id"], seed=2))
+    assert thinned == rows_of(rows.where(~eligible)) + rows_of(sampling.sample(rows.where(eligible), size, ["id"], 2))
+
+
 @pytest.mark.parametrize("size", [-1, 2.5])
 def test_meaningless_sample_sizes_are_refused(spark, size):
     with pytest.raises(ValueError):

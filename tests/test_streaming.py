@@ -92,6 +92,13 @@ def test_a_stream_of_counts_resumes_after_a_crash(spark, awkward, out, crash):
     assert len(data_files(f"{out}/checkpoint/commits")) == 3
 
 
+def test_a_table_that_began_with_one_file_is_followed_as_it_grows(spark, tmp_path, out):
+    for version, count in enumerate([5, 2]):
+        deliver(tmp_path, "trackings", [report(0, OLD, count, version)])
+        stored = counts.stream_trackings_upsert(spark, str(tmp_path), output_dir=out)
+        assert rows_of(stored) == [report(0, OLD, count, version)]
+
+
 def test_scoring_resumes_after_a_crash(spark, awkward, out):
     with stopping_at(BatchFolder, "write", lambda _, __, batch_id: batch_id == 1, after=True):
         scoring.stream_daily_scoring(spark, awkward, output_dir=out)
