@@ -13,7 +13,7 @@ OLDER_FROM_AGE = 50
 BASELINE_MODEL = "baseline"
 EVALUATION_MODEL = "evaluation"
 
-# On this day the sensors began to judge people older, while the totals stayed the same.
+# On this day the sensors began to take people for older, while the totals stayed the same.
 SHIFT_DATE = date(2022, 4, 21)
 BEFORE_SHIFT = Period.parse("2022-03-07..2022-04-20")
 AFTER_SHIFT = Period.parse("2022-04-21..2022-05-29")

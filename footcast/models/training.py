@@ -150,7 +150,7 @@ class _Scaling:
         return cls(mean[:inputs], input_scale, mean[inputs:], float(np.sqrt(label_variance)))
 
     def apply(self, examples: Examples) -> Examples:
-        """Also rounds. The last digits depend on the order in which Spark added up, and training would amplify them."""
+        """Drops the last digits too: they depend on the order of Spark's sums, and training would amplify them."""
         spread = self.label_spread or 1.0
         return Examples(
             inputs=np.round((examples.inputs - self.input_mean) * self.input_scale, _KEPT_DECIMALS),

@@ -7,8 +7,6 @@ decimal numbers, and its categories and label are not empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +44,8 @@ def check_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
             "line_no",
             F.when(F.isnotnull("fault"), line).alias("line"),
             F.size("fields").alias("num_fields"),
-            "fault.*",
+            "fault.reason",
+            F.get(F.lit(list(spec.fields)), "fault.position").alias("field_name"),
         )
     )
 
@@ -70,18 +69,17 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _first_fault(spec: FeatureSpec) -> Column:
-    def fault(reason: str, field_name: str | None = None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
-
-    def field_faults(reason: str, names: Collection[str], is_faulty: Callable[[Column], Column]) -> list[Column]:
-        return [F.when(is_faulty(_field(spec, name)), fault(reason, name)) for name in spec.fields if name in names]
-
-    return F.coalesce(
-        F.when((F.size("fields") == 1) & (F.get("fields", 0) == ""), fault("blank")),
-        F.when(F.size("fields") != len(spec.fields), fault("field_count")),
-        *field_faults("bad_number", spec.numeric, lambda field: ~field.rlike(NUMBER)),
-        *field_faults("empty_field", [*spec.categories, spec.label], lambda field: field == ""),
-    )
+    """The ``reason`` of the first failed check and the ``position`` of its field, or -1; null for a valid line."""
+    numbers = sorted(map(spec.fields.index, spec.numeric))
+    texts = sorted(map(spec.fields.index, [*spec.categories, spec.label]))
+    checks = [
+        ("blank", -1, "size(fields) = 1 AND get(fields, 0) = ''"),
+        ("field_count", -1, f"size(fields) <> {len(spec.fields)}"),
+        *(("bad_number", at, f"get(fields, {at}) NOT RLIKE r'{NUMBER}'") for at in numbers),
+        *(("empty_field", at, f"get(fields, {at}) = ''") for at in texts),
+    ]
+    cases = (f"WHEN {fails} THEN struct('{reason}' AS reason, {at} AS position)" for reason, at, fails in checks)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def _field(spec: FeatureSpec, name: str) -> Column:

@@ -49,19 +49,24 @@ def forecast_horizon_publish(
     through: date = defaults.FORECAST_YEARS.last,
     shift_date: date = defaults.SHIFT_DATE,
     model_name: str = "production",
+    model_dir: str | None = None,
     providers: Sequence[int] | None = None,
     seed: int = defaults.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish a forecast for every open cell of every live POI, from the day after the last count on.
 
-    The yearly, weekly and daily patterns come from the whole history, and the mix of groups from the days since the
-    shift. The table is far larger than the history, so the job returns a summary of what was stored: per month and
-    group, the number of cells and the people expected.
+    The model is the one that an earlier run saved in ``model_dir``. Without that it is trained first, with the yearly,
+    weekly and daily patterns from the whole history and the mix of groups from the days since the shift. The table is
+    far larger than the history, so the job returns a summary of what was stored: per month and group, the number of
+    cells and the people expected.
     """
     output_dir = output_dir or fresh_folder(spark, "hourly-model")
     tables = Warehouse(spark, data_dir)
-    model = _train(tables["trackings"], output_dir, model_name, seed, mix_since=shift_date)
+    if model_dir:
+        model = HourlyForecaster.load(spark, model_dir, model_name)
+    else:
+        model = _train(tables["trackings"], output_dir, model_name, seed, mix_since=shift_date)
     horizon = date_span(tables["trackings"]).followed_through(through)
     cells = model.predict_grid(Scope(tables, horizon, providers).scheduled_pois(), tables["target_groups"], horizon)
     return (

@@ -103,7 +103,7 @@ def transfer_depth_search(
     layers = len(base.layers)
     networks = {"0": base}
     networks |= {str(n): train(base, recent, epochs, refit_rate, layers - n)[0] for n in range(1, layers + 1)}
-    scores = _judge(days, networks, "layers_retrained", refit, period)
+    scores = _rate(days, networks, "layers_retrained", refit, period)
     return scores.withColumn("layers_retrained", F.col("layers_retrained").cast("int")).orderBy("layers_retrained")
 
 
@@ -140,7 +140,7 @@ def shift_remedy_comparison(
         "adapted_history": trained_on(history.map(partial(restate_labels, changes))),
         "transfer": refit_output_layer(base, recent, stiffness),
     }
-    return _judge(days, networks, "remedy", refit, period)
+    return _rate(days, networks, "remedy", refit, period)
 
 
 def last_layer_refit(
@@ -166,7 +166,7 @@ def _group_series(spark: SparkSession, data_dir: str, period: Period) -> GroupSe
     return GroupSeries.of(tables["trackings"], tables["target_groups"], period)
 
 
-def _judge(days: GroupSeries, networks: Mapping[str, Network], key: str, refit: Period, period: Period) -> DataFrame:
+def _rate(days: GroupSeries, networks: Mapping[str, Network], key: str, refit: Period, period: Period) -> DataFrame:
     """One row of scores per network, named in the column ``key``. The first is the base. Negative counts become 0."""
     base_name, squared_error = next(iter(networks)), (F.col("prediction") - F.col("label")) ** 2
     forecasts = materialize(

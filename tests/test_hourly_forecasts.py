@@ -1,5 +1,7 @@
 """The forecast per cell: its accuracy on held-out days, and publishing it."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from footcast.plans import hourly_forecasts
 from footcast.plans.grid_sql import ACTUALS, CELL, WAREHOUSE, grid
 from footcast.sources.warehouse import Warehouse
 from tests.forecasting import pandas_of, predictions_of, with_later_counts_tripled
-from tests.support import assert_matches_sql, day, run_sql, write_warehouse
+from tests.support import assert_matches_sql, assert_same_table, day, run_sql, write_warehouse
 
 
 @pytest.mark.parametrize("tables", ["sample", "patterned"])
@@ -52,6 +54,13 @@ def test_publishing_covers_every_open_cell_and_replaces_only_its_own_model(spark
     assert 3 < people[3] / people[1] < 5
 
 
+def test_a_saved_model_publishes_the_same_forecast_without_training(spark, awkward, out, monkeypatch):
+    publish = partial(hourly_forecasts.forecast_horizon_publish, spark, awkward, through=day("2023-01-10"))
+    trained = publish(output_dir=out).toArrow()
+    monkeypatch.delattr(hourly_forecasts.HourlyForecaster, "fit")
+    assert_same_table(publish(model_dir=out).toArrow(), trained)
+
+
 def test_a_model_name_cannot_lead_out_of_its_folder(spark, awkward, out):
     with pytest.raises(ValueError, match="model name"):
         hourly_forecasts.hourly_cell_forecast(spark, awkward, model_name="../other", output_dir=out)

@@ -1,5 +1,6 @@
 """What has to hold for the jobs to work on large and lopsided tables."""
 
+import random
 import re
 from datetime import datetime
 from types import SimpleNamespace
@@ -7,13 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footcast import runtime
+from footcast import defaults, runtime
 from footcast.operators import cells
 from footcast.operators.ranking import top_per_group
 from footcast.operators.series import store_days
 from footcast.plans import (
     accuracy,
     accuracy_sql,
+    census,
     drift,
     extracts,
     extracts_sql,
@@ -24,7 +26,8 @@ from footcast.plans import (
     reports,
     reports_sql,
 )
-from tests.support import assert_matches_sql, day, physical_plan, rows_of
+from tests.awkward import census_line
+from tests.support import assert_matches_sql, data_files, day, physical_plan, rows_of, write_warehouse
 
 
 def rows_shuffled(result):
@@ -138,6 +141,20 @@ def test_the_top_of_a_huge_group_is_found_in_two_steps(spark, size):
     assert rows_of(top) == [(0, "tiny", 2), (1, "tiny", 1), *expected]
 
 
+def test_lines_in_one_small_file_are_parsed_by_several_tasks(spark, tmp_path):
+    rng = random.Random(0)
+    lines = [(n, "train", "a", n, census_line(f2=rng.randbytes(200).hex())) for n in range(2000)]
+    parsed = census.census_parse(spark, write_warehouse(tmp_path, census_lines=lines))
+    assert "RLIKE" not in physical_plan(parsed).partition("Exchange")[2]
+    tasks = rows_of(parsed.select(F.spark_partition_id()))
+    assert len(tasks) == 2000 and len({*tasks}) > 1
+
+
+def test_a_small_encoding_is_stored_as_one_file_per_block(spark, awkward, out):
+    holidays.holiday_encoding_4d(spark, awkward, output_dir=out)
+    assert len(data_files(out)) == len(holidays.QUARTERS.starts(defaults.ENCODED_YEARS))
+
+
 def test_a_table_that_should_be_small_is_not_fetched_if_it_is_not(spark):
     with pytest.raises(ValueError, match="at most 5 groups"):
         runtime.fetch_small(spark.range(10**12), 5, "groups")
