@@ -6,7 +6,7 @@ import io
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from functools import partial
 from typing import BinaryIO
 
@@ -81,7 +81,9 @@ class ExampleStore:
             task = partial(_stage_shards, self._files, staging, schema.features, shard_bytes)
             self._publish(rows.mapInArrow(task, "mode string, path string").collect(), schema)
         finally:
-            self._files.delete_dir(staging)
+            # A superseded attempt at a task may still be writing there, which must not fail the job.
+            with suppress(OSError):
+                self._files.delete_dir(staging)
 
     def _publish(self, staged: list[Row], schema: ExampleSchema) -> None:
         """Move staged files onto numbered names. Numbers that only an earlier run needed become empty shards."""

@@ -2,7 +2,8 @@
 
 Any report may correct a cell of any age, so no watermark would be safe, and a sum cannot simply be added to. Instead
 each batch is logged and the date blocks that it touches are derived again from the log. A table is therefore the same
-whatever the order of arrival, the batch boundaries and the restarts, and no state has to be held in memory.
+whatever the order of arrival, the batch boundaries and the restarts, and no state has to be held in memory. Fewer
+``block_days`` make a batch cheaper, at the price of more files.
 """
 
 from __future__ import annotations
@@ -55,38 +56,66 @@ class CountMonitor:
 
 
 def stream_trackings_upsert(
-    spark: SparkSession, data_dir: str, *, batches: int = defaults.REPLAY_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = defaults.REPLAY_BATCHES,
+    block_days: int = DateBlocks.days,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the table of hourly counts current while first, repeated, late and corrected reports arrive."""
-    return _fill(LatestCounts, spark, data_dir, batches, output_dir)
+    (view,) = _updated([LatestCounts], Warehouse(spark, data_dir), batches, block_days, output_dir)
+    return view.read()
 
 
 def stream_shift_timeline(
-    spark: SparkSession, data_dir: str, *, batches: int = defaults.REPLAY_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = defaults.REPLAY_BATCHES,
+    block_days: int = DateBlocks.days,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each provider's daily totals, and those of older people, current while counts arrive."""
-    return _fill(ShiftTimeline, spark, data_dir, batches, output_dir)
+    (view,) = _updated([ShiftTimeline], Warehouse(spark, data_dir), batches, block_days, output_dir)
+    return view.read()
 
 
 def stream_shift_alerts(
-    spark: SparkSession, data_dir: str, *, batches: int = defaults.REPLAY_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = defaults.REPLAY_BATCHES,
+    block_days: int = DateBlocks.days,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert when a POI's weekly share of older people is over 1.5 times that of its previous four weeks."""
-    return _fill(ShiftAlerts, spark, data_dir, batches, output_dir)
+    (view,) = _updated([ShiftAlerts], Warehouse(spark, data_dir), batches, block_days, output_dir)
+    return view.read()
 
 
 def stream_forecast_error(
-    spark: SparkSession, data_dir: str, *, batches: int = defaults.REPLAY_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = defaults.REPLAY_BATCHES,
+    block_days: int = DateBlocks.days,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Track each stored model's daily error while counts arrive, to notice early when one stops fitting."""
-    return _fill(ForecastErrors, spark, data_dir, batches, output_dir)
+    (view,) = _updated([ForecastErrors], Warehouse(spark, data_dir), batches, block_days, output_dir)
+    return view.read()
 
 
 def stream_count_monitor(
-    spark: SparkSession, data_dir: str, *, batches: int = defaults.REPLAY_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = defaults.REPLAY_BATCHES,
+    block_days: int = DateBlocks.days,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep counts, timeline, alerts and errors current from a single stream, and return each table's size and dates."""
-    monitor = _run_monitor(ALL_VIEWS, spark, data_dir, batches, output_dir)
     return union_by_name(
         view.read().agg(
             F.lit(view.name).alias("table_name"),
@@ -94,18 +123,14 @@ def stream_count_monitor(
             F.min(view.date_column).alias("first_dt"),
             F.max(view.date_column).alias("last_dt"),
         )
-        for view in monitor.views.values()
+        for view in _updated(ALL_VIEWS, Warehouse(spark, data_dir), batches, block_days, output_dir)
     )
 
 
-def _fill(kind: type[CountView], spark: SparkSession, data_dir: str, batches: int, output_dir: str | None) -> DataFrame:
-    return _run_monitor([kind], spark, data_dir, batches, output_dir).views[kind].read()
-
-
-def _run_monitor(
-    kinds: Sequence[type[CountView]], spark: SparkSession, data_dir: str, batches: int, output_dir: str | None
-) -> CountMonitor:
-    tables = Warehouse(spark, data_dir)
-    monitor = CountMonitor(tables, output_dir or fresh_folder(spark, "stream"), kinds)
+def _updated(
+    kinds: Sequence[type[CountView]], tables: Warehouse, batches: int, block_days: int, output_dir: str | None
+) -> list[CountView]:
+    """The views once they have taken in everything that has arrived in ``trackings``."""
+    monitor = CountMonitor(tables, output_dir or fresh_folder(tables.spark, "stream"), kinds, DateBlocks(block_days))
     catch_up(monitor.follow(replay(tables, "trackings", monitor.folder, batches)))
-    return monitor
+    return list(monitor.views.values())
