@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import accumulate
 from typing import TypeVar
@@ -71,6 +72,28 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return save_table(rows, folder, mode="append", partition_by=partition_by)
 
 
+class Scratch(ExitStack):
+    """Intermediate tables in the shared folder, like those of ``materialize``, that end with the ``with`` block."""
+
+    def folder(self, spark: SparkSession, purpose: str) -> str:
+        return self.enter_context(Storage(spark).temporary_folder(f"{shared_folder(spark)}/footcast", purpose))
+
+    def table(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        return save_table(rows, self.folder(rows.sparkSession, purpose), mode="append", partition_by=partition_by)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action's shuffle files go when it ends, and not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep all cores busy, including those of executors that have yet to join."""
     cores = spark.sparkContext.defaultParallelism

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -90,6 +92,17 @@ class Storage:
         file_system.deleteOnExit(location)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """A new scratch folder that is removed as soon as the block ends."""
+        folder = self.new_scratch_folder(parent, purpose)
+        try:
+            yield folder
+        finally:
+            file_system, location = self._locate(folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
     def claim(self, folder: str, settings: dict[str, Any]) -> None:
         """Tie a folder to the settings of the first run that used it, so that a restart cannot mix two runs."""
         path = f"{folder}/{SETTINGS_FILE}"
