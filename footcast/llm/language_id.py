@@ -71,10 +71,11 @@ class LanguageModel:
         rows = texts(documents)
         if not self.languages:
             return rows.drop("text").withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        model = PerWorker(documents.sparkSession, lambda: self)
+        languages, weights = self.languages, self.weights
+        shipped = PerWorker(documents.sparkSession, lambda: weights)
 
         def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-            return map(model.get()._score, slices(batches))
+            return (_score(batch, languages, shipped.get()) for batch in slices(batches))
 
         schema = "doc_id bigint, text_hash bigint, lang_pred string, score double"
         return rows.withColumn("has_letter", _has_letter()).mapInArrow(score, schema)
@@ -89,14 +90,6 @@ class LanguageModel:
         rejected = self.predict(documents).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
         return drop_documents(documents, materialize(rejected, "unidentified"))
 
-    def _score(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        outputs = _SHARPNESS * self.weights.multiply(spectra(rows["text"]))
-        best = pa.array(self.languages).take(outputs.argmax(axis=1))
-        probability = 1 / np.exp(outputs - outputs.max(axis=1, keepdims=True)).sum(axis=1)
-        result = rows.select(["doc_id", "text_hash"])
-        result = result.append_column("lang_pred", pc.if_else(rows["has_letter"], best, UNDETERMINED))
-        return result.append_column("score", pc.if_else(rows["has_letter"], probability, 0.0))
-
 
 def fit_language_model(
     documents: DataFrame, n_landmarks: int = 256, rows_per_language: int = 20_000, ridge: float = 0.01
@@ -156,6 +149,15 @@ def spectra(texts: pa.Array) -> pa.ListArray:
     return lists((keys & (2**_GRAM_BITS - 1)).astype(np.int32), bounds)
 
 
+def _score(rows: pa.RecordBatch, languages: list[str], weights: _GramMatrix) -> pa.RecordBatch:
+    outputs = _SHARPNESS * weights.multiply(spectra(rows["text"]))
+    best = pa.array(languages).take(outputs.argmax(axis=1))
+    probability = 1 / np.exp(outputs - outputs.max(axis=1, keepdims=True)).sum(axis=1)
+    result = rows.select(["doc_id", "text_hash"])
+    result = result.append_column("lang_pred", pc.if_else(rows["has_letter"], best, UNDETERMINED))
+    return result.append_column("score", pc.if_else(rows["has_letter"], probability, 0.0))
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

@@ -57,7 +57,7 @@ def remove_repeated_spans(
     an id come last. Different texts with one id are ordered passage by passage, and then by a hash of the text.
     The two other settings size the units of work.
     """
-    spans = _SpanSearch(min_words, passage_windows, shard_passages).spans(texts(documents))
+    spans = _stored_spans(documents, _SpanSearch(min_words, passage_windows, shard_passages))
     removed = F.coalesce("result.removed_spans", F.array())
     return with_results(
         documents,
@@ -71,12 +71,23 @@ def remove_repeated_spans(
 
 def drop_repeated_text(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """Like ``remove_repeated_spans``, but with no new columns, and without the rows that lose all of their words."""
-    spans = _SpanSearch(min_words, PASSAGE_WINDOWS, SHARD_PASSAGES).spans(texts(documents))
+    spans = _stored_spans(documents, _SpanSearch(min_words, PASSAGE_WINDOWS, SHARD_PASSAGES))
     first = F.col("result.removed_spans")[0]
     has_rest = first.isNull() | (first.start > 0) | (first.stop < F.regexp_count("document.text", F.lit(WORD)))
     return with_results(documents, spans, has_rest, text=_kept_text())
 
 
+def _stored_spans(documents: DataFrame, search: _SpanSearch) -> DataFrame:
+    """The ``removed_spans`` of the documents that have any."""
+    documents = texts(documents).withColumn("place", id_order())
+    with Scratch() as scratch, releasing_shuffles(documents.sparkSession):
+        links = scratch.table(search.links(documents.select("place", "text")), "passage-links")
+        bundles = search.with_automata(scratch.table(search.passages(documents, links), "passages"))
+        found = bundles.mapInArrow(search.stream, "doc_id bigint, text_hash bigint, start bigint, stop bigint")
+        pieces = found.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("all"))
+        return materialize(pieces.select(*DOCUMENT_KEY, _merged(F.col("all")).alias("removed_spans")), "repeated-spans")
+
+
 @dataclass(frozen=True)
 class _SpanSearch:
     min_words: int
@@ -87,20 +98,7 @@ class _SpanSearch:
         if min(self.min_words, self.passage_windows, self.shard_passages) < 1:
             raise ValueError("min_words, passage_windows and shard_passages must be positive")
 
-    def spans(self, documents: DataFrame) -> DataFrame:
-        """The stored ``removed_spans`` of the documents that have any."""
-        documents = documents.withColumn("place", id_order())
-        with Scratch() as scratch, releasing_shuffles(documents.sparkSession):
-            links = scratch.table(self._links(documents.select("place", "text")), "passage-links")
-            passages = scratch.table(self._passages(documents, links), "passages")
-            found = self._with_automata(passages).mapInArrow(
-                self._stream, "doc_id bigint, text_hash bigint, start bigint, stop bigint"
-            )
-            pieces = found.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("all"))
-            merged = pieces.select(*DOCUMENT_KEY, _merged(F.col("all")).alias("removed_spans"))
-            return materialize(merged, "repeated-spans")
-
-    def _links(self, documents: DataFrame) -> DataFrame:
+    def links(self, documents: DataFrame) -> DataFrame:
         """Pairs of a passage and a source, such that each repeated window of the passage is earlier in some source."""
         text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -130,7 +128,7 @@ class _SpanSearch:
             .distinct()
         )
 
-    def _passages(self, documents: DataFrame, links: DataFrame) -> DataFrame:
+    def passages(self, documents: DataFrame, links: DataFrame) -> DataFrame:
         """The text of each linked passage, its ``home`` shard if it is a source, and the ``shards`` to stream it by."""
         n_shards = links.select("source_place", "source_part").distinct().count() // self.shard_passages + 1
         neighbours = F.floor(F.col("source_part") / _NEIGHBOURS_PER_SHARD)
@@ -153,7 +151,7 @@ class _SpanSearch:
             .select("doc_id", *_PASSAGE, "home", "shards", text.cast("binary").alias("text"))
         )
 
-    def _with_automata(self, passages: DataFrame) -> DataFrame:
+    def with_automata(self, passages: DataFrame) -> DataFrame:
         """Bundles of passages, each beside the automaton of one shard. A shard in great demand has many bundles."""
         sources = passages.where(F.col("home").isNotNull()).select(F.col("home").alias("shard"), *_PASSAGE, "text")
         automata = sources.distinct().groupBy("shard").applyInArrow(_build_shard, _SHARD_SCHEMA)
@@ -171,7 +169,7 @@ class _SpanSearch:
         copies = automata.join(demand, "shard").withColumn("bundle", bundle)
         return bundles.join(never_broadcast(copies), ["shard", "bundle"])
 
-    def _stream(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def stream(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The maximal spans of each bundle's passages that its automaton has at an earlier place."""
         schema = pa.schema(dict.fromkeys(["doc_id", "text_hash", "start", "stop"], pa.int64()))
         for bundle in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
