@@ -60,14 +60,15 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """``doc_id`` and ``decoded`` for rows of ``doc_id`` and ``ids``. Null lists and null ids count as none."""
+    """``doc_id`` and ``decoded`` for rows of ``doc_id`` and ``ids``. A null list is empty; unknown ids are skipped."""
     tokenizer = PerWorker(encoded.sparkSession, partial(WordCachingTokenizer, read_tokenizer(tokenizer_path)))
 
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             yield pa.record_batch({"doc_id": rows["doc_id"], "decoded": tokenizer.get().decode(rows["ids"])})
 
-    rows = encoded.select(F.col("doc_id").cast("bigint"), F.array_compact("ids").cast("array<int>").alias("ids"))
+    ids = F.filter("ids", lambda token: token >= 0).cast("array<int>")
+    rows = encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
     return rows.mapInArrow(decode, "doc_id bigint, decoded string")
 
 

@@ -29,7 +29,9 @@ _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>"""
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template|title)\b[^<>]*+>(.*?)(?:</\1\s*>|\Z))", re.I | re.S)
 _BLOCK_TAG = re.compile(rf"</?(?:{BLOCK_ELEMENTS})\b{_ATTRIBUTES}", re.I)
 _TAG = re.compile(rf"<[/!?a-zA-Z]{_ATTRIBUTES}")
-_LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*+=\s*+(?:"([^"<]*+)"|'([^'<]*+)'|([^\s<>]++))""", re.I)
+_LINK = re.compile(
+    r"""<a(?=\s)(?:[^<>"']|"[^"<]*+"|'[^'<]*+')*?\shref\s*+=\s*+(?:"([^"<]*+)"|'([^'<]*+)'|([^\s<>]++))""", re.I
+)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
