@@ -96,8 +96,13 @@ def training_set(condensed: DataFrame, inputs: Sequence[str], num_labels: int |
     rows = condensed.select(F.concat(*(part.cast("array<double>") for part in parts)).alias("values"))
 
     max_rows = MAX_IN_MEMORY_VALUES // (sum(shape) + 2)
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return DistributedExamples(materialize(rows, "training-set"), shape)
+    # Cached, so that a set that turns out to be large is not computed a second time.
+    rows.persist()
+    try:
+        head = rows.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows:
+            return DistributedExamples(materialize(rows, "training-set"), shape)
+    finally:
+        rows.unpersist()
     # A fixed order keeps the rounding of the sums, and so the trained weights, the same from run to run.
     return Examples.from_arrow(head.take(np.lexsort(Examples.from_arrow(head, shape).inputs.T)), shape)

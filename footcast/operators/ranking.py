@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from footcast.functions.numbers import zero_if_null
 from footcast.runtime import materialize, parallelism
 
+MAX_ROWS_SORTED_IN_ONE_TASK = 100_000
+
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``rank``. The order must have no ties.
@@ -55,7 +57,10 @@ def limit_rows(rows: DataFrame, limit: int, order: Sequence[str]) -> DataFrame:
     """The first ``limit`` rows in the given order; all rows, left as they are, if ``limit`` is 0."""
     if limit < 0:
         raise ValueError(f"a row limit cannot be negative, got {limit}")
-    return rows.orderBy(*order).limit(limit) if limit else rows
+    if limit <= MAX_ROWS_SORTED_IN_ONE_TASK:
+        return rows.orderBy(*order).limit(limit) if limit else rows
+    numbered = number_in_ranges(rows.withColumn("_all", F.lit(0)), "_all", order, "_place")
+    return numbered.where(F.col("_place") < limit).select(rows.columns).orderBy(*order)
 
 
 def _first_rows(

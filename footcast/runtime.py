@@ -8,14 +8,16 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from itertools import accumulate
 from typing import TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +36,8 @@ MAX_CONCURRENT_JOBS = 4
 # Optional. PySpark records a call site for every expression, which doubles the time that it takes to build a plan.
 SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+_scratch_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named in ``spark.checkpoint.dir``.
@@ -66,8 +70,10 @@ def save_table(rows: DataFrame, path: str, mode: str = "errorifexists", partitio
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, into a new table in the shared folder.
 
-    The table outlives any executor, and is removed when the application ends.
+    The table outlives any executor. It is removed by an enclosing ``releasing_tables``, or when the application ends.
     """
+    if scratch := _scratch_scope.get():
+        return scratch.table(rows, purpose, partition_by)
     folder = Storage(rows.sparkSession).new_scratch_folder(f"{shared_folder(rows.sparkSession)}/footcast", purpose)
     return save_table(rows, folder, mode="append", partition_by=partition_by)
 
@@ -82,6 +88,17 @@ class Scratch(ExitStack):
         return save_table(rows, self.folder(rows.sparkSession, purpose), mode="append", partition_by=partition_by)
 
 
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Remove what ``materialize`` stores within the block when it ends. For work whose result is saved elsewhere."""
+    with Scratch() as scratch:
+        token = _scratch_scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(token)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, an action's shuffle files go when it ends, and not at some later garbage collection."""
@@ -152,6 +169,14 @@ def fetch_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return fetched
 
 
+def observed(observation: Observation, if_empty: dict[str, T]) -> dict[str, T]:
+    """What a finished action observed. Spark reports nothing if it found the rows empty and dropped that step."""
+    try:
+        return observation.get or if_empty
+    except Py4JJavaError:
+        return if_empty
+
+
 def local_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
     """A few values, such as a loss per epoch, or none at all, as a DataFrame that runs without Python workers."""
     fields = StructType.fromDDL(schema)
@@ -165,7 +190,7 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     All of them get to finish before the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

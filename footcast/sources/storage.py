@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -73,16 +73,15 @@ class Storage:
             stream.close()
 
     def write_json(self, path: str, value: Any) -> None:
-        """Write under a hidden name and rename, so that a reader never sees half a file."""
-        file_system, location = self._locate(path)
-        draft = self._path_class(location.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft)
-        try:
+        with self._replacing(path) as stream:
             stream.write(json.dumps(value, indent=1).encode())
-        finally:
-            stream.close()
-        if not file_system.rename(draft, location):
-            self._rename_over(file_system, draft, location)
+
+    def concatenate(self, parts: Iterable[str], path: str) -> None:
+        """Stream the bytes of some files, in order, into one."""
+        with self._replacing(path) as stream:
+            for file_system, location in map(self._locate, parts):
+                with closing(file_system.open(location)) as part:
+                    part.transferTo(stream)
 
     def new_scratch_folder(self, parent: str, purpose: str) -> str:
         """Create an empty folder with a name of its own, which is removed again when the application ends."""
@@ -116,6 +115,16 @@ class Storage:
         """The settings that a folder was claimed with."""
         return self.read_json(f"{folder}/{SETTINGS_FILE}")
 
+    @contextmanager
+    def _replacing(self, path: str) -> Iterator[Any]:
+        """A stream to a hidden file that is then renamed, so that a reader never sees half a file."""
+        file_system, location = self._locate(path)
+        draft = self._path_class(location.getParent(), f".{uuid.uuid4().hex}.draft")
+        with closing(file_system.create(draft)) as stream:
+            yield stream
+        if not file_system.rename(draft, location):
+            self._rename_over(file_system, draft, location)
+
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
