@@ -76,7 +76,7 @@ class Network:
         """The rows with a column for each unit of the last hidden layer, and the names of those columns."""
         columns, names = rows.columns, [f"input_{number}" for number in range(len(inputs))]
         # A missing input makes the output NaN. That also spares the generated code a null test for every weight.
-        rows = rows.selectExpr("*", *(f"coalesce(`{old}`, double('NaN')) AS {new}" for old, new in zip(inputs, names)))
+        rows = rows.selectExpr("*", *(f"{_nan_if_null(old)} AS {new}" for old, new in zip(inputs, names)))
         for depth, layer in enumerate(self.layers[:-1]):
             sums = _weighted_sums(layer, names)
             names = [f"hidden_{depth}_{unit}" for unit in range(len(sums))]
@@ -84,7 +84,10 @@ class Network:
         return rows, names
 
     def score_all(self, rows: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
-        """Add an array of all outputs. A narrow network becomes column arithmetic; a wide one runs on Arrow batches."""
+        """Add an array of all outputs, which are NaN where an input is missing.
+
+        A narrow network becomes column arithmetic and a wide one runs on Arrow batches, with the same results.
+        """
         if self.weights.size <= MAX_INLINED_WEIGHTS:
             hidden, names = self.with_hidden(rows, inputs)
             outputs = F.expr(f"array({', '.join(_weighted_sums(self.layers[-1], names))})").cast("array<double>")
@@ -94,7 +97,7 @@ class Network:
         def predict(values: pa.Array) -> pa.Array:
             return matrix_to_lists(self.activations(lists_to_matrix(values, len(inputs)))[-1])
 
-        return rows.withColumn(output, predict(F.array(*inputs).cast("array<double>")))
+        return rows.withColumn(output, predict(F.expr(f"array({', '.join(map(_nan_if_null, inputs))})")))
 
     def score(self, rows: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
         """Add the output of a network that has only one."""
@@ -109,6 +112,10 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def _nan_if_null(column: str) -> str:
+    return f"coalesce(double(`{column}`), double('NaN'))"
+
+
 def _weighted_sums(layer: np.ndarray, inputs: Sequence[str]) -> list[str]:
     """One SQL expression per unit of a layer."""
     return [

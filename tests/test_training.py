@@ -48,6 +48,13 @@ def test_both_ways_of_scoring_equal_the_network(spark, monkeypatch, max_inlined)
     np.testing.assert_allclose([row[2] for row in scored], expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("units", [5, 40])
+def test_a_missing_input_scores_nan_in_a_network_of_any_size(spark, units):
+    rows = spark.range(2).selectExpr("id", "nullif(id, 0) AS x")
+    missing, complete = rows_of(Network.random([2, units, 1], seed=4).score(rows, ["id", "x"], "z"))
+    assert np.isnan(missing[2]) and np.isfinite(complete[2])
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_the_training_curve_equals_adam_on_the_single_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
