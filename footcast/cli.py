@@ -5,17 +5,18 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 from importlib import import_module
 from pkgutil import iter_modules
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footcast import plans, streaming
+from footcast.feature_spec import FeatureSpec
 from footcast.functions.seasons import SeasonPrior
 from footcast.period import Period
 from footcast.runtime import SESSION_SETTINGS
@@ -31,26 +32,31 @@ _VALUE_FORMS: dict[type, tuple[Callable[[str], Any], str]] = {
     datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
     Period: (Period.parse, "FIRST..LAST"),
     SeasonPrior: (SeasonPrior.parse, "SPLITS+SHIFT"),
+    FeatureSpec: (FeatureSpec.from_file, "FILE.json"),
 }
 
 
 def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions in ``plans`` and ``streaming`` from a session to a DataFrame."""
+    """Every job in ``plans`` and ``streaming`` by name."""
+    modules = (module for own in (plans, streaming) for module in iter_modules(own.__path__, f"{own.__name__}."))
+    return {name: job for module in modules for name, job in jobs_in(import_module(module.name)).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its public functions from a session to a DataFrame."""
     found = {}
-    for package in (plans, streaming):
-        for module in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(import_module(module.name)).items():
-                if inspect.isfunction(value) and value.__module__ == module.name and not name.startswith("_"):
-                    types = get_type_hints(value)
-                    if types.get("spark") is SparkSession and types.get("return") is DataFrame:
-                        found[name] = value
+    for name, value in vars(module).items():
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
+            types = get_type_hints(value)
+            if types.get("spark") is SparkSession and types.get("return") is DataFrame:
+                found[name] = value
     return found
 
 
-def argument_parser() -> ArgumentParser:
+def argument_parser(offered: Mapping[str, Job] | None = None) -> ArgumentParser:
     parser = ArgumentParser(prog="footcast", description="Run a job; 'footcast JOB --help' shows its settings.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=text.partition("\n")[0], description=text, formatter_class=RawDescriptionHelpFormatter
@@ -63,8 +69,8 @@ def argument_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(argument_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    settings = vars(argument_parser(offered).parse_args(arguments))
     job, result_path = settings.pop("job"), settings.pop("save_result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("footcast").setLevel(logging.INFO)
@@ -98,5 +104,5 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter, kind: Any
 def _read_value(read: Callable[[str], Any], form: str, text: str) -> Any:
     try:
         return read(text)
-    except ValueError as error:
+    except (ValueError, OSError) as error:
         raise ArgumentTypeError(f"expected {form}: {error}") from error

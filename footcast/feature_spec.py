@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from pathlib import Path
 
 from footcast.sources.tfrecord import ExampleSchema, Feature
 
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The ``fields`` of a line in their order, and their roles. A field without a role is not read.
+    """The ``fields`` of a line or table in their order, and their roles. A field without a role is not read.
 
     Numeric fields are scaled to their train range; an optional one counts as 0 where it is missing. Categories become
-    ids, with ``unseen_buckets`` further ids for tokens that train lacks. The label becomes one flag per class.
+    ids, with ``unseen_buckets`` further ids for tokens that train lacks; a ``missing_token`` stands in for null and
+    empty ones. The label becomes one flag per class. Fields in ``passed_through`` are stored as they are, as ``INT``,
+    ``FLOAT`` or ``BYTES``, and a label without classes has to be one of them.
     """
 
     fields: Sequence[str]
     numeric: Sequence[str]
     categories: Sequence[str]
     label: str
-    classes: Sequence[str]
+    classes: Sequence[str] = ()
     optional_numeric: Sequence[str] = ()
     unseen_buckets: int = 1
+    missing_token: str | None = None
+    passed_through: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def from_file(cls, path: str) -> FeatureSpec:
+        """Read a local JSON file with these attributes."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
 
     def __post_init__(self) -> None:
-        unknown = {*self.scaled, *self.categories, self.label} - set(self.fields)
+        unknown = {*self.scaled, *self.categories, *self.passed_through, self.label} - set(self.fields)
         if unknown:
             raise ValueError(f"{sorted(unknown)} are not among the fields")
+        if bool(self.classes) == (self.label in self.passed_through):
+            raise ValueError(f"the label {self.label} must either have classes or be passed through")
         if self.unseen_buckets < 1:
             raise ValueError(f"unseen tokens need at least one bucket, got {self.unseen_buckets}")
 
@@ -35,16 +48,20 @@ class FeatureSpec:
     def scaled(self) -> list[str]:
         return [*self.numeric, *self.optional_numeric]
 
+    @property
+    def unchanged(self) -> list[Feature]:
+        return [Feature(name, value_type) for name, value_type in self.passed_through.items()]
+
     def example_schema(self, vocabulary_sizes: Mapping[str, int] | None = None) -> ExampleSchema:
-        """The features after encoding. Their id ranges are known once the vocabularies are."""
+        """The features after encoding, the label last. Their id ranges are known once the vocabularies are."""
         max_ids = {name: size + self.unseen_buckets - 1 for name, size in (vocabulary_sizes or {}).items()}
-        return ExampleSchema(
-            (
-                *(Feature(name, "FLOAT") for name in self.scaled),
-                *(Feature(name, "INT", max_id=max_ids.get(name)) for name in self.categories),
-                Feature(self.label, "FLOAT", num_values=len(self.classes)),
-            )
-        )
+        features = [
+            *self.unchanged,
+            *(Feature(name, "FLOAT") for name in self.scaled),
+            *(Feature(name, "INT", max_id=max_ids.get(name)) for name in self.categories),
+            *([Feature(self.label, "FLOAT", num_values=len(self.classes))] if self.classes else []),
+        ]
+        return ExampleSchema(tuple(sorted(features, key=lambda feature: feature.name == self.label)))
 
 
 # The columns of the census income files in file order, those used as features, and the two income classes.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,8 @@ from footcast.functions.numbers import scale_min_max, total
 from footcast.functions.text import clean_label, label_index, one_hot, strip_token
 from footcast.operators import vocabulary
 from footcast.operators.vocabulary import VocabularySize
-from footcast.runtime import fetch_small, materialize, run_concurrently
-from footcast.sources.storage import WHOLE_FOLDER, Storage
+from footcast.runtime import Scratch, fetch_small, materialize, run_concurrently, save_table
+from footcast.sources.storage import Storage
 from footcast.sources.tfrecord.schema import SCHEMA_FILE, ExampleSchema, column_name
 
 _STATE_FILE = "transform.json"
@@ -83,13 +85,8 @@ class FittedTransform(Model):
         spark = self.tokens.sparkSession
         storage = Storage(spark)
         storage.write_json(f"{folder}/{_STATE_FILE}", {"complete": False})
-        run_concurrently(
-            spark,
-            [
-                lambda: self.tokens.write.parquet(f"{folder}/{_TOKEN_TABLE}", mode="overwrite"),
-                lambda: self.save_vocabulary_files(folder),
-            ],
-        )
+        tokens = save_table(self.tokens, f"{folder}/{_TOKEN_TABLE}", mode="overwrite")
+        FittedTransform(self.spec, self.ranges, self.sizes, tokens).save_vocabulary_files(folder)
         self.schema.save(storage, folder)
         subfolders = [_TOKEN_TABLE, *(f"{_TOKEN_FILES}/{name}" for name in storage.names(f"{folder}/{_TOKEN_FILES}"))]
         contents = {name: storage.names(f"{folder}/{name}") for name in subfolders}
@@ -97,17 +94,25 @@ class FittedTransform(Model):
         storage.write_json(f"{folder}/{_STATE_FILE}", {"complete": True, **state})
 
     def save_vocabulary_files(self, folder: str) -> None:
-        """Write each category's tokens, one per line in id order, as a file in ``vocabularies/feature=<name>``.
+        """Write each category's tokens, one per line in id order, as the one file in ``vocabularies/feature=<name>``.
 
-        A vocabulary that is too large for one task is cut into parts, whose names sort in id order.
+        Tasks write runs of consecutive ids, whose bytes are then joined, so no task ever holds a whole vocabulary.
         """
-        if _largest(self.sizes) <= vocabulary.MAX_TOKENS_PER_TASK:
-            parts = self.tokens.repartition("feature")
-        else:
-            part_no = F.floor(F.col("token_id") / vocabulary.MAX_TOKENS_PER_TASK)
-            parts = self.tokens.repartitionByRange("feature", part_no)
-        lines = parts.sortWithinPartitions("feature", "token_id").select("feature", "token")
-        lines.write.options(**WHOLE_FOLDER).mode("overwrite").partitionBy("feature").text(f"{folder}/{_TOKEN_FILES}")
+        spark, names = self.tokens.sparkSession, list(self.sizes)
+        storage, run_length = Storage(spark), vocabulary.MAX_TOKENS_PER_TASK
+        feature_no = F.array_position(F.lit(names).cast("array<string>"), F.col("feature")) - 1
+        runs = self.tokens.withColumn("run", F.concat_ws("-", feature_no, F.floor(F.col("token_id") / run_length)))
+        lines = runs.repartition("run").sortWithinPartitions("run", "token_id").select("run", "token")
+        with Scratch() as scratch:
+            parts = scratch.folder(spark, "vocabulary-parts")
+            lines.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("run").text(parts)
+
+            def join(number: int, name: str) -> None:
+                own = [f"{parts}/run={number}-{run}" for run in range(-(-self.sizes[name].num_tokens // run_length))]
+                files = (f"{run}/{file}" for run in own for file in storage.names(run))
+                storage.concatenate(files, f"{folder}/{_TOKEN_FILES}/feature={quote(name, safe='')}/part-00000.txt")
+
+            run_concurrently(spark, [partial(join, number, name) for number, name in enumerate(names)])
 
     @property
     def schema(self) -> ExampleSchema:
@@ -115,7 +120,9 @@ class FittedTransform(Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         spec, label = self.spec, column_name(self.spec.label)
-        encoded = {label: one_hot(label_index(clean_label(label), spec.classes), len(spec.classes))}
+        encoded = {feature.column: F.col(feature.column).cast(feature.spark_type) for feature in spec.unchanged}
+        if spec.classes:
+            encoded[label] = one_hot(label_index(clean_label(label), spec.classes), len(spec.classes))
         for name, bounds in self.ranges.items():
             lowest, highest = (F.lit(bound).cast("double") for bound in bounds)
             encoded[column_name(name)] = scale_min_max(F.col(column_name(name)), lowest, highest).cast("float")
@@ -127,8 +134,10 @@ class FittedTransform(Model):
 
 
 def _tidy(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """What happens to values before both fitting and encoding: tokens are stripped and optional numbers filled."""
+    """What happens to values before both fitting and encoding: tokens are stripped, and missing values filled."""
     tidied = {column: strip_token(column) for column in map(column_name, spec.categories)}
+    if spec.missing_token is not None:
+        tidied = {column: F.when(token != "", token).otherwise(spec.missing_token) for column, token in tidied.items()}
     tidied |= {column: F.coalesce(column, F.lit(0.0)) for column in map(column_name, spec.optional_numeric)}
     return rows.withColumns(tidied)
 

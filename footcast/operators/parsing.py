@@ -16,6 +16,7 @@ from footcast.sources.tfrecord.schema import column_name
 
 NUMBER = r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z"
 
+_FORMS = {"FLOAT": NUMBER, "INT": r"\A-?[0-9]{1,18}\z"}
 _FAULT_COLUMNS = ["file_name", "line_no", "line", "num_fields", "reason", "field_name"]
 
 
@@ -24,14 +25,22 @@ def check_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
 
     Only a faulty line keeps its text, so the rows are cheap to store.
     """
+    return check_every_line(drop_headers(lines), spec, "line_no")
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    return lines.where(~((F.col("dataset") == "test") & (F.col("line_no") == 1)))
+
+
+def check_every_line(lines: DataFrame, spec: FeatureSpec, place: str) -> DataFrame:
+    """What ``check_lines`` makes of each line, for lines whose place in their file is in the column ``place``."""
     is_test, line = F.col("dataset") == "test", F.col("line")
     numbers = {name: _field(spec, name).try_cast("double") for name in spec.scaled}
     for name in spec.optional_numeric:
         numbers[name] = F.when(_field(spec, name).rlike(NUMBER), numbers[name])
-    values = numbers | {name: _field(spec, name) for name in (*spec.categories, spec.label)}
+    values = numbers | {name: _field(spec, name) for name in (*spec.categories, *spec.passed_through, spec.label)}
     return (
-        lines.where(~(is_test & (F.col("line_no") == 1)))
-        .withColumn("text", F.when(is_test, strip_terminator(line)).otherwise(line))
+        lines.withColumn("text", F.when(is_test, strip_terminator(line)).otherwise(line))
         .withColumn("fields", F.split(repair_delimiters(F.col("text")), ","))
         # Spark copies a column's expression into every later filter that uses it, but it runs a generator only once.
         .withColumn("fields", F.explode(F.array("fields")))
@@ -41,7 +50,7 @@ def check_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
             "dataset",
             *(value.alias(column_name(name)) for name, value in values.items()),
             "file_name",
-            "line_no",
+            place,
             F.when(F.isnotnull("fault"), line).alias("line"),
             F.size("fields").alias("num_fields"),
             "fault.reason",
@@ -70,12 +79,13 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def _first_fault(spec: FeatureSpec) -> Column:
     """The ``reason`` of the first failed check and the ``position`` of its field, or -1; null for a valid line."""
-    numbers = sorted(map(spec.fields.index, spec.numeric))
+    forms = dict.fromkeys(spec.numeric, NUMBER) | {name: _FORMS.get(kind) for name, kind in spec.passed_through.items()}
+    numbers = sorted((spec.fields.index(name), form) for name, form in forms.items() if form)
     texts = sorted(map(spec.fields.index, [*spec.categories, spec.label]))
     checks = [
         ("blank", -1, "size(fields) = 1 AND get(fields, 0) = ''"),
         ("field_count", -1, f"size(fields) <> {len(spec.fields)}"),
-        *(("bad_number", at, f"get(fields, {at}) NOT RLIKE r'{NUMBER}'") for at in numbers),
+        *(("bad_number", at, f"get(fields, {at}) NOT RLIKE r'{form}'") for at, form in numbers),
         *(("empty_field", at, f"get(fields, {at}) = ''") for at in texts),
     ]
     cases = (f"WHEN {fails} THEN struct('{reason}' AS reason, {at} AS position)" for reason, at, fails in checks)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,15 @@ from pyspark.sql import functions as F
 from footcast.feature_spec import CENSUS, FeatureSpec
 from footcast.models.feature_transform import FeatureTransform, FittedTransform
 from footcast.operators import vocabulary
-from footcast.operators.parsing import check_lines, parse_lines, rejected_lines, valid_lines
-from footcast.runtime import fresh_folder, materialize, run_concurrently, save_table
+from footcast.operators.parsing import (
+    check_every_line,
+    check_lines,
+    drop_headers,
+    parse_lines,
+    rejected_lines,
+    valid_lines,
+)
+from footcast.runtime import fresh_folder, materialize, releasing_tables, run_concurrently, save_table
 from footcast.sources.storage import Storage
 from footcast.sources.text_files import read_lines
 from footcast.sources.tfrecord import ExampleSchema, ExampleStore
@@ -25,30 +33,36 @@ def census_preprocess(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return preprocess(_lines(spark, data_dir), output_dir or fresh_folder(spark, "census"))
 
 
-def preprocess_files(spark: SparkSession, *, train_files: str, test_files: str, output_dir: str) -> DataFrame:
-    """Do what ``census_preprocess`` does for text files, each side given as a file, a folder or a pattern."""
-    return preprocess(read_lines(spark, {"train": train_files, "test": test_files}), output_dir)
+def preprocess_files(
+    spark: SparkSession, *, train_files: str, test_files: str, output_dir: str, spec: FeatureSpec | None = None
+) -> DataFrame:
+    """Do what ``census_preprocess`` does for text files, each side given as a file, a folder or a pattern.
+
+    Lines with other fields than those of the census need a ``spec``.
+    """
+    spec, paths = spec or CENSUS, {"train": train_files, "test": test_files}
+    checked = read_lines(spark, paths, partial(check_every_line, spec=spec, place="piece"))
+    return _preprocess_checked(drop_headers(checked), output_dir, spec)
 
 
 def preprocess(lines: DataFrame, output_dir: str, spec: FeatureSpec = CENSUS) -> DataFrame:
-    """Fit on train, encode all valid lines and return them. The raw lines are read and parsed only once.
+    """Fit on train, encode all valid lines and return them. The raw lines are parsed once, into the only copy made.
 
-    ``output_dir`` gets the shards of both datasets with their schema, the fitted state under ``transform`` and the
-    invalid lines under ``rejected_lines``. Each replaces what an earlier run left; the shards come last.
+    ``output_dir`` gets what ``preprocess_rows`` saves, and the invalid lines under ``rejected_lines``.
     """
-    spark = lines.sparkSession
-    checked = materialize(check_lines(lines, spec), "checked-lines")
-    valid = valid_lines(checked)
-    transform, _ = run_concurrently(
-        spark, [lambda: fit_and_save(valid, output_dir, spec), lambda: _quarantine(checked, output_dir)]
-    )
-    encoded = materialize(transform.transform(valid), "encoded-lines")
-    # Without any valid train line there is no range to scale by. Examples cannot hold nulls, so they get NaN.
-    examples = encoded.fillna(math.nan, [column_name(name) for name in spec.scaled])
-    ExampleStore(spark, output_dir).write(examples, transform.schema, mode=F.col("dataset"))
-    return encoded
+    return _preprocess_checked(materialize(check_lines(lines, spec), "checked-lines"), output_dir, spec)
+
+
+def preprocess_rows(rows: DataFrame, output_dir: str, spec: FeatureSpec) -> DataFrame:
+    """Fit on the stored rows whose ``dataset`` is train, encode all rows straight into shards, and return them.
+
+    ``output_dir`` gets the shards of both datasets with their schema, and the fitted state under ``transform``. Each
+    replaces what an earlier run left; the shards come last.
+    """
+    return _store_examples(rows, fit_and_save(rows, output_dir, spec), output_dir)
 
 
+@releasing_tables()
 def fit_and_save(parsed: DataFrame, output_dir: str, spec: FeatureSpec = CENSUS) -> FittedTransform:
     """Fit on the train rows among parsed lines, save the result under ``transform`` and return it as saved."""
     FeatureTransform(spec).fit(_only(parsed, "train")).save(f"{output_dir}/transform")
@@ -130,6 +144,22 @@ def census_test_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.coverage(_parsed(spark, data_dir), CENSUS.numeric, CENSUS.categories)
 
 
+def _preprocess_checked(checked: DataFrame, output_dir: str, spec: FeatureSpec) -> DataFrame:
+    valid = valid_lines(checked)
+    transform, _ = run_concurrently(
+        checked.sparkSession, [lambda: fit_and_save(valid, output_dir, spec), lambda: _quarantine(checked, output_dir)]
+    )
+    return _store_examples(valid, transform, output_dir)
+
+
+def _store_examples(rows: DataFrame, transform: FittedTransform, output_dir: str) -> DataFrame:
+    encoded = transform.transform(rows)
+    # Without any train row there is no range to scale by. Examples cannot hold nulls, so they get NaN.
+    examples = encoded.fillna(math.nan, [column_name(name) for name in transform.spec.scaled])
+    ExampleStore(rows.sparkSession, output_dir).write(examples, transform.schema, mode=F.col("dataset"))
+    return encoded
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).for_costly_rows("census_lines", "line_id")
 

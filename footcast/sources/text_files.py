@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,11 +11,14 @@ from footcast.functions.numbers import zero_if_null
 from footcast.runtime import broadcast_if_small, materialize, union_by_name
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Mapping[str, str], convert: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """The lines of the files of each dataset: ``line_id``, ``dataset``, ``file_name``, ``line_no`` from 1, ``line``.
 
     A large file is read in many pieces at once. Ids rise by one within a piece, so a line's number is its distance
     from the piece's first id plus the lines of the earlier pieces. The ids are stored once, so they cannot change.
+    ``convert`` may first replace ``line`` by other columns, row for row, and then its work is what gets stored.
     """
     file_key = ["dataset", "file_name"]
     pieces = union_by_name(
@@ -27,14 +30,16 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         )
         for dataset, path in paths.items()
     )
-    lines = materialize(pieces.withColumn("line_id", F.monotonically_increasing_id()), "lines")
+    lines = materialize(convert(pieces.withColumn("line_id", F.monotonically_increasing_id())), "lines")
     earlier = Window.partitionBy(file_key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     shifts = materialize(
         lines.groupBy(*file_key, "piece")
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id"))
-        .withColumn("shift", zero_if_null(F.sum("lines").over(earlier)) - F.col("first_id") + 1),
+        .withColumn("shift", zero_if_null(F.sum("lines").over(earlier)) - F.col("first_id") + 1)
+        .drop("lines", "first_id"),
         "line-shifts",
     )
+    contents = [name for name in lines.columns if name not in ("line_id", "piece", *file_key)]
     return lines.join(broadcast_if_small(shifts, shifts.count()), [*file_key, "piece"]).select(
-        "line_id", *file_key, (F.col("line_id") + F.col("shift")).alias("line_no"), "line"
+        "line_id", *file_key, (F.col("line_id") + F.col("shift")).alias("line_no"), *contents
     )

@@ -1,5 +1,6 @@
 """Reading census files, and fitting, saving and applying the feature transform."""
 
+import json
 import random
 import string
 from collections import Counter
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.ml import Pipeline
 
+from footcast import cli
 from footcast.feature_spec import FeatureSpec
 from footcast.functions.text import repair_delimiters
 from footcast.models.feature_transform import FeatureTransform
@@ -21,12 +23,11 @@ from tests.support import assert_matches_sql, data_files, frame, rows_of, run_sq
 
 
 def vocabulary_files(folder):
-    return {
-        feature.name.removeprefix("feature="): [
-            token for part in sorted(feature.glob("part-*")) for token in part.read_bytes().decode().split("\n")[:-1]
-        ]
-        for feature in Path(folder, "vocabularies").glob("feature=*")
-    }
+    def tokens(feature):
+        (file,) = feature.glob("part-*")
+        return file.read_bytes().decode().split("\n")[:-1]
+
+    return {path.name.removeprefix("feature="): tokens(path) for path in Path(folder, "vocabularies").glob("feature=*")}
 
 
 def expected_vocabularies(data_dir):
@@ -133,3 +134,16 @@ def test_the_transform_is_a_stage_of_an_ml_pipeline(spark):
     assert seen == [(1, 0.0, 1.0, 0, [1, 0, 0]), (2, 0.5, 0.0, 0, [0, 0, 1]), (3, 1.0, 0.5, 1, [0, 0, 0])]
     assert unseen[:3] == (4, 2.0, -1.0) and 2 <= unseen[3] <= 5
     assert [feature.max_id for feature in model.stages[0].schema.features] == [None, None, 5, None]
+
+
+def test_files_with_other_fields_are_preprocessed_by_a_spec_from_the_command_line(spark, tmp_path, out):
+    fields = ["id", "size", "colour", "price"]
+    spec = {"fields": fields, "numeric": ["size"], "categories": ["colour"], "label": "price"}
+    (tmp_path / "spec").write_text(json.dumps(spec | {"passed_through": {"id": "INT", "price": "FLOAT"}}))
+    (tmp_path / "train-files").write_text("9007199254740993, 2, red, 1.5\n2, 6, blue, 2\nx, 4, red, 1\n")
+    (tmp_path / "test-files").write_text("1, 2, red, 1.\n3, 3, green, 4.\n")
+    paths = [f"--{name}={tmp_path / name}" for name in ("spec", "train-files", "test-files", "save-result")]
+    cli.main(["preprocess_files", *paths, "--output-dir", out])
+    encoded = spark.read.parquet(str(tmp_path / "save-result")).select(spec["fields"])
+    assert rows_of(encoded) == [(2, 1.0, 1, 2.0), (3, 0.25, 2, 4.0), (9007199254740993, 0.0, 0, 1.5)]
+    assert rows_of(spark.read.parquet(f"{out}/rejected_lines").select("reason", "field_name")) == [("bad_number", "id")]
