@@ -10,14 +10,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footcast import defaults
 from footcast.feature_spec import CENSUS
 from footcast.operators import sampling
 from footcast.plans.census import census_preprocess
-from footcast.runtime import fresh_folder, materialize, run_concurrently
+from footcast.runtime import fresh_folder, materialize, observed, run_concurrently
 from footcast.sources import tfrecord
 from footcast.sources.csv_reports import read_report, write_report
 from footcast.sources.storage import Storage
@@ -33,31 +33,45 @@ def export_examples(
     *,
     work_dir: str | None = None,
     mode: str = "train",
+    pattern: str | None = None,
+    features: Sequence[str] | None = None,
+    labels: Sequence[str] | None = None,
     sample_size: float = 0,
     seed: int = defaults.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export a mode's examples as CSV: all for a size of 0, a share of them below 1, otherwise that many.
 
-    The files go to ``examples_csv`` and hold the features under their stored names, the label last. How many records
-    were good or bad, and how the shards ended, goes to ``record_counts.json``. The returned rows are those of the
-    files, with the shard and record that each came from.
+    A ``pattern`` picks files in ``work_dir`` instead of a mode. The CSV files go to ``examples_csv`` and hold the
+    ``features`` and then the ``labels``, by their stored names; by default the last stored feature is the label and all
+    others are exported. How many records were good or bad, and how the shards ended, goes to ``record_counts.json``.
+    The returned rows are those of the files, with the shard and record that each came from. Missing shards and unknown
+    names are refused before an earlier export is touched.
     """
     output_dir = output_dir or fresh_folder(spark, "export")
-    records, schema = stored_records(spark, data_dir, work_dir, [mode])
-    # Decoding is the costly step, so what the sample and the counts need of it is stored once.
-    is_good = F.col("status") == tfrecord.GOOD
-    records = materialize(sampling.thin_out(records, is_good, sample_size, RECORD_KEY, seed), "records")
-    chosen = flatten_features(sampling.sample(tfrecord.good_records(records), sample_size, RECORD_KEY, seed), schema)
-    as_stored = chosen.select(schema.columns).toDF(*(feature.name for feature in schema.features))
-
-    _, counts = run_concurrently(
-        spark,
-        [
-            lambda: write_report(as_stored, f"{output_dir}/examples_csv", mode="overwrite"),
-            lambda: tfrecord.count_statuses(records),
-        ],
-    )
+    records, stored = stored_records(spark, data_dir, work_dir, [mode], pattern)
+    names = [feature.name for feature in stored.features]
+    labels = names[-1:] if labels is None else labels
+    features = [name for name in names if name not in labels] if features is None else features
+    schema = stored.select([*features, *labels])
+    records = records.select(*RECORD_KEY, "status", *schema.columns)
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        return flatten_features(sampling.sample(tfrecord.good_records(rows), sample_size, RECORD_KEY, seed), schema)
+
+    def write(rows: DataFrame) -> None:
+        write_report(rows.select(schema.columns).toDF(*features, *labels), f"{output_dir}/examples_csv", "overwrite")
+
+    if sample_size:
+        # Decoding is the costly step, so the little that the sample and the counts need of it is stored once.
+        is_good = F.col("status") == tfrecord.GOOD
+        records = materialize(sampling.thin_out(records, is_good, sample_size, RECORD_KEY, seed), "records")
+        chosen = sampled(records)
+        _, counts = run_concurrently(spark, [lambda: write(chosen), lambda: tfrecord.count_statuses(records)])
+    else:
+        statuses = Observation()
+        write(sampled(records.observe(statuses, *tfrecord.status_counts())))
+        chosen, counts = sampled(records), observed(statuses, dict.fromkeys(tfrecord.STATUSES, 0))
     Storage(spark).write_json(f"{output_dir}/record_counts.json", counts)
     logger.info("exported %s examples to %s; records and shard endings read: %s", mode, output_dir, counts)
     return chosen
@@ -134,14 +148,17 @@ def census_to_sampled_csv(
 
 
 def stored_records(
-    spark: SparkSession, data_dir: str | None, work_dir: str | None, modes: Sequence[str]
+    spark: SparkSession, data_dir: str | None, work_dir: str | None, modes: Sequence[str], pattern: str | None = None
 ) -> tuple[DataFrame, ExampleSchema]:
-    """The records of some modes and their schema: from the table in ``data_dir`` if given, else from files."""
-    if not data_dir:
+    """The records of some modes and their schema: from the table in ``data_dir`` if given, else from files.
+
+    A pattern always means files.
+    """
+    if pattern or not data_dir:
         if not work_dir:
             raise ValueError("give the folder of the tables or a working folder with shards")
         store = ExampleStore(spark, work_dir)
-        return store.read(modes), store.schema()
+        return store.read(modes, pattern), store.schema()
     wanted = F.lit(False)
     for mode in modes:
         wanted |= F.col("shard_path").startswith(f"{tfrecord.mode_folder(mode)}/")

@@ -3,10 +3,12 @@
 from footcast.sources.tfrecord.reading import (
     GOOD,
     RECORD_KEY,
+    STATUSES,
     audit_shards,
     count_statuses,
     good_records,
     read_table_records,
+    status_counts,
 )
 from footcast.sources.tfrecord.schema import ExampleSchema, Feature
 from footcast.sources.tfrecord.store import MODES, ExampleStore, mode_folder, mode_of_shard
@@ -15,6 +17,7 @@ __all__ = [
     "GOOD",
     "MODES",
     "RECORD_KEY",
+    "STATUSES",
     "ExampleSchema",
     "ExampleStore",
     "Feature",
@@ -24,4 +27,5 @@ __all__ = [
     "mode_folder",
     "mode_of_shard",
     "read_table_records",
+    "status_counts",
 ]

@@ -69,6 +69,11 @@ def decode(payloads: pa.Array, features: tuple[Feature, ...]) -> list[pa.Array]:
     names, bodies = parts.messages(1), parts.messages(2)
     lists = inside(bodies).messages(*_LIST_FIELD.values())
     runs = inside(lists)
+    # Packed numbers that do not fill their run spoil the payload, even in a feature that nobody wants.
+    list_tag, size = lists.tag[runs.parent], runs.end - runs.start
+    cut_float = (list_tag == _tag(_LIST_FIELD["FLOAT"])) & (size % 4 != 0)
+    cut_integer = (list_tag == _tag(_LIST_FIELD["INT"])) & (size > 0) & (data[runs.end - 1] > 0x7F)
+    sound[np.searchsorted(bounds, runs.start[(runs.tag == _tag(1)) & (cut_float | cut_integer)], "right") - 1] = False
 
     wanted = pa.array([feature.name.encode() for feature in features], pa.large_binary())
     record_of_entry, feature_of_entry = maps.parent[entries.parent], np.full(len(entries.start), -1, np.int32)
@@ -80,7 +85,7 @@ def decode(payloads: pa.Array, features: tuple[Feature, ...]) -> list[pa.Array]:
     feature_of_entry[entries.start < last_start[record_of_entry, feature_of_entry]] = -1
 
     entry_of_run = bodies.parent[lists.parent[runs.parent]]
-    feature_of_run, list_tag = feature_of_entry[entry_of_run], lists.tag[runs.parent]
+    feature_of_run = feature_of_entry[entry_of_run]
     runs = runs._replace(parent=record_of_entry[entry_of_run])
     columns = []
     for position, feature in enumerate(features):
@@ -138,12 +143,7 @@ def _contents(data: np.ndarray, fields: _Fields) -> pa.Array:
 def _decode_values(data: np.ndarray, runs: _Fields, feature: Feature, sound: np.ndarray) -> pa.Array:
     """A feature's column, from its runs of values, whose ``parent`` is their record."""
     runs = runs.where((runs.tag == _tag(1)) | (runs.tag == _tag(1, _SINGLE_VALUE[feature.value_type])))
-    usable, size = sound.copy(), runs.end - runs.start
-    if feature.value_type == "FLOAT":
-        usable[runs.parent[size % 4 != 0]] = False
-    elif feature.value_type == "INT":
-        usable[runs.parent[(size > 0) & (data[runs.end - 1] > 0x7F)]] = False
-    runs = runs.where(usable[runs.parent])
+    runs = runs.where(sound[runs.parent])
 
     values, owners = _contents(data, runs), runs.parent
     packed, bounds = raw_bytes(values)
@@ -156,7 +156,7 @@ def _decode_values(data: np.ndarray, runs: _Fields, feature: Feature, sound: np.
         values = values.cast(pa.binary())
 
     counts = np.bincount(owners, minlength=len(sound))
-    missing = ~usable | (counts != feature.num_values)
+    missing = ~sound | (counts != feature.num_values)
     offsets = np.concatenate([[0], np.cumsum(counts)])
     if feature.num_values == 1:
         return values.take(pa.array(offsets[:-1], mask=missing))

@@ -19,7 +19,7 @@ from typing import Any, BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.functions.numbers import total
@@ -106,15 +106,17 @@ def audit_shards(records: DataFrame) -> DataFrame:
     )
 
 
-def count_statuses(records: DataFrame) -> dict[str, int]:
-    """How many records and shard endings have each status.
+def status_counts() -> list[Column]:
+    """Aggregates: how many records and shard endings have each status."""
+    return [F.count_if(F.col("status") == name).alias(name) for name in STATUSES]
 
-    The good records follow from the numbers in the closing rows, so ``records`` may already lack any of them.
-    """
-    status = F.col("status")
-    others = (F.count_if(status == name).alias(name) for name in STATUSES if name != GOOD)
-    counts = records.agg(total(F.col("record_no") - 1, status.isin(*ENDINGS)).alias(GOOD), *others).first().asDict()
-    return counts | {GOOD: counts[GOOD] - counts[BAD_CHECKSUM] - counts[BAD_SCHEMA]}
+
+def count_statuses(records: DataFrame) -> dict[str, int]:
+    """The ``status_counts``, even if good records have been left out: their number follows from the closing rows."""
+    read = total(F.col("record_no") - 1, F.col("status").isin(*ENDINGS))
+    counts = records.agg(*status_counts(), read.alias("read")).first().asDict()
+    counts[GOOD] = counts.pop("read") - counts[BAD_CHECKSUM] - counts[BAD_SCHEMA]
+    return counts
 
 
 def _cut(path: str, stream: BinaryIO, size: int, piece_bytes: int) -> Iterator[_Row]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,13 @@ class ExampleSchema:
     def save(self, storage: Storage, folder: str) -> None:
         storage.write_json(f"{folder}/{SCHEMA_FILE}", [asdict(feature) for feature in self.features])
 
+    def select(self, names: Sequence[str]) -> ExampleSchema:
+        """The features with these stored names, in this order."""
+        known = {feature.name: feature for feature in self.features}
+        if not names or len(known.keys() & names) < len(names):
+            raise ValueError(f"expected distinct names among {list(known)}, got {list(names)}")
+        return ExampleSchema(tuple(known[name] for name in names))
+
     @property
     def columns(self) -> list[str]:
         return [feature.column for feature in self.features]

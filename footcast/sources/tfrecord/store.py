@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, suppress
+from fnmatch import fnmatchcase
 from functools import partial
 from typing import BinaryIO
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.sources.storage import Storage
-from footcast.sources.tfrecord.framing import frame_records
+from footcast.sources.tfrecord.framing import BAD_LENGTH, frame_records, split_records
 from footcast.sources.tfrecord.payloads import encode
 from footcast.sources.tfrecord.reading import read_file_records
 from footcast.sources.tfrecord.schema import ExampleSchema, Feature
@@ -27,6 +28,7 @@ SHARD_BYTES = 256 * 2**20
 
 _STATE_FILE = "_shards.json"
 _READ_BUFFER_BYTES = 4 * 2**20
+_GZIP_START = b"\x1f\x8b\x08"
 
 
 def mode_folder(mode: str) -> str:
@@ -53,16 +55,19 @@ class ExampleStore:
         """Whether ``write`` has run to its end."""
         return self._state().get("complete", False)
 
-    def read(self, modes: Iterable[str] = MODES) -> DataFrame:
-        """The records of some modes, typed by the saved schema. Shards are streamed, so their size does not matter."""
+    def read(self, modes: Sequence[str] = MODES, pattern: str | None = None) -> DataFrame:
+        """The records of some modes, or else of the files that match a pattern like ``*_transformed/*_part*``.
+
+        They are typed by the saved schema. Shards are streamed, so their size does not matter. A missing mode folder, a
+        pattern without a match and a compressed shard are errors, since they would pass for an empty set of examples.
+        """
         if not self._state().get("complete", True):
             raise RuntimeError(f"the shards in {self.folder} are only partly in place; write them again")
-        files, root = self._files, self._root
-
-        def open_shard(path: str) -> BinaryIO:
-            return io.BufferedReader(files.open_input_file(f"{root}/{path}"), _READ_BUFFER_BYTES)
-
-        return read_file_records(self.spark, self._shard_sizes(modes), open_shard, self.schema())
+        folders = [f"{self.folder}/{mode_folder(mode)}" for mode in modes]
+        sizes = self._matching(pattern) if pattern else self._shard_sizes(modes)
+        if not sizes and (pattern or not all(map(self._storage.exists, folders))):
+            raise FileNotFoundError(f"found no shards at {f'{self.folder}/{pattern}' if pattern else folders}")
+        return read_file_records(self.spark, sizes, partial(_open_shard, self._files, self._root), self.schema())
 
     def write(self, examples: DataFrame, schema: ExampleSchema, mode: Column, shard_bytes: int = SHARD_BYTES) -> None:
         """Store rows as the shards of their ``mode``, in place of those of an earlier run.
@@ -86,10 +91,10 @@ class ExampleStore:
                 self._files.delete_dir(staging)
 
     def _publish(self, staged: list[Row], schema: ExampleSchema) -> None:
-        """Move staged files onto numbered names. Numbers that only an earlier run needed become empty shards."""
+        """Move staged files onto numbered names. Numbers left from an earlier run, or for no rows, are empty shards."""
         sources = {mode: [row.path for row in staged if row.mode == mode] for mode in MODES}
         earlier = self._shard_counts()
-        counts = {mode: max(len(sources[mode]), earlier.get(mode, 0)) for mode in MODES}
+        counts = {mode: max(len(sources[mode]), earlier.get(mode, 0), 1) for mode in MODES}
         self._storage.write_json(f"{self.folder}/{_STATE_FILE}", {"complete": False, "shards": counts})
 
         def place(mode: str, number: int) -> None:
@@ -107,12 +112,20 @@ class ExampleStore:
         self._storage.write_json(f"{self.folder}/{_STATE_FILE}", {"complete": True, "shards": counts})
 
     def _shard_sizes(self, modes: Iterable[str]) -> dict[str, int]:
-        return {
-            f"{folder}/{found.base_name}": found.size
-            for folder in dict.fromkeys(map(mode_folder, modes))
-            for found in self._files.get_file_info(fs.FileSelector(f"{self._root}/{folder}", allow_not_found=True))
-            if found.is_file and not found.base_name.startswith(("_", "."))
-        }
+        return {path: size for mode in modes for path, size in self._matching(f"{mode_folder(mode)}/*").items()}
+
+    def _matching(self, pattern: str) -> dict[str, int]:
+        """The sizes of the visible files that match, by relative path. Only matching folders are listed."""
+        found = {"": self._files.get_file_info(self._root)}
+        for part in pattern.split("/"):
+            found = {
+                f"{path}/{entry.base_name}": entry
+                for path, folder in found.items()
+                if folder.type == fs.FileType.Directory
+                for entry in self._files.get_file_info(fs.FileSelector(folder.path))
+                if fnmatchcase(entry.base_name, part) and not entry.base_name.startswith(("_", "."))
+            }
+        return {path[1:]: entry.size for path, entry in found.items() if entry.is_file}
 
     def _shard_counts(self) -> dict[str, int]:
         """How many numbered shards of each mode earlier runs have written."""
@@ -122,6 +135,15 @@ class ExampleStore:
         return self._storage.read_json(f"{self.folder}/{_STATE_FILE}", default={})
 
 
+def _open_shard(files: fs.FileSystem, root: str, path: str) -> BinaryIO:
+    file = files.open_input_file(f"{root}/{path}")
+    start = file.read_at(min(16, file.size()), 0)
+    if start.startswith(_GZIP_START) and next(split_records(io.BytesIO(start), len(start)))[2] == BAD_LENGTH:
+        raise ValueError(f"{path} is compressed; unpack it first")
+    file.seek(0)
+    return io.BufferedReader(file, _READ_BUFFER_BYTES)
+
+
 def _shard_path(mode: str, number: int) -> str:
     return f"{mode_folder(mode)}/{mode}_part-{number:06d}"
 

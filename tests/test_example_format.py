@@ -120,6 +120,16 @@ def test_every_legal_spelling_is_understood():
     assert decode([plain.field(1, named(b"an-id", 3, plain.field(1, b"\x81")))]) == [{}]
 
 
+@pytest.mark.parametrize(("kind", "packed"), [(2, bytes(3)), (3, b"\x81")])
+def test_cut_off_numbers_in_an_extra_feature_spoil_the_payload(example_class, kind, packed):
+    # Corrupted on purpose.
+    extra = plain.field(1, plain.field(1, b"extra") + plain.field(2, plain.field(kind, plain.field(1, packed))))
+    sound, spoilt = (plain.field(1, plain.entry("an-id", [1]) + more) for more in (plain.entry("extra", [2]), extra))
+    assert decode([spoilt, sound]) == [{}, {"an-id": [1]}]
+    with pytest.raises(Exception, match="Error parsing"):
+        example_class.FromString(spoilt)
+
+
 def test_a_shard_cut_at_any_byte_yields_its_whole_records():
     records = [plain.record(payload) for payload in (b"first", b"", b"third one")]
     content, ends = b"".join(records), [0, 21, 37, 62]

@@ -1,5 +1,6 @@
 """Auditing, rewriting, sampling and exporting example shards."""
 
+import gzip
 import json
 import math
 from collections import Counter
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from footcast.feature_spec import CENSUS
 from footcast.operators import sampling
-from footcast.plans import census_sql, examples
+from footcast.plans import census_sql, examples, store_examples
+from footcast.plans.training_data_sql import FORECAST_TRAINING_TABLE
 from footcast.sources.storage import Storage
 from footcast.sources.tfrecord import MODES, ExampleSchema, ExampleStore, Feature, good_records, reading
 from tests import plain_tfrecord as plain
-from tests.support import csv_rows, data_files, rows_of, run_sql, stopping_at, table_rows
+from tests.support import assert_matches_sql, csv_rows, data_files, rows_of, run_sql, stopping_at, table_rows
 
 ALL_TABLES = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 IDS = ExampleSchema((Feature("id", "INT"),))
@@ -201,3 +203,58 @@ def test_from_lines_to_csv_and_a_restart_that_only_samples(spark, request, table
     shards = data_files(f"{out}/train_transformed")
     assert rows_of(examples.census_to_sampled_csv(spark, data_dir, sample_size=0, output_dir=out)) == sorted(train)
     assert data_files(f"{out}/train_transformed") == shards
+
+
+def test_an_export_takes_a_file_pattern_and_chosen_columns(spark, awkward, awkward_files, out):
+    choice = {"pattern": "tr*/larg?", "features": ["sex", "age"], "labels": ["capital-gain"]}
+    exported = examples.export_examples(spark, work_dir=awkward_files, output_dir=out, **choice)
+    large = [row for row in plain.flat_rows(table_rows(awkward, "example_shards"), "train") if row[0].endswith("large")]
+    assert rows_of(exported) == [(*row[:2], row[12], row[2], row[3]) for row in large]
+    header, lines = csv_rows(out)
+    assert header == ["sex", "age", "capital-gain"] and len(lines) == len(large)
+
+
+def test_missing_input_and_unknown_columns_leave_the_earlier_export(spark, awkward_files, tmp_path, out):
+    examples.export_examples(spark, work_dir=awkward_files, output_dir=out)
+    earlier = data_files(out)
+    CENSUS.example_schema().save(Storage(spark), str(tmp_path / "no shards"))
+    with pytest.raises(FileNotFoundError):
+        examples.export_examples(spark, work_dir=str(tmp_path / "no shards"), output_dir=out)
+    with pytest.raises(FileNotFoundError):
+        examples.export_examples(spark, work_dir=awkward_files, pattern="*/nothing*", output_dir=out)
+    with pytest.raises(ValueError, match="shoe-size"):
+        examples.export_examples(spark, work_dir=awkward_files, features=["shoe-size"], output_dir=out)
+    assert data_files(out) == earlier
+
+
+def test_a_compressed_shard_is_refused(spark, awkward_files):
+    shard = Path(awkward_files, "train_transformed", "large")
+    shard.write_bytes(gzip.compress(shard.read_bytes()))
+    with pytest.raises(Exception, match="is compressed"):
+        examples.export_examples(spark, work_dir=awkward_files)
+
+
+@ALL_TABLES
+def test_store_days_come_back_from_shards_as_encoded(spark, request, tables, out):
+    def scaled(value):
+        low, high = (f"{end}(if(dataset = 'train', {value}, NULL)) OVER ()" for end in ("min", "max"))
+        return f"if({low} = {high}, 0.5, ({value} - {low}) / ({high} - {low}))::FLOAT"
+
+    sql = rf"""
+    WITH days AS (
+        SELECT t.*, coalesce(nullif(regexp_replace(site_name, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), ''), '?') AS token
+        FROM ({FORECAST_TRAINING_TABLE}) t LEFT JOIN poi_mapping USING (poi_id, provider_id)
+    ),
+    ids AS (
+        SELECT token, row_number() OVER (ORDER BY count(*) DESC, encode(token) DESC) - 1 AS id
+        FROM days WHERE dataset = 'train' GROUP BY token
+    )
+    SELECT poi_id, provider_id, calendar_dt - DATE '1970-01-01' + 719163 AS day_ordinal,
+           coalesce(id, (SELECT count(*) FROM ids)) AS site_name, {scaled("dayofyear(calendar_dt)")} AS day_of_year,
+           {scaled("coalesce(days_until_next, 0)")} AS days_until_next,
+           {scaled("coalesce(days_since_last, 0)")} AS days_since_last,
+           COLUMNS('spring|summer|autumn|winter')::FLOAT, customers
+    FROM days LEFT JOIN ids USING (token)"""
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(store_examples.store_day_examples(spark, data_dir, output_dir=out), data_dir, sql)
+    assert len(ExampleStore(spark, out).schema().features) == 15

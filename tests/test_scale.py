@@ -3,6 +3,7 @@
 import random
 import re
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from footcast import defaults, runtime
 from footcast.operators import cells
-from footcast.operators.ranking import top_per_group
+from footcast.operators.ranking import limit_rows, top_per_group
 from footcast.operators.series import store_days
 from footcast.plans import (
     accuracy,
     accuracy_sql,
     census,
     drift,
+    examples,
     extracts,
     extracts_sql,
     grid,
@@ -141,6 +143,26 @@ def test_the_top_of_a_huge_group_is_found_in_two_steps(spark, size):
     assert rows_of(top) == [(0, "tiny", 2), (1, "tiny", 1), *expected]
 
 
+def test_a_large_limit_does_not_end_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr("footcast.operators.ranking.MAX_ROWS_SORTED_IN_ONE_TASK", 10)
+    first = limit_rows(spark.range(999, -1, -1), 700, ["id"])
+    assert first.collect() == [(n,) for n in range(700)] and "TakeOrdered" not in physical_plan(first)
+
+
+@pytest.mark.parametrize(
+    ("job", "kept"), [(census.census_preprocess, ["checked-lines"]), (examples.example_export_full, [])]
+)
+def test_scratch_copies_are_few_and_can_be_released(spark, awkward, out, job, kept):
+    def scratch_tables():
+        return {*Path(runtime.shared_folder(spark).removeprefix("file:"), "footcast").glob("*/part-*")}
+
+    before = scratch_tables()
+    with runtime.releasing_tables():
+        job(spark, awkward, output_dir=out)
+        assert [table.name.rpartition("-")[0] for table in {file.parent for file in scratch_tables() - before}] == kept
+    assert scratch_tables() == before
+
+
 def test_lines_in_one_small_file_are_parsed_by_several_tasks(spark, tmp_path):
     rng = random.Random(0)
     lines = [(n, "train", "a", n, census_line(f2=rng.randbytes(200).hex())) for n in range(2000)]
