@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from footcast.keys import CELL_KEY
 from footcast.operators import drift
 from footcast.operators.cells import cell_facts, known_counts
 from footcast.operators.comparison import ORIGINS, PREDICTIONS, compare_cells, model_columns
-from footcast.operators.grid import describe_groups, expand_groups, join_packed, open_slots
+from footcast.operators.grid import describe_groups, expand_groups, join_packed, live_days, open_slots
 from footcast.operators.imputation import peer_averages
 from footcast.operators.ranking import limit_rows
 from footcast.period import Period
 from footcast.plans.scope import Scope
-from footcast.runtime import as_lookup, broadcast_if_small, fresh_folder, materialize, run_concurrently, union_by_name
+from footcast.runtime import Scratch, as_lookup, broadcast_if_small, fresh_folder, run_concurrently, union_by_name
 from footcast.sources.csv_reports import publish_report, read_report, report_is_complete, write_report
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
@@ -51,8 +52,9 @@ def hourly_actuals_extract(
 ) -> DataFrame:
     """Save every open cell of a period with its count, or null, as a CSV report in chunks of a few days.
 
-    Each chunk is a folder under ``hourly_actuals`` and is committed on its own, so a restart writes only those that
-    are missing. With a ``limit``, the first rows of the whole report are also saved, as ``hourly_actuals_head``.
+    Each chunk is scanned, joined and committed on its own, as a folder under ``hourly_actuals``, so a restart writes
+    only those that are missing. The result is the saved chunks, appended by column name. A ``limit`` stops the work
+    at the chunk that reaches it, and the first rows are saved as ``hourly_actuals_head``.
     """
     output_dir = output_dir or fresh_folder(spark, "extract")
     scope = Scope(Warehouse(spark, data_dir), period, providers)
@@ -63,12 +65,18 @@ def hourly_actuals_extract(
     report_dir = f"{output_dir}/hourly_actuals"
     storage.claim(report_dir, {"data": data_dir, "period": period, "chunk_days": chunk_days, "providers": providers})
     folders = {chunk: f"{report_dir}/chunk={chunk}" for chunk in period.chunks(chunk_days)}
-    missing = {chunk: folder for chunk, folder in folders.items() if not report_is_complete(storage, folder)}
-    parts = [read_report(spark, folder) for chunk, folder in folders.items() if chunk not in missing]
-    if missing:
-        parts.append(_write_chunks(Scope(scope.warehouse, Period.covering(missing), providers), missing, chunk_days))
-    report = union_by_name(parts)
-    return publish_report(limit_rows(report, limit, CELL_KEY), output_dir, "hourly_actuals_head") if limit else report
+    with Scratch() as scratch:
+        pois = scratch.table(scope.scheduled_pois(), "scheduled-pois")
+        chunks = [partial(_saved_chunk, replace(scope, period=days), pois, path) for days, path in folders.items()]
+        if not limit:
+            return union_by_name(run_concurrently(spark, chunks))
+        parts, wanted = [], limit
+        for chunk in chunks:
+            size = (rows := chunk()).count()
+            parts.append(rows if size <= wanted else limit_rows(rows, wanted, CELL_KEY))
+            if (wanted := wanted - size) <= 0:
+                break
+    return publish_report(union_by_name(parts), output_dir, "hourly_actuals_head")
 
 
 def hourly_model_comparison(
@@ -80,13 +88,14 @@ def hourly_model_comparison(
     evaluation: str = defaults.EVALUATION_MODEL,
     limit: int = 0,
     providers: Sequence[int] = defaults.PROVIDERS,
+    published_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save the count and both forecasts of every open cell that the evaluation model predicts, as a CSV report.
 
     Gaps in the baseline are filled from its peers, so that both models are judged on the same cells.
     """
-    report = _hourly_comparison(Scope(Warehouse(spark, data_dir), period, providers), baseline, evaluation)
+    report = compared_cells(Scope(Warehouse(spark, data_dir, published_dir), period, providers), baseline, evaluation)
     output_dir = output_dir or fresh_folder(spark, "comparison")
     return publish_report(limit_rows(report, limit, CELL_KEY), output_dir, "hourly_model_comparison")
 
@@ -131,46 +140,22 @@ def report_csv_union(
 
     reports = [
         partial(saved, "actuals", partial(actual_cells, scope)),
-        partial(saved, "comparison", partial(_hourly_comparison, scope, baseline, evaluation)),
+        partial(saved, "comparison", partial(compared_cells, scope, baseline, evaluation)),
     ]
     return union_by_name(run_concurrently(spark, reports))
 
 
-def actual_cells(scope: Scope) -> DataFrame:
-    """Every open cell of the live POIs, with its labels and its count or null."""
-    return _slots_to_actuals(_counted_slots(scope), scope["target_groups"])
-
-
-def _counted_slots(scope: Scope) -> DataFrame:
-    """The open slots, each with its counts packed into a map."""
-    return join_packed(open_slots(scope.live_days()), known_counts(scope["trackings"]), "num_tracking")
-
-
-def _slots_to_actuals(slots: DataFrame, groups: DataFrame) -> DataFrame:
+def actual_cells(scope: Scope, scheduled_pois: DataFrame | None = None) -> DataFrame:
+    """Every open cell of the live POIs, which may be given as already stored, with its labels and its count or null."""
+    days = scope.live_days() if scheduled_pois is None else live_days(scheduled_pois, scope.period)
+    slots = join_packed(open_slots(days), known_counts(scope["trackings"]), "num_tracking")
     labelled = slots.withColumn("calendar_dt_hour", hour_label(F.col("calendar_dt"), F.col("hour_local")))
-    cells = expand_groups(labelled, describe_groups(groups), packed=["num_tracking"])
+    cells = expand_groups(labelled, describe_groups(scope["target_groups"]), packed=["num_tracking"])
     return cells.select(*_CELL_COLUMNS, "num_tracking", "gender_age")
 
 
-def _write_chunks(scope: Scope, folders: dict[Period, str], chunk_days: int) -> DataFrame:
-    """Write one CSV folder per chunk, and return the rows that they hold.
-
-    The warehouse is read and joined once, into compact slots that are stored by chunk. What is left for each chunk's
-    own job is the bulk of the work, fanning the slots out to cells and writing them.
-    """
-    by_number = {(chunk.first - scope.period.first).days // chunk_days: folder for chunk, folder in folders.items()}
-    chunk_no = F.floor(F.datediff("calendar_dt", F.lit(scope.period.first)) / chunk_days)
-    slots = _counted_slots(scope).withColumn("chunk_no", chunk_no).where(F.col("chunk_no").isin(list(by_number)))
-    cells = _slots_to_actuals(materialize(slots, "slots", partition_by=["chunk_no"]), scope["target_groups"])
-
-    def write(number: int) -> None:
-        write_report(cells.where(F.col("chunk_no") == number), by_number[number], mode="overwrite")
-
-    run_concurrently(scope.warehouse.spark, [partial(write, number) for number in by_number])
-    return cells
-
-
-def _hourly_comparison(scope: Scope, baseline: str, evaluation: str) -> DataFrame:
+def compared_cells(scope: Scope, baseline: str, evaluation: str) -> DataFrame:
+    """Every evaluable cell with its labels, its count and both models' predictions."""
     groups = describe_groups(scope["target_groups"])
     predictions = scope["predictions"].join(as_lookup(groups), "target_group_id", "left_semi")
     peers = peer_averages(cell_facts(predictions, {"prediction": baseline}), scope["opening_hours"])
@@ -182,3 +167,11 @@ def _hourly_comparison(scope: Scope, baseline: str, evaluation: str) -> DataFram
         .withColumn("calendar_dt_hour", hour_label(F.col("calendar_dt"), F.col("hour_local")))
         .select(*_CELL_COLUMNS, *ORIGINS, "num_tracking", *PREDICTIONS)
     )
+
+
+def _saved_chunk(scope: Scope, scheduled_pois: DataFrame, folder: str) -> DataFrame:
+    """The rows that a chunk's folder holds, written first unless an earlier run finished them."""
+    spark = scope.warehouse.spark
+    if not report_is_complete(Storage(spark), folder):
+        write_report(actual_cells(scope, scheduled_pois), folder, mode="overwrite")
+    return read_report(spark, folder)

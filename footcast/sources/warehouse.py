@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footcast.runtime import parallelism, spread
@@ -38,13 +39,20 @@ SCHEMAS = {
 class Warehouse:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
-    ``warehouse["trackings"]`` reads a table with its declared schema, so no job is spent on inferring it.
+    ``warehouse["trackings"]`` reads a table with its declared schema, so no job is spent on inferring it. With
+    ``published_dir``, the output folder of a forecaster, ``predictions`` also holds the models published there, each
+    in place of a model of the same name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, published_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        if published_dir:
+            published = Warehouse(spark, published_dir)
+            names = [name.partition("=")[2] for name in Storage(spark).names(published.path("predictions"))]
+            given = self["predictions"].where(~F.col("model_name").isin(names))
+            self._tables["predictions"] = given.unionByName(published["predictions"])
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -13,6 +13,7 @@ from footcast.operators.accuracy import join_date_windows
 from footcast.operators.imputation import mask_closed
 from footcast.period import Period
 from footcast.plans import accuracy, accuracy_sql, extracts, extracts_sql, quality, report_run, report_run_sql, reports
+from footcast.plans.csv_profiles import describe_csv
 from footcast.sources.csv_reports import read_report, write_report
 from tests.awkward import EARLY
 from tests.support import (
@@ -98,6 +99,13 @@ def test_a_stopped_extract_keeps_its_finished_chunks(spark, awkward, out):
         extracts.hourly_actuals_extract(spark, awkward, period=Period.parse("2022-03-16..2022-03-18"), output_dir=out)
 
 
+def test_an_extract_is_read_from_its_chunks_and_a_limit_ends_the_work(spark, awkward, out):
+    head = rows_of(extracts.hourly_actuals_extract(spark, awkward, limit=10, output_dir=out))
+    assert [path.name for path in Path(out, "hourly_actuals").glob("chunk=*")] == ["chunk=2022-03-15..2022-03-16"]
+    extract = extracts.hourly_actuals_extract(spark, awkward, output_dir=out)
+    assert head == rows_of(extract)[:10] and all(name.endswith(".csv") for name in extract.inputFiles())
+
+
 def test_a_reversed_period_has_no_cells(spark, awkward):
     assert extracts.hourly_actuals_extract(spark, awkward, period=Period.parse("2022-03-30..2022-03-15")).isEmpty()
 
@@ -137,6 +145,17 @@ def test_types_of_foreign_csv_files_are_inferred(spark, tmp_path):
     assert rows_of(report)[0] == (day("2022-03-15"), "2022-03-15 07:00", None, 0.5)
 
 
+def test_foreign_csv_files_are_described_by_all_their_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,share,flag,note\n9007199254740992,1,true,\n9007199254740993,,TRUE,\n")
+    (tmp_path / "b.csv").write_text('id,share,flag,note\n,2.5,true,""\n')
+    assert rows_of(describe_csv(spark, csv_dir=str(tmp_path))) == [
+        ("flag", "other", 3, 0, 2, None, None, None),
+        ("id", "whole", 3, 1, 2, *[2.0**53] * 3),
+        ("note", "empty", 3, 3, 0, None, None, None),
+        ("share", "real", 3, 1, 2, 1.0, 2.5, 1.75),
+    ]
+
+
 @pytest.mark.parametrize(("length", "step"), [(16, 7), (3, 7), (1, 1)])
 def test_rows_join_exactly_the_windows_that_hold_them(spark, length, step):
     first, dates = day("2022-03-15"), days("2022-02-01", "2022-04-30")
