@@ -25,6 +25,10 @@ VALIDATION = Period.parse("2022-03-15..2022-03-30")
 VALIDATION_AFTER_SHIFT = Period.parse("2022-05-10..2022-05-25")
 FORECAST_YEARS = Period.parse("2022-01-01..2023-12-31")
 
+# The dates that published forecasts cover. Each starts on the day after its history ends.
+HOURLY_HORIZON = Period.parse("2022-09-01..2023-12-31")
+DAILY_HORIZON = Period.parse("2022-12-31..2023-12-31")
+
 # The dates that get a holiday encoding, and the dates within which closed days are looked for.
 ENCODED_YEARS = Period.parse("2020-01-01..2023-12-31")
 SEEN_DAYS = Period.parse("2019-12-01..2024-01-31")

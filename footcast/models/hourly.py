@@ -5,13 +5,16 @@
 * The *level* says how busy the POI is.
 * The *group factor* says how strongly a group shows up at that POI.
 
+The first three are the early layers, which turn date, hour and POI into one expected count. The group factors are
+the output layer, and the only one that a refit changes.
+
 Each is a ratio of counted to expected people, so fitting is a few aggregations. A POI or group with few counts is
 pulled towards the general value, and one that was never seen gets that value.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,7 +38,7 @@ PRIOR_CELLS = 5.0
 
 _WEEKDAY_FLAGS = [f"weekday_{index}" for index in WEEKDAYS]
 _DAY_INPUTS = [*SEASONS, *_WEEKDAY_FLAGS]
-_HIDDEN_UNITS, _EPOCHS = 8, 200
+_HIDDEN_UNITS, _EPOCHS = 12, 200
 _MIN_DAY_FACTOR = 0.05
 
 _POI_SCHEMA = "poi_id bigint, provider_id bigint, level double, own_group_factor map<bigint, double>"
@@ -92,13 +95,24 @@ class HourlyForecaster:
             .withColumn("level", _shrunk(F.sum("people").over(poi), F.sum("cells").over(poi), F.lit(general_level))),
             "poi-group-sums",
         )
-        overall = F.try_divide(F.sum("recent_people"), F.sum(F.col("recent_cells") * F.col("level")))
-        groups = sums.groupBy("target_group_id").agg(F.coalesce(overall, F.lit(1.0)).alias("group_factor"))
-        groups = materialize(groups, "group-factors")
-        own = _shrunk(F.try_divide("recent_people", "level"), F.col("recent_cells"), F.col("group_factor"))
-        per_group = sums.join(as_lookup(groups), "target_group_id").withColumn("own_group_factor", own)
-        pois = grid.pack_by_group(per_group, [*POI_KEY, "level"], "own_group_factor")
-        return cls(profile, general_level, pois, groups)
+        return cls(profile, general_level, *_fit_output_layer(sums))
+
+    def refit(self, counts: DataFrame, period: Period) -> HourlyForecaster:
+        """Fit only the group factors again, on the counts of a period. Without any, the model stays as it is."""
+        levels = self.pois.select(*POI_KEY, "level")
+        sums = materialize(
+            self.profile.join_days(counts.where(period.holds()), period)
+            .groupBy(*POI_KEY, "target_group_id")
+            .agg(total("num_tracking").alias("recent_people"), total(self.profile.factor()).alias("recent_cells"))
+            .join(levels, POI_KEY, "left")
+            .fillna(self.general_level, "level"),
+            "poi-group-sums",
+        )
+        if sums.isEmpty():
+            return self
+        pois, groups = _fit_output_layer(sums)
+        uncounted = self.groups.join(groups, "target_group_id", "left_anti")
+        return replace(self, pois=levels.join(pois.drop("level"), POI_KEY, "full"), groups=groups.union(uncounted))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> HourlyForecaster:
@@ -154,6 +168,16 @@ class HourlyForecaster:
         return (F.rint(people * 100) / 100).alias("prediction")
 
 
+def _fit_output_layer(sums: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables per POI and per group, from each POI's ``level`` and each of its groups' recent sums."""
+    overall = F.try_divide(F.sum("recent_people"), F.sum(F.col("recent_cells") * F.col("level")))
+    groups = sums.groupBy("target_group_id").agg(F.coalesce(overall, F.lit(1.0)).alias("group_factor"))
+    groups = materialize(groups, "group-factors")
+    own = _shrunk(F.try_divide("recent_people", "level"), F.col("recent_cells"), F.col("group_factor"))
+    per_group = sums.join(as_lookup(groups), "target_group_id").withColumn("own_group_factor", own)
+    return grid.pack_by_group(per_group, [*POI_KEY, "level"], "own_group_factor"), groups
+
+
 def _fit_profile(counts: DataFrame, seed: int) -> tuple[TimeProfile, float, Period]:
     """The time profile, the mean count and the period of the counts.
 

@@ -43,9 +43,9 @@ def store_closures(pois: DataFrame, opening_hours: DataFrame, special_opening_ho
     )
 
 
-def poi_regions(mapping: DataFrame) -> DataFrame:
+def poi_regions(mapping: DataFrame, *keep: str) -> DataFrame:
     """Each POI's ``region`` as one value. Unlike its two codes, it joins with itself even where they are null."""
-    return mapping.select(*POI_KEY, F.struct(*REGION_KEY).alias("region"))
+    return mapping.select(*POI_KEY, F.struct(*REGION_KEY).alias("region"), *keep)
 
 
 def region_closures(regions: DataFrame, holidays: DataFrame, days_of_rest: Sequence[int] = (SUNDAY,)) -> DataFrame:

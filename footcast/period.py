@@ -55,6 +55,10 @@ class Period:
         """The days after this period up to ``last``. Nothing follows an empty period."""
         return Period(self.last + timedelta(1), last) if self.num_days else NO_DAYS
 
+    def require_days(self, what: str) -> None:
+        if not self.num_days:
+            raise ValueError(f"the {what} {self} holds no day")
+
     def overlap(self, other: Period) -> Period:
         return Period(max(self.first, other.first), min(self.last, other.last))
 

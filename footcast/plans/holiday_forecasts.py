@@ -5,7 +5,7 @@ One network serves all stores. Its label is a day's customers relative to the st
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +17,27 @@ from footcast.keys import POI_DAY_KEY, POI_KEY
 from footcast.models.network import Network
 from footcast.models.training import fit
 from footcast.models.training_set import condense, training_set
-from footcast.operators import series
+from footcast.operators import closed_days, series
 from footcast.operators.cells import date_span
-from footcast.operators.closed_days import DISTANCES, ENCODING, LENGTHS, encode_closures, join_encoding, store_closures
+from footcast.operators.closed_days import COMBINED_ENCODING, DISTANCES, ENCODING, STORE_AND_REGION, join_encoding
 from footcast.operators.grid import date_spine
 from footcast.operators.seasonality import join_calendar_features, seasonal_features
 from footcast.period import Period
 from footcast.plans.holidays import mapped_closures
-from footcast.runtime import fresh_folder, materialize
+from footcast.runtime import fresh_folder, materialize, releasing_tables
 from footcast.sources.model_table import check_model_name, publish_model
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
 
-HIDDEN_UNITS = 10
+HIDDEN_UNITS = 16
 EPOCHS = 150
 
 # A closed day more than a week away, or a run of more than four, has no further effect worth learning.
 FAR_AWAY_DAYS = 8
 LONG_RUN_DAYS = 4
 
-_INPUTS = [*ENCODING, *SEASONS]
+# The published forecast also sees the region's closed days, which a store feels even if it stays open on them.
+_PUBLISHED_INPUTS = [*COMBINED_ENCODING, "region_is_closed"]
 
 
 def holiday_forecast(
@@ -55,65 +56,78 @@ def holiday_forecast(
     daily = tables["daily_customers"]
     train, history = series.split_dates(daily, train_days)
     days = join_encoding(series.trading_days(daily), mapped_closures(tables, seen), encoded, seen)
-    examples = materialize(_examples(days, train), "holiday-examples")
-    network = _fit(examples, train, hidden_units, epochs, seed)
-    scored = network.score(_with_seasons(examples.where(~train.holds()), history), _INPUTS, "prediction")
+    examples = materialize(_examples(days.where(F.isnotnull("is_closed")), ENCODING, train), "holiday-examples")
+    network = _fit(examples, ENCODING, train, hidden_units, epochs, seed)
+    scored = network.score(_with_seasons(examples.where(~train.holds()), history), [*ENCODING, *SEASONS], "prediction")
     return scored.select(*POI_DAY_KEY, "label", "prediction")
 
 
+@releasing_tables()
 def store_forecast_publish(
     spark: SparkSession,
     data_dir: str,
     *,
-    through: date = defaults.FORECAST_YEARS.last,
+    horizon: Period = defaults.DAILY_HORIZON,
     model_name: str = "holiday_season",
     hidden_units: int = HIDDEN_UNITS,
     epochs: int = EPOCHS,
     seed: int = defaults.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train on the whole history and publish every store's expected customers for each day after it.
+    """Train on all days before the horizon, and publish every store's expected customers for each day of it.
 
-    Closed days are announced in advance, so the peaks of a movable holiday land on next year's dates. A day on which
-    the store is closed gets 0. The network is saved under ``models`` and the forecast under ``store_predictions``.
+    Closed days are announced in advance, so the peaks of a movable holiday land on next year's dates. The network sees
+    both the store's closed days and its region's Sundays and holidays. A day on which the store is closed gets 0. The
+    network is saved under ``models`` and the forecast under ``store_predictions``.
     """
     check_model_name(model_name)
+    horizon.require_days("horizon")
     output_dir, tables = output_dir or fresh_folder(spark, "store-forecast"), Warehouse(spark, data_dir)
-    history = date_span(tables["daily_customers"])
-    horizon = history.followed_through(through)
+    daily = tables["daily_customers"].where(F.col("calendar_dt") < horizon.first)
+    history, days = date_span(daily), series.trading_days(daily)
     seen = Period.covering([history, horizon]).padded(2 * FAR_AWAY_DAYS, 2 * FAR_AWAY_DAYS)
-    days = series.trading_days(tables["daily_customers"])
-    levels = days.groupBy(POI_KEY).agg(F.avg("customers").alias("level"))
-    stores = materialize(store_closures(levels, tables["opening_hours"], tables["special_opening_hours"]), "stores")
+    stores = materialize(_stores_with_regions(days, tables, seen), "stores")
 
-    network = _fit(_examples(join_encoding(days, stores, history, seen), history), history, hidden_units, epochs, seed)
+    examples = _examples(join_encoding(days, stores, history, seen, STORE_AND_REGION), _PUBLISHED_INPUTS, history)
+    network = _fit(examples, _PUBLISHED_INPUTS, history, hidden_units, epochs, seed)
     network.save(Storage(spark), output_dir, model_name)
 
+    future = closed_days.encode_closures(stores, [*POI_KEY, "level"], horizon, seen, STORE_AND_REGION)
     # In date order, which lets readers of the saved table skip by date.
-    future = encode_closures(stores, [*POI_KEY, "level"], horizon, seen).sortWithinPartitions("calendar_dt")
-    future = _with_seasons(_as_inputs(future), horizon)
-    customers = F.when(F.col("is_closed"), 0.0).otherwise(F.greatest("score", F.lit(0.0)) * F.col("level"))
-    forecast = network.score(future, _INPUTS, "score").select(*POI_DAY_KEY, "is_closed", customers.alias("prediction"))
+    future = _with_seasons(_as_inputs(future.sortWithinPartitions("calendar_dt"), _PUBLISHED_INPUTS), horizon)
+    is_closed = F.col("store_is_closed")
+    customers = F.when(is_closed, 0.0).otherwise(F.greatest("score", F.lit(0.0)) * F.col("level"))
+    forecast = network.score(future, [*_PUBLISHED_INPUTS, *SEASONS], "score").select(
+        *POI_DAY_KEY, is_closed.alias("is_closed"), customers.alias("prediction")
+    )
     return publish_model(forecast, f"{output_dir}/store_predictions", model_name)
 
 
-def _examples(encoded_days: DataFrame, train: Period) -> DataFrame:
-    """The days that have both a label and an encoding."""
-    labelled = series.relative_labels(encoded_days, train).where(F.isnotnull("is_closed"))
-    return _as_inputs(labelled).select(*POI_DAY_KEY, "label", *ENCODING)
+def _stores_with_regions(days: DataFrame, tables: Warehouse, seen: Period) -> DataFrame:
+    """Each store's ``level``, its closures and its region's. The region of an unmapped store has only its Sundays."""
+    levels = days.groupBy(POI_KEY).agg(F.avg("customers").alias("level"))
+    mapped = levels.join(tables["poi_mapping"], POI_KEY, "left")
+    stores = materialize(closed_days.poi_regions(mapped, "level"), "levels")
+    own = closed_days.store_closures(stores, tables["opening_hours"], tables["special_opening_hours"])
+    regional = closed_days.region_closures(stores, tables["public_holidays"].where(seen.holds()))
+    return closed_days.beside_region(own, regional)
+
+
+def _examples(encoded_days: DataFrame, encoding: Sequence[str], train: Period) -> DataFrame:
+    return _as_inputs(series.relative_labels(encoded_days, train), encoding).select(*POI_DAY_KEY, "label", *encoding)
 
 
-def _as_inputs(encoded_days: DataFrame) -> DataFrame:
-    """Distances as nearness, and lengths capped. Having no closed day at all counts as being far from one."""
-    nearness = {name: 1 / F.least(name, F.lit(FAR_AWAY_DAYS)) for name in DISTANCES}
-    lengths = {name: F.least(zero_if_null(name), F.lit(LONG_RUN_DAYS)) for name in LENGTHS}
-    return encoded_days.withColumns(nearness | lengths)
+def _as_inputs(encoded_days: DataFrame, encoding: Sequence[str]) -> DataFrame:
+    """Distances as nearness, and other values capped. Having no closed day at all counts as being far from one."""
+    capped = {name: F.least(zero_if_null(F.col(name).cast("int")), F.lit(LONG_RUN_DAYS)) for name in encoding}
+    nearness = {name: 1 / F.least(name, F.lit(FAR_AWAY_DAYS)) for name in encoding if name.endswith(tuple(DISTANCES))}
+    return encoded_days.withColumns(capped | nearness)
 
 
 def _with_seasons(rows: DataFrame, period: Period) -> DataFrame:
     return join_calendar_features(rows, seasonal_features(date_spine(rows.sparkSession, period)))
 
 
-def _fit(examples: DataFrame, train: Period, hidden_units: int, epochs: int, seed: int) -> Network:
-    condensed = condense(examples.where(train.holds()), ["calendar_dt", *ENCODING])
-    return fit(training_set(_with_seasons(condensed, train), _INPUTS), [hidden_units], epochs, seed)[0]
+def _fit(examples: DataFrame, encoding: Sequence[str], train: Period, units: int, epochs: int, seed: int) -> Network:
+    condensed = condense(examples.where(train.holds()), ["calendar_dt", *encoding])
+    return fit(training_set(_with_seasons(condensed, train), [*encoding, *SEASONS]), [units], epochs, seed)[0]

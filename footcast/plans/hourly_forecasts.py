@@ -1,7 +1,8 @@
 """Training, validating and publishing the hourly forecaster.
 
 Models are saved under ``models`` in the output folder. Their forecasts go to its ``predictions.parquet``, which has
-the layout of the warehouse table of that name, so the reports can judge them like any other model.
+the layout of the warehouse table of that name, so a report that is given the folder as its ``published_dir`` judges
+them like any other model.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast import defaults
-from footcast.functions.dates import year_month
+from footcast.functions.dates import week_start, year_month, year_week
 from footcast.keys import CELL_KEY
 from footcast.models.hourly import HourlyForecaster
-from footcast.operators.cells import date_span, known_counts
+from footcast.operators.cells import absolute_error, date_span, known_counts
+from footcast.operators.comparison import PREDICTIONS
 from footcast.period import Period
+from footcast.plans.extracts import compared_cells
 from footcast.plans.scope import Scope
-from footcast.runtime import fresh_folder
+from footcast.runtime import fresh_folder, releasing_tables
 from footcast.sources.model_table import check_model_name, publish_model
 from footcast.sources.warehouse import Warehouse
 
@@ -46,7 +49,7 @@ def forecast_horizon_publish(
     spark: SparkSession,
     data_dir: str,
     *,
-    through: date = defaults.FORECAST_YEARS.last,
+    horizon: Period = defaults.HOURLY_HORIZON,
     shift_date: date = defaults.SHIFT_DATE,
     model_name: str = "production",
     model_dir: str | None = None,
@@ -54,20 +57,22 @@ def forecast_horizon_publish(
     seed: int = defaults.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish a forecast for every open cell of every live POI, from the day after the last count on.
+    """Publish a forecast for every open cell of every live POI on the days of the horizon.
 
     The model is the one that an earlier run saved in ``model_dir``. Without that it is trained first, with the yearly,
-    weekly and daily patterns from the whole history and the mix of groups from the days since the shift. The table is
-    far larger than the history, so the job returns a summary of what was stored: per month and group, the number of
-    cells and the people expected.
+    weekly and daily patterns from all days before the horizon and the mix of groups from those since the shift. The
+    table is far larger than the history, so the job returns a summary: per month and group, the number of cells and
+    the sum of their predictions. A prediction is the count to expect *if the cell reports*. Most cells do not, so that
+    sum checks the table and compares months, but is far above the number of people who will be counted.
     """
+    horizon.require_days("horizon")
     output_dir = output_dir or fresh_folder(spark, "hourly-model")
     tables = Warehouse(spark, data_dir)
     if model_dir:
         model = HourlyForecaster.load(spark, model_dir, model_name)
     else:
-        model = _train(tables["trackings"], output_dir, model_name, seed, mix_since=shift_date)
-    horizon = date_span(tables["trackings"]).followed_through(through)
+        history = tables["trackings"].where(F.col("calendar_dt") < horizon.first)
+        model = _train(history, output_dir, model_name, seed, mix_since=shift_date)
     cells = model.predict_grid(Scope(tables, horizon, providers).scheduled_pois(), tables["target_groups"], horizon)
     return (
         publish_model(cells, f"{output_dir}/predictions.parquet", model_name)
@@ -78,9 +83,61 @@ def forecast_horizon_publish(
     )
 
 
+def published_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    refit: Period = defaults.AFTER_SHIFT,
+    period: Period = defaults.FORECAST_YEARS,
+    baseline: str = defaults.BASELINE_MODEL,
+    challenger: str = "challenger",
+    providers: Sequence[int] = defaults.PROVIDERS,
+    unknown_group: int = defaults.UNKNOWN_GROUP,
+    seed: int = defaults.SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train before a shift, refit after it, publish the model, and judge the published table week by week.
+
+    The challenger predicts every cell that any stored model does, and sees no count after ``refit``. The result is the
+    weekly comparison with the baseline, plus each week's cells, those with a count, and both mean absolute errors.
+    """
+    if challenger == baseline:
+        raise ValueError("the challenger needs a name of its own")
+    output_dir = output_dir or fresh_folder(spark, "hourly-model")
+    tables = Warehouse(spark, data_dir)
+    model = _train(tables["trackings"], output_dir, challenger, seed, refit=refit)
+    cells = tables["predictions"].select(CELL_KEY)
+    publish_model(model.predict(cells.distinct(), date_span(cells)), f"{output_dir}/predictions.parquet", challenger)
+
+    scope = Scope(Warehouse(spark, data_dir, published_dir=output_dir), period, providers)
+    return (
+        compared_cells(scope, baseline, challenger)
+        .where(F.col("target_group_id") != unknown_group)
+        .withColumn("year_week", year_week("calendar_dt"))
+        .groupBy("year_week")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("num_tracking", *PREDICTIONS)),
+            week_start("year_week").alias("year_week_dt"),
+            F.count("*").alias("num_cells"),
+            F.count("num_tracking").alias("scored_cells"),
+            *(F.avg(absolute_error(name)).alias(name.replace("prediction", "mae")) for name in PREDICTIONS),
+        )
+        .orderBy("year_week")
+    )
+
+
+@releasing_tables()
 def _train(
-    trackings: DataFrame, output_dir: str, name: str, seed: int, mix_since: date | None = None
+    trackings: DataFrame,
+    output_dir: str,
+    name: str,
+    seed: int,
+    mix_since: date | None = None,
+    refit: Period | None = None,
 ) -> HourlyForecaster:
+    """Fit a model, with a ``refit`` on the days before it and then on its own, and return the model as saved."""
     check_model_name(name)
-    HourlyForecaster.fit(known_counts(trackings), seed, mix_since).save(output_dir, name)
+    counts = known_counts(trackings)
+    model = HourlyForecaster.fit(counts.where(F.col("calendar_dt") < refit.first) if refit else counts, seed, mix_since)
+    (model.refit(counts, refit) if refit else model).save(output_dir, name)
     return HourlyForecaster.load(trackings.sparkSession, output_dir, name)

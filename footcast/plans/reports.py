@@ -35,9 +35,10 @@ def weekly_model_comparison(
     limit: int = 0,
     providers: Sequence[int] = defaults.PROVIDERS,
     unknown_group: int = defaults.UNKNOWN_GROUP,
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Sum the hourly comparison per calendar week, earliest first, leaving out people who could not be classified."""
-    scope = Scope(Warehouse(spark, data_dir), period, providers)
+    scope = Scope(Warehouse(spark, data_dir, published_dir), period, providers)
     facts = cell_facts(scope["predictions"], model_columns(baseline, evaluation), scope["trackings"])
     weeks = compare_totals(_classified(scope, facts, unknown_group), year_week("calendar_dt").alias("year_week"))
     report = weeks.select("year_week", "num_tracking", *PREDICTIONS, week_start("year_week").alias("year_week_dt"))
@@ -53,9 +54,10 @@ def seasonality_comparison(
     evaluation: str = defaults.EVALUATION_MODEL,
     providers: Sequence[int] = defaults.PROVIDERS,
     unknown_group: int = defaults.UNKNOWN_GROUP,
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Show whether the refitted model keeps the yearly pattern: both models' totals per Monday-to-Sunday week."""
-    scope = Scope(Warehouse(spark, data_dir), period, providers)
+    scope = Scope(Warehouse(spark, data_dir, published_dir), period, providers)
     facts = cell_facts(scope["predictions"], model_columns(baseline, evaluation))
     weeks = compare_totals(_classified(scope, facts, unknown_group), monday_of("calendar_dt").alias("year_week_dt"))
     return weeks.select("year_week_dt", *PREDICTIONS)
@@ -98,9 +100,10 @@ def forecast_distribution(
     period: Period = defaults.VALIDATION_AFTER_SHIFT,
     evaluation: str = defaults.EVALUATION_MODEL,
     providers: Sequence[int] = defaults.PROVIDERS,
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Show whether the refitted model has taken on the new gender-age mix: actual beside predicted shares."""
-    scope = Scope(Warehouse(spark, data_dir), period, providers)
+    scope = Scope(Warehouse(spark, data_dir, published_dir), period, providers)
     facts = cell_facts(scope["predictions"], {"prediction_evaluation": evaluation}, scope["trackings"])
     groups = drift.filter_known_segments(describe_groups(scope["target_groups"]))
     cells = scope.with_status(facts).where(is_evaluable()).join(as_lookup(groups), "target_group_id")

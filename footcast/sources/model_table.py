@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from footcast.runtime import save_table
+from footcast.runtime import observed
+from footcast.sources.storage import Storage
 
 
 def check_model_name(name: str) -> str:
@@ -18,6 +19,18 @@ def check_model_name(name: str) -> str:
 
 
 def publish_model(predictions: DataFrame, table_dir: str, name: str) -> DataFrame:
-    """Store rows as the predictions of one model and return them with its ``model_name``. Other models stay."""
-    stored = save_table(predictions, f"{table_dir}/model_name={check_model_name(name)}", mode="overwrite")
-    return stored.select(F.lit(name).alias("model_name"), "*")
+    """Store rows as the predictions of one model and return them with its ``model_name``. Other models stay.
+
+    The rows are written to a staging folder and swapped in once all are there, so a failed run keeps the model's
+    earlier rows. So does a run without any rows, which is an error if there are earlier ones.
+    """
+    spark, folder = predictions.sparkSession, f"{table_dir}/model_name={check_model_name(name)}"
+    written = Observation()
+    named = predictions.select(F.lit(name).alias("model_name"), "*")
+    writer = named.observe(written, F.count("*").alias("rows")).write.partitionBy("model_name")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table_dir, mode="overwrite")
+    if observed(written, {"rows": 0})["rows"]:
+        return spark.read.schema(predictions.schema).parquet(folder).select(F.lit(name).alias("model_name"), "*")
+    if Storage(spark).exists(folder):
+        raise ValueError(f"there are no predictions to publish; {folder} keeps the earlier ones")
+    return named.limit(0)

@@ -22,7 +22,7 @@ def test_settings_are_read_by_their_types():
         return cli.argument_parser().parse_args([*line.split(), "--data-dir", "tables"])
 
     assert settings("season_prior_search --priors 4+1 12").priors == [SeasonPrior(4, 1), SeasonPrior(12, 0)]
-    assert settings("store_forecast_publish --through 2024-02-29").through == day("2024-02-29")
+    assert settings("forecast_horizon_publish --shift-date 2024-02-29").shift_date == day("2024-02-29")
     assert settings("export_examples --sample-size 0.25").sample_size == 0.25
     assert settings("forecast_horizon_publish --providers 6 7").providers == [6, 7]
     with pytest.raises(SystemExit, match="2"):

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from footcast.keys import POI_KEY
+from footcast.period import Period
 from footcast.plans import forecasts, holiday_forecasts, hourly_forecasts, training_data, transfer
 from footcast.plans.holidays_sql import SERIES
 from tests.forecasting import TEST_LABELS, labelled, mse, pandas_of, predictions_of, with_later_counts_tripled
@@ -88,7 +89,8 @@ def test_the_holiday_forecast_covers_mapped_stores_even_if_they_never_close(spar
 def test_the_published_store_forecast_foresees_a_year_that_it_never_saw(spark, sample, tmp_path, out):
     tables = {name: table_rows(sample, name) for name in ("daily_customers", "opening_hours", "special_opening_hours")}
     tables["daily_customers"] = [row for row in tables["daily_customers"] if row[2].year < 2022]
-    publish = partial(holiday_forecasts.store_forecast_publish, through=day("2022-12-30"), output_dir=out)
+    horizon = Period.parse("2022-01-01..2022-12-30")
+    publish = partial(holiday_forecasts.store_forecast_publish, horizon=horizon, output_dir=out)
     forecast = pandas_of(publish(spark, write_warehouse(tmp_path / "history", **tables)))
 
     counted = pandas_of(run_sql(sample, "SELECT DISTINCT * FROM daily_customers WHERE customers > 0"))
@@ -100,7 +102,7 @@ def test_the_published_store_forecast_foresees_a_year_that_it_never_saw(spark, s
 
 
 def test_every_store_with_customers_gets_a_published_forecast(spark, awkward):
-    forecast = holiday_forecasts.store_forecast_publish(spark, awkward, through=day("2022-04-10"))
+    forecast = holiday_forecasts.store_forecast_publish(spark, awkward, horizon=Period.parse("2022-04-01..2022-04-10"))
     sql = """
     SELECT poi_id, provider_id, DATE '2022-04-01' + unnest(range(10))::INT AS calendar_dt
     FROM (SELECT DISTINCT poi_id, provider_id FROM daily_customers WHERE customers > 0)"""

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from footcast.period import Period
 from footcast.plans import hourly_forecasts
 from footcast.plans.grid_sql import ACTUALS, CELL, WAREHOUSE, grid
 from footcast.sources.warehouse import Warehouse
@@ -42,7 +43,8 @@ def test_publishing_covers_every_open_cell_and_replaces_only_its_own_model(spark
     validated = hourly_forecasts.hourly_cell_forecast(spark, awkward, output_dir=out).count()
     settings = {"providers": [6], "output_dir": out}
     hourly_forecasts.forecast_horizon_publish(spark, awkward, **settings)
-    summary = hourly_forecasts.forecast_horizon_publish(spark, awkward, through=day("2023-07-10"), **settings)
+    horizon = Period.parse("2023-01-01..2023-07-10")
+    summary = hourly_forecasts.forecast_horizon_publish(spark, awkward, horizon=horizon, **settings)
 
     stored = Warehouse(spark, out)["predictions"]
     published = stored.where("model_name = 'production'")
@@ -55,7 +57,8 @@ def test_publishing_covers_every_open_cell_and_replaces_only_its_own_model(spark
 
 
 def test_a_saved_model_publishes_the_same_forecast_without_training(spark, awkward, out, monkeypatch):
-    publish = partial(hourly_forecasts.forecast_horizon_publish, spark, awkward, through=day("2023-01-10"))
+    horizon = Period.parse("2023-01-01..2023-01-10")
+    publish = partial(hourly_forecasts.forecast_horizon_publish, spark, awkward, horizon=horizon)
     trained = publish(output_dir=out).toArrow()
     monkeypatch.delattr(hourly_forecasts.HourlyForecaster, "fit")
     assert_same_table(publish(model_dir=out).toArrow(), trained)
