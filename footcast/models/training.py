@@ -16,6 +16,13 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 _KEPT_DECIMALS = 7
 
+# From in effect a rescale down to nearly plain least squares.
+STIFFNESSES = tuple(10.0**-power for power in range(-1, 7))
+
+# A looser refit must lower the held-back error by a tenth, and its total must still move through the year like this.
+_WORTHWHILE_ERROR = 0.9
+_MIN_TOTAL_CORR, _MAX_SWING_CHANGE = 0.95, 1.5
+
 
 @dataclass(frozen=True, eq=False)
 class Adam:
@@ -96,6 +103,31 @@ def refit_output_layer(network: Network, data: TrainingSet, stiffness: float) ->
     return network.with_output_layer(solve_output_layer(gram, moments, old * growth, stiffness * gram[-1, -1]))
 
 
+def choose_stiffness(network: Network, earlier: TrainingSet, held_back: TrainingSet, history: TrainingSet) -> float:
+    """The stiffness at which a refit on the earlier of the new days best predicts the later, held-back ones.
+
+    No few weeks can show whether the yearly pattern survives. So a candidate is passed over if, on the inputs of the
+    long ``history``, the total of its outputs no longer moves like the network's own, at the new level.
+    """
+    refits = {stiffness: refit_output_layer(network, earlier, stiffness) for stiffness in STIFFNESSES}
+    width = len(network.layers[-1])
+    gram = history.sum(partial(_normal_equations, network)).reshape(width, -1)[:, :width]
+    scatter = gram - np.outer(gram[-1], gram[-1]) / (gram[-1, -1] or 1.0)
+
+    best = STIFFNESSES[0]
+    best_error = error_and_gradient(refits[best], held_back)[0]
+    pattern, rescaled = (own.layers[-1].sum(axis=1) for own in (network, refits[best]))
+    pattern *= gram[-1] @ rescaled / (gram[-1] @ pattern or 1.0)
+    for stiffness, refit in refits.items():
+        totals = np.stack([pattern, refit.layers[-1].sum(axis=1)])
+        (old, shared), (_, new) = totals @ scatter @ totals.T
+        swings_alike = old / _MAX_SWING_CHANGE**2 <= new <= old * _MAX_SWING_CHANGE**2
+        if best_error and swings_alike and shared >= _MIN_TOTAL_CORR * np.sqrt(old * new):
+            if (error := error_and_gradient(refit, held_back)[0]) < _WORTHWHILE_ERROR * best_error:
+                best, best_error = stiffness, error
+    return best
+
+
 def solve_output_layer(gram: np.ndarray, moments: np.ndarray, prior: np.ndarray, penalty: float) -> np.ndarray:
     """The layer with the least squared error plus ``penalty`` times its weights' squared distance from ``prior``.
 

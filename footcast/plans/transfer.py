@@ -1,7 +1,8 @@
 """Transfer learning: adapting a forecaster to a shift in the data when only a few weeks of new data exist.
 
 Those weeks show the new mix of groups but not the yearly pattern. So the early layers, which learnt that pattern from
-the long history, are kept, and only the last are fitted again.
+the long history, are kept, and only the last are fitted again. How far a refit may move them, its ``stiffness``, is
+chosen by the error on the last third of the ``refit`` days unless it is given.
 
 The jobs that compare networks give each the same scores. ``refit_mse`` is its error on the ``refit`` days, while
 ``holdout_mse`` and ``share_distance`` are measured on the counted days after them, which no network has seen.
@@ -11,10 +12,11 @@ whole weeks. The recommended network has the lowest held-out error among those t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast import defaults
@@ -23,7 +25,7 @@ from footcast.functions.seasons import SEASONS
 from footcast.models.group_series import GroupSeries, restate_labels, share_changes
 from footcast.models.network import Network
 from footcast.models.per_poi import refit_each_poi
-from footcast.models.training import fit, refit_output_layer, train
+from footcast.models.training import choose_stiffness, fit, refit_output_layer, train
 from footcast.models.training_set import TrainingSet
 from footcast.operators import accuracy, grid
 from footcast.operators.cells import known_counts
@@ -35,9 +37,10 @@ from footcast.sources.model_table import check_model_name, publish_model
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 MODEL_YEARS = Period.parse("2021-01-01..2023-12-31")
 EPOCHS = 200
-STIFFNESS = 10.0
 
 # A refit keeps the yearly pattern if it correlates this well with the base model and swings about as widely.
 MIN_SEASONALITY_CORR = 0.9
@@ -54,7 +57,7 @@ def transfer_refit(
     transfer_name: str = "transfer",
     hidden_units: int = defaults.HIDDEN_UNITS,
     epochs: int = EPOCHS,
-    stiffness: float = STIFFNESS,
+    stiffness: float | None = None,
     seed: int = defaults.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -67,10 +70,10 @@ def transfer_refit(
         raise ValueError("the refitted model needs a name of its own")
     output_dir, storage = output_dir or fresh_folder(spark, "transfer"), Storage(spark)
     days = _group_series(spark, data_dir, period)
-    history, recent = days.training_sets(F.col("calendar_dt") < refit.first, refit.holds())
+    history, *recent = days.training_sets(F.col("calendar_dt") < refit.first, *_refit_parts(refit))
     fit(history, [hidden_units], epochs, seed)[0].save(storage, output_dir, base_name)
     base = Network.load(storage, output_dir, base_name)
-    transfer = refit_output_layer(base, recent, stiffness)
+    transfer = _refitted(base, history, recent, stiffness)
     transfer.save(storage, output_dir, transfer_name)
 
     result = materialize(days.predict({"prediction_base": base, "prediction_transfer": transfer}), "group-forecasts")
@@ -116,7 +119,7 @@ def shift_remedy_comparison(
     refit: Period = defaults.AFTER_SHIFT,
     hidden_units: int = defaults.HIDDEN_UNITS,
     epochs: int = EPOCHS,
-    stiffness: float = STIFFNESS,
+    stiffness: float | None = None,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Score the ways of coping with a shift against each other, and against doing nothing (``none``).
@@ -126,7 +129,8 @@ def shift_remedy_comparison(
     by those changes and trains on it. ``transfer`` refits the old network's output layer.
     """
     days = _group_series(spark, data_dir, period)
-    history, earlier, recent = days.training_sets(F.col("calendar_dt") < refit.first, before.holds(), refit.holds())
+    is_history = F.col("calendar_dt") < refit.first
+    history, earlier, recent, *parts = days.training_sets(is_history, before.holds(), *_refit_parts(refit))
     changes = share_changes(earlier, recent)
 
     def trained_on(data: TrainingSet) -> Network:
@@ -138,7 +142,7 @@ def shift_remedy_comparison(
         "new_data_only": trained_on(recent),
         "corrected_output": base.with_output_layer(base.layers[-1] * changes),
         "adapted_history": trained_on(history.map(partial(restate_labels, changes))),
-        "transfer": refit_output_layer(base, recent, stiffness),
+        "transfer": _refitted(base, history, [recent, *parts], stiffness),
     }
     return _rate(days, networks, "remedy", refit, period)
 
@@ -166,6 +170,20 @@ def _group_series(spark: SparkSession, data_dir: str, period: Period) -> GroupSe
     return GroupSeries.of(tables["trackings"], tables["target_groups"], period)
 
 
+def _refit_parts(refit: Period) -> list[Column]:
+    """The refit days: all of them, the first two thirds, and the rest."""
+    earlier = refit.padded(0, -(refit.num_days // 3))
+    return [refit.holds(), earlier.holds(), earlier.followed_through(refit.last).holds()]
+
+
+def _refitted(base: Network, history: TrainingSet, parts: Sequence[TrainingSet], stiffness: float | None) -> Network:
+    recent, earlier, held_back = parts
+    if stiffness is None:
+        stiffness = choose_stiffness(base, earlier, held_back, history)
+        logger.info("refitting with the stiffness %g", stiffness)
+    return refit_output_layer(base, recent, stiffness)
+
+
 def _rate(days: GroupSeries, networks: Mapping[str, Network], key: str, refit: Period, period: Period) -> DataFrame:
     """One row of scores per network, named in the column ``key``. The first is the base. Negative counts become 0."""
     base_name, squared_error = next(iter(networks)), (F.col("prediction") - F.col("label")) ** 2

@@ -5,7 +5,7 @@ import pytest
 
 from footcast.functions.seasons import SEASONS
 from footcast.keys import POI_KEY
-from footcast.models import training_set
+from footcast.models import training, training_set
 from footcast.models.group_series import restate_labels, share_changes
 from footcast.models.network import Network
 from footcast.plans import transfer
@@ -98,3 +98,23 @@ def test_restated_labels_take_the_new_shares_and_keep_their_totals():
     changes = share_changes(before, after)
     np.testing.assert_allclose(changes, [2 / 3, 2, 1])
     np.testing.assert_allclose(restate_labels(changes, before).labels, [[20, 20, 0], [0, 0, 0]])
+
+
+@pytest.mark.parametrize("noise", [0, 3])
+def test_the_refit_repairs_a_shift_that_no_factor_per_group_can_but_does_not_chase_noise(noise):
+    def days_with(inputs, labels):
+        return training_set.Examples(inputs, labels, np.ones(len(inputs)), np.zeros(len(inputs)))
+
+    # The first group follows the input and the second is flat. The shift counts half of the first as the second.
+    base = Network.from_lists([[[1.0], [0.0]], [[10.0, 0.0], [2.0, 5.0]]])
+    rng, inputs = np.random.default_rng(0), np.linspace(0, 1, 300)[:, None]
+    before = base.activations(inputs)[-1]
+    after = before * [0.5, 2] + rng.normal(0, noise, before.shape) if noise else before @ [[0.5, 0.5], [0, 1]]
+    spans = [slice(0, 26), slice(26, 39), slice(0, 39), slice(39, 300)]
+    earlier, held_back, recent, later = (days_with(inputs[span], after[span]) for span in spans)
+    chosen = training.choose_stiffness(base, earlier, held_back, days_with(inputs, before))
+    refitted, rescaled = (
+        training.error_and_gradient(training.refit_output_layer(base, recent, stiffness), later)[0]
+        for stiffness in (chosen, 1e9)
+    )
+    assert refitted < (1.05 if noise else 0.01) * rescaled
