@@ -33,13 +33,9 @@ def segment_totals(cells: DataFrame, key: str, *measures: str) -> DataFrame:
 
 
 def percent_share(totals: DataFrame, shares: Mapping[str, str]) -> DataFrame:
-    """Add each measure as a percentage of its sum over all rows; ``shares`` maps new column to measure."""
-    sums = totals.agg(F.struct(*(F.sum(measure).alias(measure) for measure in shares.values()))).scalar()
-    return (
-        totals.withColumn("sums", sums)
-        .withColumns({share: percent(measure, F.col("sums")[measure]) for share, measure in shares.items()})
-        .drop("sums")
-    )
+    """Add each measure of a few totals as a percentage of its sum; ``shares`` maps new column to measure."""
+    every_row = Window.partitionBy()
+    return totals.withColumns({share: percent(name, F.sum(name).over(every_row)) for share, name in shares.items()})
 
 
 def distribution_shift(pre: DataFrame, post: DataFrame, key: str) -> DataFrame:
@@ -65,17 +61,21 @@ def period_sums(cells: DataFrame, keys: list[str], pre: Period, post: Period) ->
     )
 
 
-def timeline_totals(older_from: int, unknown_group: int) -> list[Column]:
-    """Aggregates over cells with a ``min_age``: everybody, older people, classified people, and distinct POIs."""
+def people_totals(older_from: int, unknown_group: int) -> list[Column]:
+    """Aggregates over cells with a ``min_age``: everybody, older people and classified people."""
     count = F.col("num_tracking")
     return [
         F.sum(count).alias("num_tracking"),
         F.sum(F.when(F.col("min_age") >= older_from, count).otherwise(0)).alias("num_above_50"),
         F.sum(F.when(F.col("target_group_id") != unknown_group, count).otherwise(0)).alias("num_actuals"),
-        F.count_distinct(*POI_KEY).alias("num_pois"),
     ]
 
 
+def timeline_totals(older_from: int, unknown_group: int) -> list[Column]:
+    """The ``people_totals`` and the number of distinct POIs."""
+    return [*people_totals(older_from, unknown_group), F.count_distinct(*POI_KEY).alias("num_pois")]
+
+
 def share_distance(first: str, first_total: str, second: str, second_total: str) -> Column:
     """Aggregate over segments: the percentage of people who would have to change segment to equalise two mixes."""
     return F.sum(F.abs(percent(first, first_total) - percent(second, second_total))) / 2
@@ -132,16 +132,12 @@ def clearest_change(cells: DataFrame, groups: DataFrame, older_from: int, min_da
     )
 
 
-def weekly_age_mix(cells: DataFrame, groups: DataFrame, older_from: int, prior_days: int) -> DataFrame:
-    """Per POI and week, everybody and the older people, and the same for the ``prior_days`` before the week."""
+def weekly_age_mix(days: DataFrame, prior_days: int) -> DataFrame:
+    """From POI-day sums: per POI and week, everybody and the older people, and the same for the days before it."""
     prior = Window.partitionBy(POI_KEY).orderBy(F.unix_date("week_dt")).rangeBetween(-prior_days, -1)
     return (
-        cells.join(as_lookup(groups), "target_group_id")
-        .groupBy(*POI_KEY, monday_of("calendar_dt").alias("week_dt"))
-        .agg(
-            total("num_tracking").alias("total"),
-            total("num_tracking", F.col("min_age") >= older_from).alias("above_50"),
-        )
+        days.groupBy(*POI_KEY, monday_of("calendar_dt").alias("week_dt"))
+        .agg(F.sum("num_tracking").alias("total"), F.sum("num_above_50").alias("above_50"))
         .withColumns({f"prior_{name}": zero_if_null(F.sum(name).over(prior)) for name in ("total", "above_50")})
     )
 

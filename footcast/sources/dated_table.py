@@ -17,6 +17,9 @@ from footcast.sources.storage import Storage
 _A_MONDAY = date(1970, 1, 5)
 _ALL_DAYS = date.max.toordinal()
 
+# Where a file holds several dates, small pages let a reader of one of them skip the others.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 128}
+
 
 @dataclass(frozen=True)
 class DateBlocks:
@@ -50,9 +53,9 @@ class DateBlocks:
     def period(self, start: date) -> Period:
         return Period(start, start + timedelta(self.days - 1))
 
-    def around(self, starts: Iterable[date], before: int, after: int) -> list[date]:
-        """Some blocks, and those that reach to within a number of days before or after them."""
-        return sorted({near for start in starts for near in self.starts(self.period(start).padded(before, after))})
+    def of_days(self, days: Iterable[date]) -> set[date]:
+        """The first days of the blocks that hold some dates."""
+        return {day - timedelta((day - _A_MONDAY).days % self.days) for day in days}
 
     def require_whole_weeks(self) -> None:
         if self.days % 7:
@@ -63,8 +66,13 @@ class DateBlocks:
         return sorted(row[0] for row in fetch_small(rows.select(self.start(day)).distinct(), _ALL_DAYS, "blocks"))
 
     def hold(self, starts: Collection[date], day: str = "calendar_dt") -> Column:
-        """Whether a date lies in one of some blocks. The test includes their overall range, which reaches the scan."""
-        return Period.covering(map(self.period, starts)).holds(day) & self.start(day).isin(list(starts))
+        """Whether a date lies in one of some blocks. Their days and their overall range both reach the scan."""
+        days = (start + timedelta(offset) for start in starts for offset in range(self.days))
+        listed = F.expr(f"`{day}` IN ({', '.join(f'DATE {str(own)!r}' for own in days) or 'NULL'})")
+        return Period.covering(map(self.period, starts)).holds(day) & listed
+
+
+SINGLE_DAYS = DateBlocks(1)
 
 
 class DatedTable:
@@ -87,10 +95,13 @@ class DatedTable:
     def is_empty(self) -> bool:
         return not self._stored_blocks()
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """All rows, or those of a period; only that period's partitions are opened."""
+    def require_whole(self) -> None:
         if self._has_pending_change():
             raise RuntimeError(f"a change to {self.folder} was stopped halfway; run it again or call recover()")
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """All rows, or those of a period; only that period's partitions are opened."""
+        self.require_whole()
         if period is None:
             return self.read_blocks(self._stored_blocks())
         return self.read_blocks(self.blocks.starts(period)).where(period.holds(self.date_column))
@@ -102,6 +113,16 @@ class DatedTable:
             return local_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths).select(self.columns)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some dates, from their blocks alone."""
+        return self.read_blocks(self.blocks.of_days(days)).where(SINGLE_DAYS.hold(days, self.date_column))
+
+    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add rows to their blocks as new files, sorted so that readers can skip within them."""
+        rows = rows.select(*self.columns, self.blocks.start(self.date_column)).hint("rebalance", self.blocks.column)
+        writer = rows.sortWithinPartitions(self.blocks.column, *order).write.partitionBy(self.blocks.column)
+        writer.options(**(_SMALL_PAGES if self.blocks.days > 1 else {})).parquet(self.folder, mode="append")
+
     def write_blocks(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make the rows the whole content of the blocks that they fall in; other blocks stay as they are.
 
@@ -119,7 +140,7 @@ class DatedTable:
         edges = self._stored_blocks().intersection(starts[:1] + starts[-1:])
         if edges:
             kept = self.read_blocks(edges).where(~period.holds(self.date_column))
-            self._rewrite(rows.unionByName(kept))
+            self.rewrite(rows.unionByName(kept))
         else:
             self.write_blocks(rows, regroup=False)
 
@@ -130,7 +151,13 @@ class DatedTable:
         if touched:
             replaced = broadcast_if_small(rows.select(*key), rows.count())
             kept = self.read_blocks(touched).join(replaced, list(key), "left_anti")
-            self._rewrite(rows.unionByName(kept))
+            self.rewrite(rows.unionByName(kept))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Write blocks that are computed from the table itself, by way of a copy that outlives a failed swap."""
+        rows.write.parquet(f"{self._staged}/rows", mode="overwrite")
+        self._storage.write_json(f"{self._staged}/state.json", {"pending": True})
+        self.recover()
 
     def recover(self) -> None:
         """Finish a change that was stopped while its partitions were being swapped in."""
@@ -141,12 +168,6 @@ class DatedTable:
     def _has_pending_change(self) -> bool:
         return self._storage.read_json(f"{self._staged}/state.json", default={"pending": False})["pending"]
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Write blocks that are computed from the table itself, by way of a copy that outlives a failed swap."""
-        rows.write.parquet(f"{self._staged}/rows", mode="overwrite")
-        self._storage.write_json(f"{self._staged}/state.json", {"pending": True})
-        self.recover()
-
     def _stored_blocks(self) -> set[date]:
         """The first days of the blocks that the folder holds. A folder that is divided in another way is refused."""
         partitions = [name.partition("=") for name in self._storage.names(self.folder)]

@@ -1,49 +1,92 @@
-"""Stored tables that are derived from the log of reports, block of dates by block of dates."""
+"""Stored tables that follow the reports of counts. Each derives again only the rows that a batch can have changed.
+
+Cells feed sums per POI and day, and those feed the tables that people read. So a late report costs the cells of its own
+POI-day and one row for each POI of that date, however long the history is.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date, timedelta
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast import defaults
+from footcast.keys import POI_DAY_KEY, POI_KEY
 from footcast.operators import drift
 from footcast.operators.accuracy import error_summary
 from footcast.operators.cells import absolute_error, latest_reports, model_spans, paired_cells
 from footcast.period import Period
-from footcast.runtime import as_lookup
-from footcast.sources.dated_table import DatedTable
-from footcast.sources.report_log import ReportLog
+from footcast.runtime import as_lookup, broadcast_if_small
+from footcast.sources.dated_table import SINGLE_DAYS, DateBlocks
+from footcast.sources.versioned_table import VersionedTable
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 
+_POI_DAY = "calendar_dt date, poi_id bigint, provider_id bigint"
+_PEOPLE = "num_tracking bigint, num_above_50 bigint, num_actuals bigint"
+_ERRORS = "num_cells bigint, total_actual bigint, total_prediction double, mae double"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A numbered batch of reports, and what it touches."""
+
+    number: int
+    reports: DataFrame
+    days: list[date]
+    poi_ids: tuple[int, int]
+    num_reports: int
+
+    @classmethod
+    def of(cls, reports: DataFrame, number: int) -> Batch:
+        reach = reports.agg(F.collect_set("calendar_dt"), F.min("poi_id"), F.max("poi_id"), F.count("*"))
+        days, lowest, highest, num_reports = reach.first()
+        return cls(number, reports, sorted(days), (lowest, highest), num_reports)
+
+    def narrow(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """The rows whose POI, or POI-day, is in the batch. The range of POI ids reaches the scan."""
+        touched = broadcast_if_small(self.reports.select(key).distinct(), self.num_reports)
+        return rows.where(F.col("poi_id").between(*self.poi_ids)).join(touched, key, "left_semi")
+
 
 class CountView(ABC):
-    """A table in the subfolder of its ``name``, partitioned by the same date blocks as the log."""
+    """A table in the subfolder of its ``name``, derived from the view of the kind ``source``."""
 
     name: str
     schema: str
-    date_column = "calendar_dt"
+    key: list[str]
+    source: type[CountView] | None
 
-    def __init__(self, tables: Warehouse, log: ReportLog, folder: str) -> None:
-        self.tables, self.log, self.blocks = tables, log, log.blocks
-        self.table = DatedTable(tables.spark, f"{folder}/{self.name}", self.schema, self.date_column, log.blocks)
+    def __init__(self, tables: Warehouse, folder: str, blocks: DateBlocks, upstream: CountView | None) -> None:
+        self.tables, self.upstream = tables, upstream
+        self.table = self._open(f"{folder}/{self.name}", blocks)
 
     def needs_report(self) -> Column:
         """Whether a report can affect the table at all."""
-        return F.lit(True)
+        return self.upstream.needs_report() if self.upstream else F.lit(True)
 
-    def refresh(self, touched: list[date]) -> None:
-        self.table.write_blocks(self.derive(touched))
+    def refresh(self, batch: Batch) -> None:
+        self.table.add(self.derive(batch).withColumn("batch_id", F.lit(batch.number).cast("bigint")), self.days(batch))
 
     def read(self, period: Period | None = None) -> DataFrame:
-        return self.table.read(period)
+        return self.table.read(period).drop("batch_id")
+
+    def days(self, batch: Batch) -> Collection[date]:
+        """The dates of the rows that a batch can change."""
+        return batch.days
 
     @abstractmethod
-    def derive(self, touched: list[date]) -> DataFrame:
-        """All rows of the blocks that depend on the touched ones. A block that once had rows must keep having some."""
+    def derive(self, batch: Batch) -> DataFrame:
+        """The present state of the rows that a batch can change. A key that once had a row must keep having one."""
+
+    def _open(self, folder: str, blocks: DateBlocks) -> VersionedTable:
+        schema = f"{self.schema}, batch_id bigint"
+        return VersionedTable(self.tables.spark, folder, schema, self.key, "batch_id", blocks)
 
 
 class LatestCounts(CountView):
@@ -51,55 +94,75 @@ class LatestCounts(CountView):
 
     name = "latest_counts"
     schema = SCHEMAS["trackings"]
+    key = ["calendar_dt", *POI_KEY, "hour_local", "target_group_id"]
+    source = None
 
-    def derive(self, touched: list[date]) -> DataFrame:
-        return latest_reports(self.log.read(touched))
+    def derive(self, batch: Batch) -> DataFrame:
+        return latest_reports(batch.reports)
 
+    def _open(self, folder: str, blocks: DateBlocks) -> VersionedTable:
+        return VersionedTable(self.tables.spark, folder, self.schema, self.key, "reported_at", blocks)
 
-class ShiftTimeline(CountView):
-    """Each provider's daily totals of everybody, of older people and of classified people, and its number of POIs."""
 
-    name = "shift_timeline"
-    schema = (
-        "provider_id bigint, calendar_dt date, num_tracking bigint, num_above_50 bigint, num_actuals bigint, "
-        "num_pois bigint"
-    )
+class PoiDaySums(CountView):
+    """Each POI's daily totals of everybody, of older people and of classified people, in the listed groups."""
 
-    def derive(self, touched: list[date]) -> DataFrame:
+    name = "poi_day_sums"
+    schema = f"{_POI_DAY}, {_PEOPLE}"
+    key = ["calendar_dt", *POI_KEY]
+    source = LatestCounts
+
+    def derive(self, batch: Batch) -> DataFrame:
         return (
-            latest_reports(self.log.read(touched))
+            latest_reports(batch.narrow(self.upstream.table.versions(batch.days), POI_DAY_KEY))
             .join(as_lookup(self.tables["target_groups"]), "target_group_id")
             .fillna(0, "num_tracking")
-            .groupBy("provider_id", "calendar_dt")
-            .agg(*drift.timeline_totals(defaults.OLDER_FROM_AGE, defaults.UNKNOWN_GROUP))
+            .groupBy(self.key)
+            .agg(*drift.people_totals(defaults.OLDER_FROM_AGE, defaults.UNKNOWN_GROUP))
         )
 
 
+class ShiftTimeline(CountView):
+    """Each provider's daily totals of everybody, of older people and of classified people, and its number of POIs."""
+
+    name = "shift_timeline"
+    schema = f"provider_id bigint, calendar_dt date, {_PEOPLE}, num_pois bigint"
+    key = ["calendar_dt", "provider_id"]
+    source = PoiDaySums
+
+    def derive(self, batch: Batch) -> DataFrame:
+        sums = self.upstream.table
+        totals = (F.sum(name).alias(name) for name in ("num_tracking", "num_above_50", "num_actuals"))
+        return sums.winners(sums.versions(batch.days)).groupBy(self.key).agg(*totals, F.count("*").alias("num_pois"))
+
+
 class ShiftAlerts(CountView):
     """The POI-weeks whose share of older people jumped against the weeks before.
 
-    All weeks are stored, flagged ``in_alert`` or not, so a correction withdraws an alert by rewriting its flag.
+    All weeks are stored, flagged ``in_alert`` or not, so a correction withdraws an alert by replacing its flag.
     """
 
     name = "shift_alerts"
-    date_column = "week_dt"
     schema = (
         "poi_id bigint, provider_id bigint, week_dt date, total bigint, above_50 bigint, prior_total bigint, "
         "prior_above_50 bigint, in_alert boolean"
     )
+    key = ["week_dt", *POI_KEY]
+    source = PoiDaySums
     prior_days = 28
     min_people = 100
     jump = Fraction(3, 2)
 
-    def __init__(self, tables: Warehouse, log: ReportLog, folder: str) -> None:
-        log.blocks.require_whole_weeks()
-        super().__init__(tables, log, folder)
+    def days(self, batch: Batch) -> Collection[date]:
+        """The Mondays of the batch's weeks and of the weeks that look back on them."""
+        mondays = DateBlocks(7).of_days(batch.days)
+        return {monday + timedelta(later) for monday in mondays for later in range(0, self.prior_days + 1, 7)}
 
-    def derive(self, touched: list[date]) -> DataFrame:
-        affected = self.blocks.around(touched, before=0, after=self.prior_days)
-        cells = latest_reports(self.log.read(self.blocks.around(affected, before=self.prior_days, after=0)))
-        weeks = drift.weekly_age_mix(cells, self.tables["target_groups"], defaults.OLDER_FROM_AGE, self.prior_days)
-        return weeks.where(self.blocks.hold(affected, "week_dt")).withColumn("in_alert", self._in_alert())
+    def derive(self, batch: Batch) -> DataFrame:
+        mondays, sums = self.days(batch), self.upstream.table
+        needed = {monday + timedelta(offset) for monday in mondays for offset in range(-self.prior_days, 7)}
+        weeks = drift.weekly_age_mix(sums.winners(batch.narrow(sums.versions(needed), POI_KEY)), self.prior_days)
+        return weeks.where(SINGLE_DAYS.hold(mondays, "week_dt")).withColumn("in_alert", self._in_alert())
 
     def read(self, period: Period | None = None) -> DataFrame:
         return super().read(period).where("in_alert").drop("in_alert")
@@ -111,33 +174,44 @@ class ShiftAlerts(CountView):
         return (F.least("total", "prior_total") >= self.min_people) & (now > before)
 
 
-class ForecastErrors(CountView):
-    """Each stored model's daily error. The predictions are taken to stay as they are while the job runs.
+class PoiDayErrors(CountView):
+    """Each stored model's error per POI and day. The predictions are taken to stay as they are while the job runs.
 
     Predicted days without any count are stored too, with no cells, so that withdrawing a day's last count removes it.
     """
 
-    name = "forecast_errors"
-    schema = (
-        "model_name string, calendar_dt date, num_cells bigint, total_actual bigint, total_prediction double, "
-        "mae double"
-    )
-
-    def __init__(self, tables: Warehouse, log: ReportLog, folder: str) -> None:
-        super().__init__(tables, log, folder)
-        self._models = model_spans(tables["predictions"])
+    name = "poi_day_errors"
+    schema = f"model_name string, {_POI_DAY}, {_ERRORS}"
+    key = ["calendar_dt", *POI_KEY, "model_name"]
+    source = LatestCounts
 
     def needs_report(self) -> Column:
         return Period.covering(self._models.values()).holds()
 
-    def derive(self, touched: list[date]) -> DataFrame:
-        predictions = self.tables["predictions"].where(self.blocks.hold(touched))
-        return (
-            paired_cells(self.log.read(touched), predictions, list(self._models))
-            .withColumn("abs_error", absolute_error())
-            .groupBy("model_name", "calendar_dt")
-            .agg(*error_summary())
-        )
+    def derive(self, batch: Batch) -> DataFrame:
+        cells = batch.narrow(self.upstream.table.versions(batch.days), POI_DAY_KEY)
+        predictions = batch.narrow(self.tables["predictions"].where(SINGLE_DAYS.hold(batch.days)), POI_DAY_KEY)
+        paired = paired_cells(cells, predictions, list(self._models))
+        return paired.withColumn("abs_error", absolute_error()).groupBy(self.key).agg(*error_summary())
+
+    @cached_property
+    def _models(self) -> dict[str, Period]:
+        return model_spans(self.tables["predictions"])
+
+
+class ForecastErrors(CountView):
+    """Each stored model's daily error."""
+
+    name = "forecast_errors"
+    schema = f"model_name string, calendar_dt date, {_ERRORS}"
+    key = ["calendar_dt", "model_name"]
+    source = PoiDayErrors
+
+    def derive(self, batch: Batch) -> DataFrame:
+        errors = self.upstream.table
+        totals = (F.sum(name).alias(name) for name in ("num_cells", "total_actual", "total_prediction"))
+        mae = F.try_divide(F.sum(F.col("mae") * F.col("num_cells")), F.sum("num_cells"))
+        return errors.winners(errors.versions(batch.days)).groupBy(self.key).agg(*totals, mae.alias("mae"))
 
     def read(self, period: Period | None = None) -> DataFrame:
         return super().read(period).where(F.col("num_cells") > 0)

@@ -1,9 +1,9 @@
 """Tables that follow a stream of hourly counts.
 
 Any report may correct a cell of any age, so no watermark would be safe, and a sum cannot simply be added to. Instead
-each batch is logged and the date blocks that it touches are derived again from the log. A table is therefore the same
-whatever the order of arrival, the batch boundaries and the restarts, and no state has to be held in memory. Fewer
-``block_days`` make a batch cheaper, at the price of more files.
+each batch adds its cells to a table in which the latest report wins, and the sums that hold them are derived again.
+A table is therefore the same whatever the order of arrival, the batch boundaries and the restarts, and no state has to
+be held in memory. The tables have a partition per ``block_days``; see ``output_blocks``.
 """
 
 from __future__ import annotations
@@ -18,31 +18,36 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footcast import defaults
 from footcast.runtime import fresh_folder, run_concurrently, union_by_name
-from footcast.sources.dated_table import DateBlocks
-from footcast.sources.report_log import ReportLog
+from footcast.sources.dated_table import SINGLE_DAYS, DateBlocks
 from footcast.sources.storage import Storage
 from footcast.sources.warehouse import Warehouse
-from footcast.streaming.count_views import CountView, ForecastErrors, LatestCounts, ShiftAlerts, ShiftTimeline
-from footcast.streaming.replay import catch_up, replay
+from footcast.streaming.count_views import Batch, CountView, ForecastErrors, LatestCounts, ShiftAlerts, ShiftTimeline
+from footcast.streaming.replay import catch_up, output_blocks, replay
 
 ALL_VIEWS = (LatestCounts, ShiftTimeline, ShiftAlerts, ForecastErrors)
 
 
 class CountMonitor:
-    """Keeps some views current from one stream and one log, all in a folder of its own."""
+    """Keeps some views and the views that they derive from current from one stream, in a folder of its own."""
 
     def __init__(
         self,
         tables: Warehouse,
         folder: str,
         kinds: Sequence[type[CountView]] = ALL_VIEWS,
-        blocks: DateBlocks = DateBlocks(),
+        blocks: DateBlocks = SINGLE_DAYS,
     ) -> None:
         self.spark, self.folder = tables.spark, folder
-        # A view that joined later would lack the blocks that no further batch touches.
-        Storage(self.spark).claim(folder, {"views": sorted(kind.name for kind in kinds)})
-        self.log = ReportLog(self.spark, f"{folder}/log", blocks)
-        self.views = {kind: kind(tables, self.log, folder) for kind in kinds}
+        # A view that joined later would lack the rows that no further batch touches.
+        Storage(self.spark).claim(folder, {"views": sorted(kind.name for kind in kinds), "block_days": blocks.days})
+        self._opened: dict[type[CountView], CountView] = {}
+
+        def open_view(kind: type[CountView]) -> CountView:
+            if kind not in self._opened:
+                self._opened[kind] = kind(tables, folder, blocks, kind.source and open_view(kind.source))
+            return self._opened[kind]
+
+        self.views = {kind: open_view(kind) for kind in kinds}
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
         """The job that keeps the views current from a stream of ``trackings`` rows; give it a trigger and start it."""
@@ -50,9 +55,13 @@ class CountMonitor:
         return needed.writeStream.foreachBatch(self.merge).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def merge(self, reports: DataFrame, batch_id: int) -> None:
-        touched = self.log.append(reports, batch_id)
-        if touched:
-            run_concurrently(self.spark, [partial(view.refresh, touched) for view in self.views.values()])
+        if (batch := Batch.of(reports, batch_id)).days:
+            self._refresh(self._opened[LatestCounts], batch)
+
+    def _refresh(self, view: CountView, batch: Batch) -> None:
+        view.refresh(batch)
+        derived = (other for other in self._opened.values() if other.upstream is view)
+        run_concurrently(self.spark, [partial(self._refresh, other, batch) for other in derived])
 
 
 def stream_trackings_upsert(
@@ -60,7 +69,7 @@ def stream_trackings_upsert(
     data_dir: str,
     *,
     batches: int = defaults.REPLAY_BATCHES,
-    block_days: int = DateBlocks.days,
+    block_days: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the table of hourly counts current while first, repeated, late and corrected reports arrive."""
@@ -73,7 +82,7 @@ def stream_shift_timeline(
     data_dir: str,
     *,
     batches: int = defaults.REPLAY_BATCHES,
-    block_days: int = DateBlocks.days,
+    block_days: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each provider's daily totals, and those of older people, current while counts arrive."""
@@ -86,7 +95,7 @@ def stream_shift_alerts(
     data_dir: str,
     *,
     batches: int = defaults.REPLAY_BATCHES,
-    block_days: int = DateBlocks.days,
+    block_days: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert when a POI's weekly share of older people is over 1.5 times that of its previous four weeks."""
@@ -99,7 +108,7 @@ def stream_forecast_error(
     data_dir: str,
     *,
     batches: int = defaults.REPLAY_BATCHES,
-    block_days: int = DateBlocks.days,
+    block_days: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track each stored model's daily error while counts arrive, to notice early when one stops fitting."""
@@ -112,7 +121,7 @@ def stream_count_monitor(
     data_dir: str,
     *,
     batches: int = defaults.REPLAY_BATCHES,
-    block_days: int = DateBlocks.days,
+    block_days: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep counts, timeline, alerts and errors current from a single stream, and return each table's size and dates."""
@@ -120,17 +129,18 @@ def stream_count_monitor(
         view.read().agg(
             F.lit(view.name).alias("table_name"),
             F.count("*").alias("num_rows"),
-            F.min(view.date_column).alias("first_dt"),
-            F.max(view.date_column).alias("last_dt"),
+            F.min(view.key[0]).alias("first_dt"),
+            F.max(view.key[0]).alias("last_dt"),
         )
         for view in _updated(ALL_VIEWS, Warehouse(spark, data_dir), batches, block_days, output_dir)
     )
 
 
 def _updated(
-    kinds: Sequence[type[CountView]], tables: Warehouse, batches: int, block_days: int, output_dir: str | None
+    kinds: Sequence[type[CountView]], tables: Warehouse, batches: int, block_days: int | None, output_dir: str | None
 ) -> list[CountView]:
     """The views once they have taken in everything that has arrived in ``trackings``."""
-    monitor = CountMonitor(tables, output_dir or fresh_folder(tables.spark, "stream"), kinds, DateBlocks(block_days))
+    output_dir = output_dir or fresh_folder(tables.spark, "stream")
+    monitor = CountMonitor(tables, output_dir, kinds, output_blocks(tables, "trackings", output_dir, block_days))
     catch_up(monitor.follow(replay(tables, "trackings", monitor.folder, batches)))
     return list(monitor.views.values())

@@ -10,34 +10,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footcast.sources.storage import WHOLE_FOLDER, Storage
+from footcast.sources.dated_table import SINGLE_DAYS, DateBlocks
+from footcast.sources.storage import SETTINGS_FILE, WHOLE_FOLDER, Storage
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 
+MAX_BATCH_BYTES = 64 * 2**30
+MIN_BYTES_FOR_SINGLE_DAYS = 256 * 2**20
+
 _FILES_PER_BATCH = 4
 
 
 def replay(tables: Warehouse, name: str, work_dir: str, batches: int, where: Column | None = None) -> DataFrame:
     """A table's rows, or those that meet a condition, as a stream of about ``batches`` batches.
 
-    A batch is made of whole files. A table that is a folder is streamed where it lies, and files that are added later
-    are picked up by the next run. One that is a single file is first cut into several, once, in the working folder.
+    A batch is made of whole files, and a large table takes as many more batches as keep each to ``MAX_BATCH_BYTES``.
+    A table that is a folder is streamed where it lies, and files that are added later are picked up by the next run.
+    One that is a single file is first cut into several, once, in the working folder.
     """
     if batches < 1:
         raise ValueError(f"a stream needs at least one batch, got {batches}")
     spark, where = tables.spark, F.lit(True) if where is None else where
     storage, source = Storage(spark), tables.path(name)
+    size, reader = storage.size(source), spark.readStream.schema(SCHEMAS[name])
     if storage.is_folder(source):
         num_files = max(len(tables[name].inputFiles()), 1)
     else:
         source = f"{work_dir}/replayed_{name}"
         if not storage.is_finished(source):
-            _cut_into_files(tables[name].where(where), source, batches * _FILES_PER_BATCH)
+            wanted = max(batches, math.ceil(size / MAX_BATCH_BYTES)) * _FILES_PER_BATCH
+            _cut_into_files(tables[name].where(where), source, wanted)
         num_files = len(storage.names(source))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", math.ceil(num_files / batches))
+    if size > MAX_BATCH_BYTES:
+        reader = reader.option("maxBytesPerTrigger", min(MAX_BATCH_BYTES, math.ceil(size / batches)))
+    else:
+        reader = reader.option("maxFilesPerTrigger", math.ceil(num_files / batches))
     # By default a file that is a week older than the newest one is ignored, but no row is too late here.
     return reader.option("maxFileAge", "36500d").parquet(source).where(where)
 
 
+def output_blocks(tables: Warehouse, name: str, output_dir: str, block_days: int | None) -> DateBlocks:
+    """How to partition what is derived from a table: as asked, as an earlier run did, or else by single days.
+
+    A table so small that a day would be a file of a few kilobytes gets blocks of four weeks.
+    """
+    storage = Storage(tables.spark)
+    if days := block_days or storage.read_json(f"{output_dir}/{SETTINGS_FILE}", default={}).get("block_days"):
+        return DateBlocks(days)
+    return SINGLE_DAYS if storage.size(tables.path(name)) >= MIN_BYTES_FOR_SINGLE_DAYS else DateBlocks()
+
+
 def catch_up(*jobs: DataStreamWriter) -> None:
     """Run streaming jobs side by side until they have processed everything that has arrived so far."""
     with ExitStack() as running:

@@ -18,10 +18,12 @@ from footcast.period import Period
 from footcast.plans.forecasts import saved_network
 from footcast.plans.seasons import calendar_feature_table
 from footcast.runtime import broadcast_if_small, fresh_folder, run_concurrently
+from footcast.sources.dated_table import SINGLE_DAYS, DateBlocks, DatedTable
+from footcast.sources.storage import Storage
 from footcast.sources.warehouse import SCHEMAS, Warehouse
-from footcast.streaming.batches import BatchFolder
-from footcast.streaming.replay import catch_up, replay
+from footcast.streaming.replay import catch_up, output_blocks, replay
 
+_FOLDER = "daily_scores"
 _SCORED_SCHEMA = ", ".join([SCHEMAS["daily_customers"], *(f"{name} double" for name in (*SEASONS, "score"))])
 
 
@@ -29,30 +31,39 @@ class DailyScores:
     """A table with one row per store-day: its customers, its seasonal values and a network's score.
 
     A repeat may arrive any time later. Rather than hold every key as streaming state for ever, each batch is checked
-    against the rows already stored for its own dates. For a small batch these are only scanned, never shuffled.
+    against the rows already stored for its own dates. Only the partitions of those dates are opened,
+    and a batch that a restart runs again adds only the rows that its first attempt did not get to.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, calendar: DataFrame, network: Network) -> None:
-        self.spark, self.folder = spark, f"{output_dir}/daily_scores"
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        calendar: DataFrame,
+        network: Network,
+        blocks: DateBlocks = SINGLE_DAYS,
+    ) -> None:
+        self.spark, self.folder = spark, f"{output_dir}/{_FOLDER}"
+        Storage(spark).claim(self.folder, {"block_days": blocks.days})
         self._calendar, self._calendar_span, self._network = calendar, date_span(calendar), network
-        self._table = BatchFolder(spark, f"{self.folder}/table", _SCORED_SCHEMA)
+        self._table = DatedTable(spark, f"{self.folder}/table", _SCORED_SCHEMA, blocks=blocks)
 
     def follow(self, arrivals: DataFrame) -> DataStreamWriter:
         """The job that scores a stream of ``daily_customers`` rows; give it a trigger and start it."""
         return arrivals.writeStream.foreachBatch(self.append).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def append(self, arrivals: DataFrame, batch_id: int) -> None:
-        first, last, num_rows = arrivals.agg(F.min("calendar_dt"), F.max("calendar_dt"), F.count("*")).first()
+        dates, num_rows = arrivals.agg(F.collect_set("calendar_dt"), F.count("*")).first()
         if not num_rows:
             return
-        span, days = Period(first, last), store_days(arrivals)
-        stored = self._table.read(before=batch_id).where(span.holds())
+        span, days = Period(min(dates), max(dates)), store_days(arrivals)
+        stored = self._table.read_days(dates)
         repeats = stored.join(broadcast_if_small(days, num_rows), POI_DAY_KEY, "left_semi")
         new_days = days.join(broadcast_if_small(repeats, num_rows), POI_DAY_KEY, "left_anti")
         # Dates that the saved calendar does not reach are encoded on the spot.
         is_covered = span.overlap(self._calendar_span) == span
         calendar = self._calendar if is_covered else seasonal_features(date_spine(self.spark, span))
-        self._table.write(join_calendar_features(new_days, self._network.score(calendar, SEASONS, "score")), batch_id)
+        self._table.append(join_calendar_features(new_days, self._network.score(calendar, SEASONS, "score")))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -64,17 +75,19 @@ def stream_daily_scoring(
     *,
     model_dir: str | None = None,
     batches: int = defaults.REPLAY_BATCHES,
+    block_days: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Attach the saved seasonal values and the saved network's score to store-days as they arrive, once each."""
-    output_dir = output_dir or fresh_folder(spark, "stream")
+    output_dir, tables = output_dir or fresh_folder(spark, "stream"), Warehouse(spark, data_dir)
+    blocks = output_blocks(tables, "daily_customers", f"{output_dir}/{_FOLDER}", block_days)
     calendar, arrivals = run_concurrently(
         spark,
         [
             lambda: calendar_feature_table(spark, data_dir, output_dir=output_dir),
-            lambda: replay(Warehouse(spark, data_dir), "daily_customers", output_dir, batches),
+            lambda: replay(tables, "daily_customers", output_dir, batches),
         ],
     )
-    scores = DailyScores(spark, output_dir, calendar, saved_network(spark, model_dir))
+    scores = DailyScores(spark, output_dir, calendar, saved_network(spark, model_dir), blocks)
     catch_up(scores.follow(arrivals))
     return scores.read()

@@ -10,11 +10,10 @@ import pytest
 from footcast.period import Period
 from footcast.plans.weekly_totals import WeeklyTotals
 from footcast.sources.dated_table import DateBlocks, DatedTable
-from footcast.sources.report_log import ReportLog
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 from footcast.streaming import counts, counts_sql, scoring, scoring_sql, training_examples
 from footcast.streaming.batches import BatchFolder
-from footcast.streaming.count_views import ForecastErrors, LatestCounts, ShiftAlerts
+from footcast.streaming.count_views import ForecastErrors, LatestCounts, PoiDaySums, ShiftAlerts, ShiftTimeline
 from footcast.streaming.replay import catch_up
 from tests import plain_tfrecord as plain
 from tests.awkward import GROUPS, census_line
@@ -65,7 +64,7 @@ def test_the_latest_report_wins_in_any_order_of_arrival(spark, empty, tmp_path,
     assert view.read(Period(far_away[0], far_away[0])).inputFiles() == untouched
 
 
-@pytest.mark.parametrize("block_days", [7, 28])
+@pytest.mark.parametrize("block_days", [1, 7, 28])
 def test_a_late_correction_four_weeks_earlier_withdraws_an_alert(spark, tmp_path, out, block_days):
     tables = Warehouse(spark, write_warehouse(tmp_path / "tables", target_groups=GROUPS))
     monitor = counts.CountMonitor(tables, out, [ShiftAlerts], DateBlocks(block_days))
@@ -83,15 +82,74 @@ def test_withdrawing_the_only_count_removes_a_days_error(spark, tmp_path, out):
     assert after(monitor, tmp_path, report(0, OLD, None, version=1)) == []
 
 
-@pytest.mark.parametrize("crash", [(ReportLog, "append"), (counts.CountMonitor, "merge")], ids=["logged", "stored"])
-def test_a_stream_of_counts_resumes_after_a_crash(spark, awkward, out, crash):
-    with stopping_at(*crash, lambda _, __, batch_id: batch_id == 1, after=True):
+@pytest.mark.parametrize("last_view", [LatestCounts, PoiDaySums, ShiftTimeline])
+def test_a_stream_of_counts_resumes_after_a_crash(spark, awkward, out, last_view):
+    with stopping_at(last_view, "refresh", lambda _, batch: batch.number == 1, after=True):
         counts.stream_shift_timeline(spark, awkward, output_dir=out)
     resumed = counts.stream_shift_timeline(spark, awkward, output_dir=out)
     assert_matches_sql(resumed, awkward, counts_sql.STREAM_SHIFT_TIMELINE)
     assert len(data_files(f"{out}/checkpoint/commits")) == 3
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The files of dated tables that have been read."""
+    files, read_blocks = [], DatedTable.read_blocks
+
+    def recording(table, starts):
+        rows = read_blocks(table, starts)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DatedTable, "read_blocks", recording)
+    return files
+
+
+def test_a_batch_of_one_row_reads_no_cells_of_other_dates_and_rewrites_nothing(spark, awkward, out, opened):
+    monitor = counts.CountMonitor(Warehouse(spark, awkward), out)
+    monitor.merge(frame(spark, SCHEMAS["trackings"], [report(n, OLD, 5) for n in range(20)]), 0)
+    before = data_files(out)
+    opened.clear()
+    monitor.merge(frame(spark, SCHEMAS["trackings"], [report(3, OLD, 7, version=1)]), 1)
+    assert {Path(name).parent.name for name in opened if "latest_counts" in name} == {"block_1d=2022-03-10"}
+    assert before.items() < data_files(out).items()
+    assert [row[2] for row in rows_of(monitor.views[ShiftTimeline].read())] == [5] * 3 + [7] + [5] * 16
+
+
+def test_replaced_reports_are_compacted_away_even_across_a_crash(spark, empty, out, monkeypatch):
+    def merge(version):
+        monitor.merge(frame(spark, SCHEMAS["trackings"], [report(0, OLD, version, version)]), version)
+
+    monkeypatch.setattr("footcast.sources.versioned_table.MAX_DELTAS", 3)
+    monitor = counts.CountMonitor(Warehouse(spark, empty), out, [LatestCounts])
+    merge(0)
+    merge(1)
+    with stopping_at(DatedTable, "write_blocks", lambda *_: True):
+        merge(2)
+    merge(2)
+    assert rows_of(monitor.views[LatestCounts].table.versions([MONDAY])) == [report(0, OLD, 2, 2)]
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path, out, monkeypatch):
+    for version in range(4):
+        table = deliver(tmp_path, "trackings", [report(0, OLD, 5, version)])
+    file_bytes = next(Path(table).iterdir()).stat().st_size
+    monkeypatch.setattr("footcast.streaming.replay.MAX_BATCH_BYTES", file_bytes * 5 // 2)
+    stored = counts.stream_trackings_upsert(spark, str(tmp_path), batches=1, output_dir=out)
+    assert rows_of(stored) == [report(0, OLD, 5, 3)] and len(data_files(f"{out}/checkpoint/commits")) == 2
+
+
+def test_a_late_store_day_is_checked_against_its_own_date_only(spark, awkward, out, opened):
+    calendar = scoring.calendar_feature_table(spark, awkward, horizon_years=0)
+    scores = scoring.DailyScores(spark, out, calendar, scoring.saved_network(spark, None))
+    rows = [(1, 6, MONDAY + timedelta(n), n) for n in range(9)]
+    scores.append(frame(spark, SCHEMAS["daily_customers"], rows[:8]), 0)
+    opened.clear()
+    scores.append(frame(spark, SCHEMAS["daily_customers"], [rows[0], rows[8]]), 1)
+    assert [Path(name).parent.name for name in opened] == [f"block_1d={MONDAY}"]
+    assert [row[:4] for row in rows_of(scores.read())] == rows
+
+
 def test_a_table_that_began_with_one_file_is_followed_as_it_grows(spark, tmp_path, out):
     for version, count in enumerate([5, 2]):
         deliver(tmp_path, "trackings", [report(0, OLD, count, version)])
@@ -100,7 +158,7 @@ def test_a_table_that_began_with_one_file_is_followed_as_it_grows(spark, tmp_pat
 
 
 def test_scoring_resumes_after_a_crash(spark, awkward, out):
-    with stopping_at(BatchFolder, "write", lambda _, __, batch_id: batch_id == 1, after=True):
+    with stopping_at(scoring.DailyScores, "append", lambda _, __, batch_id: batch_id == 1, after=True):
         scoring.stream_daily_scoring(spark, awkward, output_dir=out)
     resumed = scoring.stream_daily_scoring(spark, awkward, output_dir=out)
     assert_matches_sql(resumed, awkward, scoring_sql.STREAM_DAILY_SCORING)
