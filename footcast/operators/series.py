@@ -8,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footcast.functions.numbers import scale_min_max, uniform
+from footcast.functions.numbers import scale_min_max, uniform, zero_if_null
 from footcast.keys import POI_DAY_KEY, POI_KEY
 from footcast.operators.seasonality import distinct_dates, join_calendar_features
 from footcast.period import NO_DAYS, Period
 
 TRAIN, TEST = "train", "test"
 
+_LONGEST_YEAR = 366
+
 
 def store_days(daily_customers: DataFrame) -> DataFrame:
     """One row per store and date."""
@@ -84,3 +86,43 @@ def assign_batches(days: DataFrame, buffer_size: int, batch_size: int, seed: int
         .withColumn("position", F.row_number().over(series.orderBy(F.col("date_rank") + wait, "date_rank")) - 1)
         .withColumn("batch_no", F.floor(F.col("position") / batch_size).cast("int"))
     )
+
+
+def decompose(days: DataFrame, trend_reach: int = 182, yearly_reach: int = 15) -> DataFrame:
+    """Add ``trend``, ``weekly``, ``yearly`` and ``remainder`` to trading days. Their product is the day's customers.
+
+    The trend is the mean within ``trend_reach`` days of the date, in a window that moves inwards near the ends of the
+    store's series. The weekly part is the mean of what is left on that weekday, and the yearly part the mean of what is
+    then left within ``yearly_reach`` days of the year. All windows lie within one store, so they share one shuffle.
+    """
+    store, day, customers = Window.partitionBy(POI_KEY), F.unix_date("calendar_dt"), F.col("customers").cast("double")
+    since_first, until_last = F.col("since_first"), F.col("until_last")
+    trend = (
+        F.when(since_first < trend_reach, F.avg(F.when(since_first <= 2 * trend_reach, customers)).over(store))
+        .when(until_last < trend_reach, F.avg(F.when(until_last <= 2 * trend_reach, customers)).over(store))
+        .otherwise(_mean_within(customers, "day", [(-trend_reach, trend_reach)]))
+    )
+    detrended = customers / F.col("trend")
+    adjusted = detrended / F.col("weekly")
+    around_the_year = [(turn - yearly_reach, turn + yearly_reach) for turn in (-_LONGEST_YEAR, 0, _LONGEST_YEAR)]
+    return (
+        days.withColumns({"day": day, "day_of_year": F.dayofyear("calendar_dt")})
+        .withColumns({"since_first": day - F.min(day).over(store), "until_last": F.max(day).over(store) - day})
+        .withColumn("trend", trend)
+        .withColumn("weekly", F.avg(detrended).over(Window.partitionBy(*POI_KEY, F.weekday("calendar_dt"))))
+        .withColumn("yearly", _mean_within(adjusted, "day_of_year", around_the_year))
+        .select(*days.columns, "trend", "weekly", "yearly", (adjusted / F.col("yearly")).alias("remainder"))
+    )
+
+
+def _mean_within(value: Column, order: str, offsets: list[tuple[int, int]]) -> Column:
+    """The mean over the store's rows at some ranges of offsets. Running sums cost the same however wide a range is."""
+    in_order = Window.partitionBy(POI_KEY).orderBy(order)
+
+    def within(aggregate: Column) -> Column:
+        def up_to(offset: int) -> Column:
+            return zero_if_null(aggregate.over(in_order.rangeBetween(Window.unboundedPreceding, offset)))
+
+        return sum(up_to(last) - up_to(first - 1) for first, last in offsets)
+
+    return within(F.sum(value)) / within(F.count(value))

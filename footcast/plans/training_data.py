@@ -48,6 +48,11 @@ def store_series_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.scale_per_store(series.store_days(Warehouse(spark, data_dir)["daily_customers"]))
 
 
+def store_series_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each store's trading days into trend, weekly and yearly pattern, and a remainder that shows holidays."""
+    return series.decompose(series.trading_days(Warehouse(spark, data_dir)["daily_customers"]))
+
+
 def forecast_training_table(
     spark: SparkSession,
     data_dir: str,

@@ -23,3 +23,28 @@ JOIN {four_seasons()} USING (calendar_dt)
 LEFT JOIN {encoding("store_closed")} USING (poi_id, provider_id, calendar_dt)
 WHERE customers IS NOT NULL
 """
+
+STORE_SERIES_DECOMPOSITION = """
+WITH used AS (SELECT DISTINCT * FROM daily_customers WHERE customers > 0),
+placed AS (
+    SELECT *,
+           greatest(min(calendar_dt) OVER store, least(calendar_dt - 182, max(calendar_dt) OVER store - 364)) AS start
+    FROM used WINDOW store AS (PARTITION BY poi_id, provider_id)
+),
+trends AS (
+    SELECT poi_id, provider_id, a.calendar_dt, a.customers, avg(b.customers) AS trend
+    FROM placed a JOIN used b USING (poi_id, provider_id)
+    WHERE b.calendar_dt BETWEEN start AND start + 364
+    GROUP BY ALL
+),
+weeks AS (
+    SELECT *, avg(customers / trend) OVER (PARTITION BY poi_id, provider_id, isodow(calendar_dt)) AS weekly FROM trends
+),
+years AS (
+    SELECT a.*, avg(b.customers / (b.trend * b.weekly)) AS yearly
+    FROM weeks a JOIN weeks b USING (poi_id, provider_id)
+    WHERE abs(dayofyear(a.calendar_dt) - dayofyear(b.calendar_dt)) NOT BETWEEN 16 AND 350
+    GROUP BY ALL
+)
+SELECT *, customers / (trend * weekly * yearly) AS remainder FROM years
+"""
