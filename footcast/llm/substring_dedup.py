@@ -18,7 +18,7 @@ from itertools import count, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footcast.llm.arrays import Words, mix, offsets_of, ranges, run_starts, slices, window_hashes
@@ -33,6 +33,10 @@ SHARD_PASSAGES = 256
 # An automaton takes under 60 bytes per word beside the words themselves, so this bounds a broadcast at 124 MiB.
 MAX_BROADCAST_REFERENCE_BYTES = 2**22
 
+# A row carries all of a slice's windows for one bucket. Beyond so many buckets, that takes another shuffle.
+MAX_FAN_OUT = 2**14
+
+_BUCKET_SCHEMA = "bucket bigint, hashes binary, passages binary"
 _ROUTING_SLICE_BYTES = 2**22
 _TEXT_BYTES_PER_BUCKET = 2**22
 _NEIGHBOURS_PER_SHARD = 8
@@ -84,8 +88,7 @@ def _stored_spans(documents: DataFrame, search: _SpanSearch) -> DataFrame:
         links = scratch.table(search.links(documents.select("place", "text")), "passage-links")
         bundles = search.with_automata(scratch.table(search.passages(documents, links), "passages"))
         found = bundles.mapInArrow(search.stream, "doc_id bigint, text_hash bigint, start bigint, stop bigint")
-        pieces = found.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("all"))
-        return materialize(pieces.select(*DOCUMENT_KEY, _merged(F.col("all")).alias("removed_spans")), "repeated-spans")
+        return materialize(_merged(found), "repeated-spans")
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,7 @@ class _SpanSearch:
         text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_buckets = max(2 * tasks, text_bytes // _TEXT_BYTES_PER_BUCKET)
+        at_first = min(n_buckets, MAX_FAN_OUT)
 
         def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
             for rows in slices(batches, _ROUTING_SLICE_BYTES):
@@ -115,14 +119,14 @@ class _SpanSearch:
                 # travels as a hash of its own that just its two passages hold.
                 is_first, links = _first_occurrences(hashes, passages)
                 hashes = np.concatenate([hashes[is_first], mix(*links), mix(*links)])
-                yield _pack(hashes, np.hstack([passages[:, is_first], links[:2], links[2:]]), n_buckets)
+                yield _pack(hashes, np.hstack([passages[:, is_first], links[:2], links[2:]]), at_first)
 
         def match(bucket: pa.Table) -> pa.Table:
             _, links = _first_occurrences(*_unpack(bucket))
             return pa.table(list(links), names=["place", "part", "source_place", "source_part"])
 
         return (
-            documents.mapInArrow(deal, "bucket bigint, hashes binary, passages binary")
+            _subdivided(documents.mapInArrow(deal, _BUCKET_SCHEMA), at_first, n_buckets)
             .groupBy("bucket")
             .applyInArrow(match, "place bigint, part bigint, source_place bigint, source_part bigint")
             .distinct()
@@ -148,7 +152,7 @@ class _SpanSearch:
             documents.join(wanted, "place")
             .withColumn("words", words_of(F.col("text")))
             .select("doc_id", "place", "text_hash", "words", F.inline("parts"))
-            .select("doc_id", *_PASSAGE, "home", "shards", text.cast("binary").alias("text"))
+            .select("doc_id", *_PASSAGE, "home", "shards", text.alias("text"))
         )
 
     def with_automata(self, passages: DataFrame) -> DataFrame:
@@ -161,7 +165,7 @@ class _SpanSearch:
         bundles = (
             requests.join(demand, "shard")
             .groupBy("shard", F.pmod(F.xxhash64(*_PASSAGE), "n_bundles").alias("bundle"))
-            .agg(F.collect_set(F.struct("doc_id", *_PASSAGE, F.col("text").cast("string").alias("text"))).alias("passages"))
+            .agg(F.collect_set(F.struct("doc_id", *_PASSAGE, "text")).alias("passages"))
         )
         if (sources.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= MAX_BROADCAST_REFERENCE_BYTES:
             return bundles.join(F.broadcast(automata), "shard")
@@ -199,7 +203,7 @@ _SHARD_SCHEMA = (
 def _build_shard(sources: pa.Table) -> pa.Table:
     """One row: the automaton of a shard's sources in corpus order, and which source lies at which offset in it."""
     sources = sources.sort_by([(name, "ascending") for name in _PASSAGE])
-    passages = [text.split() for text in sources["text"].to_pylist()]
+    passages = [text.encode().split() for text in sources["text"].to_pylist()]
     shard = {
         "shard": sources["shard"][0].as_py(),
         "places": sources["place"].to_pylist(),
@@ -227,6 +231,17 @@ def _first_occurrences(hashes: np.ndarray, passages: np.ndarray) -> tuple[np.nda
     return is_first, links[:, np.unique(mix(*links), return_index=True)[1]]
 
 
+def _subdivided(buckets: DataFrame, n_buckets: int, n_wanted: int) -> DataFrame:
+    """Deal buckets on into smaller ones, a slice's worth of rows at a time, until there are enough."""
+    if n_buckets >= n_wanted:
+        return buckets
+    oversize = -(-n_wanted // n_buckets)
+    n_finer = n_buckets * min(oversize, MAX_FAN_OUT)
+    portions = buckets.withColumn("portion", F.pmod(F.xxhash64("hashes"), F.lit(oversize))).groupBy("bucket", "portion")
+    finer = portions.applyInArrow(lambda rows: pa.table(_pack(*_unpack(rows), n_finer)), _BUCKET_SCHEMA)
+    return _subdivided(finer, n_finer, n_wanted)
+
+
 def _pack(hashes: np.ndarray, passages: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """One row per bucket. Passages follow each other closely, so their differences shrink to about a byte each."""
     buckets = ((hashes >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
@@ -250,21 +265,28 @@ def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64), np.hstack(passages)
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans with those that touch or overlap made one."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = last.withField("stop", F.greatest(last.stop, span.stop))
-        return F.when(span.start > last.stop, F.array_append(merged, span)).otherwise(
-            F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        )
-
-    return F.aggregate(spans, F.slice(spans, 1, 1), add)
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each document's spans in order, with those that touch or overlap made one."""
+    in_order = Window.partitionBy(DOCUMENT_KEY).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start")))
+        .withColumn("start", F.max("opens").over(in_order))
+        .groupBy(*DOCUMENT_KEY, "start")
+        .agg(F.max("stop").alias("stop"))
+        .groupBy(DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed_spans"))
+    )
 
 
 def _kept_text() -> Column:
     text, spans = F.col("document.text"), F.col("result.removed_spans")
+
+    def between_spans(words: Column) -> Column:
+        starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.size(words))
+        pieces = F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start))
+        return F.array_join(F.flatten(pieces), "")
+
+    # As the argument of a function, the words are extracted only once.
     words = F.regexp_extract_all(text, F.lit(f"{WORD}{BLANK}*"), 0)
-    kept = F.filter(words, lambda _, at: ~F.exists(spans, lambda span: (span.start <= at) & (at < span.stop)))
-    return F.when(spans.isNull(), text).otherwise(F.array_join(kept, ""))
+    return F.when(spans.isNull(), text).otherwise(F.transform(F.array(words), between_spans)[0])

@@ -52,8 +52,9 @@ def test_a_passage_matches_only_what_ends_earlier_in_itself(passage):
     assert SuffixAutomaton(build_automaton([passage])).matching_statistics(passage, count()) == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**22, 0], ids=["broadcast", "joined"])
-def test_texts_of_few_words_with_repeats_everywhere(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "fan_out"), [(2**22, 2**14), (0, 3)], ids=["small", "as if large"])
+def test_texts_of_few_words_with_repeats_everywhere(spark, monkeypatch, broadcast_bytes, fan_out):
+    monkeypatch.setattr(substring_dedup, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_REFERENCE_BYTES", broadcast_bytes)
     rng = random.Random(1)
     rows = [(n * 7 % 101, " ".join(rng.choices("abcd", k=rng.randrange(90)))) for n in range(80)]
