@@ -56,7 +56,7 @@ class _GramMatrix:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageClassifier:
     """The learned languages, and the landmarks folded with their coefficients into one weight per n-gram."""
 
     languages: list[str]
@@ -91,9 +91,9 @@ class LanguageModel:
         return drop_documents(documents, materialize(rejected, "unidentified"))
 
 
-def fit_language_model(
+def fit_language_classifier(
     documents: DataFrame, n_landmarks: int = 256, rows_per_language: int = 20_000, ridge: float = 0.01
-) -> LanguageModel:
+) -> LanguageClassifier:
     """Learn from the rows that have a ``lang`` and a letter in their text.
 
     Of a language with more than ``rows_per_language`` rows, a share is drawn by hash that gives about so many. The
@@ -104,7 +104,7 @@ def fit_language_model(
     labelled = documents.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", draw.alias("draw"))
     counts = dict(fetch_small(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
     if not (languages := sorted(counts)):
-        return LanguageModel([], None)
+        return LanguageClassifier([], None)
     shares = F.create_map(*map(F.lit, chain(*((lang, rows_per_language / n) for lang, n in counts.items()))))
     sample = labelled.where(F.col("draw") < shares[F.col("lang")])
 
@@ -128,7 +128,10 @@ def fit_language_model(
     whiten = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
     system = whiten.T @ gram @ whiten + ridge * np.eye(whiten.shape[1])
     coefficients = whiten @ np.linalg.solve(system, whiten.T @ moments)
-    return LanguageModel(languages, _GramMatrix(landmarks.grams, landmarks.values @ coefficients.astype(np.float32)))
+    weights = landmarks.values @ coefficients.astype(np.float32)
+    # On this grid any sum of weights is exact, so a text's score does not depend on the batch that it is in.
+    grid = 2 ** np.ceil(np.log2(np.abs(weights).sum(axis=0).max()) - 23)
+    return LanguageClassifier(languages, _GramMatrix(landmarks.grams, np.rint(weights / grid) * grid))
 
 
 def spectra(texts: pa.Array) -> pa.ListArray:

@@ -71,7 +71,8 @@ class CorpusModel:
                     }
                 )
 
-        schema = "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, in_context double, rare array<string>"
+        sums = "n_tokens bigint, n_common bigint, log_counts double, in_context double"
+        schema = f"doc_id bigint, {sums}, rare array<string>"
         scored = texts(documents).select("doc_id", "text").mapInArrow(score_slices, schema)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
         # So far every rare token counts as unseen.

@@ -58,7 +58,7 @@ class MaxentModel:
         return np.concatenate(parts)
 
     def local_update(self, slices: Iterable[Sequences]) -> np.ndarray:
-        """Take gradient steps on a copy. Return its changes times the features' counts, and the counts as a last row."""
+        """Take gradient steps on a copy. Return its changes times the features' counts, and then the counts."""
         local = replace(self, weights=self.weights.copy())
         counts = np.zeros(len(self.seen))
         for features, prior, target in (step for sequences in slices for step in self._steps(sequences)):

@@ -9,7 +9,7 @@ from footcast.llm import simhash
 from footcast.llm.chunked_bpe import encode_documents
 from footcast.llm.corpus import in_fold, read_table, words_of
 from footcast.llm.decontamination import flag_contaminated
-from footcast.llm.language_id import fit_language_model
+from footcast.llm.language_id import fit_language_classifier
 from footcast.llm.lm_scoring import fit_corpus_model
 from footcast.llm.near_dedup import near_duplicate_groups
 from footcast.llm.quality import fit_quality_model, score_quality
@@ -19,7 +19,11 @@ from footcast.runtime import fresh_folder
 
 
 def token_file_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None, end_id: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    end_id: int = 1,
 ) -> DataFrame:
     """Write the documents as token files, and list each one's place, length and checksum as read back from them."""
     folder = output_dir or fresh_folder(spark, "token-files")
@@ -65,7 +69,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3,
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third of the documents is held out, to judge the model by."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
-    predictions = fit_language_model(documents.where(~held_out)).predict(documents)
+    predictions = fit_language_classifier(documents.where(~held_out)).predict(documents)
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

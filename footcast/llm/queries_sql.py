@@ -12,7 +12,9 @@ runs AS (
 repeats AS (
     SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_repeat FROM runs
 ),
-judged AS (SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM repeats),
+judged AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM repeats
+),
 totals AS (
     SELECT doc_id, count(*) AS n_words, count(*) FILTER (goes) AS n_removed,
         string_agg(word, ' ' ORDER BY place) FILTER (NOT goes) AS kept

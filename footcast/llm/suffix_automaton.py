@@ -56,7 +56,7 @@ class SuffixAutomaton:
         self._edges = dict(zip(keys, targets))
 
     def matching_statistics(self, words: Sequence[bytes], limits: Iterator[int]) -> list[int]:
-        """For each word, the length of the longest run up to it that the automaton has ending before the word's limit."""
+        """For each word, the length of the longest run up to it that the automaton has ending before its limit."""
         edge, links, lengths, first_ends = self._edges.get, self._links, self._lengths, self._first_ends
         statistics, state, length = [], 0, 0
         for symbol, limit in zip(map(self._symbols.get, words), limits):

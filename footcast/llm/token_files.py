@@ -96,7 +96,8 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
             start = entry["first_token"]
             for doc_ids, ids, offsets in _whole_documents(files, entry["file"]):
                 wide = ids.astype("<i4")
-                column = strings(wide.view(np.uint8), 4 * offsets).view(pa.binary()) if as_bytes else lists(wide, offsets)
+                packed = strings(wide.view(np.uint8), 4 * offsets).view(pa.binary())
+                column = packed if as_bytes else lists(wide, offsets)
                 yield pa.record_batch(
                     {"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": np.diff(offsets), "ids": column}
                 )

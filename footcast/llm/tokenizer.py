@@ -21,7 +21,10 @@ _MAX_CACHED_LENGTH = 40
 _TEXTS_PER_CALL = 2048
 
 # Made-up text with every kind of gap, to see whether a tokenizer ever looks across one.
-_PROBE = "It's the end.\nOf the  line,\tin 2024; e.g. don't:\r\n\r\nÜber café!? (a) - 'b'\n\n c\x0bd\x0c e.com, 1,000.5 ... "
+_PROBE = (
+    "It's the end.\nOf the  line,\tin 2024; e.g. don't:\r\n\r\nÜber café!? (a) - 'b'\n\n"
+    " c\x0bd\x0c e.com, 1,000.5 ... "
+)
 
 
 def _byte_set(characters: bytes) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""WARC files as tables of records. A record is its ``header``, the named fields as they are written, and its ``block``."""
+"""WARC files as tables of records. A record is its ``header``, the fields as they are written, and its ``block``."""
 
 from __future__ import annotations
 

@@ -90,7 +90,10 @@ def _derived_id(kind: str) -> Column:
 
 def _derivative(kind: str, own_id: Column, media: str, content: Column) -> Column:
     return F.struct(
-        F.lit(kind).alias("kind"), own_id.alias("id"), F.lit(media).alias("media"), content.cast("binary").alias("block")
+        F.lit(kind).alias("kind"),
+        own_id.alias("id"),
+        F.lit(media).alias("media"),
+        content.cast("binary").alias("block"),
     )
 
 

@@ -38,7 +38,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own, and names that need quoting.
-CLASHING_COLUMNS = "text_hash words place part hash fingerprint score tokens at row label draw result document a.b".split()
+CLASHING_COLUMNS = """
+    text_hash words place part hash fingerprint score tokens at row label draw result document a.b
+""".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "xa") -> str:

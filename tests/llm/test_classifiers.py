@@ -44,7 +44,7 @@ def test_the_kernel_counts_shared_n_grams_of_all_lengths():
 
 def test_languages_of_unseen_texts_and_of_odd_rows(spark):
     training = documents(spark, [*multilingual(range(150)), (900, None, "xd"), (901, "abc", None)], LABELLED)
-    model = language_id.fit_language_model(training, n_landmarks=30, rows_per_language=25)
+    model = language_id.fit_language_classifier(training, n_landmarks=30, rows_per_language=25)
     assert model.languages == LANGUAGES
 
     unseen = multilingual(range(200, 290))
@@ -60,14 +60,14 @@ def test_languages_of_unseen_texts_and_of_odd_rows(spark):
 def test_texts_in_no_learned_language_are_rejected(spark):
     rows = [*multilingual(range(60)), (60, "日本語のテキストです", None), (61, "12 34", "xa"), (None, prose(0, 30), None)]
     table = documents(spark, [*rows, rows[0]], LABELLED)
-    kept = language_id.fit_language_model(table).keep_identified(table)
+    kept = language_id.fit_language_classifier(table).keep_identified(table)
     assert kept.columns == table.columns
     assert rows_of(kept.select("doc_id")) == [(None,), (0,), *((n,) for n in range(60))]
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     table = documents(spark, [(1, "some text", None), (2, "1 2", None), (3, None, None)], LABELLED)
-    model = language_id.fit_language_model(table)
+    model = language_id.fit_language_classifier(table)
     assert rows_of(model.predict(table).select("lang_pred", "score").distinct()) == [("und", 0.0)]
     assert rows_of(model.keep_identified(table).select("doc_id")) == [(1,)]
 
@@ -93,7 +93,8 @@ def test_only_a_pair_of_features_can_learn_their_interaction():
 
 
 def test_features_of_a_hand_worked_text():
-    empty, text, _ = (dict(zip(quality.FEATURES, row)) for row in quality.text_features(pa.array(["", "a a a B7!", "B7!"])))
+    features = quality.text_features(pa.array(["", "a a a B7!", "B7!"]))
+    empty, text, _ = (dict(zip(quality.FEATURES, row)) for row in features)
     assert not any(empty.values())
     shares = {"mean_word_length": 6 / 4, "short_words": 1, "doubled_words": 2 / 4, "commonest_word": 3 / 4}
     shares |= {"repeated_1_grams": 2 / 4, "repeated_2_grams": 1 / 4, "lower_case": 3 / 9}

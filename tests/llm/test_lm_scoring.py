@@ -46,13 +46,15 @@ def test_counts_are_exact_beyond_the_broadcast_head_and_on_odd_rows(spark):
     scores = rows_of(model.score(documents(spark, rows)))
     expected = sorted(rows, key=lambda row: (row[0] is not None, row[0]))
     assert [row[0] for row in scores] == [doc_id for doc_id, _ in expected]
-    np.testing.assert_allclose([row[1:4] for row in scores], [counted(text, counts) for _, text in expected], rtol=1e-10)
+    by_counts = [counted(text, counts) for _, text in expected]
+    np.testing.assert_allclose([row[1:4] for row in scores], by_counts, rtol=1e-10)
     assert all(-np.inf < row[4] < 0 for row in scores)
 
 
 def test_word_order_matters_to_the_model_but_not_to_the_counts(spark):
     cycle, rng = [f"w{n}" for n in range(12)], random.Random(0)
-    model = fit_corpus_model(documents(spark, [(n, " ".join((cycle * 60)[n % 12 :])) for n in range(120)]), hash_bits=12)
+    training = [(n, " ".join((cycle * 60)[n % 12 :])) for n in range(120)]
+    model = fit_corpus_model(documents(spark, training), hash_bits=12)
     rows = [(1, " ".join(cycle * 3)), (2, " ".join(rng.sample(cycle * 3, 36)))]
     ordered, shuffled = model.score(documents(spark, rows)).orderBy("doc_id").collect()
     assert ordered.base_score == pytest.approx(shuffled.base_score)

@@ -50,7 +50,8 @@ def clustered_fingerprints():
         for _ in range(25):
             start ^= sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5)))
             found.add(as_long(start))
-    return sorted(found | {as_long(sum(1 << bit for bit in rng.sample(range(64), rng.randint(2, 4)))) for _ in range(150)})
+    crowd = {as_long(sum(1 << bit for bit in rng.sample(range(64), rng.randint(2, 4)))) for _ in range(150)}
+    return sorted(found | crowd)
 
 
 def expected_groups(rows):
@@ -90,7 +91,8 @@ def test_groups_of_near_copies_among_odd_rows(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    firsts = [min((row for row, _ in group), key=lambda row: (row[0] is None, row[0])) for group in expected_groups(ROWS)]
+    groups = [[row for row, _ in group] for group in expected_groups(ROWS)]
+    firsts = [min(group, key=lambda row: (row[0] is None, row[0])) for group in groups]
     extra = ("extra",) * len(CLASHING_COLUMNS)
     assert_same_rows(near_dedup.drop_near_duplicates(documents(spark, ROWS)), [(*row, *extra) for row in firsts])
 

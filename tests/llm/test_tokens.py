@@ -94,7 +94,8 @@ def test_missing_and_unknown_ids_decode_to_nothing(spark):
 def stored_documents(rows, end_id):
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     ids = [[*own, end_id] for own in library_ids([row[1] for row in ordered])]
-    return [(row[0], start, len(own), own) for row, own, start in zip(ordered, ids, accumulate(map(len, ids), initial=0))]
+    starts = accumulate(map(len, ids), initial=0)
+    return [(row[0], start, len(own), own) for row, own, start in zip(ordered, ids, starts)]
 
 
 @pytest.mark.parametrize("end_id", [1, 70_000])
@@ -130,7 +131,8 @@ def test_files_of_a_failed_attempt_are_never_read(spark, out, monkeypatch, confi
         return entry
 
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(token_files, "_FileWriter", type("Lossy", (token_files._FileWriter,), {"close": close_and_fail_once}))
+    failing = type("FailingWriter", (token_files._FileWriter,), {"close": close_and_fail_once})
+    monkeypatch.setattr(token_files, "_FileWriter", failing)
     index = write_token_files(documents(spark, ROWS[:9]), out, 1)
     assert len(list(Path(out).rglob("*.arrows"))) == 2 * index.count() > 2
     assert_same_rows(read_token_files(spark, out), stored_documents(ROWS[:9], 1))

@@ -81,9 +81,8 @@ def test_bodies_are_decoded_as_their_headers_say(block, text, has_fault):
 
 def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     source = response(1, http(PAGE.encode(), "Content-Type: text/html", "Via: a", "Via: b:80"))
-    derived = {fields_of(header)["WARC-Type"]: (fields_of(header), block) for header, block in rows_of(
-        derive_records(documents(spark, [source], RECORDS))
-    )}
+    records = rows_of(derive_records(documents(spark, [source], RECORDS)))
+    derived = {fields_of(header)["WARC-Type"]: (fields_of(header), block) for header, block in records}
     for own, block in derived.values():
         assert own["WARC-Refers-To"] == "<urn:test:1>" and own["WARC-Target-URI"] == "https://example.com/1"
         assert own["WARC-Date"] == "2024-05-06T07:08:09Z" and own["WARC-Source-Payload-Digest"] == "sha1:DECLARED"
@@ -108,7 +107,8 @@ def test_odd_records_give_defined_derivatives(spark, out):
     others = [response(2, None), response(3, b"GET /", "request"), (None, b"x"), ("WARC-Type: response", http(b"bare"))]
     result = build_derivatives(documents(spark, [long, long, *others], RECORDS), out)
     both = [(kind, source) for kind in ("conversion", "metadata") for source in (None, "<urn:test:1>", "<urn:test:1>")]
-    assert_same_rows(result.where("digest_holds").select("warc_type", "refers_to"), [*both, ("metadata", "<urn:test:2>")])
+    sound = result.where("digest_holds").select("warc_type", "refers_to")
+    assert_same_rows(sound, [*both, ("metadata", "<urn:test:2>")])
     assert result.select("record_id").distinct().count() == 5
     assert {"".join(path.suffixes) for path in Path(out, "records").iterdir()} == {".warc.wat.gz", ".warc.wet.gz"}
 
