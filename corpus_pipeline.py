@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from footcast.llm.chunked_bpe import encode_documents
 from footcast.llm.corpus import read_table
 from footcast.llm.decontamination import drop_contaminated
-from footcast.llm.language_id import fit_language_model
+from footcast.llm.language_id import fit_language_classifier
 from footcast.llm.near_dedup import drop_near_duplicates
 from footcast.llm.queries import round_trip_digests
 from footcast.llm.substring_dedup import drop_repeated_text
-from footcast.runtime import Scratch, materialize, releasing_shuffles
+from footcast.runtime import Scratch, materialize, releasing_shuffles, releasing_tables
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null texts and those without a letter go. A document without a label is judged like any other.
     """
-    return fit_language_model(docs).keep_identified(docs)
+    return fit_language_classifier(docs).keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (last_name, last_stage) = STAGES
     with Scratch() as scratch, releasing_shuffles(spark):
         for name, stage in filters:
-            with scratch.pop_all():
+            with scratch.pop_all(), releasing_tables():
                 docs = scratch.table(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
