@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footcast.llm import simhash
 from footcast.llm.corpus import DOCUMENT_KEY, texts, with_results, words_of
-from footcast.runtime import never_broadcast
+from footcast.runtime import materialize, never_broadcast
 
 MAX_TERM_LENGTH = 24
 TILE_SIZE = 256
@@ -55,40 +55,50 @@ def likeness(first: Column, second: Column) -> Column:
 def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
     """Each distinct ``fingerprint`` that has others within the Hamming radius, with all of them in ``neighbours``.
 
+    ``neighbour_rows`` counts the rows that have one of those.
+
     Near fingerprints agree in all but ``radius`` of their blocks. There is a table for each choice of the agreeing
     blocks, keyed by their bits, and only fingerprints with the same key are compared. More blocks mean more tables
     with longer keys. A crowded key is cut into tiles, which different tasks compare. Nulls are ignored.
     """
     masks = F.lit(_table_masks(radius, blocks)).cast("array<bigint>")
     fingerprint, bucket = F.col("fingerprint"), ["mask", "key"]
-    entries = fingerprints.select(fingerprint).dropna().distinct().withColumn("mask", F.explode(masks))
-    entries = entries.withColumn("key", fingerprint.bitwiseAND(F.col("mask")))
-    shared = entries.groupBy(bucket).count().where("count > 1")
+    copies = fingerprints.where(fingerprint.isNotNull()).groupBy(fingerprint).agg(F.count("*").alias("copies"))
+    entries = copies.withColumn("mask", F.explode(masks)).withColumn("key", fingerprint.bitwiseAND(F.col("mask")))
+    shared = materialize(entries.groupBy(bucket).count().where("count > 1"), "shared-keys")
+    # Spark splits a crowded key in a join only if no aggregate shares the join's shuffle, hence the two tables.
+    candidates = materialize(entries.join(shared, bucket), "candidates")
     tiles = (
-        entries.join(shared.select(*bucket, F.ceil(F.col("count") / TILE_SIZE).alias("n_tiles")), bucket)
+        candidates.withColumn("n_tiles", F.ceil(F.col("count") / TILE_SIZE))
         .groupBy(*bucket, "n_tiles", F.pmod(F.xxhash64(fingerprint), "n_tiles").alias("tile"))
-        .agg(F.collect_list(fingerprint).alias("members"))
+        .agg(F.collect_list(F.struct(fingerprint, "copies")).alias("members"))
         .select(*bucket, "tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("other_tile"), "members")
     )
     others = never_broadcast(tiles.toDF(*bucket, "other_tile", "tile", "others"))
-    near = F.filter("others", lambda other: simhash.distance(fingerprint, other).between(1, radius))
+
+    def is_found_here(other: Column) -> Column:
+        """Near fingerprints may share a key in several tables. Only the first of them reports the pair."""
+        differing = fingerprint.bitwiseXOR(other.fingerprint)
+        first_table = F.filter(masks, lambda mask: mask.bitwiseAND(differing) == 0)[0]
+        return F.bit_count(differing).between(1, radius) & (first_table == F.col("mask"))
+
+    n_rows = F.aggregate("near.copies", F.lit(0).cast("bigint"), lambda total, copies: total + copies)
     return (
         tiles.join(others, [*bucket, "tile", "other_tile"])
-        .select(F.explode("members").alias("fingerprint"), "others")
-        .select(fingerprint, near.alias("near"))
-        .where(F.size("near") > 0)
+        .select("mask", F.explode("members.fingerprint").alias("fingerprint"), "others")
         .groupBy(fingerprint)
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))).alias("neighbours"))
+        .agg(F.flatten(F.collect_list(F.filter("others", is_found_here))).alias("near"))
+        .where(F.size("near") > 0)
+        .select(fingerprint, F.sort_array("near.fingerprint").alias("neighbours"), n_rows.alias("neighbour_rows"))
     )
 
 
 def count_near_documents(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
     """Add ``n_near`` to stored rows with a ``fingerprint``: how many other rows lie within the radius, copies too."""
-    copies = prints.groupBy("fingerprint").agg(F.count("*").alias("n_near"))
-    links = near_fingerprints(prints, radius, blocks).join(copies, "fingerprint")
-    received = links.select(F.explode("neighbours").alias("fingerprint"), "n_near")
-    totals = copies.union(received).groupBy("fingerprint").agg((F.sum("n_near") - 1).alias("n_near"))
-    return prints.drop("n_near").join(totals, "fingerprint", "left")
+    near = near_fingerprints(prints, radius, blocks).select("fingerprint", "neighbour_rows")
+    with_equal = near.union(prints.select("fingerprint", F.lit(1)))
+    totals = with_equal.groupBy("fingerprint").agg((F.sum("neighbour_rows") - 1).alias("n_near"))
+    return prints.drop("n_near").join(materialize(totals, "near-counts"), "fingerprint", "left")
 
 
 def _table_masks(radius: int, blocks: int) -> list[int]:

@@ -119,9 +119,10 @@ def test_block_tables_find_every_fingerprint_in_the_radius(spark, monkeypatch, r
     prints = [*distinct, *[0] * 200]
     table = frame(spark, "fingerprint bigint", [(own,) for own in (*prints, None)])
     near = {own: [other for other in distinct if 0 < distance(own, other) <= radius] for own in distinct}
-    assert rows_of(fingerprints.near_fingerprints(table, radius, blocks)) == [row for row in near.items() if row[1]]
+    found = fingerprints.near_fingerprints(table, radius, blocks).drop("neighbour_rows")
+    assert rows_of(found) == [row for row in near.items() if row[1]]
 
     counted = fingerprints.count_near_documents(table, radius, blocks)
     counts = [(own, sum(distance(own, other) <= radius for other in prints) - 1) for own in prints]
     assert_same_rows(counted, [*counts, (None, None)])
-    assert not any(step in physical_plan(counted) for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+    assert not any(step in physical_plan(found) for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
