@@ -2,5 +2,6 @@
 
 The operators take *documents*: any DataFrame with an integer ``doc_id`` and a string ``text``. Both may be null, and
 neither has to be unique. An operator that reports on documents ignores their other columns. One that filters or edits
-them passes the other columns through, and replaces any that have the name of one of its results.
+them passes the other columns through, and replaces any that have the name of one of its results. Texts are always
+processed whole, however long they are, and an empty table gives an empty result.
 """

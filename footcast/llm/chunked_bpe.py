@@ -43,6 +43,7 @@ def encode_documents(
     ``chunk_bytes`` is the mean length of a chunk. The ``max_shared_chunks`` chunks that save the most work are encoded
     once for the whole corpus and broadcast; any other is encoded once for each batch that holds it. Neither setting
     changes the result. A null or empty text has no ids, and repeated rows and null ids are passed through.
+    No text is truncated. Other columns are ignored, and an empty table gives no rows.
     """
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
     shared = shared_chunks(documents, tokenizer_path, chunk_bytes, max_shared_chunks)

@@ -47,7 +47,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     keep their distances. It is either ``verbatim``, apart from case and punctuation, or has consistent slots. The other
     columns are ``doc_id``, ``text_hash``, ``item_id``, ``first_token``, ``n_tokens`` and ``coverage``, a share of the
     item. A null text has no tokens. An item shorter than a window is not told apart from ordinary prose, and matches
-    nothing. Repeated documents and items count once.
+    nothing. Repeated documents and items count once. Texts are searched to their end, other columns are ignored, and
+    an empty table on either side gives no match.
     """
     if not 1 <= window <= min_tokens:
         raise ValueError(f"the window must have from 1 to {min_tokens} tokens, not {window}")

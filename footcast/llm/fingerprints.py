@@ -20,7 +20,10 @@ TILE_SIZE = 256
 
 
 def fingerprint_documents(documents: DataFrame, term_words: int = 2, max_repeats: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` for every row, repeats and null ids included. See ``fingerprint_texts``."""
+    """``doc_id`` and ``fingerprint`` for every row, repeats and null ids included. See ``fingerprint_texts``.
+
+    Whole texts vote, and a tie leaves a bit unset. Other columns are ignored, and an empty table gives no rows.
+    """
     prints = fingerprint_texts(texts(documents), DOCUMENT_KEY, term_words, max_repeats)
     return with_results(documents, prints, fingerprint=F.col("result.fingerprint")).select("doc_id", "fingerprint")
 

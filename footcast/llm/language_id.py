@@ -66,7 +66,8 @@ class LanguageClassifier:
         """``doc_id``, ``text_hash``, ``lang_pred`` and its probability, ``score``, for every row.
 
         A null text, one without a letter, and any text if nothing was learned, are ``und`` with the score 0. A tie goes
-        to the language that sorts first.
+        to the language that sorts first. Whole texts are used, repeated rows are repeated, other columns are ignored,
+        and an empty table gives no rows.
         """
         rows = texts(documents)
         if not self.languages:

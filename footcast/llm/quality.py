@@ -77,7 +77,10 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_training_rows
 
 
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of good quality, for every row. A null text is scored as empty."""
+    """``doc_id`` and ``score``, the probability of good quality, for every row, repeats and null ids included.
+
+    A null text is scored as empty, and a long one as a whole. Other columns are ignored; an empty table gives no rows.
+    """
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):

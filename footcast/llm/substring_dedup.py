@@ -6,6 +6,7 @@ the matching statistics reach the threshold, the maximal span is removed.
 
 Streaming everything through every shard would be quadratic. So a shuffle of window hashes first tells which passages
 have anything in common with which earlier ones. It only routes; the automata, which compare words, find the spans.
+They are broadcast while the reference is small enough. Beyond that, each goes only to the tasks that need it.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def remove_repeated_spans(
 
     A null text stays null and has no words. Repeats of a row are one document and get the same result. Rows without
     an id come last. Different texts with one id are ordered passage by passage, and then by a hash of the text.
-    The two other settings size the units of work.
+    Other columns pass through, unless they have a result's name, and an empty table gives no rows. A long text is
+    just many passages; the two other settings size those and the shards.
     """
     spans = _stored_spans(documents, _SpanSearch(min_words, passage_windows, shard_passages))
     removed = F.coalesce("result.removed_spans", F.array())

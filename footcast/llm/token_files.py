@@ -51,7 +51,8 @@ def write_token_files(
     """Encode documents into a folder that has no index yet, and return the index.
 
     Every row is written, repeats too. A null text is empty and so becomes just the end id. Rows without an id come
-    last, and rows that share one are ordered by a hash of their text. An empty table gives an empty index.
+    last, and rows that share one are ordered by a hash of their text. A long text simply spans many sequences.
+    Other columns are ignored, and an empty table gives an empty index.
     """
     spark = documents.sparkSession
     tokenizer = PerWorker(spark, partial(WordCachingTokenizer, read_tokenizer(tokenizer_path)))

@@ -34,7 +34,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     metadata is JSON with all WARC and HTTP headers in their order, the payload's actual digest, the page's title and
     links, and the id of the conversion. A response that has no text, because it is an image, cannot be decoded or has a
     null block, gets only metadata. Other record types and null headers give nothing. Ids are derived from the source,
-    so a repeated response gives the same records again.
+    so a repeated response gives the same records again. Other columns are ignored; an empty table gives no records.
     """
     schema = StructType.fromDDL(RESPONSE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
