@@ -56,7 +56,8 @@ def holiday_forecast(
     daily = tables["daily_customers"]
     train, history = series.split_dates(daily, train_days)
     days = join_encoding(series.trading_days(daily), mapped_closures(tables, seen), encoded, seen)
-    examples = materialize(_examples(days.where(F.isnotnull("is_closed")), ENCODING, train), "holiday-examples")
+    labelled = series.relative_labels(days, train).where(F.isnotnull("is_closed"))
+    examples = materialize(_examples(labelled, ENCODING), "holiday-examples")
     network = _fit(examples, ENCODING, train, hidden_units, epochs, seed)
     scored = network.score(_with_seasons(examples.where(~train.holds()), history), [*ENCODING, *SEASONS], "prediction")
     return scored.select(*POI_DAY_KEY, "label", "prediction")
@@ -88,8 +89,8 @@ def store_forecast_publish(
     seen = Period.covering([history, horizon]).padded(2 * FAR_AWAY_DAYS, 2 * FAR_AWAY_DAYS)
     stores = materialize(_stores_with_regions(days, tables, seen), "stores")
 
-    examples = _examples(join_encoding(days, stores, history, seen, STORE_AND_REGION), _PUBLISHED_INPUTS, history)
-    network = _fit(examples, _PUBLISHED_INPUTS, history, hidden_units, epochs, seed)
+    labelled = series.relative_labels(join_encoding(days, stores, history, seen, STORE_AND_REGION), history)
+    network = _fit(_examples(labelled, _PUBLISHED_INPUTS), _PUBLISHED_INPUTS, history, hidden_units, epochs, seed)
     network.save(Storage(spark), output_dir, model_name)
 
     future = closed_days.encode_closures(stores, [*POI_KEY, "level"], horizon, seen, STORE_AND_REGION)
@@ -113,8 +114,8 @@ def _stores_with_regions(days: DataFrame, tables: Warehouse, seen: Period) -> Da
     return closed_days.beside_region(own, regional)
 
 
-def _examples(encoded_days: DataFrame, encoding: Sequence[str], train: Period) -> DataFrame:
-    return _as_inputs(series.relative_labels(encoded_days, train), encoding).select(*POI_DAY_KEY, "label", *encoding)
+def _examples(labelled_days: DataFrame, encoding: Sequence[str]) -> DataFrame:
+    return _as_inputs(labelled_days, encoding).select(*POI_DAY_KEY, "label", *encoding)
 
 
 def _as_inputs(encoded_days: DataFrame, encoding: Sequence[str]) -> DataFrame:
