@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footcast.runtime import Scratch
+from footcast.runtime import Scratch, gather_for_writing
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -18,22 +16,22 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     left out. The result reads tables of ``scratch``.
     """
     edges, moves = scratch.table(_plain(edges), "edges"), []
-    for step in count():
+    while n_edges := edges.count():
+        step = len(moves)
         ends = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
         a_rank, b_rank = F.xxhash64("a", F.lit(step)), F.xxhash64("b", F.lit(step))
         first = F.min_by(F.when(a_rank < b_rank, F.col("a")).otherwise(F.col("b")), F.least(a_rank, b_rank))
         move = edges.select(ends).groupBy(F.col("a").alias("node")).agg(first.alias("component"))
-        moves.append(scratch.table(move, "moves"))
+        moves.append(scratch.table(gather_for_writing(move, 2 * n_edges), "moves"))
         for end in ("a", "b"):
             edges = edges.join(moves[-1].toDF(end, "moved"), end).drop(end).withColumnRenamed("moved", end)
-        edges = scratch.table(_plain(edges), "edges")
-        if edges.isEmpty():
-            break
+        edges = scratch.table(gather_for_writing(_plain(edges), n_edges), "edges")
 
-    labels = moves.pop()
+    labels = moves.pop() if moves else edges.toDF("node", "component")
     for move in reversed(moves):
         later = labels.toDF("component", "final")
-        labels = move.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        final = F.coalesce("final", "component").alias("component")
+        labels = move.join(later, "component", "left").select("node", final)
     return labels
 
 

@@ -1,6 +1,6 @@
 """Near-duplicate documents: SimHash fingerprints that are linked by meet-in-the-middle ball hashing.
 
-Two fingerprints differ in at most ``d`` bits exactly if some *variant* lies within half of ``d``, rounded up, of one and
+Two fingerprints differ in at most ``d`` bits exactly if a *variant* lies within half of ``d``, rounded up, of one and
 within the other half of the other. So every fingerprint emits all variants within half the radius, and fingerprints
 collide on them.
 
@@ -47,7 +47,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``: the smallest id, null last, and then the smallest text hash."""
+    """One row of each of the ``near_duplicate_groups``: the smallest id, null last, and then the smallest text hash."""
     firsts = _groups(documents, shingle_words, max_distance).where("is_first")
     kept = keep_documents(documents, firsts)
     return kept if firsts.where("copies > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
@@ -94,7 +94,8 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
         labelled = scratch.table(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "labelled")
         rank = F.struct(id_order().alias("place"), "text_hash")
         firsts = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.min(rank).alias("first"))
-        groups = labelled.join(firsts, "label").withColumn("is_first", rank == F.col("first"))
+        # Stored first, since Spark splits a large group in a join only if no aggregate shares the join's shuffle.
+        groups = labelled.join(scratch.table(firsts, "firsts"), "label").withColumn("is_first", rank == F.col("first"))
         return materialize(groups.drop("label", "first"), "near-duplicates")
 
 
