@@ -20,7 +20,7 @@ T = TypeVar("T")
 
 Batches = Iterable[pa.RecordBatch]
 
-_BLOCK_VALUES = 2**14
+_MIN_BLOCK_VALUES = 128
 
 
 class PerWorker(Generic[T]):
@@ -43,15 +43,16 @@ def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray],
     The arrays are added block by block on the executors, so only their total is fetched, however many there are.
     """
     dtype, schema = like.dtype, "block bigint, values binary"
+    # About two blocks for each task that adds, so that its share does not grow with the cluster.
+    width = max(like.size // (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), _MIN_BLOCK_VALUES)
 
     def as_rows(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for start, values in blocks:
-            if values.any():
-                yield pa.record_batch({"block": [start], "values": [values.astype(dtype).tobytes()]})
+        if filled := {start: values.astype(dtype).tobytes() for start, values in blocks if values.any()}:
+            yield pa.record_batch({"block": list(filled), "values": list(filled.values())})
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         values = summarise(batches).ravel()
-        return as_rows((start, values[start : start + _BLOCK_VALUES]) for start in range(0, len(values), _BLOCK_VALUES))
+        return as_rows((start, values[start : start + width]) for start in range(0, len(values), width))
 
     def add(batches: Batches) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
@@ -64,7 +65,7 @@ def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray],
         blocks = rows.mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema).collect()
     total = np.zeros(like.size, dtype)
     for start, values in blocks:
-        total[start : start + _BLOCK_VALUES] = np.frombuffer(values, dtype)
+        total[start : start + width] = np.frombuffer(values, dtype)
     return total.reshape(like.shape)
 
 
