@@ -25,12 +25,13 @@ def publish_model(predictions: DataFrame, table_dir: str, name: str) -> DataFram
     earlier rows. So does a run without any rows, which is an error if there are earlier ones.
     """
     spark, folder = predictions.sparkSession, f"{table_dir}/model_name={check_model_name(name)}"
-    written = Observation()
-    named = predictions.select(F.lit(name).alias("model_name"), "*")
-    writer = named.observe(written, F.count("*").alias("rows")).write.partitionBy("model_name")
+    written, model = Observation(), F.lit(name).alias("model_name")
+    # The name is added last. Spark then sees that it is a constant, and does not sort the rows by it.
+    named = predictions.observe(written, F.count("*").alias("rows")).select(model, "*")
+    writer = named.write.partitionBy("model_name")
     writer.option("partitionOverwriteMode", "dynamic").parquet(table_dir, mode="overwrite")
     if observed(written, {"rows": 0})["rows"]:
-        return spark.read.schema(predictions.schema).parquet(folder).select(F.lit(name).alias("model_name"), "*")
+        return spark.read.schema(predictions.schema).parquet(folder).select(model, "*")
     if Storage(spark).exists(folder):
         raise ValueError(f"there are no predictions to publish; {folder} keeps the earlier ones")
-    return named.limit(0)
+    return predictions.limit(0).select(model, "*")
