@@ -138,7 +138,7 @@ def _train(model: MaxentModel, rows: DataFrame, with_symbol: pa.Table) -> Maxent
     def update(batches: Batches) -> np.ndarray:
         return shipped.get().local_update(map(sequences, slices(batches)))
 
-    return model.mixed(sum_over_tasks(rows, update, np.empty((WIDTH + 1, len(model.seen)), np.float32)))
+    return model.mixed(sum_over_tasks(rows, update, np.empty((len(model.seen), WIDTH + 1), np.float32)))
 
 
 def _commonest(counts: DataFrame, size: int) -> pa.Table:

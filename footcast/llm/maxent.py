@@ -23,7 +23,8 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 LEARNING_RATE = 0.5
 
 _BEFORE_START = N_SYMBOLS
-_BATCH = 4096
+_BATCH = 2048
+_MAX_LOGIT = 60
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Symbols end to end, and the offsets of their texts.
@@ -32,9 +33,9 @@ Sequences = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """``priors`` has a column of log shares for the members of each class, and a last one for the classes.
+    """``priors`` has a row of log shares for the members of each class, and a last one for the classes.
 
-    ``weights`` has a column for each hash value, and ``seen`` counts how often training has met it.
+    ``weights`` has a row for each hash value, and ``seen`` counts how often training has met it.
     """
 
     priors: np.ndarray
@@ -44,44 +45,48 @@ class MaxentModel:
     @classmethod
     def from_frequencies(cls, masses: np.ndarray, hash_bits: int) -> MaxentModel:
         members = np.maximum(masses, 1e-30).reshape(WIDTH, WIDTH)
-        shares = np.vstack([members, members.sum(axis=1)]).T
-        priors = np.log(shares / shares.sum(axis=0)).astype(np.float32, order="C")
-        return cls(priors, np.zeros((WIDTH, 2**hash_bits), np.float32), np.zeros(2**hash_bits, np.float32))
+        shares = np.vstack([members, members.sum(axis=1)])
+        priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(priors, np.zeros((2**hash_bits, WIDTH), np.float32), np.zeros(2**hash_bits, np.float32))
 
     def log_probabilities(self, sequences: Sequences) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
         parts = []
         for features, prior, target in self._steps(sequences):
             logits = self._logits(features, prior)
-            steps = logits[target, np.arange(len(target))] - np.log(np.exp(logits).sum(axis=0))
+            steps = logits[np.arange(len(target)), target] - np.log(np.einsum("ij->i", np.exp(logits)))
             parts.append(steps.reshape(2, -1).sum(axis=0, dtype=np.float64))
         return np.concatenate(parts)
 
     def local_update(self, slices: Iterable[Sequences]) -> np.ndarray:
         """Take gradient steps on a copy. Return its changes times the features' counts, and then the counts."""
-        local = replace(self, weights=self.weights.copy())
-        counts = np.zeros(len(self.seen))
+        # An unpickled array has a type object of its own, with which np.add.at is twenty times slower.
+        local = replace(self, weights=self.weights.copy().view(np.float32))
+        # Seen as complex numbers, two neighbouring weights are updated at once.
+        cells, in_row = local.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+        counts = np.zeros(len(self.seen), np.int64)
         for features, prior, target in (step for sequences in slices for step in self._steps(sequences)):
             slopes = np.exp(local._logits(features, prior))
-            slopes /= -slopes.sum(axis=0)
-            slopes[target, np.arange(len(target))] += 1
-            in_batch = np.bincount(features.ravel(), minlength=len(counts))
-            counts += in_batch
+            slopes *= -1 / np.einsum("ij->i", slopes)[:, None]
+            slopes[np.arange(len(target)), target] += 1
+            before = counts[features]
+            np.add.at(counts, features.ravel(), 1)
+            after = counts[features]
             # Steps shrink as a feature is seen more. One that fills the batch moves by at most its mean slope.
-            rates = 1 / (np.sqrt(self.seen[features] + counts[features] + 4) / LEARNING_RATE + in_batch[features])
-            rates = rates.astype(np.float32)
-            for weights, slope in zip(local.weights, slopes):
-                np.add.at(weights, features.ravel(), (rates * slope).ravel())
-        counts = counts.astype(np.float32)
-        return np.vstack([(local.weights - self.weights) * counts, counts])
+            rates = 1 / (np.sqrt(self.seen[features] + after + 4) / LEARNING_RATE + (after - before))
+            for rows, rate in zip(features, rates.astype(np.float32)):
+                steps = (slopes * rate[:, None]).view(np.complex64)
+                np.add.at(cells, (rows[:, None] * len(in_row) + in_row).ravel(), steps.ravel())
+        counts = counts.astype(np.float32)[:, None]
+        return np.hstack([(local.weights - self.weights) * counts, counts])
 
     def mixed(self, updates: np.ndarray) -> MaxentModel:
         """The model after the sum of several ``local_update``: each weight moves by their mean, weighted by count."""
-        changes, counts = updates[:-1], updates[-1]
-        return replace(self, weights=self.weights + changes / np.maximum(counts, 1), seen=self.seen + counts)
+        changes, counts = updates[:, :-1] / np.maximum(updates[:, -1:], 1), updates[:, -1]
+        return replace(self, weights=self.weights + changes, seen=self.seen + counts)
 
     def _steps(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Sparse batches of decisions, class steps first: their features' columns, prior's column and right choice."""
+        """Sparse batches of decisions, class steps first: the rows of their features and prior, and the target."""
         symbols, offsets = sequences
         position = ranges(0, np.diff(offsets))
         contexts = np.zeros((len(TEMPLATES), len(symbols)), np.int64) + np.arange(len(TEMPLATES))[:, None]
@@ -97,8 +102,7 @@ class MaxentModel:
             yield features, prior, np.concatenate([classes, members])
 
     def _logits(self, features: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        logits = self.priors.take(prior, axis=1)
-        for row, weights in zip(logits, self.weights):
-            row += weights.take(features, mode="wrap").sum(axis=0)
-        logits -= logits.max(axis=0)
-        return logits
+        logits = self.priors.take(prior, axis=0)
+        for rows in features:
+            logits += self.weights.take(rows, axis=0)
+        return logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
