@@ -2,57 +2,91 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.functions.dates import monday_of
-from footcast.functions.numbers import total
+from footcast.functions.numbers import total, zero_if_null
 from footcast.keys import CELL_KEY, POI_KEY, POI_WEEK_KEY
-from footcast.operators.cells import latest_count
-from footcast.runtime import fresh_folder, materialize
-from footcast.sources.dated_table import DateBlocks, DatedTable
-from footcast.sources.report_log import ReportLog
+from footcast.operators.cells import latest_count, latest_reports
+from footcast.runtime import Scratch, fresh_folder, save_table
+from footcast.sources.dated_table import SINGLE_DAYS, DateBlocks, DatedTable
 from footcast.sources.storage import Storage
-from footcast.sources.warehouse import Warehouse
+from footcast.sources.versioned_table import VersionedTable
+from footcast.sources.warehouse import SCHEMAS, Warehouse
+
+_WEEK = "poi_id bigint, provider_id bigint, week_dt date"
+_TOTALS = f"{_WEEK}, num_cells bigint, total bigint"
+_CHANGES = f"{_WEEK}, change_type string, old_cells bigint, old_total bigint, new_cells bigint, new_total bigint"
 
 
 class WeeklyTotals:
-    """Per POI and Monday-to-Sunday week, the number of cells and the sum of their latest counts."""
+    """Per POI and Monday-to-Sunday week, the number of cells and the sum of their latest counts.
+
+    Each cell's latest report is kept beside the totals, and replaced reports are compacted away. So a merge reads only
+    the cells of its own dates, however long the history and however often a sensor has repeated itself.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, blocks: DateBlocks = DateBlocks(7)) -> None:
         blocks.require_whole_weeks()
-        schema = "poi_id bigint, provider_id bigint, week_dt date, num_cells bigint, total bigint"
-        self.table = DatedTable(spark, f"{folder}/weekly_totals", schema, "week_dt", blocks)
-        self._log = ReportLog(spark, f"{folder}/report_log", blocks)
+        self.table = DatedTable(spark, f"{folder}/weekly_totals", _TOTALS, "week_dt", blocks)
+        self._cells = VersionedTable(spark, f"{folder}/cells", SCHEMAS["trackings"], CELL_KEY, "reported_at", blocks)
+        self._folder, self._storage = folder, Storage(spark)
 
     def merge(self, reports: DataFrame, delivery: int) -> DataFrame:
-        """Merge a numbered delivery and return the weeks that differ from their state after the lower numbers.
+        """Merge a numbered delivery and return the weeks that it changed. Only their blocks of totals are written.
 
-        Only the blocks that the delivery touches, by default single weeks, are written. Running a merge again, after a
-        crash or otherwise, leaves the same table.
+        The changes are saved before anything else is touched, so a stopped merge can be run again; it has to be, before
+        another one starts. A delivery that was merged already changes nothing and gives the same answer.
         """
-        touched = self._log.append(reports, delivery)
-        earlier = F.col("delivery") < delivery
-        had_cells = F.bool_or("existed")
-        weeks = materialize(
-            self._log.read(touched)
+        folder, state = f"{self._folder}/changes/delivery-{delivery}", f"{self._folder}/_state.json"
+        saved = self.table.spark.read.schema(_CHANGES)
+        pending = self._storage.read_json(state, default={"pending": None})["pending"]
+        if pending != delivery and self._storage.is_finished(folder):
+            return saved.parquet(folder)
+        if pending not in (None, delivery):
+            raise RuntimeError(f"the merge of delivery {pending} was stopped halfway; run it again first")
+
+        self._storage.write_json(state, {"pending": delivery})
+        with Scratch() as scratch:
+            cells = scratch.table(latest_reports(reports), "delivered-cells")
+            days = SINGLE_DAYS.touched_by(cells, "calendar_dt")
+            if not self._storage.is_finished(folder):
+                save_table(self._changes(cells, days), folder, mode="overwrite")
+            changes = saved.parquet(folder)
+            weeks = changes.select(*POI_WEEK_KEY, "new_cells", "new_total").toDF(*self.table.columns)
+            self.table.upsert(weeks, POI_WEEK_KEY)
+            self._cells.add(cells, days)
+        self._storage.write_json(state, {"pending": None})
+        return changes
+
+    def _changes(self, cells: DataFrame, days: Collection[date]) -> DataFrame:
+        """The weeks that some cells, all on the given days, would change, with their figures before and after."""
+        gains = (
+            self._cells.versions(days)
+            .withColumn("stored", F.lit(True))
+            .unionByName(cells.withColumn("stored", F.lit(False)))
             .groupBy(CELL_KEY)
-            .agg(F.bool_or(earlier).alias("existed"), latest_count(earlier).alias("old"), latest_count().alias("new"))
-            .groupBy(*POI_KEY, monday_of("calendar_dt").alias("week_dt"))
             .agg(
-                F.when(had_cells, "update").otherwise("insert").alias("change_type"),
-                F.when(had_cells, F.count_if("existed")).alias("old_cells"),
-                F.when(had_cells, total("old")).alias("old_total"),
-                F.count("*").alias("new_cells"),
-                total("new").alias("new_total"),
-            ),
-            "merged-weeks",
+                F.bool_or("stored").alias("existed"),
+                latest_count(among=F.col("stored")).alias("old"),
+                latest_count().alias("new"),
+            )
+            .groupBy(*POI_KEY, monday_of("calendar_dt").alias("week_dt"))
+            .agg(F.count_if(~F.col("existed")).alias("more_cells"), (total("new") - total("old")).alias("more_people"))
+            .where("more_cells != 0 OR more_people != 0")
+        )
+        return gains.join(self.table.read_blocks(self.table.blocks.of_days(days)), POI_WEEK_KEY, "left").select(
+            *POI_WEEK_KEY,
+            F.when(F.isnull("num_cells"), "insert").otherwise("update").alias("change_type"),
+            F.col("num_cells").alias("old_cells"),
+            F.col("total").alias("old_total"),
+            (zero_if_null(F.col("num_cells")) + F.col("more_cells")).alias("new_cells"),
+            (zero_if_null(F.col("total")) + F.col("more_people")).alias("new_total"),
         )
-        self.table.write_blocks(weeks.select(*POI_WEEK_KEY, "new_cells", "new_total").toDF(*self.table.columns))
-        same = F.col("old_cells").eqNullSafe(F.col("new_cells")) & F.col("old_total").eqNullSafe(F.col("new_total"))
-        return weeks.where(~same)
 
 
 def late_rows_weekly_refresh(

@@ -10,6 +10,7 @@ import pytest
 from footcast.period import Period
 from footcast.plans.weekly_totals import WeeklyTotals
 from footcast.sources.dated_table import DateBlocks, DatedTable
+from footcast.sources.versioned_table import VersionedTable
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 from footcast.streaming import counts, counts_sql, scoring, scoring_sql, training_examples
 from footcast.streaming.batches import BatchFolder
@@ -210,3 +211,27 @@ def test_a_merge_changes_only_its_weeks_and_can_be_repeated(spark, out):
     assert totals.merge(late, 2).isEmpty()
     assert rows_of(totals.table.read()) == [(1, 6, MONDAY, 1, 5), (1, 6, next_monday, 2, 2)]
     assert totals.table.read(Period(MONDAY, MONDAY)).inputFiles() == first_week
+
+
+def test_a_merge_stopped_after_its_last_write_counts_once_and_must_be_finished_first(spark, out):
+    totals = WeeklyTotals(spark, out)
+    first, second = (frame(spark, SCHEMAS["trackings"], [report(n, OLD, 5)]) for n in range(2))
+    with stopping_at(VersionedTable, "add", lambda *_: True, after=True):
+        totals.merge(first, 0)
+    with pytest.raises(RuntimeError, match="delivery 0 was stopped"):
+        totals.merge(second, 1)
+
+    inserted = [(1, 6, MONDAY, "insert", None, None, 1, 5)]
+    assert rows_of(totals.merge(first, 0)) == inserted
+    assert rows_of(totals.merge(second, 1)) == [(1, 6, MONDAY, "update", 1, 5, 2, 10)]
+    assert rows_of(totals.merge(first, 0)) == inserted
+    assert rows_of(totals.table.read()) == [(1, 6, MONDAY, 2, 10)]
+
+
+def test_merges_do_not_keep_replaced_reports(spark, out, monkeypatch):
+    monkeypatch.setattr("footcast.sources.versioned_table.MAX_DELTAS", 2)
+    totals = WeeklyTotals(spark, out)
+    totals.merge(frame(spark, SCHEMAS["trackings"], [report(0, OLD, n, version=n) for n in range(20)]), 0)
+    emptied = totals.merge(frame(spark, SCHEMAS["trackings"], [report(0, OLD, None, version=21)]), 1)
+    assert rows_of(emptied) == [(1, 6, MONDAY, "update", 1, 19, 1, 0)]
+    assert pq.read_table(f"{out}/cells").num_rows == 1
