@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import uuid
@@ -38,10 +37,7 @@ def field(header: Column, name: str) -> Column:
 
 def header_of(fields: dict[str, Column | str]) -> Column:
     """The header with these fields, apart from null ones. Line breaks in a value become blanks."""
-    lines = [
-        F.concat(F.lit(f"{name}: "), F.translate(F.lit(value).cast("string"), LINE_END, "  "), F.lit(LINE_END))
-        for name, value in fields.items()
-    ]
+    lines = [F.concat(F.lit(f"{name}: "), _one_line(F.lit(value)), F.lit(LINE_END)) for name, value in fields.items()]
     return F.concat_ws("", *lines)
 
 
@@ -101,16 +97,22 @@ def read_warc(spark: SparkSession, folder: str, listing: DataFrame | None = None
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             with io.BufferedReader(files.open_input_stream(name, None), _BATCH_BYTES) as raw:
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=raw)) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
+                is_gzip = raw.peek(2)[:2] == b"\x1f\x8b"
+                stream = io.BufferedReader(pa.CompressedInputStream(raw, "gzip"), _BATCH_BYTES) if is_gzip else raw
                 try:
                     yield from _batches(name, stream)
-                except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                    raise ValueError(f"{name} is damaged: {error}") from error
+                except (ValueError, OSError) as error:
+                    raise ValueError(f"{name} is damaged or cannot be read: {error}") from error
 
     listing = spark.read.schema("file string").parquet(f"{folder}/{_INDEX}") if listing is None else listing
     return spread(listing.select("file").dropna(), "file").mapInArrow(read, "file string, header string, block binary")
 
 
+def _one_line(value: Column) -> Column:
+    """``replace`` scans bytes, where ``translate`` would make a string of every character and look it up."""
+    return F.replace(F.replace(value.cast("string"), F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
 def _batches(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     while line := stream.readline(_MAX_HEADER_BYTES):

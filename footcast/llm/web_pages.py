@@ -62,16 +62,21 @@ def read_page(markup: str) -> dict[str, Any]:
     """A page's ``title``, the targets of its ``links``, and its ``text``: the title and then one line per block."""
     pieces = _HIDDEN.split(markup)
     titles = [content for name, content in zip(pieces[1::3], pieces[2::3]) if name and name.lower() == "title"]
-    title = " ".join(html.unescape(titles[0]).split()) if titles else None
+    title = _single_spaced(html.unescape(titles[0])) if titles else None
     visible = "".join(pieces[::3]).replace("\n", " ")
     lines = html.unescape(_TAG.sub("", _BLOCK_TAG.sub("\n", visible))).split("\n")
     return {
         "title": title,
-        "text": "\n".join(filter(None, [title, *(" ".join(line.split()) for line in lines if line)])),
+        "text": "\n".join(filter(None, [title, *map(_single_spaced, filter(None, lines))])),
         "links": [html.unescape("".join(quoted)) for quoted in _LINK.findall(visible)],
     }
 
 
+def _single_spaced(line: str) -> str:
+    """The words with one blank between them. No other white space is printable, so most lines need no splitting."""
+    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
+
+
 def _unchunked(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while (size := int(stream.readline().partition(b";")[0], 16)) > 0:

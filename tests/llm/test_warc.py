@@ -4,12 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+import sys
 import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from footcast.llm.warc import read_warc, write_warc
+from footcast.llm.warc import header_of, read_warc, write_warc
 from footcast.llm.warc_derivatives import build_derivatives, derive_records
 from footcast.llm.web_pages import read_page, read_response
 from tests.llm.support import assert_same_rows, documents
@@ -51,6 +53,16 @@ def test_visible_text_title_and_links():
     assert read_page(PAGE) == {"title": "Tea & cake", "text": TEXT, "links": ["/menu?a=1&b=2", "/map"]}
 
 
+def test_white_space_of_every_kind_becomes_one_blank():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        assert read_page(f"<p>{space}a{space}b<p>c{space}{space}d{space}")["text"] == "a b\nc d"
+
+
+def test_a_value_cannot_start_a_header_line_of_its_own(spark):
+    header = header_of({"First": "a\r\nSecond: b\nc", "Missing": F.lit(None), "Number": F.lit(7)})
+    assert rows_of(spark.range(1).select(header)) == [("First: a  Second: b c\r\nNumber: 7\r\n",)]
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", "<a  x=' ", "<!--", "<script>", "<p \"", "&", "<a href= "])
 def test_broken_markup_takes_no_quadratic_time(piece):
     started = time.process_time()
@@ -130,5 +142,13 @@ def test_listed_plain_files_are_read_and_a_cut_off_one_is_named(spark, tmp_path)
         read_warc(spark, str(tmp_path), frame(spark, "file string", [("cut.warc",)])).count()
 
 
+@pytest.mark.parametrize("ending", [b"", bytes(8)], ids=["cut off", "wrong checksum"])
+def test_a_damaged_gzip_member_is_named(spark, tmp_path, ending):
+    member = gzip.compress(b"WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n")
+    (tmp_path / "bad.warc.gz").write_bytes(member + member[:-8] + ending)
+    with pytest.raises(Exception, match="bad.warc.gz is damaged"):
+        read_warc(spark, str(tmp_path), frame(spark, "file string", [("bad.warc.gz",)])).count()
+
+
 def test_no_records_give_no_derivatives(spark, out):
     assert build_derivatives(frame(spark, RECORDS, []), out).isEmpty()
