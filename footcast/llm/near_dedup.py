@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from footcast.llm import simhash
 from footcast.llm.arrays import run_starts
 from footcast.llm.components import connected_components
-from footcast.llm.corpus import DOCUMENT_KEY, id_order, keep_documents, texts, words_of
+from footcast.llm.corpus import DOCUMENT_KEY, drop_documents, id_order, keep_documents, texts, words_of
 from footcast.runtime import Scratch, broadcast_if_small, materialize, releasing_shuffles, union_by_name
 
 MAX_GROUP_VARIANTS = 2**22
@@ -47,10 +47,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One row of each of the ``near_duplicate_groups``: the smallest id, null last, and then the smallest text hash."""
-    firsts = _groups(documents, shingle_words, max_distance).where("is_first")
-    kept = keep_documents(documents, firsts)
-    return kept if firsts.where("copies > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """One row of each of the ``near_duplicate_groups``: the smallest id, null last, and then the smallest text hash.
+
+    Other columns pass through. Only the rows that are repeated, with the same id and text, are grouped to keep one.
+    """
+    groups = _groups(documents, shingle_words, max_distance)
+    single = drop_documents(documents, groups.where("NOT is_first OR copies > 1"))
+    if (repeated := groups.where("is_first AND copies > 1")).isEmpty():
+        return single
+    return single.union(keep_documents(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:

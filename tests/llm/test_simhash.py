@@ -97,6 +97,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(near_dedup.drop_near_duplicates(documents(spark, ROWS)), [(*row, *extra) for row in firsts])
 
 
+def test_repeats_of_a_first_a_later_and_an_unnumbered_document(spark):
+    first, unnumbered, alone = (1, BASE), (None, prose(1, 40)), (3, prose(2, 40))
+    rows = [*[first] * 50, *[(2, BASE)] * 2, *[unnumbered] * 2, *[(None, None)] * 2, alone]
+    kept = near_dedup.drop_near_duplicates(documents(spark, rows))
+    assert_same_rows(kept.select("doc_id", "text"), [first, unnumbered, alone, (None, None)])
+
+
 def test_the_job_gives_fingerprints_as_hex(spark, sample):
     expected = expected_components(table_rows(sample, "documents"))
     assert_same_rows(queries.near_duplicates(spark, sample), [(n, f"{own % 2**64:016x}", c) for n, own, c in expected])
