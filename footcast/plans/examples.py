@@ -17,7 +17,7 @@ from footcast import defaults
 from footcast.feature_spec import CENSUS
 from footcast.operators import sampling
 from footcast.plans.census import census_preprocess
-from footcast.runtime import fresh_folder, materialize, observed, run_concurrently
+from footcast.runtime import Scratch, fresh_folder, materialize, observed, run_concurrently
 from footcast.sources import tfrecord
 from footcast.sources.csv_reports import read_report, write_report
 from footcast.sources.storage import Storage
@@ -167,12 +167,13 @@ def stored_records(
 
 
 def saved_schema(spark: SparkSession, work_dir: str | None) -> ExampleSchema:
-    """Load the schema from a working folder. Without one, a folder is started with the schema of census examples."""
+    """Load the schema from a working folder. Without one, a scratch folder gets the schema of census examples."""
     storage = Storage(spark)
-    if not work_dir:
-        work_dir = fresh_folder(spark, "example-schema")
-        CENSUS.example_schema().save(storage, work_dir)
-    return ExampleSchema.load(storage, work_dir)
+    with Scratch() as scratch:
+        if not work_dir:
+            work_dir = scratch.folder(spark, "example-schema")
+            CENSUS.example_schema().save(storage, work_dir)
+        return ExampleSchema.load(storage, work_dir)
 
 
 def flatten_features(examples: DataFrame, schema: ExampleSchema) -> DataFrame:

@@ -3,7 +3,6 @@
 import random
 import re
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -152,15 +151,14 @@ def test_a_large_limit_does_not_end_in_one_task(spark, monkeypatch):
 @pytest.mark.parametrize(
     ("job", "kept"), [(census.census_preprocess, ["checked-lines"]), (examples.example_export_full, [])]
 )
-def test_scratch_copies_are_few_and_can_be_released(spark, awkward, out, job, kept):
-    def scratch_tables():
-        return {*Path(runtime.shared_folder(spark).removeprefix("file:"), "footcast").glob("*/part-*")}
-
-    before = scratch_tables()
+def test_scratch_copies_are_few_and_can_be_released(spark, awkward, out, tmp_path, monkeypatch, job, kept):
+    # Other applications may be writing to the session's own shared folder.
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(shared))
     with runtime.releasing_tables():
         job(spark, awkward, output_dir=out)
-        assert [table.name.rpartition("-")[0] for table in {file.parent for file in scratch_tables() - before}] == kept
-    assert scratch_tables() == before
+        assert [table.name.rpartition("-")[0] for table in {file.parent for file in shared.rglob("part-*")}] == kept
+    assert not [*shared.glob("footcast/*")]
 
 
 def test_lines_in_one_small_file_are_parsed_by_several_tasks(spark, tmp_path):
