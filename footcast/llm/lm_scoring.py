@@ -1,8 +1,9 @@
 """How probable a text is under a maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the words of a text, with A to Z in lower case, and then one end. The commonest tokens are symbols of the
-model. Every other token shares a symbol with those that begin and end alike, and gets a part of its probability in
-proportion to the token's count plus a half. Each shared symbol keeps a half for a token that training never saw.
+Tokens are the words of a text, with A to Z in lower case, and then one end. Every token that training saw is a symbol
+of its own, as a target and as context, with its count plus a half as its mass. Symbols are grouped by their last byte,
+and each group keeps a half for a token that training never saw. The ending of the token before is a further feature,
+which says something even after a rare or unseen word.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footcast.llm.arrays import Words, lists, mix, offsets_of, run_sums, slices, strings, utf8
-from footcast.llm.corpus import texts
-from footcast.llm.maxent import N_SYMBOLS, WIDTH, MaxentModel, Sequences
+from footcast.llm.arrays import Words, flat, lists, offsets_of, owners, run_sums, slices, strings, utf8
+from footcast.llm.corpus import DOCUMENT_KEY, texts
+from footcast.llm.maxent import WIDTH, MaxentModel, Sequences
 from footcast.llm.tasks import Batches, PerWorker, sum_over_tasks
-from footcast.runtime import materialize, releasing_shuffles
+from footcast.runtime import Scratch, materialize, never_broadcast, releasing_shuffles
 
 SMOOTHING = 0.5
 
-_OWN_SYMBOLS = N_SYMBOLS // 2
+# The first symbols are those of the groups' unseen tokens.
+_N_GROUPS = WIDTH
+_N_ENDINGS = 2**16
+_ROW_ID_BITS = 33
 _MAX_BROADCAST_TOKEN_BYTES = 64
 _COUNTING_SLICE_BYTES = 2**23
 _TOKENS_PER_UPDATE = 4_000_000
@@ -33,112 +37,157 @@ _TOKENS_PER_UPDATE = 4_000_000
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """``counts`` is the stored count of every training token, of which ``commonest`` holds a bounded head."""
+    """``counts`` is the stored count and symbol of every training token, of which ``commonest`` holds a bounded head.
+
+    Symbols come in runs of equal count, which begin at ``run_starts`` and have ``run_counts``.
+    """
 
     counts: DataFrame
     commonest: pa.Table
     n_tokens: int
     n_distinct: int
-    symbol_masses: np.ndarray
+    run_starts: np.ndarray
+    run_counts: np.ndarray
     maxent: MaxentModel
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known`` of them seen in training, and two log10 probabilities.
 
         ``score`` is the model's. ``base_score`` is that of the smoothed counts alone, to compare it with. A null or
-        empty text is just the end token. Counts of tokens outside the head are fetched by a join.
+        empty text is just the end token.
         """
-        commonest, maxent, log_masses = self.commonest, self.maxent, np.log10(np.maximum(self.symbol_masses, SMOOTHING))
-        shipped = PerWorker(documents.sparkSession, lambda: (commonest.combine_chunks(), maxent))
+        spark, maxent, starts = documents.sparkSession, self.maxent, self.run_starts
+        log_shares = np.log10(self.run_counts + SMOOTHING) - log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
+        codebook = _codebook(self.commonest)
+        shipped = PerWorker(spark, lambda: (maxent, codebook))
 
         def score_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-            head, model = shipped.get()
-            log_counts = np.append(np.log10(head["count"].to_numpy() + SMOOTHING), log10(SMOOTHING))
+            model, meanings = shipped.get()
             for rows in slices(batches):
-                tokens, offsets = _tokens(rows["text"])
-                ranks = _ranks(tokens, head)
-                symbols = _symbols(tokens, ranks)
-                in_context = model.log_probabilities((symbols, offsets)) / log(10) - log_masses[symbols]
-                n_rare = run_sums(ranks < 0, offsets)
+                symbols, offsets, _ = sequences = _sequences(rows, meanings)
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"],
                         "n_tokens": np.diff(offsets),
-                        "n_common": np.diff(offsets) - n_rare,
-                        "log_counts": run_sums(log_counts[ranks], offsets),
-                        "in_context": run_sums(in_context, offsets),
-                        "rare": lists(tokens.filter(ranks < 0), offsets_of(n_rare)),
+                        "n_known": run_sums(symbols >= _N_GROUPS, offsets),
+                        "base_score": run_sums(log_shares[starts.searchsorted(symbols, "right") - 1], offsets),
+                        "score": run_sums(model.log_probabilities(sequences), offsets) / log(10),
                     }
                 )
 
-        sums = "n_tokens bigint, n_common bigint, log_counts double, in_context double"
-        schema = f"doc_id bigint, {sums}, rare array<string>"
-        scored = texts(documents).select("doc_id", "text").mapInArrow(score_slices, schema)
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        # So far every rare token counts as unseen.
-        seen = (
-            scored.select("row", F.explode("rare").alias("token"))
-            .join(self.counts, "token")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
-        )
-        log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
-        total = self.n_tokens + SMOOTHING * (self.n_distinct + 1)
-        return scored.join(seen, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_common") + F.coalesce("n_seen", F.lit(0))).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log10(total)).alias("base_score"),
-            (log_counts + F.col("in_context")).alias("score"),
-        )
+        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        with Scratch() as scratch, releasing_shuffles(spark):
+            encoded = _encode(texts(documents), self.counts, self.commonest, scratch)
+            return materialize(encoded.mapInArrow(score_slices, schema), "scores")
 
 
 def fit_corpus_model(
-    documents: DataFrame, mixing_steps: int = 2, hash_bits: int = 17, broadcast_tokens: int = 2**18
+    documents: DataFrame, mixing_steps: int = 2, hash_bits: int = 18, broadcast_tokens: int = 2**18
 ) -> CorpusModel:
     """Count and then train on every token of the documents, repeated rows included.
 
     The documents are dealt into ``mixing_steps`` parts. For each part, every task improves a copy of the weights on its
-    own rows, and the copies are averaged. The model has ``2 ** hash_bits`` rows of weights. The counts of up to
-    ``broadcast_tokens`` short tokens are broadcast. Without documents, every token is unseen.
+    own rows, and the copies are averaged. The model has ``2 ** hash_bits`` rows of weights. The symbols of up to
+    ``broadcast_tokens`` short tokens are broadcast, and the others are fetched by a join. Without documents, every
+    token is unseen.
     """
     spark, rows = documents.sparkSession, texts(documents)
-    with releasing_shuffles(spark):
-        partial_counts = rows.select("text").mapInArrow(_count_tokens, "token string, count bigint")
-        counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    commonest = _commonest(counts, max(broadcast_tokens, _OWN_SYMBOLS))
-    with_symbol = commonest.take(np.arange(min(len(commonest), _OWN_SYMBOLS)))
-
-    def symbol_masses(batches: Batches) -> np.ndarray:
-        sums = np.zeros(N_SYMBOLS)
-        for batch in batches:
-            symbols = _symbols(batch["token"], _ranks(batch["token"], with_symbol))
-            sums += np.bincount(symbols, batch["count"].to_numpy() + SMOOTHING, N_SYMBOLS)
-        return sums
-
-    masses = sum_over_tasks(counts, symbol_masses, np.empty(N_SYMBOLS))
-    masses[_OWN_SYMBOLS:] += SMOOTHING
-    model = MaxentModel.from_frequencies(masses, hash_bits)
+    counts = _vocabulary(rows)
+    # The N tokens of a group have fewer than sqrt(2 N) distinct counts.
+    runs = sorted(counts.groupBy("group", "count").agg(F.count("*")).collect())
+    groups, run_counts, run_sizes = np.array([(group, 0, 1) for group in range(_N_GROUPS)] + runs).T
+    n_tokens, n_distinct = int(run_counts @ run_sizes), int(run_sizes.sum()) - _N_GROUPS
+    commonest = _commonest(counts.drop("group"), broadcast_tokens)
+    model = MaxentModel.from_frequencies(run_counts + SMOOTHING, hash_bits, run_sizes, groups)
     # Each task sends back a whole model, which only pays if it has learned from enough tokens.
     tasks = max(n_tokens // (mixing_steps * _TOKENS_PER_UPDATE), spark.sparkContext.defaultParallelism)
-    for step in range(mixing_steps):
-        part = rows.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(mixing_steps)) == step)
-        model = _train(model, part.select("text").coalesce(tasks), with_symbol)
-    return CorpusModel(counts, commonest, n_tokens, n_distinct, masses, model)
-
+    with Scratch() as scratch:
+        with Scratch() as lookups, releasing_shuffles(spark):
+            encoded = scratch.table(_encode(rows, counts, commonest, lookups), "training-symbols")
+        for step in range(mixing_steps):
+            part = encoded.where(F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(mixing_steps)) == step)
+            model = _train(model, part.coalesce(tasks), _codebook(commonest))
+    return CorpusModel(counts, commonest, n_tokens, n_distinct, offsets_of(run_sizes)[:-1], run_counts, model)
 
-def _train(model: MaxentModel, rows: DataFrame, with_symbol: pa.Table) -> MaxentModel:
-    shipped = PerWorker(rows.sparkSession, lambda: model)
 
-    def sequences(batch: pa.RecordBatch) -> Sequences:
-        tokens, offsets = _tokens(batch["text"])
-        return _symbols(tokens, _ranks(tokens, with_symbol)), offsets
+def _train(model: MaxentModel, encoded: DataFrame, codebook: np.ndarray) -> MaxentModel:
+    shipped = PerWorker(encoded.sparkSession, lambda: (model, codebook))
 
     def update(batches: Batches) -> np.ndarray:
-        return shipped.get().local_update(map(sequences, slices(batches)))
+        start, meanings = shipped.get()
+        return start.local_update(_sequences(rows, meanings) for rows in slices(batches))
+
+    return model.mixed(sum_over_tasks(encoded, update, np.empty((len(model.seen), WIDTH + 1), np.float32)))
+
 
-    return model.mixed(sum_over_tasks(rows, update, np.empty((len(model.seen), WIDTH + 1), np.float32)))
+def _vocabulary(rows: DataFrame) -> DataFrame:
+    """Every ``token`` with its ``group``, its ``count`` and its ``symbol``, numbered by group, count and spelling."""
+    with Scratch() as scratch, releasing_shuffles(rows.sparkSession):
+        partial_counts = rows.select("text").mapInArrow(_count_tokens, "token string, count bigint, group bigint")
+        counts = partial_counts.groupBy("token", "group").agg(F.sum("count").alias("count"))
+        counts = scratch.table(counts, "token-counts")
+        ordered = counts.orderBy("group", "count", "token").withColumn("id", F.monotonically_increasing_id())
+        ordered = materialize(ordered, "vocabulary")
+    # An id is the number of a sorted partition, followed by the place in it.
+    part = F.shiftright("id", _ROW_ID_BITS).cast("int")
+    sizes = dict(ordered.groupBy(part).count().collect())
+    firsts = _N_GROUPS + offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    return ordered.withColumn("symbol", F.lit(firsts)[part] + F.col("id") % 2**_ROW_ID_BITS).drop("id")
+
+
+def _encode(rows: DataFrame, counts: DataFrame, commonest: pa.Table, scratch: Scratch) -> DataFrame:
+    """The rows with their ``text`` as 32-bit codes: a token's ending or, after all endings, its rank in the head.
+
+    The tokens outside the head that training saw stand at ``rare_places`` and have ``rare_symbols``.
+    """
+    shipped = PerWorker(rows.sparkSession, lambda: commonest.combine_chunks())
+
+    def look_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+        head = shipped.get()
+        for batch in slices(batches):
+            tokens, offsets = _tokens(batch["text"])
+            ranks = _ranks(tokens, head)
+            codes = np.where(ranks < 0, _endings(tokens), _N_ENDINGS + ranks).astype(np.int32)
+            rare = np.flatnonzero(ranks < 0)
+            bounds = rare.searchsorted(offsets)
+            yield pa.record_batch(
+                {
+                    **{key: batch[key] for key in DOCUMENT_KEY},
+                    "text": strings(codes, offsets * codes.itemsize).view(pa.binary()),
+                    "places": lists(rare - offsets[owners(bounds)], bounds),
+                    "tokens": lists(tokens.take(rare), bounds),
+                }
+            )
+
+    schema = "doc_id bigint, text_hash bigint, text binary, places array<bigint>, tokens array<string>"
+    partial = rows.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
+    partial = scratch.table(partial, "head-symbols")
+    rare = (
+        partial.select("row", "places", F.posexplode("tokens").alias("at", "token"))
+        .select("row", "token", F.col("places")[F.col("at")].alias("place"))
+        .join(never_broadcast(counts), "token")
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("place", "symbol")).alias("rare"))
+    )
+    fetched = F.col("rare.place").alias("rare_places"), F.col("rare.symbol").alias("rare_symbols")
+    return partial.join(never_broadcast(rare), "row", "left").select(*DOCUMENT_KEY, "text", *fetched)
+
+
+def _codebook(commonest: pa.Table) -> np.ndarray:
+    """A row of the symbols and one of the endings that the codes stand for. A bare ending is an unseen token."""
+    endings = np.arange(_N_ENDINGS)
+    head = commonest["symbol"].to_numpy(), _endings(commonest["token"].combine_chunks())
+    return np.hstack([(endings % _N_GROUPS, endings), head])
+
+
+def _sequences(encoded: pa.RecordBatch, codebook: np.ndarray) -> Sequences:
+    data, offsets = utf8(encoded["text"])
+    codes = data.view(np.int32)
+    (symbols, endings), offsets = codebook.take(codes, axis=1), offsets // codes.itemsize
+    places, bounds = flat(encoded["rare_places"])
+    symbols[offsets[owners(bounds)] + places] = flat(encoded["rare_symbols"])[0]
+    return symbols, offsets, endings
 
 
 def _commonest(counts: DataFrame, size: int) -> pa.Table:
@@ -161,18 +210,17 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, _COUNTING_SLICE_BYTES):
-        yield pa.record_batch(_tokens(rows["text"])[0].value_counts().flatten(), names=["token", "count"])
+        tokens, counts = _tokens(rows["text"])[0].value_counts().flatten()
+        groups = _endings(tokens).astype(np.int64) % _N_GROUPS
+        yield pa.record_batch({"token": tokens, "count": counts, "group": groups})
 
 
 def _ranks(tokens: pa.Array, commonest: pa.Table) -> np.ndarray:
     return pc.index_in(tokens, commonest["token"]).fill_null(-1).to_numpy()
 
 
-def _symbols(tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
-    """A token's rank if that is a symbol, or else a class by its last byte and a member by its first two."""
+def _endings(tokens: pa.Array) -> np.ndarray:
+    """Each token's last two bytes as one number."""
     data, offsets = utf8(tokens)
-    data, lengths = np.append(data, [0, 0]), np.diff(offsets)
-    first, second = data[offsets[:-1]] * (lengths > 0), data[offsets[:-1] + 1] * (lengths > 1)
-    classes = mix(data[offsets[1:] - 1] * (lengths > 0)) % ((N_SYMBOLS - _OWN_SYMBOLS) // WIDTH)
-    shared = (_OWN_SYMBOLS + classes * WIDTH + mix(first << 8 | second) % WIDTH).astype(np.int64)
-    return np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks, shared)
+    data, ends, lengths = np.pad(data, (0, 2)), offsets[1:], np.diff(offsets)
+    return (data[ends - 2] * (lengths > 1)).astype(np.uint16) << 8 | data[ends - 1] * (lengths > 0)

@@ -1,61 +1,120 @@
 """A hashed maximum-entropy model of which symbol comes next, with a class-factored softmax (Mikolov et al., 2011).
 
-A symbol is predicted in two steps: one of ``WIDTH`` classes, and then one of that class's ``WIDTH`` members. Each
-context feature is hashed to one row of weights for the first step and, together with the class, to one for the second.
+A symbol is predicted in steps down a tree of classes, each a softmax over ``WIDTH`` branches. Every context feature is
+hashed, together with the class that has been reached, to one row of weights for the next step.
 The weights correct the symbols' overall frequencies, so zero weights give the unigram model.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from heapq import heappop, heappush
 
 import numpy as np
 
-from footcast.llm.arrays import ranges
+from footcast.llm.arrays import mix, offsets_of, ranges
 
 WIDTH = 32
-N_SYMBOLS = WIDTH * WIDTH
 
 # How far back the symbols of each feature lie: a bigram, a trigram and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
 LEARNING_RATE = 0.5
 
-_BEFORE_START = N_SYMBOLS
+_BEFORE_START = -1
 _BATCH = 2048
 _MAX_LOGIT = 60
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Symbols end to end, and the offsets of their texts.
-Sequences = tuple[np.ndarray, np.ndarray]
+# Symbols end to end, the offsets of their texts, and any traits of the symbols, which each add a bigram feature.
+Sequences = tuple[np.ndarray, ...]
+
+# The mass of each of some consecutive nodes, the first of them, and their number.
+_Run = tuple[float, int, int]
 
 
 @dataclass(frozen=True)
-class MaxentModel:
-    """``priors`` has a row of log shares for the members of each class, and a last one for the classes.
+class ClassTree:
+    """A Huffman tree for each group of symbols, and one over those. The nodes are the symbols, then the classes.
 
-    ``weights`` has a row for each hash value, and ``seen`` counts how often training has met it.
+    It is stored by runs of nodes of equal mass, so its size follows the number of distinct masses, not of symbols.
+    ``starts`` has each run's first node. A node plus its run's entry in ``shifts`` is its place among the branches of
+    all classes. ``priors`` has the log shares of the branches for each run of classes.
     """
 
+    n_symbols: int
+    starts: np.ndarray
+    shifts: np.ndarray
     priors: np.ndarray
+
+    @classmethod
+    def from_runs(cls, masses: np.ndarray, repeats: np.ndarray, groups: np.ndarray) -> ClassTree:
+        *firsts, n_symbols = offsets_of(repeats).tolist()
+        shifts, classes, n_nodes = {}, [], n_symbols
+
+        def join(runs: list[_Run]) -> _Run:
+            """Put the lightest nodes into classes until one is left. The first class gets the spare branches."""
+            nonlocal n_nodes
+            queue, waiting = sorted(runs), [0.0] * ((1 - sum(size for *_, size in runs)) % (WIDTH - 1))
+            while waiting or len(queue) > 1 or queue[0][2] > 1:
+                mass, first, left = heappop(queue)
+                shifts[first] = (n_nodes - n_symbols) * WIDTH + len(waiting) - first
+                while left >= (free := WIDTH - len(waiting)):
+                    copies = 1 if waiting else left // WIDTH
+                    classes.append(waiting + [mass] * free)
+                    heappush(queue, (sum(classes[-1]), n_nodes, copies))
+                    waiting, left, n_nodes = [], left - copies * free, n_nodes + copies
+                waiting += [mass] * left
+            return queue[0]
+
+        by_group = defaultdict(list)
+        for group, run in zip(groups.tolist(), zip(masses.tolist(), firsts, repeats.tolist())):
+            by_group[group].append(run)
+        _, root, _ = join([join(runs) for runs in by_group.values()])
+        shifts[root] = 0
+        shares = np.maximum(classes, 1e-30)
+        priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(n_symbols, *map(np.array, zip(*sorted(shifts.items()))), priors)
+
+    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For every step to one of the symbols: that symbol's index, the class, its row of priors and the branch."""
+        steps, owner, nodes, root = [], np.arange(len(symbols)), symbols, self.starts[-1]
+        runs = self.starts.searchsorted(nodes, "right") - 1
+        while len(nodes):
+            classes, branches = np.divmod(nodes + self.shifts[runs], WIDTH)
+            nodes = classes + self.n_symbols
+            runs = self.starts.searchsorted(nodes, "right") - 1
+            steps.append((owner, classes, runs - (len(self.starts) - len(self.priors)), branches))
+            below = np.flatnonzero(nodes != root)
+            owner, nodes, runs = owner[below], nodes[below], runs[below]
+        return tuple(map(np.concatenate, zip(*steps)))
+
+
+@dataclass(frozen=True)
+class MaxentModel:
+    """``weights`` has a row for each hash value, and ``seen`` counts how often training has met it."""
+
+    tree: ClassTree
     weights: np.ndarray
     seen: np.ndarray
 
     @classmethod
-    def from_frequencies(cls, masses: np.ndarray, hash_bits: int) -> MaxentModel:
-        members = np.maximum(masses, 1e-30).reshape(WIDTH, WIDTH)
-        shares = np.vstack([members, members.sum(axis=1)])
-        priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(priors, np.zeros((2**hash_bits, WIDTH), np.float32), np.zeros(2**hash_bits, np.float32))
+    def from_frequencies(
+        cls, masses: np.ndarray, hash_bits: int, repeats: np.ndarray | int = 1, groups: np.ndarray | int = 0
+    ) -> MaxentModel:
+        """The unigram model of two or more symbols. Each mass and group is that of ``repeats`` consecutive ones."""
+        tree = ClassTree.from_runs(*np.broadcast_arrays(masses, repeats, groups))
+        return cls(tree, np.zeros((2**hash_bits, WIDTH), np.float32), np.zeros(2**hash_bits, np.float32))
 
     def log_probabilities(self, sequences: Sequences) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
         parts = []
-        for features, prior, target in self._steps(sequences):
+        for owner, features, prior, target in self._steps(sequences):
             logits = self._logits(features, prior)
             steps = logits[np.arange(len(target)), target] - np.log(np.einsum("ij->i", np.exp(logits)))
-            parts.append(steps.reshape(2, -1).sum(axis=0, dtype=np.float64))
+            parts.append(np.bincount(owner, steps))
         return np.concatenate(parts)
 
     def local_update(self, slices: Iterable[Sequences]) -> np.ndarray:
@@ -65,7 +124,7 @@ class MaxentModel:
         # Seen as complex numbers, two neighbouring weights are updated at once.
         cells, in_row = local.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         counts = np.zeros(len(self.seen), np.int64)
-        for features, prior, target in (step for sequences in slices for step in self._steps(sequences)):
+        for _, features, prior, target in (step for sequences in slices for step in self._steps(sequences)):
             slopes = np.exp(local._logits(features, prior))
             slopes *= -1 / np.einsum("ij->i", slopes)[:, None]
             slopes[np.arange(len(target)), target] += 1
@@ -77,32 +136,33 @@ class MaxentModel:
             for rows, rate in zip(features, rates.astype(np.float32)):
                 steps = (slopes * rate[:, None]).view(np.complex64)
                 np.add.at(cells, (rows[:, None] * len(in_row) + in_row).ravel(), steps.ravel())
-        counts = counts.astype(np.float32)[:, None]
-        return np.hstack([(local.weights - self.weights) * counts, counts])
+        counts, changes = counts.astype(np.float32)[:, None], local.weights
+        changes -= self.weights
+        changes *= counts
+        return np.hstack([changes, counts])
 
     def mixed(self, updates: np.ndarray) -> MaxentModel:
         """The model after the sum of several ``local_update``: each weight moves by their mean, weighted by count."""
         changes, counts = updates[:, :-1] / np.maximum(updates[:, -1:], 1), updates[:, -1]
         return replace(self, weights=self.weights + changes, seen=self.seen + counts)
 
-    def _steps(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Sparse batches of decisions, class steps first: the rows of their features and prior, and the target."""
-        symbols, offsets = sequences
+    def _steps(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, ...]]:
+        """Sparse batches of decisions: their symbol's index, the rows of their features and prior, and the target."""
+        symbols, offsets, *traits = sequences
         position = ranges(0, np.diff(offsets))
-        contexts = np.zeros((len(TEMPLATES), len(symbols)), np.int64) + np.arange(len(TEMPLATES))[:, None]
-        for context, template in zip(contexts, TEMPLATES):
-            for place, back in enumerate(template):
-                context |= np.where(position < back, _BEFORE_START, np.roll(symbols, back)) << (16 + 16 * place)
+        templates = [(symbols, template) for template in TEMPLATES] + [(trait, (1,)) for trait in traits]
+        contexts = np.empty((len(templates), len(symbols)), np.uint64)
+        for number, (values, template) in enumerate(templates):
+            before = (np.where(position < back, _BEFORE_START, np.roll(values, back)) for back in template)
+            contexts[number] = mix(np.array([number]), *before)
         shift = 65 - len(self.seen).bit_length()
         for start in range(0, len(symbols), _BATCH):
-            classes, members = np.divmod(symbols[start : start + _BATCH], WIDTH)
-            prior = np.concatenate([np.full(len(classes), WIDTH), classes])
-            keys = (np.tile(contexts[:, start : start + _BATCH], 2) | prior << 8).view(np.uint64) * _MULTIPLIER
-            features = ((keys ^ keys >> 32) * _MULTIPLIER >> shift).view(np.int64)
-            yield features, prior, np.concatenate([classes, members])
+            owner, classes, prior, target = self.tree.paths(symbols[start : start + _BATCH])
+            keys = (contexts.take(start + owner, axis=1) ^ classes.view(np.uint64)) * _MULTIPLIER
+            yield owner, (keys >> shift).view(np.int64), prior, target
 
     def _logits(self, features: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        logits = self.priors.take(prior, axis=0)
+        logits = self.tree.priors.take(prior, axis=0)
         for rows in features:
             logits += self.weights.take(rows, axis=0)
         return logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)

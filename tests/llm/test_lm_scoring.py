@@ -10,10 +10,12 @@ import pytest
 
 from footcast.llm import queries
 from footcast.llm.lm_scoring import fit_corpus_model
-from footcast.llm.maxent import N_SYMBOLS, MaxentModel
+from footcast.llm.maxent import MaxentModel
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import rows_of, table_rows
 
+N_SYMBOLS = 1024
+
 
 def tokens(text):
     return [*(text or "").encode().lower().split(), None]
@@ -61,6 +63,37 @@ def test_word_order_matters_to_the_model_but_not_to_the_counts(spark):
     assert ordered.score > ordered.base_score / 2 and shuffled.score < shuffled.base_score
 
 
+def test_word_order_is_learned_among_rarer_words_that_are_spelled_alike(spark):
+    common = [f"w{n}" for n in range(600)]
+    texts = [" ".join(common)] * 80 + ["station cart", "stolen cast", "stallion cat"] * 60
+    model = fit_corpus_model(documents(spark, list(enumerate(texts))), broadcast_tokens=600)
+    assert set(model.commonest["token"].to_pylist()) <= {"", *common}
+    asked = ["station cart", "stolen cart", "stallion cart", "station cast"]
+    pair, *others = model.score(documents(spark, list(enumerate(asked)))).orderBy("doc_id").collect()
+    for other in others:
+        assert other.base_score == pytest.approx(pair.base_score) and pair.score > other.score + 1
+
+
+@pytest.mark.parametrize("n_groups", [1, 3])
+@pytest.mark.parametrize("repeats", [(1, 1, 0, 0), (1, 30, 1, 1), (1, 40_000, 700, 3)])
+def test_every_symbol_has_a_probability_of_its_own_at_any_depth(repeats, n_groups):
+    masses, repeats = np.array([0.5, 1.5, 20.5, 9000.5])[np.nonzero(repeats)], np.trim_zeros(np.array(repeats))
+    model = MaxentModel.from_frequencies(masses, 14, repeats, np.arange(len(masses)) % n_groups)
+    symbols = np.arange(repeats.sum())
+    asked = np.column_stack([np.ones_like(symbols), symbols]).ravel(), 2 * np.arange(len(symbols) + 1)
+    shares = np.repeat(masses, repeats) / (masses @ repeats)
+    np.testing.assert_allclose(np.exp(model.log_probabilities(asked))[1::2], shares, rtol=1e-4)
+    model = model.mixed(model.local_update([(np.array([1, 1]), np.array([0, 2]))] * 200))
+    second = np.exp(model.log_probabilities(asked))[1::2]
+    assert second.sum() == pytest.approx(1, abs=1e-4) and second[1] > 0.5
+
+
+def test_the_tree_stays_small_for_billions_of_symbols():
+    model = MaxentModel.from_frequencies(np.array([1.0, 5e6]), 4, np.array([5 * 10**9, 1000]))
+    found = model.log_probabilities((np.array([0, 5 * 10**9 - 1, 5 * 10**9]), np.array([0, 3])))
+    assert len(model.tree.priors) < 100 and np.exp(found) == pytest.approx([1e-10, 1e-10, 5e-4], rel=1e-4, abs=0)
+
+
 def test_without_training_text_every_token_is_unseen(spark):
     (row,) = fit_corpus_model(documents(spark, []), hash_bits=10).score(documents(spark, [(1, "a b")])).collect()
     assert row[:4] == (1, 3, 0, pytest.approx(0)) and -np.inf < row.score < 0
