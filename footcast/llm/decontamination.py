@@ -37,7 +37,8 @@ MIN_PLAIN_WORDS = 3
 MAX_BROADCAST_HASHES = 20_000_000
 
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
-_ALIGNMENT = [*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens", "shift"]
+_ITEM = ["item_id", "item_hash", "item_tokens"]
+_ALIGNMENT = [*DOCUMENT_KEY, *_ITEM, "shift"]
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13) -> DataFrame:
@@ -46,22 +47,23 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     A match covers ``min_tokens`` tokens of the item, or all of a shorter one, with windows of ``window`` tokens that
     keep their distances. It is either ``verbatim``, apart from case and punctuation, or has consistent slots. The other
     columns are ``doc_id``, ``text_hash``, ``item_id``, ``first_token``, ``n_tokens`` and ``coverage``, a share of the
-    item. A null text has no tokens. An item shorter than a window is not told apart from ordinary prose, and matches
-    nothing. Repeated documents and items count once. Texts are searched to their end, other columns are ignored, and
-    an empty table on either side gives no match.
+    item. A null text has no tokens. An item shorter than a window matches only whole and verbatim, and one without
+    tokens matches nothing. Repeated documents and items count once. Texts are searched to their end, other columns are
+    ignored, and an empty table on either side gives no match.
     """
     if not 1 <= window <= min_tokens:
         raise ValueError(f"the window must have from 1 to {min_tokens} tokens, not {window}")
     with Scratch() as scratch, releasing_shuffles(documents.sparkSession):
-        index = scratch.table(_item_windows(benchmark, window), "benchmark-windows")
+        items, tokens = _items(benchmark), _tokens(texts(documents), DOCUMENT_KEY)
+        index = scratch.table(_item_windows(items, window), "benchmark-windows")
         n_windows = index.count()
-        windows = _windows(_tokens(texts(documents), DOCUMENT_KEY), DOCUMENT_KEY, window)
-        # The bare hashes can be broadcast long after the index cannot, and leave hardly a window to shuffle.
-        hashes = index.select("template")
-        hashes = F.broadcast(hashes) if n_windows <= MAX_BROADCAST_HASHES else never_broadcast(hashes)
-        met = _with_values(windows.join(hashes, "template", "left_semi"))
+        met = _with_values(_indexed(_windows(tokens, DOCUMENT_KEY, window), index, n_windows))
         paired = met.drop("is_slot").join(broadcast_if_small(index, n_windows), ["template", "fixed_values"])
-        return materialize(_judged_alignments(paired, window, min_tokens), "benchmark-matches")
+        matches = _judged_alignments(paired, window, min_tokens)
+        short = items.where(F.col("item_tokens").between(1, window - 1))
+        if by_length := dict(short.groupBy("item_tokens").count().collect()):
+            matches = matches.unionByName(_whole_copies(tokens, short, by_length))
+        return materialize(matches, "benchmark-matches")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13) -> DataFrame:
@@ -132,19 +134,47 @@ def _with_values(windows: DataFrame) -> DataFrame:
     return windows.withColumn("fixed_values", F.when(is_vague, F.xxhash64("values")).otherwise(0)).drop("tokens")
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item, and of its lower-case form, which a copy without capitalised words will match."""
-    keys, text = ["item_id", "item_hash"], F.col("text").cast("string")
+def _indexed(windows: DataFrame, index: DataFrame, n_windows: int) -> DataFrame:
+    """The windows whose ``template`` is in the index."""
+    # The bare hashes can be broadcast long after the index cannot, and leave hardly a window to shuffle.
+    hashes = index.select("template")
+    hashes = F.broadcast(hashes) if n_windows <= MAX_BROADCAST_HASHES else never_broadcast(hashes)
+    return windows.join(hashes, "template", "left_semi")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The tokens of each item, and of its lower-case form, which a copy without capitalised words will match."""
+    text = F.col("text").cast("string")
     forms = benchmark.select(
         F.col("item_id").cast("bigint"),
         F.xxhash64(text).alias("item_hash"),
         F.explode(F.array(text, F.lower(text))).alias("text"),
     )
-    items = _tokens(forms, keys).withColumn("item_tokens", F.size("tokens"))
-    windows = _with_values(_windows(items, [*keys, "item_tokens"], window))
+    return _tokens(forms, ["item_id", "item_hash"]).withColumn("item_tokens", F.size("tokens"))
+
+
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    windows = _with_values(_windows(items, _ITEM, window))
     return windows.withColumnsRenamed({"at": "item_at", "values": "item_values"}).distinct()
 
 
+def _whole_copies(tokens: DataFrame, items: DataFrame, by_length: dict[int, int]) -> DataFrame:
+    """Match each item as one verbatim window of its own length. ``by_length`` counts the items of each length."""
+    values, n_items = F.transform("tokens", lambda token: F.lower(token)).alias("values"), sum(by_length.values())
+    index = items.select(*_ITEM, values).distinct().withColumn("template", F.xxhash64("values"))
+    last = F.size("values") - F.col("n_tokens")
+    windows = (
+        tokens.select(*DOCUMENT_KEY, values)
+        .withColumn("n_tokens", F.explode(F.lit(sorted(by_length))))
+        .withColumn("first_token", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("values", F.slice("values", F.col("first_token") + 1, F.col("n_tokens")))
+        .withColumn("template", F.xxhash64("values"))
+    )
+    found = _indexed(windows, index, n_items).join(broadcast_if_small(index, n_items), ["template", "values"])
+    whole = F.lit(1.0).alias("coverage"), F.lit(True).alias("verbatim")
+    return found.select(*DOCUMENT_KEY, "item_id", "first_token", "n_tokens", *whole)
+
+
 def _judged_alignments(paired: DataFrame, window: int, min_tokens: int) -> DataFrame:
     """Group paired windows by their shift against the item, so that no group is larger than its item, and judge it."""
     step = F.col("step")

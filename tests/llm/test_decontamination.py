@@ -23,6 +23,7 @@ CASES = {
     5: (WALK.format(a="Boris", b="Alma", x=5, y=12, u="km"), [1], True),
     6: (f"{FIGURES} and {SHORT}?", [2, 3], False),
     7: (" ".join(ITEM.split()[2:15]), [1], False),
+    8: ("too short", [4], False),
     # Too little of an item, one name for two, two for one, units that differ, another word, and other figures.
     10: (" ".join(ITEM.split()[2:14]), [], False),
     11: (WALK.format(a="Cleo", b="Cleo", x=3, y=4, u="km"), [], False),
@@ -30,7 +31,6 @@ CASES = {
     13: (WALK.replace("{y} {u}", "{y} kg").format(a="Cleo", b="Dan", x=3, y=4, u="km"), [], False),
     14: (ITEM.replace("walks", "rides"), [], False),
     15: ("1 2 3 4 5 6 1 2 3 4 5 6 7 8 " * 50, [], False),
-    16: ("too short", [], False),
 }
 ROWS = with_odd_rows([(n, f"{prose(n, 20)} {passage} {prose(-n - 50, 20)}") for n, (passage, *_) in CASES.items()])
 
@@ -56,11 +56,19 @@ def test_a_match_says_where_it_is_and_how_much_it_covers(spark, benchmark):
     assert rows_of(matches) == [(None, None, 0, 15, 0.5, True), (1, 1, 3, 22, 1.0, True), (1, 1, 25, 22, 1.0, True)]
 
 
+def test_an_item_shorter_than_a_window_matches_only_whole_and_verbatim(spark):
+    question = "Who wrote the novel Moby Dick?"
+    items = frame(spark, "item_id bigint, text string", [(1, question), (1, question), (2, "Ahab"), (3, "?!")])
+    texts = [question, f"so, {question.upper()} ahab", "Who wrote the novel Jane Eyre?!", question[:-5], None]
+    matches = benchmark_matches(documents(spark, list(enumerate(texts))), items).drop("text_hash")
+    assert rows_of(matches) == [(0, 1, 0, 6, 1.0, True), (1, 1, 1, 6, 1.0, True), (1, 2, 7, 1, 1.0, True)]
+
+
 def test_dropping_keeps_clean_rows_with_their_columns(spark, benchmark):
     table = documents(spark, ROWS)
     kept = drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
-    assert_same_rows(kept.select("doc_id", "text"), [row for row in ROWS if row[0] not in range(1, 8)])
+    assert_same_rows(kept.select("doc_id", "text"), [row for row in ROWS if row[0] not in range(1, 9)])
 
 
 def test_the_job_flags_the_documents_that_hold_an_item(spark, sample):
