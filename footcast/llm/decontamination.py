@@ -3,13 +3,14 @@
 Both sides are reduced to a *template*: tokens in lower case, with a typed placeholder for each number, name and unit.
 Hashes of template windows are joined. The windows that pair one stretch of a document with one item then have to fill
 the item's slots consistently: what was one name or number must still be one, and what were two must still be two.
+Stretches that follow each other are judged together, so a longer value or an added word does not split a match.
 
 Everything here is written in Spark's own functions, so no Python runs on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footcast.llm.corpus import DOCUMENT_KEY, drop_documents, texts, with_results
@@ -38,14 +39,15 @@ MAX_BROADCAST_HASHES = 20_000_000
 
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _ITEM = ["item_id", "item_hash", "item_tokens"]
-_ALIGNMENT = [*DOCUMENT_KEY, *_ITEM, "shift"]
+_PAIR = [*DOCUMENT_KEY, *_ITEM]
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13) -> DataFrame:
     """The stored places at which a document holds an item (``item_id``, ``text``) of the benchmark.
 
-    A match covers ``min_tokens`` tokens of the item, or all of a shorter one, with windows of ``window`` tokens that
-    keep their distances. It is either ``verbatim``, apart from case and punctuation, or has consistent slots. The other
+    A match covers ``min_tokens`` tokens of the item, or all of a shorter one, with windows of ``window`` tokens. They
+    form stretches that keep the item's order and start within twice its length, so tokens may be added or left out
+    between them. A match is either ``verbatim``, apart from case and punctuation, or has consistent slots. The other
     columns are ``doc_id``, ``text_hash``, ``item_id``, ``first_token``, ``n_tokens`` and ``coverage``, a share of the
     item. A null text has no tokens. An item shorter than a window matches only whole and verbatim, and one without
     tokens matches nothing. Repeated documents and items count once. Texts are searched to their end, other columns are
@@ -59,7 +61,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
         n_windows = index.count()
         met = _with_values(_indexed(_windows(tokens, DOCUMENT_KEY, window), index, n_windows))
         paired = met.drop("is_slot").join(broadcast_if_small(index, n_windows), ["template", "fixed_values"])
-        matches = _judged_alignments(paired, window, min_tokens)
+        matches = _judged(_chains(_stretches(paired, window)), min_tokens)
         short = items.where(F.col("item_tokens").between(1, window - 1))
         if by_length := dict(short.groupBy("item_tokens").count().collect()):
             matches = matches.unionByName(_whole_copies(tokens, short, by_length))
@@ -113,8 +115,12 @@ def _canonical(token: Column) -> Column:
 
 
 def _windows(rows: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """Each window of the rows' tokens: where it starts, the hash of its ``template``, and its ``tokens``."""
+    """Each window of the rows' tokens: where it starts, the hash of its ``template``, and its ``tokens``.
+
+    ``around`` has them with up to a window more on either side, of which ``lead`` tokens come before.
+    """
     at, last = F.col("at"), F.size("tokens") - window
+    lead = F.least(at, F.lit(window))
     return (
         rows.select(*keys, "tokens", F.transform("tokens", lambda token: F.xxhash64(_canonical(token))).alias("hashes"))
         .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
@@ -123,6 +129,8 @@ def _windows(rows: DataFrame, keys: list[str], window: int) -> DataFrame:
             at,
             F.xxhash64(*(F.col("hashes")[at + step] for step in range(window))).alias("template"),
             F.slice("tokens", at + 1, window).alias("tokens"),
+            F.slice("tokens", at + 1 - lead, lead + 2 * window).alias("around"),
+            lead.alias("lead"),
         )
     )
 
@@ -131,7 +139,21 @@ def _with_values(windows: DataFrame) -> DataFrame:
     is_slot = F.transform("tokens", lambda token: _canonical(token).isin(_NUMBER, _NAME, _UNIT))
     windows = windows.withColumns({"values": F.transform("tokens", lambda token: F.lower(token)), "is_slot": is_slot})
     is_vague = F.size(F.array_remove("is_slot", True)) < MIN_PLAIN_WORDS
-    return windows.withColumn("fixed_values", F.when(is_vague, F.xxhash64("values")).otherwise(0)).drop("tokens")
+    return (
+        windows.withColumn("fixed_values", F.when(is_vague, F.xxhash64("values")).otherwise(0))
+        .withColumn("kinds", F.when(F.array_contains("is_slot", True), F.transform("around", _canonical)))
+        .withColumn("runs", F.transform("is_slot", lambda slot, step: F.when(slot, _run_at(F.col("lead") + step))))
+        .drop("tokens", "around", "lead", "kinds")
+    )
+
+
+def _run_at(place: Column) -> Column:
+    """The token at a place of ``around`` with its neighbours of the same kind, such as both words of a name."""
+    kinds = F.col("kinds")
+    others = F.transform(kinds, lambda kind, at: F.when(kind != kinds[place], at))
+    start = F.coalesce(F.array_max(F.filter(others, lambda at: at < place)) + 1, F.lit(0))
+    stop = F.coalesce(F.array_min(F.filter(others, lambda at: at > place)), F.size(kinds))
+    return F.transform(F.slice("around", start + 1, stop - start), lambda token: F.lower(token))
 
 
 def _indexed(windows: DataFrame, index: DataFrame, n_windows: int) -> DataFrame:
@@ -155,7 +177,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
     windows = _with_values(_windows(items, _ITEM, window))
-    return windows.withColumnsRenamed({"at": "item_at", "values": "item_values"}).distinct()
+    return windows.withColumnsRenamed({"at": "item_at", "values": "item_values", "runs": "item_runs"}).distinct()
 
 
 def _whole_copies(tokens: DataFrame, items: DataFrame, by_length: dict[int, int]) -> DataFrame:
@@ -175,31 +197,122 @@ def _whole_copies(tokens: DataFrame, items: DataFrame, by_length: dict[int, int]
     return found.select(*DOCUMENT_KEY, "item_id", "first_token", "n_tokens", *whole)
 
 
-def _judged_alignments(paired: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """Group paired windows by their shift against the item, so that no group is larger than its item, and judge it."""
+def _stretches(paired: DataFrame, window: int) -> DataFrame:
+    """Group paired windows by their shift against the item, so that no group is larger than its item."""
     step = F.col("step")
     place = F.col("item_at") + step
-    filling = F.struct(F.col("item_values")[step].alias("old"), F.col("values")[step].alias("new"))
-    alignments = (
+    sides = {"old": "item_values", "new": "values", "old_run": "item_runs", "new_run": "runs"}
+    slot = F.struct(place.alias("place"), *(F.col(column)[step].alias(name) for name, column in sides.items()))
+    return (
         paired.withColumn("shift", F.col("at") - F.col("item_at"))
         .withColumn("is_verbatim", F.col("values") == F.col("item_values"))
         .withColumn("step", F.explode(F.lit(list(range(window)))))
-        .groupBy(_ALIGNMENT)
+        .groupBy(*_PAIR, "shift")
         .agg(
-            F.min("at").alias("first_token"),
-            F.size(F.collect_set(place)).alias("n_tokens"),
-            F.size(F.collect_set(F.when(F.col("is_verbatim"), place))).alias("n_verbatim"),
-            F.collect_set(F.when(F.col("is_slot")[step], filling)).alias("slots"),
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
+            F.collect_set(place).alias("places"),
+            F.collect_set(F.when(F.col("is_verbatim"), place)).alias("verbatim_places"),
+            F.collect_set(F.when(F.col("is_slot")[step], slot)).alias("slots"),
         )
     )
+
+
+def _chains(stretches: DataFrame) -> DataFrame:
+    """Each stretch as a ``chain`` of its own, and together with the nearby ones that continue it."""
+
+    def extend(chain: Column, stretch: Column) -> Column:
+        before = F.element_at(chain, -1)
+        in_item = F.least(*(stretch[end] - before[end] for end in ("first", "last")))
+        in_document = in_item + stretch["shift"] - before["shift"]
+        return F.when((in_item > 0) & (in_document > 0), F.array_append(chain, stretch)).otherwise(chain)
+
+    # Sorted, these come in the order of the document, and the longest first of those that start together.
+    longest_first = (F.col("first") - F.col("last")).alias("order")
+    own = F.struct("first_token", longest_first, "shift", "first", "last", "places", "verbatim_places", "slots")
+    nearby = Window.partitionBy(_PAIR).orderBy(F.col("first_token") / F.col("item_tokens")).rangeBetween(0, 2)
+    alone = F.array_append(F.slice("nearby", 1, 0), F.col("own"))
+    return (
+        stretches.withColumn("first_token", F.col("first") + F.col("shift"))
+        .withColumn("own", own)
+        .withColumn("nearby", F.sort_array(F.collect_list("own").over(nearby)))
+        .withColumn("chain", F.explode(F.array_distinct(F.array(alone, F.aggregate("nearby", alone, extend)))))
+        .select(*_PAIR, "first_token", "chain")
+    )
+
+
+def _judged(chains: DataFrame, min_tokens: int) -> DataFrame:
+    """The chains that are matches. Of those that end in the same stretch, the longest stands for all."""
+    head, tail = F.element_at("chain", 1), F.element_at("chain", -1)
+
+    def resized_at(place: Column) -> Column:
+        return F.get(F.filter("slots", lambda slot: (slot["place"] == place) & _is_resized(slot)), 0)
+
     enough = F.least("item_tokens", F.lit(min_tokens))
-    verbatim = F.col("n_verbatim") >= enough
-    one_to_one = F.least(*(F.size(F.array_distinct(f"slots.{side}")) for side in ("old", "new"))) == F.size("slots")
-    return alignments.where(verbatim | ((F.col("n_tokens") >= enough) & one_to_one)).select(
-        *DOCUMENT_KEY,
-        "item_id",
-        "first_token",
-        "n_tokens",
-        (F.col("n_tokens") / F.col("item_tokens")).alias("coverage"),
-        verbatim.alias("verbatim"),
+    by_token = _one_to_one(F.transform("slots", lambda slot: _filling(slot["old"], slot["new"])))
+    is_match = F.col("verbatim") | ((F.col("n_tokens") >= enough) & (by_token | _consistent_runs()))
+    return (
+        chains.withColumn("slots", F.flatten("chain.slots"))
+        .withColumns({"n_tokens": _covered("places"), "verbatim": _covered("verbatim_places") >= enough})
+        .withColumns({"opening": resized_at(head["first"]), "closing": resized_at(tail["last"])})
+        .groupBy(*_PAIR, tail["shift"].alias("shift"))
+        .agg(F.max(F.when(is_match, F.struct("n_tokens", "verbatim", "first_token"))).alias("match"))
+        .where(F.col("match").isNotNull())
+        .select(
+            *DOCUMENT_KEY,
+            "item_id",
+            "match.first_token",
+            "match.n_tokens",
+            (F.col("match.n_tokens") / F.col("item_tokens")).alias("coverage"),
+            "match.verbatim",
+        )
     )
+
+
+def _covered(places: str) -> Column:
+    """How many tokens a chain covers. None counts twice, whether the item or the document repeats a phrase."""
+    in_document = F.transform("chain", lambda stretch: F.transform(stretch[places], lambda at: at + stretch["shift"]))
+    return F.least(*(F.size(F.array_distinct(F.flatten(side))) for side in (F.col("chain")[places], in_document)))
+
+
+def _consistent_runs() -> Column:
+    """Whether the ``slots`` are filled one to one if each run that changed its length is a single value.
+
+    Such a run at the ``opening`` or ``closing`` of a chain may reach into the text around it, so any part may be meant.
+    """
+    opening, closing = F.col("opening"), F.col("closing")
+
+    def lies_in(slot: Column, end: Column) -> Column:
+        is_near = F.abs(slot["place"] - end["place"]) < F.size(slot["old_run"])
+        return end.isNotNull() & is_near & (slot["old_run"] == end["old_run"])
+
+    def single(slot: Column) -> Column:
+        return _filling(F.array(slot["old"]), F.array(slot["new"]))
+
+    def whole(slot: Column) -> Column:
+        return F.when(_is_resized(slot), _filling(slot["old_run"], slot["new_run"])).otherwise(single(slot))
+
+    def readings(end: Column, from_back: bool) -> Column:
+        run = end["new_run"]
+        parts = F.transform(run, lambda _, n: _filling(end["old_run"], F.slice(run, -n - 1 if from_back else 1, n + 1)))
+        return F.coalesce(F.array_append(parts, single(end)), F.array(F.lit(None)))
+
+    inner = F.transform(F.filter("slots", lambda slot: ~lies_in(slot, opening) & ~lies_in(slot, closing)), whole)
+
+    def fits(first: Column) -> Column:
+        return F.exists(readings(closing, False), lambda last: _one_to_one(F.concat(inner, F.array(first, last))))
+
+    return F.exists(readings(opening, True), fits)
+
+
+def _is_resized(slot: Column) -> Column:
+    return F.size(slot["old_run"]) != F.size(slot["new_run"])
+
+
+def _filling(old: Column, new: Column) -> Column:
+    return F.struct(old.alias("old"), new.alias("new"))
+
+
+def _one_to_one(fillings: Column) -> Column:
+    n_values = (F.size(F.array_distinct(fillings[side])) for side in ("old", "new"))
+    return F.least(*n_values) == F.size(F.array_distinct(fillings))

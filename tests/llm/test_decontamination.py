@@ -64,6 +64,29 @@ def test_an_item_shorter_than_a_window_matches_only_whole_and_verbatim(spark):
     assert rows_of(matches) == [(0, 1, 0, 6, 1.0, True), (1, 1, 1, 6, 1.0, True), (1, 2, 7, 1, 1.0, True)]
 
 
+def test_stretches_at_nearby_shifts_add_up(spark):
+    farm = "{} took a cart to the market with {} eggs and then {} sold all of them there".format
+    item, phrase = farm("Alma", 12, "Alma"), "how far is it from here to there"
+    start, end = item.split(" 12 ")
+    gift = "the baker gave a loaf of bread to {} and asked for nothing at all in return".format
+    items = [(1, item), (2, gift("Mary Ann")), (3, f"{phrase} and {phrase}"), (4, ITEM)]
+    # Per text: the item, first token, covered tokens, coverage and whether the match is verbatim.
+    found = {
+        farm("Cleo", "twenty five", "Cleo"): (1, 0, 18, 1.0, False),
+        item.replace("eggs", "brown eggs"): (1, 0, 18, 1.0, True),
+        item.replace("eggs", ""): (1, 0, 17, 17 / 18, True),
+        "Question: " + farm("Cleo", "two hundred five", "Cleo"): (1, 1, 18, 1.0, False),
+        gift("Cleo"): (2, 0, 17, 17 / 18, True),
+        "Question: " + ITEM.replace("Alma", "Mary Ann").replace("Boris", "Dan"): (4, 2, 19, 19 / 22, False),
+    }
+    # Two names for one across the stretches, the wrong order, too far apart, and one phrase that would count twice.
+    clean = [farm("Cleo", "twenty five", "Dan"), f"{end} {start}", f"{start} {prose(1, 40)} {end}", phrase]
+    texts = [*found, *clean, f"{start} {start}"]
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    matches = benchmark_matches(documents(spark, list(enumerate(texts))), benchmark).drop("text_hash")
+    assert rows_of(matches) == [(n, *match) for n, match in enumerate(found.values())]
+
+
 def test_dropping_keeps_clean_rows_with_their_columns(spark, benchmark):
     table = documents(spark, ROWS)
     kept = drop_contaminated(table, benchmark)
