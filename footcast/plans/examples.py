@@ -60,7 +60,8 @@ def export_examples(
         return flatten_features(sampling.sample(tfrecord.good_records(rows), sample_size, RECORD_KEY, seed), schema)
 
     def write(rows: DataFrame) -> None:
-        write_report(rows.select(schema.columns).toDF(*features, *labels), f"{output_dir}/examples_csv", "overwrite")
+        flat = rows.select(schema.columns).toDF(*features, *labels)
+        write_report(flat, f"{output_dir}/examples_csv", "overwrite", compress=False)
 
     if sample_size:
         # Decoding is the costly step, so the little that the sample and the counts need of it is stored once.

@@ -78,7 +78,8 @@ def daily_shift_timeline(
     The POIs are a fixed cohort that was live beforehand, so that new POIs cannot be mistaken for the shift.
     """
     timeline = cohort_timeline(Scope(Warehouse(spark, data_dir), period, providers), evaluation, cohort_live_by)
-    return publish_report(timeline, output_dir or fresh_folder(spark, "timeline"), "daily_shift_timeline")
+    output_dir = output_dir or fresh_folder(spark, "timeline")
+    return publish_report(timeline, output_dir, "daily_shift_timeline", compress=False)
 
 
 def gender_shift(

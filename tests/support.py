@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -69,8 +70,8 @@ def data_files(folder: str) -> dict[str, int]:
 def csv_rows(folder: str) -> tuple[list[str], list[list[str]]]:
     """The header that all CSV files under a folder share, and their data rows in file order."""
     headers, rows = set(), []
-    for path in sorted(Path(folder).rglob("*.csv")):
-        with path.open(newline="") as file:
+    for path in sorted([*Path(folder).rglob("*.csv"), *Path(folder).rglob("*.csv.gz")]):
+        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", newline="") as file:
             header, *data = csv.reader(file)
         headers.add(tuple(header))
         rows += data

@@ -103,7 +103,7 @@ def test_an_extract_is_read_from_its_chunks_and_a_limit_ends_the_work(spark, awk
     head = rows_of(extracts.hourly_actuals_extract(spark, awkward, limit=10, output_dir=out))
     assert [path.name for path in Path(out, "hourly_actuals").glob("chunk=*")] == ["chunk=2022-03-15..2022-03-16"]
     extract = extracts.hourly_actuals_extract(spark, awkward, output_dir=out)
-    assert head == rows_of(extract)[:10] and all(name.endswith(".csv") for name in extract.inputFiles())
+    assert head == rows_of(extract)[:10] and all(name.endswith(".csv.gz") for name in extract.inputFiles())
 
 
 def test_a_reversed_period_has_no_cells(spark, awkward):
