@@ -148,9 +148,10 @@ def report_csv_union(
 def actual_cells(scope: Scope, scheduled_pois: DataFrame | None = None) -> DataFrame:
     """Every open cell of the live POIs, which may be given as already stored, with its labels and its count or null."""
     days = scope.live_days() if scheduled_pois is None else live_days(scheduled_pois, scope.period)
-    slots = join_packed(open_slots(days), known_counts(scope["trackings"]), "num_tracking")
-    labelled = slots.withColumn("calendar_dt_hour", hour_label(F.col("calendar_dt"), F.col("hour_local")))
-    cells = expand_groups(labelled, describe_groups(scope["target_groups"]), packed=["num_tracking"])
+    # Labelled before the join's shuffle. After it, Spark would format the label again for each of the slot's cells.
+    labelled = open_slots(days).withColumn("calendar_dt_hour", hour_label(F.col("calendar_dt"), F.col("hour_local")))
+    slots = join_packed(labelled, known_counts(scope["trackings"]), "num_tracking")
+    cells = expand_groups(slots, describe_groups(scope["target_groups"]), packed=["num_tracking"])
     return cells.select(*_CELL_COLUMNS, "num_tracking", "gender_age")
 
 

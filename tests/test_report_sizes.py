@@ -3,7 +3,7 @@
 import gzip
 from pathlib import Path
 
-from footcast.plans import report_run, report_run_sql
+from footcast.plans import extracts, extracts_sql, report_run, report_run_sql
 from tests.support import assert_matches_sql, data_files
 
 
@@ -16,3 +16,8 @@ def test_a_report_run_saves_compact_files(spark, sample, out):
     summary = report_run.shift_report_run(spark, sample, output_dir=out)
     assert_matches_sql(summary, sample, report_run_sql.SHIFT_REPORT_RUN)
     assert_saved_compactly(out)
+
+
+def test_the_gender_age_mix_comes_from_compact_extracts(spark, sample, out):
+    assert_matches_sql(extracts.gender_age_shift(spark, sample, output_dir=out), sample, extracts_sql.GENDER_AGE_SHIFT)
+    assert_saved_compactly(out)
