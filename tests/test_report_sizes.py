@@ -3,7 +3,7 @@
 import gzip
 from pathlib import Path
 
-from footcast.plans import extracts, extracts_sql, report_run, report_run_sql
+from footcast.plans import csv_profiles, csv_profiles_sql, extracts, extracts_sql, report_run, report_run_sql
 from tests.support import assert_matches_sql, data_files
 
 
@@ -21,3 +21,10 @@ def test_a_report_run_saves_compact_files(spark, sample, out):
 def test_the_gender_age_mix_comes_from_compact_extracts(spark, sample, out):
     assert_matches_sql(extracts.gender_age_shift(spark, sample, output_dir=out), sample, extracts_sql.GENDER_AGE_SHIFT)
     assert_saved_compactly(out)
+
+
+def test_types_are_inferred_from_compact_files(spark, sample, out):
+    columns = csv_profiles.report_csv_inference(spark, sample, output_dir=out)
+    assert_matches_sql(columns, sample, csv_profiles_sql.REPORT_CSV_INFERENCE)
+    assert_saved_compactly(out)
+    assert not [*Path(out).rglob("*.json")]
