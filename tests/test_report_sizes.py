@@ -28,3 +28,8 @@ def test_types_are_inferred_from_compact_files(spark, sample, out):
     assert_matches_sql(columns, sample, csv_profiles_sql.REPORT_CSV_INFERENCE)
     assert_saved_compactly(out)
     assert not [*Path(out).rglob("*.json")]
+
+
+def test_reports_are_appended_from_compact_files(spark, sample, out):
+    assert_matches_sql(extracts.report_csv_union(spark, sample, output_dir=out), sample, extracts_sql.REPORT_CSV_UNION)
+    assert_saved_compactly(out)
