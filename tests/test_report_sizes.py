@@ -33,3 +33,9 @@ def test_types_are_inferred_from_compact_files(spark, sample, out):
 def test_reports_are_appended_from_compact_files(spark, sample, out):
     assert_matches_sql(extracts.report_csv_union(spark, sample, output_dir=out), sample, extracts_sql.REPORT_CSV_UNION)
     assert_saved_compactly(out)
+
+
+def test_the_chunks_of_an_extract_are_compact(spark, sample, out):
+    extract = extracts.hourly_actuals_extract(spark, sample, output_dir=out)
+    assert_matches_sql(extract, sample, extracts_sql.HOURLY_ACTUALS_EXTRACT)
+    assert_saved_compactly(out)
