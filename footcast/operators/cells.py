@@ -1,8 +1,8 @@
 """From raw hourly facts, with their repeats and corrections, to one row per cell.
 
-Every operator here is a single aggregation by cell. Spark combines a cell's rows before it shuffles them, so a sensor
-that floods one cell with reports does not load one task. Afterwards a POI has at most one row per date, hour and
-group, which makes it safe to join or partition by POI.
+Every operator here is a single aggregation by cell, so a sensor that floods one cell with reports costs a task no more
+memory than one row. Except in ``cell_facts``, Spark also combines a cell's rows before it shuffles them. Afterwards a
+POI has at most one row per date, hour and group, which makes it safe to join or partition by POI.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footcast.keys import CELL_KEY
 from footcast.period import NO_DAYS, Period
-from footcast.runtime import fetch_small, run_concurrently
+from footcast.runtime import fetch_small, run_concurrently, spread_by_key
 
 MAX_MODELS = 100_000
 
@@ -44,11 +44,20 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("model_name", *CELL_KEY).agg(F.max("prediction").alias("prediction"))
 
 
-def cell_facts(predictions: DataFrame, models: Mapping[str, str], trackings: DataFrame | None = None) -> DataFrame:
+def cell_facts(
+    predictions: DataFrame,
+    models: Mapping[str, str],
+    trackings: DataFrame | None = None,
+    shuffle_by: Sequence[str] = CELL_KEY,
+) -> DataFrame:
     """Put predictions and counts side by side, for every cell that any of them has.
 
     ``models`` maps each output column to a model name. The result is what a chain of full outer joins would give, but
-    stacking the inputs and aggregating once needs one shuffle and no sort.
+    stacking the inputs and aggregating once needs one shuffle and no sort. ``shuffle_by`` may be a part of the cell's
+    key, by which the result can then be grouped in place.
+
+    The rows are counted and shuffled first, which bounds the cells of a task. Combining them at the scan would hold
+    all cells of an input split in memory, tens of millions of them, and merge hardly any.
     """
     rows = predictions.where(F.col("model_name").isin(list(models.values())))
     measures = [
@@ -58,7 +67,7 @@ def cell_facts(predictions: DataFrame, models: Mapping[str, str], trackings: Dat
     if trackings is not None:
         rows = rows.unionByName(trackings, allowMissingColumns=True)
         measures.insert(0, latest_count().alias("num_tracking"))
-    return rows.groupBy(CELL_KEY).agg(*measures)
+    return spread_by_key(rows, *shuffle_by, num_rows=rows.count()).groupBy(CELL_KEY).agg(*measures)
 
 
 def date_span(rows: DataFrame) -> Period:
@@ -74,12 +83,16 @@ def model_spans(predictions: DataFrame) -> dict[str, Period]:
 
 
 def paired_cells(
-    trackings: DataFrame, predictions: DataFrame, models: Sequence[str], beside: Mapping[str, str] | None = None
+    trackings: DataFrame,
+    predictions: DataFrame,
+    models: Sequence[str],
+    beside: Mapping[str, str] | None = None,
+    shuffle_by: Sequence[str] = CELL_KEY,
 ) -> DataFrame:
     """One row per model and cell that the model predicts, with the cell's count if there is one.
 
     ``models`` names all stored models. A few of them take one shuffle, and many take a join. ``beside`` adds the
-    predictions of further models to every row, as ``models`` does in ``cell_facts``.
+    predictions of further models to every row, as ``models`` does in ``cell_facts``, which also gets ``shuffle_by``.
     """
     predicted = predictions.where(F.col("prediction").isNotNull())
     if len(models) > MAX_MODELS_SIDE_BY_SIDE:
@@ -87,7 +100,7 @@ def paired_cells(
     columns = {f"model_{number}": model for number, model in enumerate(models)}
     by_model = F.create_map(*(part for column, model in columns.items() for part in (F.lit(model), F.col(column))))
     return (
-        cell_facts(predicted, {**columns, **(beside or {})}, trackings)
+        cell_facts(predicted, {**columns, **(beside or {})}, trackings, shuffle_by)
         .select("*", F.explode(by_model.cast("map<string, double>")).alias("model_name", "prediction"))
         .where(F.col("prediction").isNotNull())
         .drop(*columns)

@@ -30,6 +30,7 @@ T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_LOOKUP_BYTES = 2**19
+MAX_ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_WRITER = 250_000
 MAX_CONCURRENT_JOBS = 4
 
@@ -117,18 +118,26 @@ def parallelism(spark: SparkSession) -> int:
     return cores if _is_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def tasks_for(spark: SparkSession, num_rows: int) -> int:
+    """How many tasks a step needs that holds its rows in memory, so that none gets more as the tables grow."""
+    return max(parallelism(spark), -(-num_rows // MAX_ROWS_PER_TASK))
+
+
+def spread(rows: DataFrame, *keys: str, num_rows: int = 0) -> DataFrame:
     """Distribute rows over the whole cluster before a step that is costly per row or multiplies them.
 
     Spark sizes tasks by the bytes that go in, so it would otherwise give such a step to a few tasks. The keys are
     hashed first, or else Spark would skip the shuffle for rows that were just grouped by them.
     """
-    return spread_by_key(rows, F.xxhash64(*keys))
+    return spread_by_key(rows, F.xxhash64(*keys), num_rows=num_rows)
+
 
+def spread_by_key(rows: DataFrame, *keys: str | Column, num_rows: int = 0) -> DataFrame:
+    """Like ``spread``, for a step that joins or groups by the keys and then needs no shuffle of its own.
 
-def spread_by_key(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Like ``spread``, for a step that joins or groups by the keys and then needs no shuffle of its own."""
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    ``num_rows`` is how many rows that step holds in memory, over all its tasks; see ``tasks_for``.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, num_rows), *keys)
 
 
 def gather_for_writing(rows: DataFrame, row_bound: int) -> DataFrame:
@@ -136,9 +145,13 @@ def gather_for_writing(rows: DataFrame, row_bound: int) -> DataFrame:
     return rows.coalesce(row_bound // MIN_ROWS_PER_WRITER + 1)
 
 
+def fits_broadcast(row_bound: int) -> bool:
+    return row_bound <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     """Mark narrow rows for broadcast if a known bound on their number allows it, and for a shuffle otherwise."""
-    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+    return F.broadcast(rows) if fits_broadcast(row_bound) else never_broadcast(rows)
 
 
 def as_lookup(table: DataFrame) -> DataFrame:

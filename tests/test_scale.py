@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footcast import defaults, runtime
+from footcast.keys import CELL_KEY
 from footcast.operators import cells
 from footcast.operators.ranking import limit_rows, top_per_group
 from footcast.operators.series import store_days
@@ -64,6 +65,18 @@ def test_the_weekly_comparison_reads_and_shuffles_the_facts_once(spark, sample,
     assert "Generate" not in plan
 
 
+def test_more_facts_make_more_tasks_and_no_scan_holds_its_cells(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_ROWS_PER_TASK", 500)
+    size = 2000 * runtime.parallelism(spark)
+    predictions = spark.range(size, numPartitions=1).withColumns(
+        {"model_name": F.lit("a"), "prediction": F.lit(1.0), **dict.fromkeys(CELL_KEY, F.col("id"))}
+    )
+    facts = cells.cell_facts(predictions, {"prediction": "a"})
+    assert "Aggregate" not in physical_plan(facts).rpartition("Exchange")[2]
+    per_task = [count for _, count in rows_of(facts.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == size and max(per_task) < 650
+
+
 @pytest.mark.parametrize(
     "job",
     [
