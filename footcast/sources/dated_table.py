@@ -117,11 +117,16 @@ class DatedTable:
         """The rows of some dates, from their blocks alone."""
         return self.read_blocks(self.blocks.of_days(days)).where(SINGLE_DAYS.hold(days, self.date_column))
 
-    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add rows to their blocks as new files, sorted so that readers can skip within them."""
-        rows = rows.select(*self.columns, self.blocks.start(self.date_column)).hint("rebalance", self.blocks.column)
+    def append(self, rows: DataFrame, order: Sequence[str] = (), regroup: bool = True) -> None:
+        """Add rows to their blocks as new files, sorted so that readers can skip within them.
+
+        Rows that are already partitioned into ranges of dates need not be regrouped.
+        """
+        rows = rows.select(*self.columns, self.blocks.start(self.date_column))
+        rows = rows.hint("rebalance", self.blocks.column) if regroup else rows
         writer = rows.sortWithinPartitions(self.blocks.column, *order).write.partitionBy(self.blocks.column)
-        writer.options(**(_SMALL_PAGES if self.blocks.days > 1 else {})).parquet(self.folder, mode="append")
+        writer = writer.options(**(_SMALL_PAGES if self.blocks.days > 1 else {}))
+        writer.parquet(self.folder, mode="append", compression="zstd")
 
     def write_blocks(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make the rows the whole content of the blocks that they fall in; other blocks stay as they are.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,14 @@ class VersionedTable:
         self._rows = DatedTable(spark, folder, schema, key[0], blocks)
         self._storage, self._counts_path = Storage(spark), f"{folder}/_deltas.json"
 
-    def add(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Store rows with distinct keys, all of which lie on the given days."""
+    def add(self, rows: DataFrame, days: Iterable[date], regroup: bool = True) -> None:
+        """Store rows with distinct keys, all of which lie on the given days; see ``DatedTable.append``."""
         self._rows.recover()
         counts = self._delta_counts()
         counts |= {start: counts.get(start, 0) + 1 for start in self._rows.blocks.of_days(days)}
         # Counted first: a delta too many only makes a reader look for winners in vain.
         self._save_delta_counts(counts)
-        self._rows.append(rows, order=self.key)
+        self._rows.append(rows, order=self.key, regroup=regroup)
         if full := [start for start, count in counts.items() if count >= MAX_DELTAS]:
             self._rows.rewrite(self.winners(self._rows.read_blocks(full)))
             self._save_delta_counts(counts | dict.fromkeys(full, 1))
@@ -52,6 +52,14 @@ class VersionedTable:
         latest = versions.groupBy(*self.key).agg(*(F.max_by(name, self.version).alias(name) for name in values))
         return latest.select(self._rows.columns)
 
+    def current(self, days: Collection[date], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows that count on some days, of the keys that ``narrow`` keeps. Only days with rivals are shuffled."""
+        counts, blocks = self._delta_counts(), self._rows.blocks
+        plain = {day for day in days if all(counts.get(start) == 1 for start in blocks.of_days([day]))}
+        parts = self.versions(plain), self.versions({*days} - plain)
+        single, rivals = map(narrow, parts) if narrow else parts
+        return union_by_name([single, self.winners(rivals)])
+
     def read(self, period: Period | None = None) -> DataFrame:
         """The rows that count, of a period or of all dates. Blocks with a single delta need no shuffle."""
         self._rows.require_whole()

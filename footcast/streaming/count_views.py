@@ -11,7 +11,8 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from footcast.operators import drift
 from footcast.operators.accuracy import error_summary
 from footcast.operators.cells import absolute_error, latest_reports, model_spans, paired_cells
 from footcast.period import Period
-from footcast.runtime import as_lookup, broadcast_if_small
+from footcast.runtime import as_lookup, fits_broadcast, spread_by_key, tasks_for
 from footcast.sources.dated_table import SINGLE_DAYS, DateBlocks
 from footcast.sources.versioned_table import VersionedTable
 from footcast.sources.warehouse import SCHEMAS, Warehouse
@@ -34,24 +35,43 @@ _ERRORS = "num_cells bigint, total_actual bigint, total_prediction double, mae d
 
 @dataclass(frozen=True)
 class Batch:
-    """A numbered batch of reports, and what it touches."""
+    """A numbered batch of reports, and what it touches.
+
+    ``quiet_days`` are those of its days with the fewest reports, as many as can be broadcast together.
+    """
 
     number: int
     reports: DataFrame
     days: list[date]
+    quiet_days: list[date]
     poi_ids: tuple[int, int]
     num_reports: int
 
     @classmethod
     def of(cls, reports: DataFrame, number: int) -> Batch:
-        reach = reports.agg(F.collect_set("calendar_dt"), F.min("poi_id"), F.max("poi_id"), F.count("*"))
-        days, lowest, highest, num_reports = reach.first()
-        return cls(number, reports, sorted(days), (lowest, highest), num_reports)
+        per_day = reports.groupBy("calendar_dt").agg(
+            F.count("*").alias("size"), F.min("poi_id").alias("lowest"), F.max("poi_id").alias("highest")
+        )
+        by_size = F.sort_array(F.collect_list(F.when(F.isnotnull("calendar_dt"), F.struct("size", "calendar_dt"))))
+        sized, lowest, highest = per_day.agg(by_size, F.min("lowest"), F.max("highest")).first()
+        sizes, days = [size for size, _ in sized], [day for _, day in sized]
+        quiet_days = [day for day, so_far in zip(days, accumulate(sizes)) if fits_broadcast(so_far)]
+        return cls(number, reports, sorted(days), quiet_days, (lowest, highest), sum(sizes))
 
     def narrow(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """The rows whose POI, or POI-day, is in the batch. The range of POI ids reaches the scan."""
-        touched = broadcast_if_small(self.reports.select(key).distinct(), self.num_reports)
-        return rows.where(F.col("poi_id").between(*self.poi_ids)).join(touched, key, "left_semi")
+        """At least the rows whose POI, or POI-day, is in the batch. The range of POI ids reaches the scan.
+
+        Days that are not quiet keep that whole range. Deriving an untouched row again gives the same values, and costs
+        less than the shuffle and sort that would find it untouched.
+        """
+        rows = rows.where(F.col("poi_id").between(*self.poi_ids)).dropna(subset=key)
+        is_quiet = SINGLE_DAYS.hold(self.quiet_days)
+        touched = F.broadcast(self.reports.where(is_quiet).select(key).distinct())
+        if len(self.quiet_days) == len(self.days):
+            return rows.join(touched, key, "left_semi")
+        if not self.quiet_days or "calendar_dt" not in key:
+            return rows
+        return rows.where(~is_quiet).unionByName(rows.where(is_quiet).join(touched, key, "left_semi"))
 
 
 class CountView(ABC):
@@ -97,8 +117,13 @@ class LatestCounts(CountView):
     key = ["calendar_dt", *POI_KEY, "hour_local", "target_group_id"]
     source = None
 
+    def refresh(self, batch: Batch) -> None:
+        self.table.add(self.derive(batch), batch.days, regroup=False)
+
     def derive(self, batch: Batch) -> DataFrame:
-        return latest_reports(batch.reports)
+        """One shuffle into ranges of the key brings together both a cell's reports and a block's cells."""
+        tasks = tasks_for(self.tables.spark, batch.num_reports)
+        return latest_reports(batch.reports.repartitionByRange(tasks, *self.key))
 
     def _open(self, folder: str, blocks: DateBlocks) -> VersionedTable:
         return VersionedTable(self.tables.spark, folder, self.schema, self.key, "reported_at", blocks)
@@ -114,7 +139,7 @@ class PoiDaySums(CountView):
 
     def derive(self, batch: Batch) -> DataFrame:
         return (
-            latest_reports(batch.narrow(self.upstream.table.versions(batch.days), POI_DAY_KEY))
+            self.upstream.table.current(batch.days, partial(batch.narrow, key=POI_DAY_KEY))
             .join(as_lookup(self.tables["target_groups"]), "target_group_id")
             .fillna(0, "num_tracking")
             .groupBy(self.key)
@@ -131,9 +156,9 @@ class ShiftTimeline(CountView):
     source = PoiDaySums
 
     def derive(self, batch: Batch) -> DataFrame:
-        sums = self.upstream.table
+        sums = self.upstream.table.current(batch.days)
         totals = (F.sum(name).alias(name) for name in ("num_tracking", "num_above_50", "num_actuals"))
-        return sums.winners(sums.versions(batch.days)).groupBy(self.key).agg(*totals, F.count("*").alias("num_pois"))
+        return sums.groupBy(self.key).agg(*totals, F.count("*").alias("num_pois"))
 
 
 class ShiftAlerts(CountView):
@@ -161,7 +186,10 @@ class ShiftAlerts(CountView):
     def derive(self, batch: Batch) -> DataFrame:
         mondays, sums = self.days(batch), self.upstream.table
         needed = {monday + timedelta(offset) for monday in mondays for offset in range(-self.prior_days, 7)}
-        weeks = drift.weekly_age_mix(sums.winners(batch.narrow(sums.versions(needed), POI_KEY)), self.prior_days)
+        # One shuffle by POI serves the winners, the weekly sums and the look back.
+        versions = sums.versions(needed)
+        by_poi = spread_by_key(batch.narrow(versions, POI_KEY), *POI_KEY, num_rows=versions.count())
+        weeks = drift.weekly_age_mix(sums.winners(by_poi), self.prior_days)
         return weeks.where(SINGLE_DAYS.hold(mondays, "week_dt")).withColumn("in_alert", self._in_alert())
 
     def read(self, period: Period | None = None) -> DataFrame:
@@ -189,9 +217,11 @@ class PoiDayErrors(CountView):
         return Period.covering(self._models.values()).holds()
 
     def derive(self, batch: Batch) -> DataFrame:
-        cells = batch.narrow(self.upstream.table.versions(batch.days), POI_DAY_KEY)
-        predictions = batch.narrow(self.tables["predictions"].where(SINGLE_DAYS.hold(batch.days)), POI_DAY_KEY)
-        paired = paired_cells(cells, predictions, list(self._models))
+        predicted = Period.covering(self._models.values())
+        days = [day for day in batch.days if predicted.first <= day <= predicted.last]
+        cells = batch.narrow(self.upstream.table.versions(days), POI_DAY_KEY)
+        predictions = batch.narrow(self.tables["predictions"].where(SINGLE_DAYS.hold(days)), POI_DAY_KEY)
+        paired = paired_cells(cells, predictions, list(self._models), shuffle_by=POI_DAY_KEY)
         return paired.withColumn("abs_error", absolute_error()).groupBy(self.key).agg(*error_summary())
 
     @cached_property
@@ -208,10 +238,10 @@ class ForecastErrors(CountView):
     source = PoiDayErrors
 
     def derive(self, batch: Batch) -> DataFrame:
-        errors = self.upstream.table
+        errors = self.upstream.table.current(batch.days)
         totals = (F.sum(name).alias(name) for name in ("num_cells", "total_actual", "total_prediction"))
         mae = F.try_divide(F.sum(F.col("mae") * F.col("num_cells")), F.sum("num_cells"))
-        return errors.winners(errors.versions(batch.days)).groupBy(self.key).agg(*totals, mae.alias("mae"))
+        return errors.groupBy(self.key).agg(*totals, mae.alias("mae"))
 
     def read(self, period: Period | None = None) -> DataFrame:
         return super().read(period).where(F.col("num_cells") > 0)

@@ -14,7 +14,7 @@ from footcast.sources.versioned_table import VersionedTable
 from footcast.sources.warehouse import SCHEMAS, Warehouse
 from footcast.streaming import counts, counts_sql, scoring, scoring_sql, training_examples
 from footcast.streaming.batches import BatchFolder
-from footcast.streaming.count_views import ForecastErrors, LatestCounts, PoiDaySums, ShiftAlerts, ShiftTimeline
+from footcast.streaming.count_views import Batch, ForecastErrors, LatestCounts, PoiDaySums, ShiftAlerts, ShiftTimeline
 from footcast.streaming.replay import catch_up
 from tests import plain_tfrecord as plain
 from tests.awkward import GROUPS, census_line
@@ -24,6 +24,7 @@ from tests.support import (
     data_files,
     day,
     frame,
+    physical_plan,
     rows_of,
     stopping_at,
     table_rows,
@@ -131,6 +132,28 @@ def test_replaced_reports_are_compacted_away_even_across_a_crash(spark, empty, o
     assert rows_of(monitor.views[LatestCounts].table.versions([MONDAY])) == [report(0, OLD, 2, 2)]
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_its_cells_sparingly(spark, awkward, out, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Warehouse(spark, awkward)
+    monitor, reports = counts.CountMonitor(tables, out, blocks=DateBlocks()), tables["trackings"]
+    is_late = "calendar_dt < '2022-04-01' AND pmod(hash(poi_id, hour_local, reported_at), 3) = 0"
+    monkeypatch.setattr("footcast.runtime.MAX_BROADCAST_ROWS", reports.where(is_late).count() // 2)
+    monitor.merge(reports.where(f"NOT ({is_late})"), 0)
+    monitor.merge(reports.where(is_late), 1)
+    for kind, sql in {
+        LatestCounts: counts_sql.STREAM_TRACKINGS_UPSERT,
+        ShiftTimeline: counts_sql.STREAM_SHIFT_TIMELINE,
+        ShiftAlerts: counts_sql.STREAM_SHIFT_ALERTS,
+        ForecastErrors: counts_sql.STREAM_FORECAST_ERROR,
+    }.items():
+        assert_matches_sql(monitor.views[kind].read(), awkward, sql)
+
+    monkeypatch.setattr("footcast.runtime.MAX_BROADCAST_ROWS", 0)
+    for view in (monitor.views[LatestCounts], monitor.views[ShiftAlerts], monitor.views[ForecastErrors].upstream):
+        plan = physical_plan(view.derive(Batch.of(reports, 2)))
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_batches_are_bounded_in_bytes(spark, tmp_path, out, monkeypatch):
     for version in range(4):
         table = deliver(tmp_path, "trackings", [report(0, OLD, 5, version)])
