@@ -149,21 +149,29 @@ class HourlyForecaster:
     def predict(self, cells: DataFrame, period: Period) -> DataFrame:
         """Add ``prediction`` to cells whose dates lie in the period."""
         known = cells.join(self.pois, POI_KEY, "left").join(as_lookup(self.groups), "target_group_id", "left")
-        return self.profile.join_days(known, period).select(*cells.columns, self._prediction())
+        own = F.try_element_at("own_group_factor", F.col("target_group_id"))
+        return self.profile.join_days(known, period).select(*cells.columns, self._prediction(own))
 
     def predict_grid(self, scheduled_pois: DataFrame, groups: DataFrame, period: Period) -> DataFrame:
         """Predict every open cell of the POIs and groups. Each factor is joined before the grid fans out beyond it.
 
         Within a partition the cells come in date order, which lets readers of the saved table skip by date.
         """
-        days = grid.live_days(scheduled_pois.join(self.pois, POI_KEY, "left"), period).where(F.col("open_mask") != 0)
+        groups = groups.select("target_group_id")
+        listed = fetch_small(groups, grid.MAX_TARGET_GROUPS, "target groups")
+        ids = F.lit([row.target_group_id for row in listed]).cast("array<bigint>")
+        # A map is searched entry by entry, so each POI's factors are lined up once and a cell finds its own by place.
+        in_order = F.transform(ids, lambda group: F.try_element_at("own_group_factor", group))
+        pois = scheduled_pois.join(self.pois.withColumn("own_group_factor", in_order), POI_KEY, "left")
+        days = grid.live_days(pois, period, scheduled_pois.count() * period.num_days).where(F.col("open_mask") != 0)
         slots = grid.open_slots(self.profile.join_days(days, period).sortWithinPartitions("calendar_dt"))
-        groups = groups.select("target_group_id").join(self.groups, "target_group_id", "left")
-        return grid.expand_groups(slots, groups).select(*CELL_KEY, self._prediction())
+        placed = groups.withColumn("place", F.array_position(ids, F.col("target_group_id")).cast("int"))
+        cells = grid.expand_groups(slots, placed.join(self.groups, "target_group_id", "left"))
+        return cells.select(*CELL_KEY, self._prediction(F.try_element_at("own_group_factor", F.col("place"))))
 
-    def _prediction(self) -> Column:
+    def _prediction(self, own_group_factor: Column) -> Column:
         """In hundredths of a person. That is precise enough, and few distinct values keep a stored forecast small."""
-        group = F.coalesce(F.try_element_at("own_group_factor", F.col("target_group_id")), "group_factor", F.lit(1.0))
+        group = F.coalesce(own_group_factor, "group_factor", F.lit(1.0))
         people = self.profile.factor() * F.coalesce("level", F.lit(self.general_level)) * group
         return (F.rint(people * 100) / 100).alias("prediction")
 

@@ -35,14 +35,15 @@ def hour_spine() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
 
 
-def live_days(scheduled_pois: DataFrame, period: Period) -> DataFrame:
+def live_days(scheduled_pois: DataFrame, period: Period, num_rows: int = 0) -> DataFrame:
     """One row per POI and day of the period from its ``go_live_dt`` on.
 
     The schedule is resolved into ``is_special_dt`` and ``open_mask``, the hours in which the POI is open that day.
+    A caller that sorts the days gives a bound on their number as ``num_rows``, to get enough tasks for that.
     """
     first = F.greatest("go_live_dt", F.lit(period.first))
     return (
-        spread(scheduled_pois.where(F.col("go_live_dt") <= period.last), *POI_KEY)
+        spread(scheduled_pois.where(F.col("go_live_dt") <= period.last), *POI_KEY, num_rows=num_rows)
         .withColumn("calendar_dt", F.explode(days_between(first, F.lit(period.last))))
         .withColumn("is_special_dt", is_special_day().cast("int"))
         .withColumn("open_mask", F.when(F.col("is_special_dt") == 0, regular_hours()).otherwise(0))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footcast.runtime import observed
 from footcast.sources.storage import Storage
 
 
@@ -25,13 +24,14 @@ def publish_model(predictions: DataFrame, table_dir: str, name: str) -> DataFram
     earlier rows. So does a run without any rows, which is an error if there are earlier ones.
     """
     spark, folder = predictions.sparkSession, f"{table_dir}/model_name={check_model_name(name)}"
-    written, model = Observation(), F.lit(name).alias("model_name")
+    storage, model = Storage(spark), F.lit(name).alias("model_name")
+    earlier_files = storage.names(folder)
     # The name is added last. Spark then sees that it is a constant, and does not sort the rows by it.
-    named = predictions.observe(written, F.count("*").alias("rows")).select(model, "*")
-    writer = named.write.partitionBy("model_name")
+    writer = predictions.select(model, "*").write.partitionBy("model_name")
     writer.option("partitionOverwriteMode", "dynamic").parquet(table_dir, mode="overwrite")
-    if observed(written, {"rows": 0})["rows"]:
+    # Every write names its files anew, which tells whether there were rows without the cost of counting each.
+    if storage.names(folder) != earlier_files:
         return spark.read.schema(predictions.schema).parquet(folder).select(model, "*")
-    if Storage(spark).exists(folder):
+    if storage.exists(folder):
         raise ValueError(f"there are no predictions to publish; {folder} keeps the earlier ones")
     return predictions.limit(0).select(model, "*")

@@ -6,12 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from footcast.operators.cells import known_counts
 from footcast.period import Period
 from footcast.plans import hourly_forecasts
 from footcast.plans.grid_sql import ACTUALS, CELL, WAREHOUSE, grid
+from footcast.plans.scope import Scope
 from footcast.sources.warehouse import Warehouse
 from tests.forecasting import pandas_of, predictions_of, with_later_counts_tripled
-from tests.support import assert_matches_sql, assert_same_table, day, run_sql, write_warehouse
+from tests.support import assert_matches_sql, assert_same_table, day, rows_of, run_sql, write_warehouse
 
 
 @pytest.mark.parametrize("tables", ["sample", "patterned"])
@@ -64,6 +66,17 @@ def test_a_saved_model_publishes_the_same_forecast_without_training(spark, awkwa
     assert_same_table(publish(model_dir=out).toArrow(), trained)
 
 
+def test_a_large_grid_gets_more_tasks_and_the_predictions_of_single_cells(spark, awkward, monkeypatch):
+    tables, horizon = Warehouse(spark, awkward), Period.parse("2023-01-01..2023-01-10")
+    model = hourly_forecasts.HourlyForecaster.fit(known_counts(tables["trackings"]), seed=1)
+    pois = Scope(tables, horizon, None).scheduled_pois()
+    monkeypatch.setattr("footcast.runtime.MAX_ROWS_PER_TASK", 2)
+    monkeypatch.setattr("footcast.runtime.parallelism", lambda _: 1)
+    cells = model.predict_grid(pois, tables["target_groups"], horizon)
+    assert cells.rdd.getNumPartitions() == 5 * pois.count()
+    assert rows_of(cells) == rows_of(model.predict(cells.drop("prediction"), horizon)) != []
+
+
 def test_a_model_name_cannot_lead_out_of_its_folder(spark, awkward, out):
     with pytest.raises(ValueError, match="model name"):
         hourly_forecasts.hourly_cell_forecast(spark, awkward, model_name="../other", output_dir=out)
