@@ -31,7 +31,7 @@ _N_GROUPS = WIDTH
 _N_ENDINGS = 2**16
 _ROW_ID_BITS = 33
 _MAX_BROADCAST_TOKEN_BYTES = 64
-_COUNTING_SLICE_BYTES = 2**23
+_HASHING_SLICE_BYTES = 2**23
 _TOKENS_PER_UPDATE = 4_000_000
 
 
@@ -59,7 +59,7 @@ class CorpusModel:
         spark, maxent, starts = documents.sparkSession, self.maxent, self.run_starts
         log_shares = np.log10(self.run_counts + SMOOTHING) - log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
         codebook = _codebook(self.commonest)
-        shipped = PerWorker(spark, lambda: (maxent, codebook))
+        shipped = PerWorker(spark, lambda: (maxent.aligned(), codebook))
 
         def score_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
             model, meanings = shipped.get()
@@ -144,7 +144,8 @@ def _encode(rows: DataFrame, counts: DataFrame, commonest: pa.Table, scratch: Sc
 
     def look_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         head = shipped.get()
-        for batch in slices(batches):
+        # Every lookup hashes the whole head anew, so the slices are large.
+        for batch in slices(batches, _HASHING_SLICE_BYTES):
             tokens, offsets = _tokens(batch["text"])
             ranks = _ranks(tokens, head)
             codes = np.where(ranks < 0, _endings(tokens), _N_ENDINGS + ranks).astype(np.int32)
@@ -209,7 +210,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches, _COUNTING_SLICE_BYTES):
+    for rows in slices(batches, _HASHING_SLICE_BYTES):
         tokens, counts = _tokens(rows["text"])[0].value_counts().flatten()
         groups = _endings(tokens).astype(np.int64) % _N_GROUPS
         yield pa.record_batch({"token": tokens, "count": counts, "group": groups})

@@ -14,7 +14,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 
-from footcast.llm.arrays import mix, offsets_of, ranges
+from footcast.llm.arrays import mix, offsets_of, ranges, run_starts
 
 WIDTH = 32
 
@@ -25,6 +25,9 @@ LEARNING_RATE = 0.5
 
 _BEFORE_START = -1
 _BATCH = 2048
+_CACHED_ROWS = 1024
+_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+_ROW_STARTS = np.arange(_CACHED_ROWS) * WIDTH
 _MAX_LOGIT = 60
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,7 +82,7 @@ class ClassTree:
         return cls(n_symbols, *map(np.array, zip(*sorted(shifts.items()))), priors)
 
     def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For every step to one of the symbols: that symbol's index, the class, its row of priors and the branch."""
+        """Each symbol's first step and number of steps, and each step's class, its row of priors and the branch."""
         steps, owner, nodes, root = [], np.arange(len(symbols)), symbols, self.starts[-1]
         runs = self.starts.searchsorted(nodes, "right") - 1
         while len(nodes):
@@ -89,7 +92,9 @@ class ClassTree:
             steps.append((owner, classes, runs - (len(self.starts) - len(self.priors)), branches))
             below = np.flatnonzero(nodes != root)
             owner, nodes, runs = owner[below], nodes[below], runs[below]
-        return tuple(map(np.concatenate, zip(*steps)))
+        owner, *path = map(np.concatenate, zip(*steps))
+        order, depths = owner.argsort(kind="stable"), np.bincount(owner)
+        return offsets_of(depths)[:-1], depths, *(column.take(order) for column in path)
 
 
 @dataclass(frozen=True)
@@ -108,35 +113,42 @@ class MaxentModel:
         tree = ClassTree.from_runs(*np.broadcast_arrays(masses, repeats, groups))
         return cls(tree, np.zeros((2**hash_bits, WIDTH), np.float32), np.zeros(2**hash_bits, np.float32))
 
+    def aligned(self) -> MaxentModel:
+        """A copy whose rows of weights start on cache lines. Fetching scattered rows is most of the model's work."""
+        memory = np.empty(self.weights.nbytes + _ROW.itemsize, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, memory, -memory.ctypes.data % _ROW.itemsize)
+        weights[:] = self.weights
+        return replace(self, weights=weights)
+
     def log_probabilities(self, sequences: Sequences) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
         parts = []
         for owner, features, prior, target in self._steps(sequences):
-            logits = self._logits(features, prior)
-            steps = logits[np.arange(len(target)), target] - np.log(np.einsum("ij->i", np.exp(logits)))
-            parts.append(np.bincount(owner, steps))
+            shares = np.empty(len(target), np.float64)
+            for part, odds, totals in self._odds(features, prior):
+                np.divide(odds.take(_ROW_STARTS[: len(odds)] + target[part]), totals, out=shares[part], dtype=float)
+            parts.append(np.bincount(owner, np.log(shares)))
         return np.concatenate(parts)
 
     def local_update(self, slices: Iterable[Sequences]) -> np.ndarray:
         """Take gradient steps on a copy. Return its changes times the features' counts, and then the counts."""
-        # An unpickled array has a type object of its own, with which np.add.at is twenty times slower.
-        local = replace(self, weights=self.weights.copy().view(np.float32))
-        # Seen as complex numbers, two neighbouring weights are updated at once.
-        cells, in_row = local.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        counts = np.zeros(len(self.seen), np.int64)
+        local, seen = self.aligned(), self.seen.astype(np.int64)
+        whole_rows = local.weights.view(_ROW).ravel()
         for _, features, prior, target in (step for sequences in slices for step in self._steps(sequences)):
-            slopes = np.exp(local._logits(features, prior))
-            slopes *= -1 / np.einsum("ij->i", slopes)[:, None]
-            slopes[np.arange(len(target)), target] += 1
-            before = counts[features]
-            np.add.at(counts, features.ravel(), 1)
-            after = counts[features]
+            slopes = np.empty((len(target) + 1, WIDTH), np.float32)
+            slopes[-1] = 0
+            for part, odds, totals in local._odds(features, prior):
+                np.multiply(odds, -1 / totals[:, None], out=slopes[part])
+                slopes[part].ravel()[_ROW_STARTS[: len(odds)] + target[part]] += 1
+            rows, uses, firsts, decisions = _uses_by_row(features)
+            seen[rows] = after = seen.take(rows) + uses
             # Steps shrink as a feature is seen more. One that fills the batch moves by at most its mean slope.
-            rates = 1 / (np.sqrt(self.seen[features] + after + 4) / LEARNING_RATE + (after - before))
-            for rows, rate in zip(features, rates.astype(np.float32)):
-                steps = (slopes * rate[:, None]).view(np.complex64)
-                np.add.at(cells, (rows[:, None] * len(in_row) + in_row).ravel(), steps.ravel())
-        counts, changes = counts.astype(np.float32)[:, None], local.weights
+            rates = 1 / (np.sqrt(after.astype(np.float32) + 4) / LEARNING_RATE + uses.astype(np.float32))
+            for part, steps in _summed_slopes(slopes, uses, firsts, decisions):
+                steps *= rates[part, None]
+                steps += local.weights.take(rows[part], axis=0)
+                whole_rows.put(rows[part], steps.view(_ROW))
+        counts, changes = (seen - self.seen).astype(np.float32)[:, None], local.weights
         changes -= self.weights
         changes *= counts
         return np.hstack([changes, counts])
@@ -156,13 +168,63 @@ class MaxentModel:
             before = (np.where(position < back, _BEFORE_START, np.roll(values, back)) for back in template)
             contexts[number] = mix(np.array([number]), *before)
         shift = 65 - len(self.seen).bit_length()
+        distinct, which = np.unique(symbols, return_inverse=True)
+        firsts, depths, *path = self.tree.paths(distinct)
         for start in range(0, len(symbols), _BATCH):
-            owner, classes, prior, target = self.tree.paths(symbols[start : start + _BATCH])
-            keys = (contexts.take(start + owner, axis=1) ^ classes.view(np.uint64)) * _MULTIPLIER
-            yield owner, (keys >> shift).view(np.int64), prior, target
-
-    def _logits(self, features: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        logits = self.tree.priors.take(prior, axis=0)
-        for rows in features:
-            logits += self.weights.take(rows, axis=0)
-        return logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            batch = which[start : start + _BATCH]
+            lengths = depths.take(batch)
+            steps = ranges(firsts.take(batch), lengths)
+            owner = np.repeat(np.arange(len(batch)), lengths)
+            classes, prior, target = (column.take(steps) for column in path)
+            keys = contexts.take(start + owner, axis=1)
+            keys ^= classes.view(np.uint64)
+            keys *= _MULTIPLIER
+            keys >>= shift
+            yield owner, keys.view(np.int64), prior, target
+
+    def _odds(self, features: np.ndarray, prior: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Blocks of decisions that fit the processor's cache, with the odds of their branches and each one's total."""
+        for start in range(0, len(prior), _CACHED_ROWS):
+            part = slice(start, min(start + _CACHED_ROWS, len(prior)))
+            logits = self.tree.priors.take(prior[part], axis=0)
+            for rows in features[:, part]:
+                logits += self.weights.take(rows, axis=0)
+            if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+                logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            odds = np.exp(logits, out=logits)
+            yield part, odds, np.einsum("ij->i", odds)
+
+
+def _uses_by_row(features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A batch's distinct rows, least used first, how often each is used, and where its uses start in the last array.
+
+    That array has the decision of every use.
+    """
+    bits = features.shape[1].bit_length()
+    pairs = (features << bits | np.arange(features.shape[1])).ravel()
+    pairs.sort()
+    rows, place_bits = pairs >> bits, len(pairs).bit_length()
+    firsts = run_starts(rows)
+    runs = np.sort(np.diff(firsts, append=len(rows)) << place_bits | firsts)
+    firsts = runs & (2**place_bits - 1)
+    return rows.take(firsts), runs >> place_bits, firsts, pairs & (2**bits - 1)
+
+
+def _summed_slopes(
+    slopes: np.ndarray, uses: np.ndarray, firsts: np.ndarray, decisions: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The rows of ``_uses_by_row`` block by block, each with the sum of its decisions' slopes.
+
+    The slopes end with a row of zeros. It pads rows of similar use to one length, so a block is summed as one array.
+    """
+    start = 0
+    while start < len(uses):
+        least = int(uses[start])
+        part = slice(start, min(uses.searchsorted(2 * least), start + _CACHED_ROWS // least + 1))
+        if least == 1:
+            yield part, slopes.take(decisions.take(firsts[part]), axis=0)
+        else:
+            nth = np.arange(uses[part.stop - 1])[:, None]
+            picked = np.where(nth < uses[part], decisions.take(firsts[part] + nth, mode="clip"), len(slopes) - 1)
+            yield part, slopes.take(picked, axis=0).sum(axis=0)
+        start = part.stop

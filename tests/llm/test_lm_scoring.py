@@ -8,7 +8,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from footcast.llm import queries
+from footcast.llm import maxent, queries
 from footcast.llm.lm_scoring import fit_corpus_model
 from footcast.llm.maxent import MaxentModel
 from tests.llm.support import documents, prose, with_odd_rows
@@ -38,6 +38,20 @@ def test_probabilities_sum_to_one_and_a_skip_feature_is_learned():
     assert third.sum() == pytest.approx(1, abs=1e-4) and third[501] > 0.5
 
 
+def test_a_row_of_weights_is_updated_once_with_the_slopes_of_all_its_uses():
+    rng = np.random.default_rng(0)
+    features = rng.zipf(1.2, (5, 3000)) % 2**14
+    slopes = np.vstack([rng.integers(-9, 9, (3000, maxent.WIDTH)), np.zeros(maxent.WIDTH)])
+    expected, found = np.zeros((2, 2**14, maxent.WIDTH))
+    for own in features:
+        np.add.at(expected, own, slopes[:-1])
+    rows, uses, *places = maxent._uses_by_row(features)
+    for part, sums in maxent._summed_slopes(slopes, uses, *places):
+        found[rows[part]] = sums
+    assert sorted(zip(rows, uses)) == sorted(Counter(features.ravel()).items())
+    np.testing.assert_array_equal(found, expected)
+
+
 def test_counts_are_exact_beyond_the_broadcast_head_and_on_odd_rows(spark):
     training = with_odd_rows([(n, prose(n, 80)) for n in range(30)])
     counts = Counter(token for _, text in training for token in tokens(text))
