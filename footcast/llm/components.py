@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footcast.llm.arrays import mix
+from footcast.llm.tasks import Batches
 from footcast.runtime import Scratch, gather_for_writing
 
+BLOCK_EDGES = 2**18
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component``, one of the nodes it is connected to, for the nodes of edges from ``a`` to ``b``.
 
     In each step every node moves to whichever of itself and its neighbours comes first in a fresh random order. That
-    shrinks any graph, long chains too, by a constant share. A node that is on no edge is its own component, and is
-    left out. The result reads tables of ``scratch``.
+    shrinks any graph, long chains too, by a constant share. All nodes that one block of edges connects count as
+    neighbours. That saves steps, each of which adds several jobs to keep track of and a join to the result's plan.
+    A node that is on no edge is its own component, and is left out. The result reads tables of ``scratch``.
     """
     edges, moves = scratch.table(_plain(edges), "edges"), []
     while n_edges := edges.count():
-        step = len(moves)
-        ends = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-        a_rank, b_rank = F.xxhash64("a", F.lit(step)), F.xxhash64("b", F.lit(step))
-        first = F.min_by(F.when(a_rank < b_rank, F.col("a")).otherwise(F.col("b")), F.least(a_rank, b_rank))
-        move = edges.select(ends).groupBy(F.col("a").alias("node")).agg(first.alias("component"))
+        move = _moves(gather_for_writing(edges, n_edges), len(moves))
         moves.append(scratch.table(gather_for_writing(move, 2 * n_edges), "moves"))
         for end in ("a", "b"):
             edges = edges.join(moves[-1].toDF(end, "moved"), end).drop(end).withColumnRenamed("moved", end)
@@ -35,6 +40,48 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return labels
 
 
+def _moves(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the first, in this step's order, of the nodes that any one block of edges connects it to."""
+    block_edges = BLOCK_EDGES
+
+    def firsts_by_block(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, block_edges):
+            ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
+            # The hash is one to one, so distinct nodes have distinct ranks.
+            hashes = mix(np.array([step]), ends).view(np.int64)
+            ranks, places, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes, first = ends[places], _smallest_connected(len(ranks), *numbers.reshape(2, -1))
+            yield pa.record_batch({"node": nodes, "component": nodes[first], "rank": ranks[first]})
+
+    firsts = edges.mapInArrow(firsts_by_block, "node bigint, component bigint, rank bigint")
+    return firsts.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
+
+
+def _blocks(batches: Batches, size: int) -> Iterator[pa.Table]:
+    """The rows, ``size`` at a time."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) >= size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
+        held = list(filter(len, rows.to_batches()))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes from 0 on, the smallest one that the edges connect it to."""
+    smallest = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(smallest, np.maximum(a, b), np.minimum(a, b))
+        while ((further := smallest[smallest]) != smallest).any():
+            smallest = further
+        a, b = smallest[a], smallest[b]
+        a, b = a[a != b], b[a != b]
+    return smallest
+
+
 def _plain(edges: DataFrame) -> DataFrame:
     """Edges without loops, directions or repeats."""
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

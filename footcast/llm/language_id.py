@@ -111,8 +111,8 @@ def fit_language_classifier(
 
     chosen = top_per_group(sample, "lang", ["draw"], max(n_landmarks // len(languages), 1), "rank")
     landmark_spectra = _fetch_spectra(chosen)
-    landmarks = _as_columns(landmark_spectra)
-    shipped, width = PerWorker(spark, lambda: landmarks), len(landmark_spectra)
+    # The landmarks' matrix is mostly zeros, so each worker builds it from their spectra.
+    shipped, width = PerWorker(spark, lambda: _as_columns(landmark_spectra)), len(landmark_spectra)
     shape = (width, width + len(languages))
 
     def normal_equations(batches: Batches) -> np.ndarray:
@@ -124,6 +124,7 @@ def fit_language_classifier(
         return sums
 
     gram, moments = np.hsplit(sum_over_tasks(sample, normal_equations, np.empty(shape)), [width])
+    landmarks = _as_columns(landmark_spectra)
     # Whitening by the landmarks' own kernel leaves a plain ridge problem, and drops landmarks that repeat others.
     spread, axes = np.linalg.eigh(landmarks.multiply(landmark_spectra))
     whiten = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from footcast.llm import fingerprints, near_dedup, queries
+from footcast.llm import components, fingerprints, near_dedup, queries
 from footcast.llm.components import connected_components
 from footcast.llm.simhash import as_long
 from footcast.runtime import Scratch
@@ -86,6 +86,26 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert len({(node < 1000, label) for node, label in labels}) == len({label for _, label in labels}) == 2
 
 
+def test_a_long_chain_does_not_make_a_long_plan(spark):
+    with Scratch() as scratch:
+        labels = connected_components(frame(spark, "a bigint, b bigint", [(n, n + 1) for n in range(5000)]), scratch)
+        assert physical_plan(labels).count("Join") <= 2
+        assert [size for _, size in rows_of(labels.groupBy("component").count())] == [5001]
+
+
+def test_components_that_span_many_blocks_of_edges(spark, monkeypatch):
+    monkeypatch.setattr(components, "BLOCK_EDGES", 16)
+    rng = random.Random(3)
+    nodes = [0, -1, -(2**63), 2**63 - 1, *(as_long(rng.getrandbits(64)) for _ in range(600))]
+    edges = [*zip(nodes[:80], nodes[1:]), *(tuple(rng.sample(nodes, 2)) for _ in range(300))]
+    with Scratch() as scratch:
+        labels = rows_of(connected_components(frame(spark, "a bigint, b bigint", edges), scratch))
+    groups = {label: frozenset(node for node, own in labels if own == label) for _, label in labels}
+    linked = {node for edge in edges for node in edge}
+    assert set(groups.values()) == partition(linked, edges) and len(labels) == len(linked)
+    assert all(label in group for label, group in groups.items())
+
+
 def test_groups_of_near_copies_among_odd_rows(spark):
     assert_same_rows(near_dedup.near_duplicate_groups(documents(spark, ROWS)), expected_components(ROWS))
 
