@@ -39,7 +39,8 @@ _TOKENS_PER_UPDATE = 4_000_000
 class CorpusModel:
     """``counts`` is the stored count and symbol of every training token, of which ``commonest`` holds a bounded head.
 
-    Symbols come in runs of equal count, which begin at ``run_starts`` and have ``run_counts``.
+    Symbols come in runs of equal count, which begin at ``run_starts`` and have ``run_counts``. ``training`` is the
+    stored training rows as symbols, if they were kept.
     """
 
     counts: DataFrame
@@ -49,13 +50,16 @@ class CorpusModel:
     run_starts: np.ndarray
     run_counts: np.ndarray
     maxent: MaxentModel
+    training: DataFrame | None = None
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, with_training: bool = False) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known`` of them seen in training, and two log10 probabilities.
 
         ``score`` is the model's. ``base_score`` is that of the smoothed counts alone, to compare it with. A null or
-        empty text is just the end token.
+        empty text is just the end token. ``with_training`` adds the kept training rows, which need no second lookup.
         """
+        if with_training and self.training is None:
+            raise ValueError("the training rows were not kept; fit the model with keep_in")
         spark, maxent, starts = documents.sparkSession, self.maxent, self.run_starts
         log_shares = np.log10(self.run_counts + SMOOTHING) - log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
         codebook = _codebook(self.commonest)
@@ -78,18 +82,24 @@ class CorpusModel:
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
         with Scratch() as scratch, releasing_shuffles(spark):
             encoded = _encode(texts(documents), self.counts, self.commonest, scratch)
+            if with_training:
+                encoded = self.training.unionByName(encoded)
             return materialize(encoded.mapInArrow(score_slices, schema), "scores")
 
 
 def fit_corpus_model(
-    documents: DataFrame, mixing_steps: int = 2, hash_bits: int = 18, broadcast_tokens: int = 2**18
+    documents: DataFrame,
+    mixing_steps: int = 2,
+    hash_bits: int = 18,
+    broadcast_tokens: int = 2**18,
+    keep_in: Scratch | None = None,
 ) -> CorpusModel:
     """Count and then train on every token of the documents, repeated rows included.
 
     The documents are dealt into ``mixing_steps`` parts. For each part, every task improves a copy of the weights on its
     own rows, and the copies are averaged. The model has ``2 ** hash_bits`` rows of weights. The symbols of up to
     ``broadcast_tokens`` short tokens are broadcast, and the others are fetched by a join. Without documents, every
-    token is unseen.
+    token is unseen. With ``keep_in``, the documents' symbols stay stored until that block ends, ready to be scored.
     """
     spark, rows = documents.sparkSession, texts(documents)
     counts = _vocabulary(rows)
@@ -103,11 +113,12 @@ def fit_corpus_model(
     tasks = max(n_tokens // (mixing_steps * _TOKENS_PER_UPDATE), spark.sparkContext.defaultParallelism)
     with Scratch() as scratch:
         with Scratch() as lookups, releasing_shuffles(spark):
-            encoded = scratch.table(_encode(rows, counts, commonest, lookups), "training-symbols")
+            encoded = (keep_in or scratch).table(_encode(rows, counts, commonest, lookups), "training-symbols")
         for step in range(mixing_steps):
             part = encoded.where(F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(mixing_steps)) == step)
             model = _train(model, part.coalesce(tasks), _codebook(commonest))
-    return CorpusModel(counts, commonest, n_tokens, n_distinct, offsets_of(run_sizes)[:-1], run_counts, model)
+    kept = encoded if keep_in else None
+    return CorpusModel(counts, commonest, n_tokens, n_distinct, offsets_of(run_sizes)[:-1], run_counts, model, kept)
 
 
 def _train(model: MaxentModel, encoded: DataFrame, codebook: np.ndarray) -> MaxentModel:
@@ -148,15 +159,15 @@ def _encode(rows: DataFrame, counts: DataFrame, commonest: pa.Table, scratch: Sc
         for batch in slices(batches, _HASHING_SLICE_BYTES):
             tokens, offsets = _tokens(batch["text"])
             ranks = _ranks(tokens, head)
-            codes = np.where(ranks < 0, _endings(tokens), _N_ENDINGS + ranks).astype(np.int32)
-            rare = np.flatnonzero(ranks < 0)
-            bounds = rare.searchsorted(offsets)
+            codes, rare = (_N_ENDINGS + ranks).astype(np.int32), np.flatnonzero(ranks < 0)
+            rare_tokens, bounds = tokens.take(rare), rare.searchsorted(offsets)
+            codes[rare] = _endings(rare_tokens)
             yield pa.record_batch(
                 {
                     **{key: batch[key] for key in DOCUMENT_KEY},
                     "text": strings(codes, offsets * codes.itemsize).view(pa.binary()),
                     "places": lists(rare - offsets[owners(bounds)], bounds),
-                    "tokens": lists(tokens.take(rare), bounds),
+                    "tokens": lists(rare_tokens, bounds),
                 }
             )
 

@@ -25,10 +25,12 @@ LEARNING_RATE = 0.5
 
 _BEFORE_START = -1
 _BATCH = 2048
+_HASHED_SYMBOLS = 8 * _BATCH
 _CACHED_ROWS = 1024
 _ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
-_ROW_STARTS = np.arange(_CACHED_ROWS) * WIDTH
-_MAX_LOGIT = 60
+_STEP = np.dtype([("class", np.uint64), ("prior", np.int32), ("branch", np.int32)])
+_ONES = np.ones(WIDTH, np.float32)
+_MAX_LOGIT = np.float32(60)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Symbols end to end, the offsets of their texts, and any traits of the symbols, which each add a bigram feature.
@@ -82,19 +84,24 @@ class ClassTree:
         return cls(n_symbols, *map(np.array, zip(*sorted(shifts.items()))), priors)
 
     def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each symbol's first step and number of steps, and each step's class, its row of priors and the branch."""
-        steps, owner, nodes, root = [], np.arange(len(symbols)), symbols, self.starts[-1]
-        runs = self.starts.searchsorted(nodes, "right") - 1
+        """Each symbol's first step and number of steps, and the steps: their class, its row of priors, the branch."""
+        levels, owner, nodes, root = [], np.arange(len(symbols)), symbols, self.starts[-1]
+        runs, depths = self.starts.searchsorted(nodes, "right") - 1, np.empty(len(symbols), np.int64)
         while len(nodes):
-            classes, branches = np.divmod(nodes + self.shifts[runs], WIDTH)
+            places = nodes + self.shifts.take(runs)
+            classes = places // WIDTH
             nodes = classes + self.n_symbols
             runs = self.starts.searchsorted(nodes, "right") - 1
-            steps.append((owner, classes, runs - (len(self.starts) - len(self.priors)), branches))
-            below = np.flatnonzero(nodes != root)
-            owner, nodes, runs = owner[below], nodes[below], runs[below]
-        owner, *path = map(np.concatenate, zip(*steps))
-        order, depths = owner.argsort(kind="stable"), np.bincount(owner)
-        return offsets_of(depths)[:-1], depths, *(column.take(order) for column in path)
+            levels.append((owner, classes, runs - (len(self.starts) - len(self.priors)), places - classes * WIDTH))
+            depths[owner], below = len(levels), np.flatnonzero(nodes != root)
+            owner, nodes, runs = owner.take(below), nodes.take(below), runs.take(below)
+        firsts = offsets_of(depths)
+        steps = np.empty(firsts[-1], _STEP)
+        for level, (owner, *columns) in enumerate(levels):
+            places = firsts.take(owner) + level
+            for name, column in zip(_STEP.names, columns):
+                steps[name][places] = column.astype(_STEP[name])
+        return firsts[:-1], depths, steps
 
 
 @dataclass(frozen=True)
@@ -115,8 +122,7 @@ class MaxentModel:
 
     def aligned(self) -> MaxentModel:
         """A copy whose rows of weights start on cache lines. Fetching scattered rows is most of the model's work."""
-        memory = np.empty(self.weights.nbytes + _ROW.itemsize, np.uint8)
-        weights = np.ndarray(self.weights.shape, np.float32, memory, -memory.ctypes.data % _ROW.itemsize)
+        weights = _aligned_rows(len(self.weights))
         weights[:] = self.weights
         return replace(self, weights=weights)
 
@@ -124,10 +130,10 @@ class MaxentModel:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
         parts = []
         for owner, features, prior, target in self._steps(sequences):
-            shares = np.empty(len(target), np.float64)
-            for part, odds, totals in self._odds(features, prior):
-                np.divide(odds.take(_ROW_STARTS[: len(odds)] + target[part]), totals, out=shares[part], dtype=float)
-            parts.append(np.bincount(owner, np.log(shares)))
+            chosen, totals = np.empty((2, len(target)), np.float32)
+            for part, odds, sums in self._odds(features, prior):
+                chosen[part], totals[part] = odds.take(target[part]), sums
+            parts.append(np.bincount(owner, np.log(np.divide(chosen, totals, dtype=float))))
         return np.concatenate(parts)
 
     def local_update(self, slices: Iterable[Sequences]) -> np.ndarray:
@@ -135,19 +141,20 @@ class MaxentModel:
         local, seen = self.aligned(), self.seen.astype(np.int64)
         whole_rows = local.weights.view(_ROW).ravel()
         for _, features, prior, target in (step for sequences in slices for step in self._steps(sequences)):
-            slopes = np.empty((len(target) + 1, WIDTH), np.float32)
+            slopes = _aligned_rows(len(target) + 1)
             slopes[-1] = 0
             for part, odds, totals in local._odds(features, prior):
-                np.multiply(odds, -1 / totals[:, None], out=slopes[part])
-                slopes[part].ravel()[_ROW_STARTS[: len(odds)] + target[part]] += 1
+                own = np.multiply(odds.ravel(), (-1 / totals).repeat(WIDTH), out=slopes[part].ravel())
+                own[target[part]] += 1
             rows, uses, firsts, decisions = _uses_by_row(features)
             seen[rows] = after = seen.take(rows) + uses
             # Steps shrink as a feature is seen more. One that fills the batch moves by at most its mean slope.
             rates = 1 / (np.sqrt(after.astype(np.float32) + 4) / LEARNING_RATE + uses.astype(np.float32))
-            for part, steps in _summed_slopes(slopes, uses, firsts, decisions):
-                steps *= rates[part, None]
-                steps += local.weights.take(rows[part], axis=0)
-                whole_rows.put(rows[part], steps.view(_ROW))
+            for part, sums in _summed_slopes(slopes, uses, firsts, decisions):
+                steps, own = sums.ravel(), rows[part]
+                steps *= rates[part].repeat(WIDTH)
+                steps += whole_rows.take(own).view(np.float32)
+                whole_rows[own] = steps.view(_ROW)
         counts, changes = (seen - self.seen).astype(np.float32)[:, None], local.weights
         changes -= self.weights
         changes *= counts
@@ -155,44 +162,94 @@ class MaxentModel:
 
     def mixed(self, updates: np.ndarray) -> MaxentModel:
         """The model after the sum of several ``local_update``: each weight moves by their mean, weighted by count."""
-        changes, counts = updates[:, :-1] / np.maximum(updates[:, -1:], 1), updates[:, -1]
-        return replace(self, weights=self.weights + changes, seen=self.seen + counts)
+        weights = updates[:, :-1] / np.maximum(updates[:, -1:], 1)
+        weights += self.weights
+        return replace(self, weights=weights, seen=self.seen + updates[:, -1])
 
     def _steps(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, ...]]:
-        """Sparse batches of decisions: their symbol's index, the rows of their features and prior, and the target."""
-        symbols, offsets, *traits = sequences
-        position = ranges(0, np.diff(offsets))
-        templates = [(symbols, template) for template in TEMPLATES] + [(trait, (1,)) for trait in traits]
-        contexts = np.empty((len(templates), len(symbols)), np.uint64)
-        for number, (values, template) in enumerate(templates):
-            before = (np.where(position < back, _BEFORE_START, np.roll(values, back)) for back in template)
-            contexts[number] = mix(np.array([number]), *before)
+        """Sparse batches of decisions: their symbol's index, the rows of their features and prior, and the target.
+
+        A target is the place of the right branch among all those of its block of ``_odds``.
+        """
         shift = 65 - len(self.seen).bit_length()
-        distinct, which = np.unique(symbols, return_inverse=True)
-        firsts, depths, *path = self.tree.paths(distinct)
-        for start in range(0, len(symbols), _BATCH):
-            batch = which[start : start + _BATCH]
-            lengths = depths.take(batch)
-            steps = ranges(firsts.take(batch), lengths)
-            owner = np.repeat(np.arange(len(batch)), lengths)
-            classes, prior, target = (column.take(steps) for column in path)
-            keys = contexts.take(start + owner, axis=1)
-            keys ^= classes.view(np.uint64)
+        distinct, which = _distinct(sequences[0])
+        firsts, depths, path = self.tree.paths(distinct)
+        firsts, depths = firsts.take(which), depths.take(which)
+        places = np.arange(_BATCH * depths.max())
+        row_starts = places % _CACHED_ROWS * WIDTH
+        for start, contexts in _contexts(sequences):
+            batch = slice(start, start + _BATCH)
+            ends = depths[batch].cumsum()
+            owner = np.bincount(ends)[:-1].cumsum()
+            steps = path.take((firsts[batch] + depths[batch] - ends).take(owner) + places[: len(owner)])
+            keys = contexts.take(owner, axis=1, mode="clip")
+            keys ^= steps["class"].copy()
             keys *= _MULTIPLIER
             keys >>= shift
-            yield owner, keys.view(np.int64), prior, target
+            yield owner, keys.view(np.int64), steps["prior"].astype(np.intp), row_starts[: len(owner)] + steps["branch"]
 
     def _odds(self, features: np.ndarray, prior: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Blocks of decisions that fit the processor's cache, with the odds of their branches and each one's total."""
+        """Blocks of decisions that fit the processor's cache, with the odds of their branches and each one's total.
+
+        The next block overwrites the odds.
+        """
+        sums, fetched = _aligned_rows(_CACHED_ROWS), _aligned_rows(_CACHED_ROWS)
         for start in range(0, len(prior), _CACHED_ROWS):
             part = slice(start, min(start + _CACHED_ROWS, len(prior)))
-            logits = self.tree.priors.take(prior[part], axis=0)
+            logits = _fetch(self.tree.priors, prior[part], sums)
             for rows in features[:, part]:
-                logits += self.weights.take(rows, axis=0)
-            if max(logits.max(), -logits.min()) > _MAX_LOGIT:
-                logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
-            odds = np.exp(logits, out=logits)
-            yield part, odds, np.einsum("ij->i", odds)
+                logits += _fetch(self.weights, rows, fetched)
+            odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+            yield part, odds, odds.dot(_ONES)
+
+
+def _aligned_rows(count: int) -> np.ndarray:
+    """Room for so many rows of ``WIDTH`` numbers, which start on cache lines."""
+    memory = np.empty((count + 1) * _ROW.itemsize, np.uint8)
+    return np.ndarray((count, WIDTH), np.float32, memory, -memory.ctypes.data % _ROW.itemsize)
+
+
+def _fetch(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Copy rows to the start of ``room``. In its default mode, ``take`` would go through a buffer of its own."""
+    return table.take(rows, axis=0, out=room[: len(rows)], mode="clip")
+
+
+def _distinct(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols in order, and which of them each symbol is."""
+    ordered, places = _sorted_with_places(symbols)
+    starts, which = run_starts(ordered), np.empty(len(symbols), np.int32)
+    which[places] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(symbols)))
+    return ordered.take(starts).astype(np.int64), which
+
+
+def _sorted_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All values in order, and their places on the last axis. Packed into one narrow number, the two sort fastest."""
+    bits = values.shape[-1].bit_length()
+    pairs = values.astype(np.promote_types(np.uint32, np.min_scalar_type((int(values.max()) + 1) << bits)))
+    pairs <<= bits
+    pairs |= np.arange(values.shape[-1], dtype=pairs.dtype)
+    pairs = pairs.ravel()
+    pairs.sort()
+    return pairs >> bits, pairs & (2**bits - 1)
+
+
+def _contexts(sequences: Sequences) -> Iterator[tuple[int, np.ndarray]]:
+    """Where each batch of symbols starts, and a row for each template with the hashes of what precedes them."""
+    symbols, offsets, *traits = sequences
+
+    def before(values: np.ndarray, back: int) -> np.ndarray:
+        earlier = np.roll(values.astype(np.int64, copy=False), back)
+        openings = (offsets[:, None] + np.arange(back)).ravel()
+        earlier[openings[openings < len(values)]] = _BEFORE_START
+        return earlier.view(np.uint64)
+
+    templates = [(symbols, template) for template in TEMPLATES] + [(trait, (1,)) for trait in traits]
+    columns = [[before(values, back) for back in template] for values, template in templates]
+    for first in range(0, len(symbols), _HASHED_SYMBOLS):
+        part = slice(first, first + _HASHED_SYMBOLS)
+        hashes = np.stack([mix(np.array([n]), *(column[part] for column in own)) for n, own in enumerate(columns)])
+        for start in range(0, hashes.shape[1], _BATCH):
+            yield first + start, hashes[:, start : start + _BATCH]
 
 
 def _uses_by_row(features: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -200,14 +257,11 @@ def _uses_by_row(features: np.ndarray) -> tuple[np.ndarray, ...]:
 
     That array has the decision of every use.
     """
-    bits = features.shape[1].bit_length()
-    pairs = (features << bits | np.arange(features.shape[1])).ravel()
-    pairs.sort()
-    rows, place_bits = pairs >> bits, len(pairs).bit_length()
-    firsts = run_starts(rows)
-    runs = np.sort(np.diff(firsts, append=len(rows)) << place_bits | firsts)
-    firsts = runs & (2**place_bits - 1)
-    return rows.take(firsts), runs >> place_bits, firsts, pairs & (2**bits - 1)
+    rows, decisions = _sorted_with_places(features)
+    firsts, bits = run_starts(rows), len(rows).bit_length()
+    runs = np.sort(np.diff(firsts, append=len(rows)) << bits | firsts)
+    firsts = runs & (2**bits - 1)
+    return rows.take(firsts).astype(np.intp), runs >> bits, firsts, decisions
 
 
 def _summed_slopes(
@@ -217,14 +271,16 @@ def _summed_slopes(
 
     The slopes end with a row of zeros. It pads rows of similar use to one length, so a block is summed as one array.
     """
-    start = 0
+    start = int(uses.searchsorted(2))
+    alone = decisions.take(firsts[:start]).astype(np.intp)
+    for first in range(0, start, _CACHED_ROWS):
+        part = slice(first, min(first + _CACHED_ROWS, start))
+        yield part, slopes.take(alone[part], axis=0)
     while start < len(uses):
         least = int(uses[start])
-        part = slice(start, min(uses.searchsorted(2 * least), start + _CACHED_ROWS // least + 1))
-        if least == 1:
-            yield part, slopes.take(decisions.take(firsts[part]), axis=0)
-        else:
-            nth = np.arange(uses[part.stop - 1])[:, None]
-            picked = np.where(nth < uses[part], decisions.take(firsts[part] + nth, mode="clip"), len(slopes) - 1)
-            yield part, slopes.take(picked, axis=0).sum(axis=0)
+        part = slice(start, min(int(uses.searchsorted(2 * least - 1)), start + 2 * _CACHED_ROWS // least + 1))
+        nth = np.arange(uses[part.stop - 1])[:, None]
+        picked = decisions.take(firsts[part] + nth, mode="clip")
+        picked[least:][nth[least:] >= uses[part]] = len(slopes) - 1
+        yield part, slopes.take(picked, axis=0).sum(axis=0)
         start = part.stop

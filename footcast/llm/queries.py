@@ -15,7 +15,7 @@ from footcast.llm.near_dedup import near_duplicate_groups
 from footcast.llm.quality import fit_quality_model, score_quality
 from footcast.llm.substring_dedup import remove_repeated_spans
 from footcast.llm.token_files import read_token_files, write_token_files
-from footcast.runtime import fresh_folder
+from footcast.runtime import Scratch, fresh_folder
 
 
 def token_file_export(
@@ -76,9 +76,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of the corpus, and under word counts. A fifth is held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
-    model = fit_corpus_model(documents.where(~held_out))
+    with Scratch() as scratch:
+        model = fit_corpus_model(documents.where(~held_out), keep_in=scratch)
+        scores = model.score(documents.where(held_out), with_training=True)
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
-    return model.score(documents).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

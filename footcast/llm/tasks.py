@@ -47,8 +47,9 @@ def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray],
     width = max(like.size // (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), _MIN_BLOCK_VALUES)
 
     def as_rows(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        if filled := {start: values.astype(dtype).tobytes() for start, values in blocks if values.any()}:
-            yield pa.record_batch({"block": list(filled), "values": list(filled.values())})
+        for start, values in blocks:
+            if values.any():
+                yield pa.record_batch({"block": [start], "values": [values.astype(dtype, copy=False).tobytes()]})
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         values = summarise(batches).ravel()

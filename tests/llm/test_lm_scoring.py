@@ -8,10 +8,11 @@ from math import log10
 import numpy as np
 import pytest
 
-from footcast.llm import maxent, queries
+from footcast.llm import lm_scoring, maxent, queries
 from footcast.llm.lm_scoring import fit_corpus_model
 from footcast.llm.maxent import MaxentModel
-from tests.llm.support import documents, prose, with_odd_rows
+from footcast.runtime import Scratch
+from tests.llm.support import documents, prose, with_odd_rows, write_corpus
 from tests.support import rows_of, table_rows
 
 N_SYMBOLS = 1024
@@ -67,6 +68,29 @@ def test_counts_are_exact_beyond_the_broadcast_head_and_on_odd_rows(spark):
     assert all(-np.inf < row[4] < 0 for row in scores)
 
 
+def test_the_job_looks_up_each_document_once(spark, tmp_path, monkeypatch):
+    rows, looked_up, encode = with_odd_rows([(n, prose(n, 80)) for n in range(30)]), [], lm_scoring._encode
+
+    def recording(table, *rest):
+        looked_up.extend(rows_of(table.select("doc_id")))
+        return encode(table, *rest)
+
+    monkeypatch.setattr(lm_scoring, "_encode", recording)
+    data_dir = write_corpus(tmp_path, documents=[(*row, None, None, None) for row in rows])
+    scored = rows_of(queries.language_model_scores(spark, data_dir).select("doc_id"))
+    assert Counter(looked_up) == Counter(scored) == Counter(row[:1] for row in rows)
+
+
+def test_kept_training_rows_score_as_if_they_were_looked_up_again(spark):
+    training, others = with_odd_rows([(n, prose(n, 80)) for n in range(30)]), [(50, prose(50, 80))]
+    with Scratch() as scratch:
+        model = fit_corpus_model(documents(spark, training), hash_bits=12, broadcast_tokens=600, keep_in=scratch)
+        kept = rows_of(model.score(documents(spark, others), with_training=True))
+    again = rows_of(model.score(documents(spark, training + others)))
+    assert [row[:3] for row in kept] == [row[:3] for row in again]
+    np.testing.assert_allclose([row[3:] for row in kept], [row[3:] for row in again], rtol=1e-6)
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_counts(spark):
     cycle, rng = [f"w{n}" for n in range(12)], random.Random(0)
     training = [(n, " ".join((cycle * 60)[n % 12 :])) for n in range(120)]
