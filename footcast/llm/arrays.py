@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,24 @@ _ODD = 0x9E3779B97F4A7C15
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about so many bytes of ``text``, which bounds the memory of whatever follows."""
     for batch in filter(len, batches):
+        yield from (piece for _, piece in _numbered_pieces([batch], max_bytes))
+
+
+def joined_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Like ``slices``, but as if the batches were one, so that the slices do not depend on how the rows arrive."""
+    for _, pieces in groupby(_numbered_pieces(filter(len, batches), max_bytes), itemgetter(0)):
+        yield from pa.Table.from_batches(piece for _, piece in pieces).combine_chunks().to_batches()
+
+
+def _numbered_pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches, cut wherever a slice ends, each piece with the number of its slice."""
+    done = 0
+    for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), -(-max_bytes // MAX_SLICE_ROWS))
-        for start, stop in pairwise([*run_starts(offsets_of(sizes)[:-1] // max_bytes), len(batch)]):
-            yield batch.slice(start, stop - start)
+        offsets = done + offsets_of(sizes)
+        numbers, done = offsets[:-1] // max_bytes, offsets[-1]
+        for start, stop in pairwise([*run_starts(numbers), len(batch)]):
+            yield numbers[start], batch.slice(start, stop - start)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

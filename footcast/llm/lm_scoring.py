@@ -9,6 +9,7 @@ which says something even after a rare or unseen word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from math import log, log10
 
@@ -18,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footcast.llm.arrays import Words, flat, lists, offsets_of, owners, run_sums, slices, strings, utf8
+from footcast.llm.arrays import flat, joined_slices, lists, offsets_of, owners, run_sums, slices, strings, utf8
 from footcast.llm.corpus import DOCUMENT_KEY, texts
 from footcast.llm.maxent import WIDTH, MaxentModel, Sequences
-from footcast.llm.tasks import Batches, PerWorker, sum_over_tasks
+from footcast.llm.tasks import Batches, PerWorker, releasing_memory, small_batches, sum_over_tasks
 from footcast.runtime import Scratch, materialize, never_broadcast, releasing_shuffles
 
 SMOOTHING = 0.5
@@ -63,28 +64,34 @@ class CorpusModel:
         spark, maxent, starts = documents.sparkSession, self.maxent, self.run_starts
         log_shares = np.log10(self.run_counts + SMOOTHING) - log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
         codebook = _codebook(self.commonest)
-        shipped = PerWorker(spark, lambda: (maxent.aligned(), codebook))
+
+        def shares_of(symbols: np.ndarray) -> np.ndarray:
+            return log_shares[starts.searchsorted(symbols, "right") - 1]
 
         def score_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-            model, meanings = shipped.get()
-            for rows in slices(batches):
+            model, meanings, code_shares = shipped.get()
+            for rows in joined_slices(batches):
                 symbols, offsets, _ = sequences = _sequences(rows, meanings)
+                codes, _, rare = _codes(rows)
+                shares = code_shares.take(codes)
+                shares[rare] = shares_of(symbols[rare])
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"],
                         "n_tokens": np.diff(offsets),
                         "n_known": run_sums(symbols >= _N_GROUPS, offsets),
-                        "base_score": run_sums(log_shares[starts.searchsorted(symbols, "right") - 1], offsets),
+                        "base_score": run_sums(shares, offsets),
                         "score": run_sums(model.log_probabilities(sequences), offsets) / log(10),
                     }
                 )
 
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        with Scratch() as scratch, releasing_shuffles(spark):
+        with Scratch() as scratch, releasing_shuffles(spark), small_batches(spark):
             encoded = _encode(texts(documents), self.counts, self.commonest, scratch)
             if with_training:
                 encoded = self.training.unionByName(encoded)
-            return materialize(encoded.mapInArrow(score_slices, schema), "scores")
+            with closing(PerWorker(spark, lambda: (maxent.aligned(), codebook, shares_of(codebook[0])))) as shipped:
+                return materialize(encoded.mapInArrow(score_slices, schema), "scores")
 
 
 def fit_corpus_model(
@@ -111,7 +118,7 @@ def fit_corpus_model(
     model = MaxentModel.from_frequencies(run_counts + SMOOTHING, hash_bits, run_sizes, groups)
     # Each task sends back a whole model, which only pays if it has learned from enough tokens.
     tasks = max(n_tokens // (mixing_steps * _TOKENS_PER_UPDATE), spark.sparkContext.defaultParallelism)
-    with Scratch() as scratch:
+    with Scratch() as scratch, small_batches(spark):
         with Scratch() as lookups, releasing_shuffles(spark):
             encoded = (keep_in or scratch).table(_encode(rows, counts, commonest, lookups), "training-symbols")
         for step in range(mixing_steps):
@@ -126,9 +133,10 @@ def _train(model: MaxentModel, encoded: DataFrame, codebook: np.ndarray) -> Maxe
 
     def update(batches: Batches) -> np.ndarray:
         start, meanings = shipped.get()
-        return start.local_update(_sequences(rows, meanings) for rows in slices(batches))
+        return start.local_update(_sequences(rows, meanings) for rows in joined_slices(batches))
 
-    return model.mixed(sum_over_tasks(encoded, update, np.empty((len(model.seen), WIDTH + 1), np.float32)))
+    with closing(shipped):
+        return model.mixed(sum_over_tasks(encoded, update, np.empty((len(model.seen), WIDTH + 1), np.float32)))
 
 
 def _vocabulary(rows: DataFrame) -> DataFrame:
@@ -136,7 +144,8 @@ def _vocabulary(rows: DataFrame) -> DataFrame:
     with Scratch() as scratch, releasing_shuffles(rows.sparkSession):
         partial_counts = rows.select("text").mapInArrow(_count_tokens, "token string, count bigint, group bigint")
         counts = partial_counts.groupBy("token", "group").agg(F.sum("count").alias("count"))
-        counts = scratch.table(counts, "token-counts")
+        with small_batches(rows.sparkSession):
+            counts = scratch.table(counts, "token-counts")
         ordered = counts.orderBy("group", "count", "token").withColumn("id", F.monotonically_increasing_id())
         ordered = materialize(ordered, "vocabulary")
     # An id is the number of a sorted partition, followed by the place in it.
@@ -153,16 +162,17 @@ def _encode(rows: DataFrame, counts: DataFrame, commonest: pa.Table, scratch: Sc
     """
     shipped = PerWorker(rows.sparkSession, lambda: commonest.combine_chunks())
 
+    @releasing_memory
     def look_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         head = shipped.get()
         # Every lookup hashes the whole head anew, so the slices are large.
-        for batch in slices(batches, _HASHING_SLICE_BYTES):
+        for batch in joined_slices(batches, _HASHING_SLICE_BYTES):
             tokens, offsets = _tokens(batch["text"])
             ranks = _ranks(tokens, head)
-            codes, rare = (_N_ENDINGS + ranks).astype(np.int32), np.flatnonzero(ranks < 0)
+            codes, rare = (_N_ENDINGS + ranks).astype(np.int32, copy=False), np.flatnonzero(ranks < 0)
             rare_tokens, bounds = tokens.take(rare), rare.searchsorted(offsets)
             codes[rare] = _endings(rare_tokens)
-            yield pa.record_batch(
+            looked_up = pa.record_batch(
                 {
                     **{key: batch[key] for key in DOCUMENT_KEY},
                     "text": strings(codes, offsets * codes.itemsize).view(pa.binary()),
@@ -170,10 +180,12 @@ def _encode(rows: DataFrame, counts: DataFrame, commonest: pa.Table, scratch: Sc
                     "tokens": lists(rare_tokens, bounds),
                 }
             )
+            yield from slices([looked_up])
 
     schema = "doc_id bigint, text_hash bigint, text binary, places array<bigint>, tokens array<string>"
     partial = rows.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
-    partial = scratch.table(partial, "head-symbols")
+    with closing(shipped):
+        partial = scratch.table(partial, "head-symbols")
     rare = (
         partial.select("row", "places", F.posexplode("tokens").alias("at", "token"))
         .select("row", "token", F.col("places")[F.col("at")].alias("place"))
@@ -193,12 +205,18 @@ def _codebook(commonest: pa.Table) -> np.ndarray:
     return np.hstack([(endings % _N_GROUPS, endings), head])
 
 
-def _sequences(encoded: pa.RecordBatch, codebook: np.ndarray) -> Sequences:
+def _codes(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of all rows, end to end, their offsets, and the places of the rare symbols among them."""
     data, offsets = utf8(encoded["text"])
-    codes = data.view(np.int32)
-    (symbols, endings), offsets = codebook.take(codes, axis=1), offsets // codes.itemsize
-    places, bounds = flat(encoded["rare_places"])
-    symbols[offsets[owners(bounds)] + places] = flat(encoded["rare_symbols"])[0]
+    codes, (places, bounds) = data.view(np.int32), flat(encoded["rare_places"])
+    offsets = offsets // codes.itemsize
+    return codes, offsets, offsets[owners(bounds)] + places
+
+
+def _sequences(encoded: pa.RecordBatch, codebook: np.ndarray) -> Sequences:
+    codes, offsets, rare = _codes(encoded)
+    symbols, endings = codebook.take(codes, axis=1)
+    symbols[rare] = flat(encoded["rare_symbols"])[0]
     return symbols, offsets, endings
 
 
@@ -215,13 +233,15 @@ def _commonest(counts: DataFrame, size: int) -> pa.Table:
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, end to end, and their offsets. The end token is the empty string, which no word is."""
-    words = Words(pc.ascii_lower(texts))
-    tokens = strings(words.data[words.in_word], offsets_of(np.insert(words.lengths, words.bounds[1:], 0)))
-    return tokens, words.bounds + np.arange(len(words.bounds))
+    # Splitting leaves an empty string after a text's last blanks, and makes one of an empty text.
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
+    tokens = pc.ascii_split_whitespace(ended)
+    return tokens.flatten(), offsets_of(tokens.value_lengths().to_numpy())
 
 
+@releasing_memory
 def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches, _HASHING_SLICE_BYTES):
+    for rows in joined_slices(batches, _HASHING_SLICE_BYTES):
         tokens, counts = _tokens(rows["text"])[0].value_counts().flatten()
         groups = _endings(tokens).astype(np.int64) % _N_GROUPS
         yield pa.record_batch({"token": tokens, "count": counts, "group": groups})

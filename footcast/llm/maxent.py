@@ -138,7 +138,10 @@ class MaxentModel:
 
     def local_update(self, slices: Iterable[Sequences]) -> np.ndarray:
         """Take gradient steps on a copy. Return its changes times the features' counts, and then the counts."""
-        local, seen = self.aligned(), self.seen.astype(np.int64)
+        # The copy lives in the memory of the result, so that a task holds no third set of weights.
+        update, seen = _aligned_rows(len(self.weights), WIDTH + 1), self.seen.astype(np.int64)
+        local = replace(self, weights=update.ravel()[: self.weights.size].reshape(self.weights.shape))
+        local.weights[:] = self.weights
         whole_rows = local.weights.view(_ROW).ravel()
         for _, features, prior, target in (step for sequences in slices for step in self._steps(sequences)):
             slopes = _aligned_rows(len(target) + 1)
@@ -154,11 +157,13 @@ class MaxentModel:
                 steps, own = sums.ravel(), rows[part]
                 steps *= rates[part].repeat(WIDTH)
                 steps += whole_rows.take(own).view(np.float32)
-                whole_rows[own] = steps.view(_ROW)
-        counts, changes = (seen - self.seen).astype(np.float32)[:, None], local.weights
-        changes -= self.weights
-        changes *= counts
-        return np.hstack([changes, counts])
+                whole_rows.put(own, steps.view(_ROW))
+        counts = (seen - self.seen).astype(np.float32)[:, None]
+        # From the back, the wider rows of the result only cover weights that have been read.
+        for start in reversed(range(0, len(counts), _CACHED_ROWS)):
+            part = slice(start, start + _CACHED_ROWS)
+            update[part] = np.hstack([(local.weights[part] - self.weights[part]) * counts[part], counts[part]])
+        return update
 
     def mixed(self, updates: np.ndarray) -> MaxentModel:
         """The model after the sum of several ``local_update``: each weight moves by their mean, weighted by count."""
@@ -203,10 +208,10 @@ class MaxentModel:
             yield part, odds, odds.dot(_ONES)
 
 
-def _aligned_rows(count: int) -> np.ndarray:
-    """Room for so many rows of ``WIDTH`` numbers, which start on cache lines."""
-    memory = np.empty((count + 1) * _ROW.itemsize, np.uint8)
-    return np.ndarray((count, WIDTH), np.float32, memory, -memory.ctypes.data % _ROW.itemsize)
+def _aligned_rows(count: int, width: int = WIDTH) -> np.ndarray:
+    """Room for so many rows of numbers. The first starts on a cache line, and so do all of ``WIDTH`` numbers."""
+    memory = np.empty(count * width + WIDTH, np.float32)
+    return np.ndarray((count, width), np.float32, memory, -memory.ctypes.data % _ROW.itemsize)
 
 
 def _fetch(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -237,17 +242,17 @@ def _contexts(sequences: Sequences) -> Iterator[tuple[int, np.ndarray]]:
     """Where each batch of symbols starts, and a row for each template with the hashes of what precedes them."""
     symbols, offsets, *traits = sequences
 
-    def before(values: np.ndarray, back: int) -> np.ndarray:
-        earlier = np.roll(values.astype(np.int64, copy=False), back)
-        openings = (offsets[:, None] + np.arange(back)).ravel()
-        earlier[openings[openings < len(values)]] = _BEFORE_START
+    def before(values: np.ndarray, back: int, first: int) -> np.ndarray:
+        lead = min(back, first)
+        earlier = np.roll(values[first - lead : first + _HASHED_SYMBOLS].astype(np.int64, copy=False), back)[lead:]
+        openings = (offsets + np.arange(-first, back - first)[:, None]).ravel()
+        earlier[openings[(openings >= 0) & (openings < len(earlier))]] = _BEFORE_START
         return earlier.view(np.uint64)
 
     templates = [(symbols, template) for template in TEMPLATES] + [(trait, (1,)) for trait in traits]
-    columns = [[before(values, back) for back in template] for values, template in templates]
     for first in range(0, len(symbols), _HASHED_SYMBOLS):
-        part = slice(first, first + _HASHED_SYMBOLS)
-        hashes = np.stack([mix(np.array([n]), *(column[part] for column in own)) for n, own in enumerate(columns)])
+        columns = ([before(values, back, first) for back in template] for values, template in templates)
+        hashes = np.stack([mix(np.array([n]), *own) for n, own in enumerate(columns)])
         for start in range(0, hashes.shape[1], _BATCH):
             yield first + start, hashes[:, start : start + _BATCH]
 
@@ -258,10 +263,14 @@ def _uses_by_row(features: np.ndarray) -> tuple[np.ndarray, ...]:
     That array has the decision of every use.
     """
     rows, decisions = _sorted_with_places(features)
-    firsts, bits = run_starts(rows), len(rows).bit_length()
-    runs = np.sort(np.diff(firsts, append=len(rows)) << bits | firsts)
-    firsts = runs & (2**bits - 1)
-    return rows.take(firsts).astype(np.intp), runs >> bits, firsts, decisions
+    bounds = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1], [True]]))
+    uses = bounds[1:] - bounds[:-1]
+    # Most rows are used once, so only the others are sorted.
+    is_shared = uses > 1
+    shared = np.flatnonzero(is_shared)
+    order = np.concatenate([np.flatnonzero(~is_shared), np.sort(uses.take(shared) << 32 | shared) & (2**32 - 1)])
+    firsts = bounds.take(order)
+    return rows.take(firsts).astype(np.intp), uses.take(order), firsts, decisions
 
 
 def _summed_slopes(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -21,6 +22,10 @@ T = TypeVar("T")
 Batches = Iterable[pa.RecordBatch]
 
 _MIN_BLOCK_VALUES = 128
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 class PerWorker(Generic[T]):
@@ -32,10 +37,39 @@ class PerWorker(Generic[T]):
     def get(self) -> T:
         slot = self._slot.value
         if "built" not in slot:
-            slot["built"] = pickle.loads(slot["recipe"])()
-            del slot["recipe"]
+            slot["built"] = pickle.loads(slot.pop("recipe"))()
         return slot["built"]
 
+    def close(self) -> None:
+        """Free the broadcast now, and not at some later garbage collection. No task can use it afterwards."""
+        self._slot.destroy()
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, rows are read and handed to Python a few at a time, as suits rows that hold whole documents.
+
+    Spark's own limits allow batches of 64 MB, which a task holds several times over, mostly outside the heap.
+    """
+    before = {setting: spark.conf.get(setting) for setting in _SMALL_BATCHES}
+    try:
+        for setting, value in _SMALL_BATCHES.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
+def releasing_memory(step: Callable[[Batches], Batches]) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """Make a task hand back the memory that it has freed. Its worker would otherwise hold it through later steps."""
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        _release_unused()
+
+    return run
+
 
 def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray], like: np.ndarray) -> np.ndarray:
     """Add up one array per partition, each with the shape and type of ``like``.
@@ -63,10 +97,12 @@ def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray],
         return as_rows(sums.items())
 
     with releasing_shuffles(rows.sparkSession):
-        blocks = rows.mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema).collect()
+        blocks = rows.mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema).toArrow()
     total = np.zeros(like.size, dtype)
-    for start, values in blocks:
-        total[start : start + width] = np.frombuffer(values, dtype)
+    for at, start in enumerate(blocks["block"].to_pylist()):
+        total[start : start + width] = np.frombuffer(blocks["values"][at].as_buffer(), dtype)
+    del blocks
+    _release_unused()
     return total.reshape(like.shape)
 
 
@@ -74,3 +110,9 @@ def task_folder(spark: SparkSession, folder: str) -> fs.FileSystem:
     """A folder on shared files, HDFS, S3 or Cloud Storage, as a file system that tasks can open by themselves."""
     files, root = fs.FileSystem.from_uri(Storage(spark).uri(folder).replace("s3a://", "s3://", 1))
     return fs.SubTreeFileSystem(root, files)
+
+
+def _release_unused() -> None:
+    """Hand freed memory back to the operating system: Arrow's own, and the system allocator's, which NumPy uses."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
